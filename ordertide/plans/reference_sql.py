@@ -1,0 +1,66 @@
+"""Independent SQL statements of what some jobs return, for checking them.
+
+Each constant is plain SQL over tables registered as views under their own
+names (``order_messages``, ``order_drafts``, ``key_candidates``,
+``partition_routes``, ``topic_partitions``), written for DuckDB.  They restate
+the payload rules from scratch: a value is an order only when it is a JSON
+object; ``order_id`` must be a JSON integer within 32 bits; ``customer_id``
+is a string, or a number kept as its digits; ``amount`` is any JSON number;
+``timestamp`` is an ISO-8601 string (zone-less means UTC, offsets applied)
+or an integer of epoch seconds.  Anything else is null.
+"""
+
+from __future__ import annotations
+
+# Messages with decoded key and value and the four payload fields.
+PARSED_MESSAGES = """
+WITH raw AS (
+  SELECT partition, "offset", topic, "timestamp" AS send_time, key AS key_bytes, value AS value_bytes,
+         CASE WHEN key IS NULL THEN NULL ELSE decode(key) END AS key,
+         CASE WHEN value IS NULL THEN NULL ELSE decode(value) END AS v
+  FROM order_messages
+), valid AS (
+  SELECT *, coalesce(json_valid(v), false) AS is_json FROM raw
+), obj AS (
+  SELECT *, coalesce(json_type(CASE WHEN is_json THEN v END) = 'OBJECT', false) AS is_object FROM valid
+), typed AS (
+  SELECT *,
+    json_type(ov, '$.order_id') AS t_oid,
+    json_type(ov, '$.customer_id') AS t_cid,
+    json_type(ov, '$.amount') AS t_amt,
+    json_type(ov, '$.timestamp') AS t_ts
+  FROM (SELECT *, CASE WHEN is_object THEN v END AS ov FROM obj)
+)
+SELECT partition, "offset", topic, send_time, key_bytes, value_bytes, key, v, is_object,
+  CASE WHEN t_oid IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(ov, '$.order_id') AS INTEGER) END AS order_id,
+  CASE WHEN t_cid = 'VARCHAR' THEN json_extract_string(ov, '$.customer_id')
+       WHEN t_cid IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(ov, '$.customer_id')::VARCHAR END AS customer_id,
+  CASE WHEN t_amt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(json_extract_string(ov, '$.amount') AS DOUBLE) END AS amount,
+  CASE WHEN t_ts = 'VARCHAR' THEN try_cast(json_extract_string(ov, '$.timestamp') || CASE WHEN regexp_matches(json_extract_string(ov, '$.timestamp'), '(Z|[+-]\\d\\d:\\d\\d)$') THEN '' ELSE '+00:00' END AS TIMESTAMPTZ)
+       WHEN t_ts IN ('BIGINT', 'UBIGINT') THEN to_timestamp(try_cast(json_extract_string(ov, '$.timestamp') AS BIGINT)) END AS event_time
+FROM typed
+"""
+
+
+def _with_parsed(body: str) -> str:
+    return f"WITH parsed AS ({PARSED_MESSAGES})\n{body}"
+
+
+MINUTE_TOTALS = _with_parsed("""
+SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
+       time_bucket(INTERVAL '1 minute', event_time) + INTERVAL '1 minute' AS window_end,
+       customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
+""")
+
+DAILY_TOTALS = _with_parsed("""
+SELECT time_bucket(INTERVAL '1 day', event_time) AS window_start,
+       time_bucket(INTERVAL '1 day', event_time) + INTERVAL '1 day' AS window_end,
+       customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
+""")
+
+CUSTOMER_TOTALS = _with_parsed("""
+SELECT customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM parsed GROUP BY ALL
+""")

@@ -64,3 +64,33 @@ CUSTOMER_TOTALS = _with_parsed("""
 SELECT customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
 FROM parsed GROUP BY ALL
 """)
+
+SLIDING_TOTALS = _with_parsed("""
+, half AS (
+  SELECT time_bucket(INTERVAL '30 seconds', event_time) AS b, customer_id, order_id, amount
+  FROM parsed WHERE event_time IS NOT NULL
+), spread AS (
+  SELECT b - INTERVAL '30 seconds' AS window_start, customer_id, order_id, amount FROM half
+  UNION ALL
+  SELECT b AS window_start, customer_id, order_id, amount FROM half
+)
+SELECT window_start, window_start + INTERVAL '1 minute' AS window_end, customer_id,
+       count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM spread GROUP BY ALL
+""")
+
+
+def _append_totals(size: str) -> str:
+    return _with_parsed(f"""
+, w AS (SELECT max(event_time) - INTERVAL '1 minute' AS mark FROM parsed WHERE event_time IS NOT NULL)
+SELECT time_bucket(INTERVAL '{size}', event_time) AS window_start,
+       time_bucket(INTERVAL '{size}', event_time) + INTERVAL '{size}' AS window_end,
+       customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM parsed, w WHERE event_time IS NOT NULL
+  AND time_bucket(INTERVAL '{size}', event_time) + INTERVAL '{size}' <= w.mark
+GROUP BY ALL
+""")
+
+
+MINUTE_TOTALS_APPEND = _append_totals("1 minute")
+DAILY_TOTALS_APPEND = _append_totals("1 day")

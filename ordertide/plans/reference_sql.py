@@ -110,7 +110,6 @@ WITH d AS (
               AND substr("timestamp", 1, 4) <> '0000'
          THEN try_cast("timestamp" || CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN '' ELSE '+00:00' END AS TIMESTAMPTZ) END AS ts
   FROM d
-)
 ), checked AS (
   SELECT *, CASE WHEN oid IS NULL THEN 'order_id' WHEN customer_id IS NULL THEN 'customer_id'
        WHEN amt IS NULL OR isnan(amt) OR isinf(amt) THEN 'amount' WHEN ts IS NULL THEN 'timestamp' END AS reject_reason

@@ -136,3 +136,255 @@ SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
        customer_id, count(order_id_int) AS client_orders, sum(amount_value) AS client_amount
 FROM v WHERE reject_reason IS NULL GROUP BY ALL
 """
+
+
+def murmur2_sql(blob: str, seed: int = 123) -> str:
+    """Unsigned 32-bit MurmurHash2 of a BLOB expression, as a DuckDB expression.
+
+    Bytes are read from the hex text; lambdas bind intermediate values so
+    each mixing step is written once.
+    """
+    m = 0x5BD1E995
+
+    def byte(j: str) -> str:
+        return f"('0x' || substr(hx, 2*({j})+1, 2))::BIGINT"
+
+    def mul(x: str) -> str:
+        return f"((({x}) * {m}) & 4294967295)"
+
+    word = f"({byte('4*i')} + ({byte('4*i+1')} << 8) + ({byte('4*i+2')} << 16) + ({byte('4*i+3')} << 24))"
+    kmix = f"list_transform([{mul(word)}], lambda k1: {mul('xor(k1, k1 >> 24)')})[1]"
+    body = (f"list_reduce(list_transform(range(n // 4), lambda i: {kmix}), "
+            f"lambda h, k: xor({mul('h')}, k), xor({seed}::BIGINT, n))")
+    tail = (f"CASE n % 4 WHEN 1 THEN {byte('n-1')} WHEN 2 THEN {byte('n-2')} + ({byte('n-1')} << 8) "
+            f"WHEN 3 THEN {byte('n-3')} + ({byte('n-2')} << 8) + ({byte('n-1')} << 16) ELSE 0 END")
+    ht = f"list_transform([{body}], lambda hb: CASE WHEN n % 4 = 0 THEN hb ELSE {mul(f'xor(hb, {tail})')} END)[1]"
+    fin = f"list_transform([{ht}], lambda a: list_transform([{mul('xor(a, a >> 13)')}], lambda b: xor(b, b >> 15))[1])[1]"
+    return f"(SELECT {fin} FROM (SELECT hex({blob}) AS hx, octet_length({blob})::BIGINT AS n))"
+
+
+_KEY_COUNTS = f"""
+WITH kc AS (
+  SELECT key AS key_bytes, decode(key) AS key, count(*) AS n_messages
+  FROM order_messages WHERE key IS NOT NULL GROUP BY key
+), placed AS (
+  SELECT *, {murmur2_sql('key_bytes')} AS key_hash FROM kc
+)
+"""
+
+MESSAGE_KEY_PLACEMENT = _KEY_COUNTS + """
+SELECT key, key_hash, (key_hash % 10)::INTEGER AS partition, n_messages FROM placed
+"""
+
+PARTITION_SKEW_REPORT = _KEY_COUNTS + """
+, p AS (SELECT range::INTEGER AS partition FROM range(10))
+, c AS (SELECT (key_hash % 10)::INTEGER AS partition, count(*) AS n_keys, sum(n_messages) AS n_messages FROM placed GROUP BY 1)
+, full_ AS (SELECT p.partition, coalesce(n_keys, 0) AS n_keys, coalesce(n_messages, 0)::BIGINT AS n_messages FROM p LEFT JOIN c USING (partition))
+SELECT partition, n_keys, n_messages, n_keys > 1 AS has_collision,
+       n_messages > 2 * (SELECT sum(n_messages) FROM full_) / 10.0 AS is_hot, n_keys = 0 AS is_idle
+FROM full_
+"""
+
+HASH_RULE_COMPARISON = _KEY_COUNTS + f"""
+, two AS (SELECT key, (key_hash % 10)::INTEGER AS custom_partition,
+          (({murmur2_sql('key_bytes', 0x9747B28C)}) & 2147483647) % 10 AS dp, n_messages FROM placed)
+SELECT key, custom_partition, dp::INTEGER AS default_partition, custom_partition <> dp AS moved, n_messages FROM two
+"""
+
+PARTITION_COUNT_SWEEP = _KEY_COUNTS + """
+, ns AS (SELECT unnest([6, 8, 10, 12, 16, 20, 24, 32]) AS n)
+, loads AS (SELECT n, key_hash % n AS partition, sum(n_messages) AS messages, count(*) AS keys FROM placed, ns GROUP BY ALL)
+, tot AS (SELECT sum(n_messages) AS t FROM placed)
+SELECT ns.n::INTEGER AS n, max(messages)::BIGINT AS max_messages, any_value(t) / ns.n AS mean_messages,
+       max(messages) / (any_value(t) / ns.n) AS skew, (ns.n - count(loads.partition))::INTEGER AS n_idle,
+       count(*) FILTER (WHERE messages > 2 * t / ns.n)::INTEGER AS n_hot, max(keys)::BIGINT AS max_keys
+FROM ns LEFT JOIN loads USING (n), tot GROUP BY ns.n
+"""
+
+TOP_KEYS_PER_PARTITION = """
+WITH pk AS (SELECT partition, key, count(*) AS n_messages FROM order_messages GROUP BY ALL),
+tot AS (SELECT partition, sum(n_messages) AS t FROM pk GROUP BY ALL),
+r AS (SELECT partition, key, n_messages, row_number() OVER (PARTITION BY partition ORDER BY n_messages DESC, key) AS rank
+      FROM pk WHERE key IS NOT NULL)
+SELECT r.partition, rank::INTEGER AS rank, decode(key) AS key, n_messages, n_messages / t AS share
+FROM r JOIN tot USING (partition) WHERE rank <= 5
+"""
+
+HEAVY_HITTER_KEYS = _KEY_COUNTS + """
+SELECT key, n_messages / (SELECT sum(n_messages) FROM placed) AS est_share FROM placed
+WHERE n_messages / (SELECT sum(n_messages) FROM placed) >= 0.01
+"""
+
+KEY_HASH_CHECK = f"""
+WITH k AS (SELECT DISTINCT candidate AS key FROM key_candidates WHERE candidate IS NOT NULL)
+SELECT key, {murmur2_sql('encode(key)')} AS key_hash, ({murmur2_sql('encode(key)')} % 10)::INTEGER AS partition FROM k
+"""
+
+CANDIDATE_PARTITION_SKEW = f"""
+WITH pairs AS (SELECT DISTINCT source, candidate FROM key_candidates WHERE candidate IS NOT NULL),
+placed AS (SELECT source, ({murmur2_sql('encode(candidate)')} % 10)::INTEGER AS partition FROM pairs),
+grid AS (SELECT s.source, p.range::INTEGER AS partition FROM (SELECT DISTINCT source FROM pairs) s, range(10) p),
+c AS (SELECT source, partition, count(*) AS n_keys FROM placed GROUP BY ALL),
+f AS (SELECT g.source, g.partition, coalesce(c.n_keys, 0)::BIGINT AS n_keys FROM grid g LEFT JOIN c USING (source, partition))
+SELECT source, partition, n_keys, n_keys > 1 AS has_collision, n_keys = 0 AS is_idle,
+       n_keys > 2 * (sum(n_keys) OVER (PARTITION BY source)) / 10.0 AS is_hot
+FROM f
+"""
+
+PICK_KEY_PER_PARTITION = f"""
+WITH e AS (SELECT candidate, proposed_at, {murmur2_sql('encode(candidate)')} AS key_hash
+           FROM key_candidates WHERE regexp_full_match(candidate, 'CUS_[A-Z0-9]{{8}}')),
+r AS (SELECT *, (key_hash % 10)::INTEGER AS partition,
+             row_number() OVER (PARTITION BY key_hash % 10 ORDER BY proposed_at, candidate) AS rn FROM e)
+SELECT p.range::INTEGER AS partition, r.candidate, r.key_hash, r.proposed_at
+FROM range(10) p LEFT JOIN r ON r.partition = p.range AND r.rn = 1
+"""
+
+ROUTING_TABLE_CHECK = """
+WITH r AS (SELECT key, partition FROM partition_routes),
+pairs AS (SELECT key, partition, count(*) AS c FROM r WHERE key IS NOT NULL GROUP BY ALL),
+per AS (SELECT key, sum(c) FILTER (WHERE c > 1) AS dup_rows, count(DISTINCT partition) AS np,
+               sum(c) FILTER (WHERE partition IS NOT NULL) AS pinned_rows,
+               sum(c) FILTER (WHERE partition IS NULL OR partition < 0 OR partition >= 10) AS bad_rows
+        FROM pairs GROUP BY key)
+SELECT key, 'duplicate_row' AS problem, dup_rows::BIGINT AS n_rows FROM per WHERE dup_rows > 0
+UNION ALL SELECT key, 'conflicting_partitions', pinned_rows::BIGINT FROM per WHERE np > 1
+UNION ALL SELECT key, 'out_of_range', bad_rows::BIGINT FROM per WHERE bad_rows > 0
+UNION ALL SELECT NULL, 'null_key', count(*)::BIGINT FROM r WHERE key IS NULL HAVING count(*) > 0
+"""
+
+_PINS = """
+pins AS (SELECT DISTINCT key AS key_text, partition AS pinned FROM partition_routes WHERE key IS NOT NULL)
+"""
+
+ROUTE_KEYED_MESSAGES = f"""
+WITH {_PINS}
+, m AS (SELECT partition, "offset", key AS kb, decode(key) AS key_text FROM order_messages WHERE key IS NOT NULL)
+SELECT m.partition, m."offset", m.key_text AS key,
+       coalesce(pins.pinned, ({murmur2_sql('kb')} % 10)::INTEGER) AS routed_partition,
+       CASE WHEN pins.pinned IS NOT NULL THEN 'pinned' ELSE 'hashed' END AS rule
+FROM m LEFT JOIN pins USING (key_text)
+"""
+
+ROUTING_CONFORMANCE = f"""
+WITH {_PINS}
+, pp AS (SELECT partition, key AS kb, count(*) AS c FROM order_messages GROUP BY ALL)
+, e AS (SELECT pp.*, CASE WHEN kb IS NULL THEN NULL ELSE coalesce(pins.pinned, ({murmur2_sql('kb')} % 10)::INTEGER) END AS expected
+        FROM pp LEFT JOIN pins ON pins.key_text = decode(pp.kb))
+SELECT partition, sum(c)::BIGINT AS n_messages, coalesce(sum(c) FILTER (WHERE kb IS NULL), 0)::BIGINT AS n_keyless,
+       coalesce(sum(c) FILTER (WHERE kb IS NOT NULL AND expected <> partition), 0)::BIGINT AS n_misplaced
+FROM e GROUP BY partition
+"""
+
+ROUTE_USAGE_REPORT = """
+WITH pins AS (SELECT DISTINCT key, partition FROM partition_routes WHERE key IS NOT NULL),
+m AS (SELECT decode(key) AS key, partition AS stored FROM order_messages WHERE key IS NOT NULL)
+SELECT pins.key, pins.partition, count(m.stored)::BIGINT AS n_messages,
+       count(m.stored) FILTER (WHERE m.stored = pins.partition)::BIGINT AS n_on_pin,
+       (count(m.stored) - count(m.stored) FILTER (WHERE m.stored = pins.partition))::BIGINT AS n_elsewhere
+FROM pins LEFT JOIN m USING (key) GROUP BY ALL
+"""
+
+ROUTE_EXPLICIT_PARTITION = _with_parsed("""
+, t AS (SELECT partition, "offset", regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g') AS txt FROM parsed)
+SELECT partition, "offset",
+  CASE WHEN regexp_full_match(txt, '\\+?[0-9]+') AND try_cast(ltrim(txt, '+') AS HUGEINT) BETWEEN 0 AND 9
+       THEN try_cast(ltrim(txt, '+') AS INTEGER) END AS target_partition,
+  coalesce(regexp_full_match(txt, '\\+?[0-9]+') AND try_cast(ltrim(txt, '+') AS HUGEINT) BETWEEN 0 AND 9, false) AS accepted
+FROM t
+""")
+
+CANDIDATE_IN_USE = _with_parsed("""
+, c AS (SELECT candidate, min(proposed_at) AS first_proposed_at FROM key_candidates WHERE candidate IS NOT NULL GROUP BY 1)
+, k AS (SELECT key, count(*) AS n FROM parsed WHERE key IS NOT NULL GROUP BY 1)
+, cu AS (SELECT customer_id, count(*) AS n FROM parsed WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT c.candidate, c.first_proposed_at, coalesce(k.n, 0)::BIGINT AS n_as_key, coalesce(cu.n, 0)::BIGINT AS n_as_customer,
+       coalesce(k.n, 0) > 0 OR coalesce(cu.n, 0) > 0 AS in_use
+FROM c LEFT JOIN k ON k.key = c.candidate LEFT JOIN cu ON cu.customer_id = c.candidate
+""")
+
+CUSTOMER_ID_VARIANTS = _with_parsed("""
+, raw AS (SELECT customer_id, count(*) AS n FROM parsed WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT upper(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS normal_id, count(*) AS n_variants, sum(n)::BIGINT AS n_messages
+FROM raw GROUP BY 1 HAVING count(*) >= 2
+""")
+
+KEY_PAYLOAD_MISMATCH = _with_parsed("""
+SELECT key, customer_id, count(*) AS n_messages FROM parsed
+WHERE key IS NOT NULL AND (customer_id IS NULL OR customer_id <> key) GROUP BY ALL
+""")
+
+_FAULT = """CASE WHEN NOT is_object THEN 'unreadable' WHEN event_time IS NULL THEN 'no_event_time'
+  WHEN order_id IS NULL THEN 'no_order_id' WHEN customer_id IS NULL THEN 'no_customer'
+  WHEN amount IS NULL THEN 'no_amount' ELSE 'ok' END"""
+
+PAYLOAD_FAULT_REPORT = _with_parsed(f"""
+SELECT partition, {_FAULT} AS fault, count(*) AS n_messages FROM parsed GROUP BY ALL
+""")
+
+MALFORMED_QUARANTINE = _with_parsed(f"""
+SELECT partition, "offset", key_bytes AS key, value_bytes AS value, {_FAULT} AS fault FROM parsed
+WHERE {_FAULT} <> 'ok'
+""")
+
+EVENT_TIME_QUALITY = _with_parsed("""
+SELECT partition, min(event_time) AS min_event_time, max(event_time) AS max_event_time,
+       count(*) FILTER (WHERE event_time IS NULL) AS n_no_event_time,
+       count(*) FILTER (WHERE event_time > send_time) AS n_ahead
+FROM parsed GROUP BY partition
+""")
+
+_LAG = "(epoch_us(send_time) - epoch_us(event_time)) / 1e6"
+
+LATE_ARRIVAL_PROFILE = _with_parsed(f"""
+SELECT to_timestamp((epoch_us(send_time) // 3600000000) * 3600) AS hour_start, count(*) AS n_messages,
+       count(event_time) AS n_timed, count(*) FILTER (WHERE {_LAG} > 60) AS n_late, max({_LAG}) AS max_lag_seconds
+FROM parsed GROUP BY 1
+""")
+
+KEY_ORDER_CHECK = _with_parsed("""
+, t AS (SELECT partition, key_bytes, "offset", event_time FROM parsed WHERE key_bytes IS NOT NULL AND event_time IS NOT NULL)
+, w AS (SELECT *, max(event_time) OVER (PARTITION BY partition, key_bytes ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM t)
+SELECT partition, decode(key_bytes) AS key, count(*) AS n_messages, count(*) FILTER (WHERE event_time < prev) AS n_out_of_order
+FROM w GROUP BY partition, key_bytes HAVING count(*) FILTER (WHERE event_time < prev) > 0
+""")
+
+REDELIVERED_MESSAGES = _with_parsed("""
+SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset, any_value(key) AS key, count(*) AS n_copies
+FROM parsed WHERE is_object GROUP BY partition, key_bytes, value_bytes HAVING count(*) >= 2
+""")
+
+OFFSET_GAP_REPORT = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM order_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev FROM o)
+SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS n_missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+PARTITION_BYTE_LOAD = """
+SELECT partition, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes, coalesce(max(octet_length(value)), 0)::BIGINT AS max_value_bytes,
+       coalesce(sum(octet_length(key)), 0)::BIGINT AS key_bytes
+FROM order_messages GROUP BY partition
+"""
+
+_MINUTE = 'to_timestamp((epoch_us("timestamp") // 60000000) * 60)'
+
+PARTITION_LOAD_PER_MINUTE = f"""
+SELECT partition, {_MINUTE} AS minute_start, count(*) AS n_messages, count(DISTINCT key) AS n_keys,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM order_messages GROUP BY ALL
+"""
+
+PARTITION_LOAD_STREAM = f"""
+SELECT partition, {_MINUTE} AS minute_start, count(*) AS n_messages, count(*) FILTER (WHERE key IS NULL) AS n_keyless
+FROM order_messages GROUP BY ALL
+"""
+
+ORDER_STREAM_PARSED = _with_parsed("""
+SELECT partition, "offset", key, order_id, customer_id, amount, event_time AS "timestamp", event_time FROM parsed
+""")
+
+LANDED_MESSAGES = """
+SELECT key, value, topic, partition, "offset", "timestamp", "timestampType" FROM order_messages
+"""

@@ -9,7 +9,10 @@ by window and customer, and emit.  The output mode decides what is emitted:
   batch aggregate (``plans.totals.minute_totals_backfill``) for any split of
   the input.  State grows with the number of (window, customer) groups.
 - ``update``: only the groups a micro-batch changed, merged into a results
-  table (``sinks.merged_view``).  Same final table, far less output.
+  table (``sinks.merged_view``).  Spark applies the watermark in this mode
+  (late orders dropped, old windows evicted), so to keep every order the
+  upsert job runs without one; the final table then equals complete mode
+  with far less output per batch.
 - ``append``: each window once, when the watermark (max event time minus the
   delay) has passed its end; state of closed windows is evicted.  Orders
   arriving behind the watermark are dropped.
@@ -54,10 +57,14 @@ def topic_of(tables_dir: str, max_files: int | None = None) -> TopicSource:
 
 
 def windowed_stream(spark: SparkSession, source: TopicSource, size: str = "1 minute",
-                    slide: str | None = None, delay: str = "1 minute") -> DataFrame:
-    """Streaming per-customer totals per event-time window, in the flat result layout."""
+                    slide: str | None = None, delay: str | None = "1 minute") -> DataFrame:
+    """Streaming per-customer totals per event-time window, in the flat result layout.
+
+    ``delay`` sets the event-time watermark; ``None`` sets none, so no
+    order is ever too late (and no window state is evicted).
+    """
     orders = parse_orders(stream_messages(spark, source), keep=[])
-    marked = orders.withWatermark("event_time", delay)
+    marked = orders.withWatermark("event_time", delay) if delay else orders
     return flatten_window(window_totals(marked, size, slide)).select(*RESULT_COLUMNS)
 
 
@@ -88,7 +95,7 @@ def result_of(spark: SparkSession, mode: str, out: str, key=RESULT_KEY,
 
 
 def run_window_totals(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,
-                      size: str = "1 minute", slide: str | None = None, delay: str = "1 minute",
+                      size: str = "1 minute", slide: str | None = None, delay: str | None = "1 minute",
                       mode: str = "complete", trigger: dict | None = None,
                       console_rows: int | None = None) -> DataFrame:
     """Runs the windowed totals until the source is drained (or the trigger stops) and
@@ -124,8 +131,13 @@ def daily_totals_append_stream(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def upsert_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-customer minute totals kept current by merging each batch's changed windows."""
-    return _run(spark, tables_dir, "upsert_window_totals", mode="update")
+    """Per-customer minute totals kept current by merging each batch's changed windows.
+
+    Update mode applies a watermark to its state (late orders would be
+    dropped and old windows evicted), so this job sets none: every order
+    counts however late, and the merged table equals the complete result.
+    """
+    return _run(spark, tables_dir, "upsert_window_totals", mode="update", delay=None)
 
 
 def console_minute_totals(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:

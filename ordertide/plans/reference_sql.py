@@ -388,3 +388,10 @@ SELECT partition, "offset", key, order_id, customer_id, amount, event_time AS "t
 LANDED_MESSAGES = """
 SELECT key, value, topic, partition, "offset", "timestamp", "timestampType" FROM order_messages
 """
+
+CUSTOMERS_PER_MINUTE = _with_parsed("""
+SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
+       time_bucket(INTERVAL '1 minute', event_time) + INTERVAL '1 minute' AS window_end,
+       count(*) AS n_messages, count(DISTINCT customer_id)::DOUBLE AS est_customers
+FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
+""")

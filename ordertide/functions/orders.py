@@ -69,21 +69,43 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.select(as_text("key").alias("key"), as_text("value").alias("value"))
 
 
-def parse_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Messages as typed orders with their event time.
+def parse_orders(messages: DataFrame, keep: list[str] | None = None,
+                 decode_key: bool = True) -> DataFrame:
+    """Messages as typed orders with their event time, one row per message.
 
     Returns ``keep`` columns (message metadata to carry along, by default
-    the decoded key) followed by the four order fields and ``event_time``,
-    which equals the payload timestamp: Kafka's own timestamp is send time.
+    the key, decoded as text unless ``decode_key`` is false) followed by the
+    four order fields and ``event_time``, which equals the payload
+    timestamp: Kafka's own timestamp is send time.
+
+    The parsed struct is unpacked with ``inline`` over a one-element array.
+    That keeps every message (a null value gives a row of nulls) and, being
+    a generator, stops the optimizer from copying ``from_json`` into filters
+    pushed below it, so each value is parsed exactly once.
     """
     keep = ["key"] if keep is None else keep
-    carried = [as_text("key").alias("key") if c == "key" else F.col(c) for c in keep]
+    carried = [as_text("key").alias("key") if c == "key" and decode_key else F.col(c) for c in keep]
+    clash = [c for c in keep if c in ORDER_FIELDS]
+    if clash:
+        raise ValueError(f"kept columns clash with order fields: {clash}")
     return (messages
-            .select(*carried, parse_value("value").alias("data"))
-            .select(*keep, *[F.col("data." + f).alias(f) for f in ORDER_FIELDS])
+            .select(*carried, F.inline(F.array(parse_value("value"))))
             .withColumn("event_time", F.col("timestamp")))
 
 
+def readable_object(value: Column | str) -> Column:
+    """True when the value is a JSON object, for rows already parsed by ``parse_orders``.
+
+    A row with any non-null order field came from an object; only rows whose
+    fields are all null need the second look (``json_object_keys``), which
+    tells ``{}`` or an object of bad fields apart from broken text.
+    """
+    any_field = (F.col("order_id").isNotNull() | F.col("customer_id").isNotNull()
+                 | F.col("amount").isNotNull() | F.col("timestamp").isNotNull())
+    return F.when(any_field, F.lit(True)).otherwise(
+        F.coalesce(is_json_object(value), F.lit(False)))
+
+
 def encode_order(order_id: Column, customer_id: Column, amount: Column,
                  timestamp: Column) -> Column:
     """Compact JSON text of an order, time to the microsecond without zone."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import as_text, is_json_object, parse_value
+from ordertide.functions.orders import parse_orders, readable_object
 
 # Offsets per bucket for the ordered checks.
 OFFSET_BUCKET = 1 << 20
@@ -21,26 +21,44 @@ OFFSET_BUCKET = 1 << 20
 FAULTS = ["unreadable", "no_event_time", "no_order_id", "no_customer", "no_amount"]
 
 
-def fault_of(value: Column | str) -> Column:
+def fault() -> Column:
     """The first problem that makes the aggregation lose or half-count a message.
 
+    For rows parsed by ``parse_orders`` with an ``is_object`` column:
     'unreadable' when the value is null, empty, not JSON or not an object;
     otherwise the first null field in the order timestamp ('no_event_time'),
     order_id ('no_order_id'), customer_id ('no_customer'), amount
     ('no_amount'); 'ok' when none is null.
     """
-    d = parse_value(value)
-    return (F.when(~F.coalesce(is_json_object(value), F.lit(False)), F.lit("unreadable"))
-            .when(d.timestamp.isNull(), F.lit("no_event_time"))
-            .when(d.order_id.isNull(), F.lit("no_order_id"))
-            .when(d.customer_id.isNull(), F.lit("no_customer"))
-            .when(d.amount.isNull(), F.lit("no_amount"))
+    return (F.when(~F.col("is_object"), F.lit("unreadable"))
+            .when(F.col("timestamp").isNull(), F.lit("no_event_time"))
+            .when(F.col("order_id").isNull(), F.lit("no_order_id"))
+            .when(F.col("customer_id").isNull(), F.lit("no_customer"))
+            .when(F.col("amount").isNull(), F.lit("no_amount"))
             .otherwise(F.lit("ok")))
 
 
-def event_time(value: Column | str) -> Column:
-    """The payload timestamp, or null when there is none usable."""
-    return parse_value(value).timestamp
+def classified(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Messages parsed once, with ``is_object`` and ``fault`` columns.
+
+    ``key`` and ``value`` stay bytes; ``value`` is always carried, for the
+    object check.  The message's own ``timestamp`` is kept as ``send_time``.
+    """
+    cols = [("send_time" if c == "timestamp" else c) for c in dict.fromkeys(keep + ["value"])]
+    p = parse_orders(messages.withColumnRenamed("timestamp", "send_time"), keep=cols,
+                     decode_key=False)
+    return p.withColumn("is_object", readable_object("value")).withColumn("fault", fault())
+
+
+def timed_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """Messages with their payload ``event_time`` (null when none is usable), parsed once.
+
+    ``key`` stays bytes; the message's own ``timestamp`` (send time) is kept
+    as ``send_time``.
+    """
+    m = messages.withColumnRenamed("timestamp", "send_time")
+    keep = [("send_time" if c == "timestamp" else c) for c in keep]
+    return parse_orders(m, keep=keep, decode_key=False).select(*keep, "event_time")
 
 
 def lag_seconds(send: Column, event: Column) -> Column:
@@ -97,7 +115,3 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     return (joined.groupBy("partition", "key")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(late, 1)).alias("n_out_of_order")))
-
-
-def with_key_text(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("key", as_text("key"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.functions.murmur2 import PROJECT_SEED, hash_partition
-from ordertide.functions.orders import as_text, parse_value
+from ordertide.functions.orders import ORDER_FIELDS, as_text, parse_orders
 
 # Largest routing table (distinct pins) joined by broadcast.
 BROADCAST_ROUTES_LIMIT = 1_000_000
@@ -149,13 +149,20 @@ def route_explicit(messages: DataFrame, field: str = "customer_id", n: int = 10)
     accepted when, trimmed, it is an optional plus sign and decimal digits
     whose value is a partition 0..n-1; anything else is rejected.
     """
-    if field in ("order_id", "customer_id", "amount", "timestamp"):
-        text = parse_value("value")[field].cast("string")
+    if field in ORDER_FIELDS:
+        # Parse once; the message's own send time is set aside while the
+        # payload fields (one of them also named timestamp) are unpacked.
+        m = messages.withColumnRenamed("timestamp", "_send_time")
+        parsed = parse_orders(m, keep=m.columns, decode_key=False)
+        messages = (parsed.withColumn("_field", F.col(field).cast("string"))
+                    .drop(*ORDER_FIELDS, "event_time")
+                    .withColumnRenamed("_send_time", "timestamp"))
     else:
-        text = F.get_json_object(as_text("value"), f"$.{field}")
+        messages = messages.withColumn("_field", F.get_json_object(as_text("value"), f"$.{field}"))
+    text = F.col("_field")
     t = trimmed(text)
     digits = t.rlike(r"^\+?[0-9]+$")
     value = F.when(digits, F.regexp_replace(t, r"^\+", "").try_cast("decimal(38,0)"))
     ok = F.coalesce(digits & (value >= 0) & (value < n), F.lit(False))
     return (messages.withColumn("target_partition", F.when(ok, value.cast("int")))
-            .withColumn("accepted", ok))
+            .withColumn("accepted", ok).drop("_field"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import as_text, parse_value
+from ordertide.functions.orders import as_text, parse_orders
 from ordertide.operators import skew
 from ordertide.plans import tables
 
@@ -123,7 +123,7 @@ def candidate_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = tables.messages(spark, tables_dir)
     as_key = (m.where(F.col("key").isNotNull()).groupBy(as_text("key").alias("candidate"))
               .agg(F.count(F.lit(1)).alias("n_as_key")))
-    as_customer = (m.select(parse_value("value").customer_id.alias("candidate"))
+    as_customer = (parse_orders(m, keep=[]).select(F.col("customer_id").alias("candidate"))
                    .where(F.col("candidate").isNotNull())
                    .groupBy("candidate").agg(F.count(F.lit(1)).alias("n_as_customer")))
     out = (cands.join(as_key, "candidate", "left").join(as_customer, "candidate", "left")
@@ -136,7 +136,7 @@ def candidate_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload customer ids that differ only by case or surrounding white space."""
     m = tables.messages(spark, tables_dir)
-    raw = (m.select(parse_value("value").customer_id.alias("customer_id"))
+    raw = (parse_orders(m, keep=[]).select("customer_id")
            .where(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
     normal = F.upper(F.regexp_replace("customer_id", r"^\s+|\s+$", ""))
@@ -148,6 +148,6 @@ def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed messages whose key is not the payload's customer id, per (key, customer_id)."""
     m = tables.messages(spark, tables_dir).where(F.col("key").isNotNull())
-    pairs = m.select(as_text("key").alias("key"), parse_value("value").customer_id.alias("customer_id"))
+    pairs = parse_orders(m, keep=["key"]).select("key", "customer_id")
     return (pairs.where(F.col("customer_id").isNull() | (F.col("customer_id") != F.col("key")))
             .groupBy("key", "customer_id").agg(F.count(F.lit(1)).alias("n_messages")))

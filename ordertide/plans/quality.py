@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import as_text, is_json_object
+from ordertide.functions.orders import as_text
 from ordertide.operators import quality
 from ordertide.plans import tables
 
@@ -14,29 +14,26 @@ LAG_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 
 def payload_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per (stored partition, fault class), 'ok' included."""
-    m = tables.messages(spark, tables_dir)
-    return (m.groupBy("partition", quality.fault_of("value").alias("fault"))
-            .agg(F.count(F.lit(1)).alias("n_messages")))
+    c = quality.classified(tables.messages(spark, tables_dir), ["partition"])
+    return c.groupBy("partition", "fault").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def event_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored partition: event-time range, messages without one, messages timed after sending."""
-    m = tables.messages(spark, tables_dir).select(
-        "partition", "timestamp", quality.event_time("value").alias("event_time"))
+    m = quality.timed_messages(tables.messages(spark, tables_dir), ["partition", "timestamp"])
     return m.groupBy("partition").agg(
         F.min("event_time").alias("min_event_time"),
         F.max("event_time").alias("max_event_time"),
         F.count(F.when(F.col("event_time").isNull(), 1)).alias("n_no_event_time"),
-        F.count(F.when(F.col("event_time") > F.col("timestamp"), 1)).alias("n_ahead"))
+        F.count(F.when(F.col("event_time") > F.col("send_time"), 1)).alias("n_ahead"))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str, delay_seconds: int = 60) -> DataFrame:
     """Per UTC hour of send time: messages, timed ones, ones later than the delay, worst lag."""
-    m = tables.messages(spark, tables_dir).select(
-        "timestamp", quality.event_time("value").alias("event_time"))
-    lag = quality.lag_seconds(F.col("timestamp"), F.col("event_time"))
+    m = quality.timed_messages(tables.messages(spark, tables_dir), ["timestamp"])
+    lag = quality.lag_seconds(F.col("send_time"), F.col("event_time"))
     agg = (m.withColumn("lag", lag)
-           .groupBy(F.window("timestamp", "1 hour").start.alias("hour_start"))
+           .groupBy(F.window("send_time", "1 hour").start.alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("n_messages"),
                 F.count("event_time").alias("n_timed"),
                 F.count(F.when(F.col("lag") > delay_seconds, 1)).alias("n_late"),
@@ -53,8 +50,8 @@ def lag_quantiles_per_partition(spark: SparkSession, tables_dir: str,
     error at most ``1 / accuracy`` of the count.
     """
     qs = quantiles or LAG_QUANTILES
-    m = tables.messages(spark, tables_dir).select(
-        "partition", quality.lag_seconds(F.col("timestamp"), quality.event_time("value")).alias("lag"))
+    m = quality.timed_messages(tables.messages(spark, tables_dir), ["partition", "timestamp"]).select(
+        "partition", quality.lag_seconds(F.col("send_time"), F.col("event_time")).alias("lag"))
     agg = (m.where(F.col("lag").isNotNull()).groupBy("partition")
            .agg(F.count(F.lit(1)).alias("n_timed"),
                 F.percentile_approx("lag", qs, accuracy).alias("values")))
@@ -69,7 +66,7 @@ def lag_quantiles_per_partition(spark: SparkSession, tables_dir: str,
 def key_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (stored partition, key): timed messages and those out of event-time order by offset."""
     m = tables.messages(spark, tables_dir).where(F.col("key").isNotNull())
-    timed = (m.select("partition", "offset", "key", quality.event_time("value").alias("event_time"))
+    timed = (quality.timed_messages(m, ["partition", "offset", "key"])
              .where(F.col("event_time").isNotNull()))
     out = quality.order_inversions(timed)
     return (out.where(F.col("n_out_of_order") > 0)
@@ -78,8 +75,8 @@ def key_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of identical (partition, key, value) messages delivered more than once."""
-    m = tables.messages(spark, tables_dir).where(is_json_object("value"))
-    return (m.groupBy("partition", "key", "value")
+    c = quality.classified(tables.messages(spark, tables_dir), ["partition", "offset", "key"])
+    return (c.where("is_object").groupBy("partition", "key", "value")
             .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
                  F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") >= 2)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions.orders import MESSAGE_COLUMNS, as_text, parse_orders
-from ordertide.operators.quality import fault_of
+from ordertide.operators.quality import classified
 from ordertide.session import run_folder
 from ordertide.sources import sinks
 from ordertide.sources.topic import TopicSource, stream_messages
@@ -67,10 +67,10 @@ def quarantine(spark: SparkSession, source: TopicSource, quarantine_dir: str, or
     Two queries read the same source, each with its own exactly-once file
     sink and checkpoint, so a restart of either adds no duplicates.
     """
-    msgs = stream_messages(spark, source).withColumn("fault", fault_of("value"))
+    msgs = classified(stream_messages(spark, source), ["partition", "offset", "key"])
     bad = msgs.where(F.col("fault") != "ok").select("partition", "offset", "key", "value", "fault")
-    good = parse_orders(msgs.where(F.col("fault") == "ok"),
-                        keep=["partition", "offset", "key"]).select(*PARSED_COLUMNS)
+    good = (msgs.where(F.col("fault") == "ok").withColumn("key", as_text("key"))
+            .select(*PARSED_COLUMNS))
     q1 = sinks.folder_sink(bad, quarantine_dir, f"{checkpoint}/quarantine", trigger=trigger)
     q2 = sinks.folder_sink(good, orders_dir, f"{checkpoint}/orders", trigger=trigger)
     sinks.await_caught_up(q1)
@@ -101,7 +101,3 @@ def partition_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-partition, per-minute message counts, complete after every batch."""
     run = run_folder(spark, "partition_load_stream")
     return partition_load(spark, topic_of(tables_dir), f"{run}/out", f"{run}/checkpoint")
-
-
-def key_text(col: str = "key"):
-    return as_text(col)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.orders import encode_order, parse_orders, parse_value
 from ordertide.operators.aggregates import customer_totals, minute_totals
-from ordertide.operators.quality import fault_of
+from ordertide.operators.quality import classified
 
 from helpers import messages_df
 
@@ -103,7 +103,7 @@ def test_faults_follow_field_order(spark):
     rows = [("k", v, 0, i, T0) for i, v in enumerate([
         payload(), "not json", "{}", payload(timestamp='"nope"', order_id=None),
         payload(order_id=None, customer_id=None), payload(customer_id="null"), payload(amount="null"), None])]
-    got = [r.f for r in messages_df(spark, rows).orderBy("offset").select(fault_of("value").alias("f")).collect()]
+    got = [r.fault for r in classified(messages_df(spark, rows), ["offset"]).orderBy("offset").collect()]
     assert got == ["ok", "unreadable", "no_event_time", "no_event_time", "no_order_id",
                    "no_customer", "no_amount", "unreadable"]
 

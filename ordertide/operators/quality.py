@@ -105,6 +105,9 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     w_in = (Window.partitionBy(*grp).orderBy("offset")
             .rowsBetween(Window.unboundedPreceding, -1))
     local = b.withColumn("prev_max", F.max("event_time").over(w_in))
+    # The per-bucket maximum is a partial aggregation (a few rows per task
+    # cross the shuffle); it re-reads the input columns rather than the
+    # windowed rows, which would need a second sort.
     summary = b.groupBy(*grp).agg(F.max("event_time").alias("bucket_max"))
     w_b = (Window.partitionBy("partition", "key").orderBy("bucket")
            .rowsBetween(Window.unboundedPreceding, -1))

@@ -46,20 +46,16 @@ def routing_conformance(spark: SparkSession, tables_dir: str, n: int = 10) -> Da
     """
     pins, n_pins = routing.checked_routes(tables.routes(spark, tables_dir), n)
     m = tables.messages(spark, tables_dir)
-    per_pair = m.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("c"))
-    keyed = per_pair.where(F.col("key").isNotNull()).withColumn("key_text", as_text("key"))
-    expected = routing.join_pins(keyed, pins, n_pins).withColumn(
+    per_pair = (m.groupBy("partition", "key").agg(F.count(F.lit(1)).alias("c"))
+                .withColumn("key_text", as_text("key")))
+    expected = routing.join_pins(per_pair, pins, n_pins).withColumn(
         "expected", F.coalesce("pinned_partition", hash_partition(F.col("key"), n)))
-    misplaced = (expected.groupBy("partition")
-                 .agg(F.sum(F.when(F.col("expected") != F.col("partition"), F.col("c"))
-                            .otherwise(0)).alias("n_misplaced")))
-    totals = per_pair.groupBy("partition").agg(
-        F.sum("c").alias("n_messages"),
-        F.sum(F.when(F.col("key").isNull(), F.col("c")).otherwise(0)).alias("n_keyless"))
-    return (totals.join(misplaced, "partition", "left")
-            .select("partition", F.col("n_messages").cast("bigint").alias("n_messages"),
-                    F.col("n_keyless").cast("bigint").alias("n_keyless"),
-                    F.coalesce("n_misplaced", F.lit(0)).cast("bigint").alias("n_misplaced")))
+    keyless = F.col("key").isNull()
+    return expected.groupBy("partition").agg(
+        F.sum("c").cast("bigint").alias("n_messages"),
+        F.sum(F.when(keyless, F.col("c")).otherwise(0)).cast("bigint").alias("n_keyless"),
+        F.sum(F.when(~keyless & (F.col("expected") != F.col("partition")), F.col("c")).otherwise(0))
+        .cast("bigint").alias("n_misplaced"))
 
 
 def route_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

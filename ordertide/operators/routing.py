@@ -25,7 +25,8 @@ BROADCAST_ROUTES_LIMIT = 1_000_000
 # Largest number of available partitions inlined into the plan as a literal array.
 MAX_INLINE_PARTITIONS = 100_000
 
-_TRIM = r"(?U)^\s+|\s+$"
+# Leading and trailing white space, Unicode-aware (no-break spaces included).
+_TRIM = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 
 
 class RoutingTableError(ValueError):
@@ -161,7 +162,7 @@ def route_explicit(messages: DataFrame, field: str = "customer_id", n: int = 10)
         messages = messages.withColumn("_field", F.get_json_object(as_text("value"), f"$.{field}"))
     text = F.col("_field")
     t = trimmed(text)
-    digits = t.rlike(r"^\+?[0-9]+$")
+    digits = t.rlike(r"^\+?[0-9]+\z")
     value = F.when(digits, F.regexp_replace(t, r"^\+", "").try_cast("decimal(38,0)"))
     ok = F.coalesce(digits & (value >= 0) & (value < n), F.lit(False))
     return (messages.withColumn("target_partition", F.when(ok, value.cast("int")))

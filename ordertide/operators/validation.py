@@ -26,11 +26,11 @@ from ordertide.operators.routing import trimmed
 
 FIELDS_IN_ORDER = ["order_id", "customer_id", "amount", "timestamp"]
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIMESTAMP = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-              r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$")
-_ZONED = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+              r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z")
+_ZONED = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def order_id_value(text: Column) -> Column:

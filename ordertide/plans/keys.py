@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.orders import as_text, parse_orders
 from ordertide.operators import skew
+from ordertide.operators.routing import trimmed
 from ordertide.plans import tables
 
 SWEEP_COUNTS = [6, 8, 10, 12, 16, 20, 24, 32]
@@ -55,8 +56,14 @@ def top_keys_per_partition(spark: SparkSession, tables_dir: str, k: int = 5) ->
                     skew.share_column(F.col("n_messages"), F.col("partition_messages")).alias("share")))
 
 
-def approx_keys_per_partition(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact messages and estimated distinct keys (HyperLogLog++) per stored partition."""
+def approx_keys_per_partition(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
+    """Exact messages and estimated distinct keys (HyperLogLog++) per stored partition.
+
+    At ``rsd`` 0.005 the sketch has 2^16 registers (about 48 KB per
+    partition per task): a 5% error is ten standard deviations, and register
+    collisions among a handful of keys are rare.  The sketch size does not
+    grow with the number of keys.
+    """
     m = tables.messages(spark, tables_dir)
     return m.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_messages"),
@@ -106,7 +113,7 @@ def candidate_partition_skew(spark: SparkSession, tables_dir: str, n: int = 10,
 def pick_key_per_partition(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """For each partition, the earliest-proposed well-formed id that hashes there."""
     c = tables.candidates(spark, tables_dir)
-    eligible = c.where(F.col("candidate").rlike("^CUS_[A-Z0-9]{8}$"))
+    eligible = c.where(F.col("candidate").rlike(r"^CUS_[A-Z0-9]{8}\z"))
     placed = skew.with_placement(eligible.select(F.col("candidate").alias("key"), "proposed_at"),
                                  "key", n)
     best = placed.groupBy("partition").agg(
@@ -139,7 +146,7 @@ def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = (parse_orders(m, keep=[]).select("customer_id")
            .where(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
-    normal = F.upper(F.regexp_replace("customer_id", r"^\s+|\s+$", ""))
+    normal = F.upper(trimmed(F.col("customer_id")))
     return (raw.groupBy(normal.alias("normal_id"))
             .agg(F.count(F.lit(1)).alias("n_variants"), F.sum("n").alias("n_messages"))
             .where(F.col("n_variants") >= 2))

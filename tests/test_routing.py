@@ -74,7 +74,7 @@ def test_no_available_partition_fails(spark):
 @pytest.mark.parametrize("cid,expected", [
     ('"3"', 3), ("3", 3), ('" 3 "', 3), ('"+3"', 3), ('"03"', 3), ('"0"', 0),
     ('"CUS_50"', None), ('"10"', None), ('"-1"', None), ('"1.0"', None), ("1.0", None),
-    ('"99999999999999999999999999999999999999999"', None), ("null", None),
+    ('"99999999999999999999999999999999999999999"', None), ("null", None), ('"3\\n"', 3), ('"3x"', None),
 ])
 def test_explicit_partition(spark, cid, expected):
     value = '{"order_id":1,"customer_id":' + cid + "}"

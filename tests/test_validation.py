@@ -28,7 +28,7 @@ def test_valid_draft_is_typed(spark):
 @pytest.mark.parametrize("value,ok", [
     (" 42 ", True), ("+42", True), ("-7", True), ("0042", True), ("2147483647", True), ("-2147483648", True),
     ("2147483648", False), ("99999999999999999999", False), ("12e3", False), ("1.5", False), ("", False),
-    (None, False), ("abc", False), ("４２", False),
+    (None, False), ("abc", False), ("４２", False), ("42\n", True), ("\u00a042", True), ("4 2", False),
 ])
 def test_order_id(spark, value, ok):
     assert (validate_one(spark, order_id=value).reject_reason is None) == ok
@@ -61,7 +61,8 @@ def test_amount(spark, value, expected):
     ("2026-03-02T01:02:03.5", dt.datetime(2026, 3, 2, 1, 2, 3, 500000)),
     ("2026-02-30T10:00:00", None), ("2026-03-02", None), ("1772497117", None), ("nope", None),
     ("", None), (None, None), ("2026-03-02T24:00:00", None), ("2026-03-02T01:02:03.1234567", None),
-    ("2026-03-02  01:02:03", None), ("0000-01-01T00:00:00", None),
+    ("2026-03-02  01:02:03", None), ("0000-01-01T00:00:00", None), ("2026-03-02T01:02:03\n", None),
+    (" 2026-03-02T01:02:03", None), ("2026-03-02t01:02:03", None),
 ])
 def test_timestamp(spark, value, expected):
     r = validate_one(spark, timestamp=value)

@@ -61,6 +61,36 @@ def timed_messages(messages: DataFrame, keep: list[str]) -> DataFrame:
     return parse_orders(m, keep=keep, decode_key=False).select(*keep, "event_time")
 
 
+def redeliveries(messages: DataFrame) -> DataFrame:
+    """Groups of two or more identical (partition, key bytes, value bytes) messages.
+
+    Only values that are JSON objects count (identical junk is not a
+    redelivery).  Most messages are unique, so shuffling every payload to
+    group by it would move the whole topic.  Instead, candidate groups are
+    found by (partition, key, 64-bit hash and length of the value), which
+    crosses the shuffle as a few dozen bytes per message; only messages of
+    candidate groups are then parsed and grouped by their exact bytes, so a
+    hash collision can never merge different values.  Null keys group
+    together.  Returns ``partition``, ``key`` (bytes), ``first_offset``,
+    ``last_offset``, ``n_copies``.
+    """
+    digest = (messages.select("partition", "key", "offset", "value")
+              .withColumn("vh", F.xxhash64("value"))
+              .withColumn("vlen", F.octet_length("value")))
+    dup = (digest.groupBy("partition", "key", "vh", "vlen").agg(F.count(F.lit(1)).alias("c"))
+           .where(F.col("c") >= 2).drop("c"))
+    cond = [digest["partition"] == dup["partition"], digest["key"].eqNullSafe(dup["key"]),
+            digest["vh"] == dup["vh"], digest["vlen"].eqNullSafe(dup["vlen"])]
+    candidates = digest.join(dup, cond, "left_semi").select("partition", "key", "offset", "value")
+    c = classified(candidates.withColumn("timestamp", F.lit(None).cast("timestamp")),
+                   ["partition", "key", "offset"])
+    return (c.where("is_object").groupBy("partition", "key", "value")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+                 F.count(F.lit(1)).alias("n_copies"))
+            .where(F.col("n_copies") >= 2)
+            .select("partition", "key", "first_offset", "last_offset", "n_copies"))
+
+
 def lag_seconds(send: Column, event: Column) -> Column:
     """Send time minus event time, in seconds (negative when sent "before" the event)."""
     return (F.unix_micros(send) - F.unix_micros(event)).cast("double") / 1e6
@@ -73,7 +103,9 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     Across buckets, it is the jump from one non-empty bucket's last offset
     to the next one's first, found on the per-bucket summary.
     """
-    offs = (messages.select("topic", "partition", "offset").distinct()
+    # A repeated offset cannot open a hole (its step is 0), so no distinct
+    # pass is needed before the ordered scan.
+    offs = (messages.select("topic", "partition", "offset")
             .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket))))
     w_in = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
     inner = (offs.withColumn("prev", F.lag("offset").over(w_in))

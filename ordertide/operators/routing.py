@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.murmur2 import PROJECT_SEED, hash_partition
 from ordertide.functions.orders import ORDER_FIELDS, as_text, parse_orders
+from ordertide.operators.joins import BROADCAST_ROWS_LIMIT
 
 # Largest routing table (distinct pins) joined by broadcast.
-BROADCAST_ROUTES_LIMIT = 1_000_000
+BROADCAST_ROUTES_LIMIT = BROADCAST_ROWS_LIMIT
 # Largest number of available partitions inlined into the plan as a literal array.
 MAX_INLINE_PARTITIONS = 100_000
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.orders import as_text, parse_orders
 from ordertide.operators import skew
+from ordertide.operators.joins import broadcast_if_small
 from ordertide.operators.routing import trimmed
 from ordertide.plans import tables
 
@@ -124,14 +125,21 @@ def pick_key_per_partition(spark: SparkSession, tables_dir: str, n: int = 10) ->
 
 
 def candidate_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Proposed ids already live as message keys or payload customer ids."""
+    """Proposed ids already live as message keys or payload customer ids.
+
+    Messages are first narrowed to the proposed ids by a semi-join (the
+    candidate list is broadcast when its size allows), so only matching
+    keys and customers are aggregated and shuffled.
+    """
     c = tables.candidates(spark, tables_dir).where(F.col("candidate").isNotNull())
     cands = c.groupBy("candidate").agg(F.min("proposed_at").alias("first_proposed_at"))
+    lookup, _ = broadcast_if_small(cands.select("candidate"))
     m = tables.messages(spark, tables_dir)
-    as_key = (m.where(F.col("key").isNotNull()).groupBy(as_text("key").alias("candidate"))
-              .agg(F.count(F.lit(1)).alias("n_as_key")))
+    as_key = (m.where(F.col("key").isNotNull()).select(as_text("key").alias("candidate"))
+              .join(lookup, "candidate", "left_semi")
+              .groupBy("candidate").agg(F.count(F.lit(1)).alias("n_as_key")))
     as_customer = (parse_orders(m, keep=[]).select(F.col("customer_id").alias("candidate"))
-                   .where(F.col("candidate").isNotNull())
+                   .join(lookup, "candidate", "left_semi")
                    .groupBy("candidate").agg(F.count(F.lit(1)).alias("n_as_customer")))
     out = (cands.join(as_key, "candidate", "left").join(as_customer, "candidate", "left")
            .select("candidate", "first_proposed_at",

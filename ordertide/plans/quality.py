@@ -75,13 +75,8 @@ def key_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of identical (partition, key, value) messages delivered more than once."""
-    c = quality.classified(tables.messages(spark, tables_dir), ["partition", "offset", "key"])
-    return (c.where("is_object").groupBy("partition", "key", "value")
-            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-                 F.count(F.lit(1)).alias("n_copies"))
-            .where(F.col("n_copies") >= 2)
-            .select("partition", "first_offset", "last_offset", as_text("key").alias("key"),
-                    "n_copies"))
+    return quality.redeliveries(tables.messages(spark, tables_dir)).select(
+        "partition", "first_offset", "last_offset", as_text("key").alias("key"), "n_copies")
 
 
 def offset_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,10 +98,18 @@ def partition_byte_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def partition_load_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (stored partition, minute of send time): messages, distinct keys, value bytes."""
+    """Per (stored partition, minute of send time): messages, distinct keys, value bytes.
+
+    Two aggregations instead of a distinct count beside other aggregates
+    (which would copy every row): per (partition, minute, key) first, then
+    per (partition, minute), counting the non-null keys.
+    """
     m = tables.messages(spark, tables_dir)
-    return (m.groupBy("partition", F.window("timestamp", "1 minute").start.alias("minute_start"))
-            .agg(F.count(F.lit(1)).alias("n_messages"),
-                 F.count_distinct("key").alias("n_keys"),
-                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint")
-                 .alias("value_bytes")))
+    minute = F.window("timestamp", "1 minute").start.alias("minute_start")
+    per_key = (m.groupBy("partition", minute, "key")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("b")))
+    return per_key.groupBy("partition", "minute_start").agg(
+        F.sum("n").cast("bigint").alias("n_messages"),
+        F.count("key").cast("bigint").alias("n_keys"),
+        F.sum("b").cast("bigint").alias("value_bytes"))

@@ -150,3 +150,39 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     return (joined.groupBy("partition", "key")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(late, 1)).alias("n_out_of_order")))
+
+
+def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds: int = 1) -> DataFrame:
+    """Orders a live append-mode stream would drop, for each watermark delay.
+
+    Messages arrive in send order.  When a message arrives, the watermark is
+    the latest event time among messages sent strictly earlier, minus the
+    delay; the message is dropped when its event time is at or behind it.
+    The running maximum in send order is computed per send-time bucket
+    (``bucket_seconds``) and carried across buckets from a one-row-per-bucket
+    summary, so no task scans the whole timeline.
+    Input: ``send_time``, ``event_time`` (non-null).  Output: one row per delay.
+    """
+    if not delays_seconds:
+        raise ValueError("no delays given")
+    t = timed.select(F.unix_micros("send_time").alias("s"), F.unix_micros("event_time").alias("e"))
+    t = t.withColumn("b", F.floor(F.col("s") / F.lit(bucket_seconds * 1_000_000)))
+    earlier = Window.partitionBy("b").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
+    local = t.withColumn("prev", F.max("e").over(earlier))
+    summary = t.groupBy("b").agg(F.max("e").alias("bmax"))
+    # One row per bucket of send time: a small frame even over a long topic.
+    before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.withColumn("carry", F.max("bmax").over(before)).drop("bmax")
+    mark = F.greatest(F.col("prev"), F.col("carry"))
+    joined = local.join(carry, "b", "left")
+    counts = joined.agg(
+        F.count(F.lit(1)).alias("n_timed"),
+        *[F.count(F.when(F.col("e") <= mark - F.lit(int(d) * 1_000_000), 1)).alias(f"d{i}")
+          for i, d in enumerate(delays_seconds)])
+    rows = F.array(*[F.struct(F.lit(int(d)).alias("delay_seconds"), F.col(f"d{i}").alias("n_dropped"))
+                     for i, d in enumerate(delays_seconds)])
+    return (counts.select("n_timed", F.inline(rows))
+            .select("delay_seconds", "n_timed", "n_dropped",
+                    F.when(F.col("n_timed") > 0, F.col("n_dropped") / F.col("n_timed"))
+                    .alias("drop_share")))
+

@@ -10,6 +10,8 @@ from ordertide.operators import quality
 from ordertide.plans import tables
 
 LAG_QUANTILES = [0.5, 0.9, 0.99, 0.999]
+# Candidate watermark delays, in seconds, from 30 seconds to six hours.
+WATERMARK_DELAYS = [30, 60, 120, 300, 900, 3600, 21600]
 
 
 def payload_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,3 +115,17 @@ def partition_load_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum("n").cast("bigint").alias("n_messages"),
         F.count("key").cast("bigint").alias("n_keys"),
         F.sum("b").cast("bigint").alias("value_bytes"))
+
+
+def watermark_drop_estimate(spark: SparkSession, tables_dir: str,
+                            delays: list[int] | None = None) -> DataFrame:
+    """For each candidate watermark delay, the orders a live append stream would drop.
+
+    Replays the topic in send order: an order is dropped when its event time
+    is at or behind the latest event time sent before it, minus the delay.
+    Complements the lag quantiles when choosing a delay.
+    """
+    m = quality.timed_messages(tables.messages(spark, tables_dir), ["timestamp"])
+    return quality.watermark_drops(m.where(F.col("event_time").isNotNull()),
+                                   delays or WATERMARK_DELAYS)
+

@@ -395,3 +395,16 @@ SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
        count(*) AS n_messages, count(DISTINCT customer_id)::DOUBLE AS est_customers
 FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
 """)
+
+WATERMARK_DROP_ESTIMATE = _with_parsed("""
+, t AS (
+  SELECT epoch_us(send_time) AS s, epoch_us(event_time) AS e FROM parsed WHERE event_time IS NOT NULL
+), w AS (
+  SELECT e, max(e) OVER (ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM t
+), d AS (SELECT unnest([30, 60, 120, 300, 900, 3600, 21600]) AS delay_seconds)
+SELECT d.delay_seconds::INTEGER AS delay_seconds, count(*) AS n_timed,
+       count(*) FILTER (WHERE e <= mark - d.delay_seconds::BIGINT * 1000000) AS n_dropped,
+       count(*) FILTER (WHERE e <= mark - d.delay_seconds::BIGINT * 1000000) / count(*) AS drop_share
+FROM w, d GROUP BY d.delay_seconds
+""")
+

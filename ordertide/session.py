@@ -18,12 +18,17 @@ def build_session(app_name: str = "ordertide", master: str | None = None,
     Event times are zone-less wall clocks read as UTC, so the session zone
     is pinned to UTC.  Master, cores and memory are left to the caller
     (``spark-submit`` or ``master``).  AQE stays on for batch jobs; Spark
-    turns it off by itself for stateful streaming.
+    turns it off by itself for stateful streaming.  Streaming state lives in
+    RocksDB (off the JVM heap, spilling to local disk, with changelog
+    checkpoints), since complete-mode window state grows without bound.
     """
     b = (SparkSession.builder.appName(app_name)
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.sql.adaptive.skewJoin.enabled", "true")
+         .config("spark.sql.streaming.stateStore.providerClass",
+                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
          .config("spark.ui.enabled", "false"))
     if master:
         b = b.master(master)

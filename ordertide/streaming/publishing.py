@@ -47,7 +47,7 @@ def _drafts_source(spark: SparkSession, tables_dir: str):
 
 
 def publish_order_drafts_restart(spark: SparkSession, tables_dir: str, rounds: int = 3,
-                                 max_rows: int = 1000) -> DataFrame:
+                                 batches_per_round: int = 2) -> DataFrame:
     """Drafts published by a stream that is stopped and restarted from its checkpoint.
 
     Drafts are staged in rounds of submission time; after each round the
@@ -57,6 +57,7 @@ def publish_order_drafts_restart(spark: SparkSession, tables_dir: str, rounds: i
     drafts = tables.drafts(spark, tables_dir)
     feed = f"{run}/feed"
     bounds = replay.send_time_bounds(drafts, rounds, "submitted_at")
+    max_rows = replay.rows_per_file(drafts, rounds, batches_per_round)
     routes = tables.routes(spark, tables_dir)
     for i in range(len(bounds) + 1):
         replay.stage_round(drafts, feed, bounds, i, max_rows, "submitted_at")

@@ -159,7 +159,7 @@ def rate_capped_minute_totals(spark: SparkSession, tables_dir: str, cap: int = 5
 
 
 def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: int = 4,
-                                max_rows: int = 2000) -> DataFrame:
+                                batches_per_round: int = 3) -> DataFrame:
     """Minute totals stopped and restarted from one checkpoint as the topic arrives in rounds.
 
     Each round of send time is staged, then the query is started from the
@@ -170,6 +170,7 @@ def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: in
     feed, out, ckpt = f"{run}/feed", f"{run}/out", f"{run}/checkpoint"
     msgs = tables.messages(spark, tables_dir)
     bounds = replay.send_time_bounds(msgs, rounds)
+    max_rows = replay.rows_per_file(msgs, rounds, batches_per_round)
     for i in range(len(bounds) + 1):
         replay.stage_round(msgs, feed, bounds, i, max_rows)
         run_window_totals(spark, TopicSource.files(feed, max_per_trigger=1), out, ckpt)
@@ -177,7 +178,7 @@ def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: in
 
 
 def late_order_drop_append(spark: SparkSession, tables_dir: str, rounds: int = 24,
-                           max_rows: int = 5000) -> DataFrame:
+                           batches_per_round: int = 2) -> DataFrame:
     """Append-mode minute totals over the topic replayed in send order, many micro-batches.
 
     The watermark advances batch by batch, so orders sent after their
@@ -185,7 +186,8 @@ def late_order_drop_append(spark: SparkSession, tables_dir: str, rounds: int = 2
     """
     run = run_folder(spark, "late_order_drop_append")
     feed = f"{run}/feed"
-    replay.stage_in_send_order(tables.messages(spark, tables_dir), feed, rounds, max_rows)
+    msgs = tables.messages(spark, tables_dir)
+    replay.stage_in_send_order(msgs, feed, rounds, replay.rows_per_file(msgs, rounds, batches_per_round))
     return run_window_totals(spark, TopicSource.files(feed, max_per_trigger=1),
                              f"{run}/out", f"{run}/checkpoint", mode="append")
 

@@ -95,3 +95,24 @@ def test_order_inversions_carry_across_buckets(spark):
 def test_lag_is_send_minus_event_seconds(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 0, 1, 0, 500000), dt.datetime(2026, 1, 1))], "s timestamp, e timestamp")
     assert df.select(quality.lag_seconds(F.col("s"), F.col("e")).alias("l")).first().l == 60.5
+
+
+def test_watermark_drops_match_a_sequential_replay(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        send = T0 + dt.timedelta(seconds=rnd.randrange(0, 600), microseconds=rnd.randrange(3) * 1000)
+        event = send - dt.timedelta(seconds=rnd.choice([0, 1, 5, 40, 90, 400]))
+        rows.append((send, event))
+    df = spark.createDataFrame(rows, "send_time timestamp, event_time timestamp")
+    delays = [0, 30, 60, 300]
+    for bucket in (1, 7, 1000):
+        got = {r.delay_seconds: r.n_dropped for r in quality.watermark_drops(df, delays, bucket).collect()}
+        for d in delays:
+            want = 0
+            for s, e in rows:
+                earlier = [ee for ss, ee in rows if ss < s]
+                if earlier and e <= max(earlier) - dt.timedelta(seconds=d):
+                    want += 1
+            assert got[d] == want, (bucket, d)
+

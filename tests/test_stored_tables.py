@@ -54,6 +54,7 @@ CHECKED = [
     (quality.offset_gap_report, sql.OFFSET_GAP_REPORT),
     (quality.partition_byte_load, sql.PARTITION_BYTE_LOAD),
     (quality.partition_load_per_minute, sql.PARTITION_LOAD_PER_MINUTE),
+    (quality.watermark_drop_estimate, sql.WATERMARK_DROP_ESTIMATE),
     (drafts.validate_order_drafts, sql.VALID_DRAFTS),
     (drafts.draft_rejection_summary, sql.DRAFT_REJECTION_SUMMARY),
 ]

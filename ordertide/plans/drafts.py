@@ -66,3 +66,25 @@ def publish_order_drafts(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     publish_drafts(tables.drafts(spark, tables_dir), tables.routes(spark, tables_dir),
                    f"{run}/messages", f"{run}/rejected", n)
     return spark.read.parquet(f"{run}/messages").select(*publish.MESSAGE_OUT)
+
+
+BROKERS_CONF = "ordertide.kafka.bootstrap.servers"
+
+
+def publish_to_broker_topic(spark: SparkSession, tables_dir: str, brokers: str | None = None,
+                            topic: str = "orders", n: int = 10) -> DataFrame:
+    """Valid drafts published to a live topic with acknowledgment by all in-sync replicas.
+
+    ``brokers`` defaults to the session setting
+    ``ordertide.kafka.bootstrap.servers``.  Each customer's messages come
+    from one writer task in submission order.  Needs Spark's Kafka connector.
+    Returns the rejected drafts, which are also written under the run folder.
+    """
+    brokers = brokers or spark.conf.get(BROKERS_CONF, None)
+    if not brokers:
+        raise ValueError(f"no broker list: pass brokers or set {BROKERS_CONF}")
+    run = run_folder(spark, "publish_to_broker_topic")
+    publish_drafts(tables.drafts(spark, tables_dir), tables.routes(spark, tables_dir),
+                   f"{run}/messages", f"{run}/rejected", n, brokers=brokers, topic=topic)
+    return spark.read.parquet(f"{run}/rejected")
+

@@ -205,7 +205,3 @@ def customer_running_totals_stream(spark: SparkSession, tables_dir: str) -> Data
     """Running per-customer order counts and amounts, no time windows."""
     run = run_folder(spark, "customer_running_totals_stream")
     return running_totals_stream(spark, topic_of(tables_dir), f"{run}/out", f"{run}/checkpoint")
-
-
-def totals_columns() -> list:
-    return [F.col(c) for c in RESULT_COLUMNS]

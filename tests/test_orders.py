@@ -126,3 +126,23 @@ def test_encoding_round_trip_keeps_microseconds(spark):
     for r in back:
         assert (r.p.order_id, r.p.customer_id, r.p.amount, r.p.timestamp) == (r.oid, r.cid, r.amt, r.ts)
         assert "Z" not in r.v and "+" not in r.v.split('"timestamp":')[1]
+
+
+def test_decode_and_key_messages(spark):
+    from ordertide.functions.orders import decode_messages, key_messages
+    msgs = messages_df(spark, [("CUS_é", payload(customer_id='"CUS_é"'), 0, 0, T0), (None, None, 0, 1, T0)])
+    assert [tuple(r) for r in decode_messages(msgs).orderBy("value").collect()] == [
+        (None, None), ("CUS_é", payload(customer_id='"CUS_é"'))]
+    encoded = spark.createDataFrame([(payload(customer_id='"CUS_é"'), 3)], "value string, partition int")
+    r = key_messages(encoded).first()
+    assert bytes(r.key) == "CUS_é".encode("utf-8") and r.partition == 3
+    assert bytes(r.value).decode("utf-8") == payload(customer_id='"CUS_é"')
+
+
+def test_console_prints_batches_untruncated(spark, capfd, tmp_path):
+    from ordertide.sources.sinks import console_writer
+    long_id = "CUS_" + "X" * 60
+    df = spark.createDataFrame([(long_id, 1)], "customer_id string, client_orders int")
+    console_writer(20)(df, 7)
+    out = capfd.readouterr().out
+    assert "Batch: 7" in out and long_id in out

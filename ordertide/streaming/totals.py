@@ -25,7 +25,6 @@ fixed by the first run's checkpoint and reused on every restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.functions.orders import parse_orders

@@ -134,7 +134,7 @@ def candidate_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = tables.candidates(spark, tables_dir).where(F.col("candidate").isNotNull())
     cands = c.groupBy("candidate").agg(F.min("proposed_at").alias("first_proposed_at"))
     lookup, _ = broadcast_if_small(cands.select("candidate"))
-    m = tables.messages(spark, tables_dir)
+    m = tables.messages(spark, tables_dir, spread_out=True)
     as_key = (m.where(F.col("key").isNotNull()).select(as_text("key").alias("candidate"))
               .join(lookup, "candidate", "left_semi")
               .groupBy("candidate").agg(F.count(F.lit(1)).alias("n_as_key")))
@@ -150,7 +150,7 @@ def candidate_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload customer ids that differ only by case or surrounding white space."""
-    m = tables.messages(spark, tables_dir)
+    m = tables.messages(spark, tables_dir, spread_out=True)
     raw = (parse_orders(m, keep=[]).select("customer_id")
            .where(F.col("customer_id").isNotNull())
            .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
@@ -162,7 +162,7 @@ def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed messages whose key is not the payload's customer id, per (key, customer_id)."""
-    m = tables.messages(spark, tables_dir).where(F.col("key").isNotNull())
+    m = tables.messages(spark, tables_dir, spread_out=True).where(F.col("key").isNotNull())
     pairs = parse_orders(m, keep=["key"]).select("key", "customer_id")
     return (pairs.where(F.col("customer_id").isNull() | (F.col("customer_id") != F.col("key")))
             .groupBy("key", "customer_id").agg(F.count(F.lit(1)).alias("n_messages")))

@@ -16,13 +16,13 @@ WATERMARK_DELAYS = [30, 60, 120, 300, 900, 3600, 21600]
 
 def payload_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per (stored partition, fault class), 'ok' included."""
-    c = quality.classified(tables.messages(spark, tables_dir), ["partition"])
+    c = quality.classified(tables.messages(spark, tables_dir, spread_out=True), ["partition"])
     return c.groupBy("partition", "fault").agg(F.count(F.lit(1)).alias("n_messages"))
 
 
 def event_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored partition: event-time range, messages without one, messages timed after sending."""
-    m = quality.timed_messages(tables.messages(spark, tables_dir), ["partition", "timestamp"])
+    m = quality.timed_messages(tables.messages(spark, tables_dir, spread_out=True), ["partition", "timestamp"])
     return m.groupBy("partition").agg(
         F.min("event_time").alias("min_event_time"),
         F.max("event_time").alias("max_event_time"),
@@ -32,7 +32,7 @@ def event_time_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str, delay_seconds: int = 60) -> DataFrame:
     """Per UTC hour of send time: messages, timed ones, ones later than the delay, worst lag."""
-    m = quality.timed_messages(tables.messages(spark, tables_dir), ["timestamp"])
+    m = quality.timed_messages(tables.messages(spark, tables_dir, spread_out=True), ["timestamp"])
     lag = quality.lag_seconds(F.col("send_time"), F.col("event_time"))
     agg = (m.withColumn("lag", lag)
            .groupBy(F.window("send_time", "1 hour").start.alias("hour_start"))
@@ -52,7 +52,7 @@ def lag_quantiles_per_partition(spark: SparkSession, tables_dir: str,
     error at most ``1 / accuracy`` of the count.
     """
     qs = quantiles or LAG_QUANTILES
-    m = quality.timed_messages(tables.messages(spark, tables_dir), ["partition", "timestamp"]).select(
+    m = quality.timed_messages(tables.messages(spark, tables_dir, spread_out=True), ["partition", "timestamp"]).select(
         "partition", quality.lag_seconds(F.col("send_time"), F.col("event_time")).alias("lag"))
     agg = (m.where(F.col("lag").isNotNull()).groupBy("partition")
            .agg(F.count(F.lit(1)).alias("n_timed"),
@@ -67,7 +67,7 @@ def lag_quantiles_per_partition(spark: SparkSession, tables_dir: str,
 
 def key_order_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (stored partition, key): timed messages and those out of event-time order by offset."""
-    m = tables.messages(spark, tables_dir).where(F.col("key").isNotNull())
+    m = tables.messages(spark, tables_dir, spread_out=True).where(F.col("key").isNotNull())
     timed = (quality.timed_messages(m, ["partition", "offset", "key"])
              .where(F.col("event_time").isNotNull()))
     out = quality.order_inversions(timed)
@@ -125,7 +125,7 @@ def watermark_drop_estimate(spark: SparkSession, tables_dir: str,
     is at or behind the latest event time sent before it, minus the delay.
     Complements the lag quantiles when choosing a delay.
     """
-    m = quality.timed_messages(tables.messages(spark, tables_dir), ["timestamp"])
+    m = quality.timed_messages(tables.messages(spark, tables_dir, spread_out=True), ["timestamp"])
     return quality.watermark_drops(m.where(F.col("event_time").isNotNull()),
                                    delays or WATERMARK_DELAYS)
 

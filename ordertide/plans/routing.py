@@ -34,7 +34,7 @@ def route_keyless_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_explicit_partition(spark: SparkSession, tables_dir: str, field: str = "customer_id",
                              n: int = 10) -> DataFrame:
     """The partition named by a numeric payload field, or a rejection."""
-    routed = routing.route_explicit(tables.messages(spark, tables_dir), field, n)
+    routed = routing.route_explicit(tables.messages(spark, tables_dir, spread_out=True), field, n)
     return routed.select("partition", "offset", "target_partition", "accepted")
 
 

@@ -8,14 +8,31 @@ from ordertide.functions.orders import MESSAGE_COLUMNS
 from ordertide.session import table_path
 
 
-def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored order topic, one row per delivered message."""
-    return spark.read.parquet(table_path(tables_dir, "order_messages")).select(*MESSAGE_COLUMNS)
+def spread(df: DataFrame) -> DataFrame:
+    """The table spread over all cores when its scan yields fewer tasks than that.
+
+    A table stored as a few large row groups scans in a few tasks, and the
+    CPU-heavy steps that follow (JSON parsing, hashing) would then use a few
+    cores.  Such a table is first spread round-robin over the cluster's
+    default parallelism; column pruning still applies below the shuffle.  A
+    large table already scans in many tasks and is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def messages(spark: SparkSession, tables_dir: str, spread_out: bool = False) -> DataFrame:
+    """The stored order topic, one row per delivered message.
+
+    ``spread_out`` is for jobs that parse every payload: see ``spread``.
+    """
+    m = spark.read.parquet(table_path(tables_dir, "order_messages")).select(*MESSAGE_COLUMNS)
+    return spread(m) if spread_out else m
 
 
 def drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders handed to the producer, before validation."""
-    return spark.read.parquet(table_path(tables_dir, "order_drafts"))
+    return spread(spark.read.parquet(table_path(tables_dir, "order_drafts")))
 
 
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ class TopicSource:
     ``kind`` is ``"kafka"`` (``brokers`` and ``topic``) or ``"files"``
     (``folder`` of Parquet message files, optionally narrowed by ``glob``).
     ``max_per_trigger`` caps each micro-batch: messages for Kafka, files for
-    a folder.  ``options`` are passed to the reader unchanged.
+    a folder.  ``min_tasks`` (Kafka) splits a micro-batch into at least that
+    many tasks, so a topic with few partitions is still parsed by the whole
+    cluster.  ``options`` are passed to the reader unchanged.
     """
 
     kind: str
@@ -32,13 +34,14 @@ class TopicSource:
     brokers: str | None = None
     topic: str | None = None
     max_per_trigger: int | None = None
+    min_tasks: int | None = None
     options: dict = field(default_factory=dict)
 
     @staticmethod
     def kafka(brokers: str, topic: str = "orders", max_per_trigger: int | None = None,
-              **options) -> "TopicSource":
+              min_tasks: int | None = None, **options) -> "TopicSource":
         return TopicSource("kafka", brokers=brokers, topic=topic,
-                           max_per_trigger=max_per_trigger, options=options)
+                           max_per_trigger=max_per_trigger, min_tasks=min_tasks, options=options)
 
     @staticmethod
     def files(folder: str, glob: str | None = None, max_per_trigger: int | None = None,
@@ -91,6 +94,8 @@ def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
              .option("failOnDataLoss", "false"))
         if source.max_per_trigger:
             r = r.option("maxOffsetsPerTrigger", str(source.max_per_trigger))
+        if source.min_tasks:
+            r = r.option("minPartitions", str(source.min_tasks))
         for k, v in source.options.items():
             r = r.option(k, v)
         return r.load().select(*MESSAGE_COLUMNS)

@@ -86,3 +86,10 @@ def test_explicit_partition(spark, cid, expected):
 def test_explicit_partition_of_non_object(spark):
     msgs = messages_df(spark, [("k", "[3]", 0, 0, T0), ("k", None, 0, 1, T0)])
     assert [r.accepted for r in routing.route_explicit(msgs).collect()] == [False, False]
+
+
+def test_kafka_source_options_are_declared(spark):
+    # Without the connector only the declared options can be checked.
+    from ordertide.sources.topic import TopicSource
+    src = TopicSource.kafka("b1:9092", "orders", max_per_trigger=500, min_tasks=64)
+    assert (src.kind, src.topic, src.max_per_trigger, src.min_tasks) == ("kafka", "orders", 500, 64)

@@ -23,9 +23,11 @@ class TopicSource:
     ``kind`` is ``"kafka"`` (``brokers`` and ``topic``) or ``"files"``
     (``folder`` of Parquet message files, optionally narrowed by ``glob``).
     ``max_per_trigger`` caps each micro-batch: messages for Kafka, files for
-    a folder.  ``min_tasks`` (Kafka) splits a micro-batch into at least that
-    many tasks, so a topic with few partitions is still parsed by the whole
-    cluster.  ``options`` are passed to the reader unchanged.
+    a folder.  ``min_tasks`` spreads a micro-batch over at least that many
+    tasks, so a topic with few partitions (or a folder of few, unsplittable
+    files) is still parsed by the whole cluster: Kafka splits offset ranges
+    (``minPartitions``), a folder is spread round-robin.  ``options`` are
+    passed to the reader unchanged.
     """
 
     kind: str
@@ -45,20 +47,23 @@ class TopicSource:
 
     @staticmethod
     def files(folder: str, glob: str | None = None, max_per_trigger: int | None = None,
-              **options) -> "TopicSource":
-        return TopicSource("files", folder=folder, glob=glob,
-                           max_per_trigger=max_per_trigger, options=options)
+              min_tasks: int | None = None, **options) -> "TopicSource":
+        return TopicSource("files", folder=folder, glob=glob, max_per_trigger=max_per_trigger,
+                           min_tasks=min_tasks, options=options)
 
     @staticmethod
-    def table(path: str, max_per_trigger: int | None = None) -> "TopicSource":
+    def table(path: str, max_per_trigger: int | None = None,
+              single_file_tasks: int | None = None) -> "TopicSource":
         """A stored table: a folder of Parquet files, or one Parquet file.
 
         A single file is streamed through its parent folder with a name
-        filter, since a streaming file source needs a folder.
+        filter, since a streaming file source needs a folder; it is read by
+        few tasks, so it is spread over ``single_file_tasks`` when given.
         """
         if os.path.isfile(path):
             folder, name = os.path.split(path)
-            return TopicSource.files(folder, glob=name, max_per_trigger=max_per_trigger)
+            return TopicSource.files(folder, glob=name, max_per_trigger=max_per_trigger,
+                                     min_tasks=single_file_tasks)
         return TopicSource.files(path, max_per_trigger=max_per_trigger)
 
 
@@ -107,7 +112,8 @@ def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
             r = r.option("maxFilesPerTrigger", str(source.max_per_trigger))
         for k, v in source.options.items():
             r = r.option(k, v)
-        return r.parquet(source.folder).select(*MESSAGE_COLUMNS)
+        df = r.parquet(source.folder).select(*MESSAGE_COLUMNS)
+        return df.repartition(source.min_tasks) if source.min_tasks else df
     raise ValueError(f"unknown source kind {source.kind!r}")
 
 

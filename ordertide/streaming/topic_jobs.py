@@ -42,7 +42,7 @@ def land(spark: SparkSession, source: TopicSource, table: str, checkpoint: str,
 def land_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing table after streaming the whole topic into it."""
     run = run_folder(spark, "land_order_messages")
-    land(spark, topic_of(tables_dir), f"{run}/landing", f"{run}/checkpoint")
+    land(spark, topic_of(spark, tables_dir), f"{run}/landing", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/landing").select(*MESSAGE_COLUMNS)
 
 
@@ -55,7 +55,7 @@ def parsed_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 def order_stream_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed orders of every message, written as a stream to a Parquet folder."""
     run = run_folder(spark, "order_stream_parsed")
-    df = parsed_stream(spark, topic_of(tables_dir))
+    df = parsed_stream(spark, topic_of(spark, tables_dir))
     sinks.await_caught_up(sinks.folder_sink(df, f"{run}/orders", f"{run}/checkpoint"))
     return spark.read.parquet(f"{run}/orders").select(*PARSED_COLUMNS)
 
@@ -80,7 +80,7 @@ def quarantine(spark: SparkSession, source: TopicSource, quarantine_dir: str, or
 def malformed_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine folder: every message the aggregation would lose or half-count."""
     run = run_folder(spark, "malformed_quarantine_stream")
-    quarantine(spark, topic_of(tables_dir), f"{run}/quarantine", f"{run}/orders",
+    quarantine(spark, topic_of(spark, tables_dir), f"{run}/quarantine", f"{run}/orders",
                f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/quarantine").select(
         "partition", "offset", "key", "value", "fault")
@@ -100,4 +100,4 @@ def partition_load(spark: SparkSession, source: TopicSource, out: str, checkpoin
 def partition_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-partition, per-minute message counts, complete after every batch."""
     run = run_folder(spark, "partition_load_stream")
-    return partition_load(spark, topic_of(tables_dir), f"{run}/out", f"{run}/checkpoint")
+    return partition_load(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")

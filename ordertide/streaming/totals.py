@@ -50,9 +50,14 @@ RUNNING_SCHEMA = T.StructType([
 ])
 
 
-def topic_of(tables_dir: str, max_files: int | None = None) -> TopicSource:
-    """The stored order topic as a replayable stream source."""
-    return TopicSource.table(table_path(tables_dir, "order_messages"), max_files)
+def topic_of(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> TopicSource:
+    """The stored order topic as a replayable stream source.
+
+    A topic stored as one file is spread over the session's cores per
+    micro-batch, since one file is read by few tasks.
+    """
+    return TopicSource.table(table_path(tables_dir, "order_messages"), max_files,
+                             single_file_tasks=spark.sparkContext.defaultParallelism)
 
 
 def windowed_stream(spark: SparkSession, source: TopicSource, size: str = "1 minute",
@@ -106,7 +111,7 @@ def run_window_totals(spark: SparkSession, source: TopicSource, out: str, checkp
 
 def _run(spark: SparkSession, tables_dir: str, job: str, **kw) -> DataFrame:
     run = run_folder(spark, job)
-    return run_window_totals(spark, topic_of(tables_dir), f"{run}/out", f"{run}/checkpoint", **kw)
+    return run_window_totals(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", **kw)
 
 
 def order_minute_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,4 +208,4 @@ def running_totals_stream(spark: SparkSession, source: TopicSource, out: str, ch
 def customer_running_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-customer order counts and amounts, no time windows."""
     run = run_folder(spark, "customer_running_totals_stream")
-    return running_totals_stream(spark, topic_of(tables_dir), f"{run}/out", f"{run}/checkpoint")
+    return running_totals_stream(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")

@@ -59,8 +59,9 @@ def publish_order_drafts_restart(spark: SparkSession, tables_dir: str, rounds: i
     bounds = replay.send_time_bounds(drafts, rounds, "submitted_at")
     max_rows = replay.rows_per_file(drafts, rounds, batches_per_round)
     routes = tables.routes(spark, tables_dir)
-    for i in range(len(bounds) + 1):
-        replay.stage_round(drafts, feed, bounds, i, max_rows, "submitted_at")
+    n = replay.split_rounds(drafts, f"{run}/rounds", bounds, "submitted_at")
+    for i in range(n):
+        replay.release_round(spark, f"{run}/rounds", feed, i, drafts.columns, max_rows)
         publish_stream(spark, TopicSource.files(feed, max_per_trigger=1), drafts.schema, routes,
                        f"{run}/messages", f"{run}/rejected", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/messages").select(*publish.MESSAGE_OUT)

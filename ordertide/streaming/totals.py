@@ -175,8 +175,9 @@ def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: in
     msgs = tables.messages(spark, tables_dir)
     bounds = replay.send_time_bounds(msgs, rounds)
     max_rows = replay.rows_per_file(msgs, rounds, batches_per_round)
-    for i in range(len(bounds) + 1):
-        replay.stage_round(msgs, feed, bounds, i, max_rows)
+    n = replay.split_rounds(msgs, f"{run}/rounds", bounds)
+    for i in range(n):
+        replay.release_round(spark, f"{run}/rounds", feed, i, msgs.columns, max_rows)
         run_window_totals(spark, TopicSource.files(feed, max_per_trigger=1), out, ckpt)
     return result_of(spark, "complete", out)
 

@@ -46,16 +46,21 @@ def _with_parsed(body: str) -> str:
     return f"WITH parsed AS ({PARSED_MESSAGES})\n{body}"
 
 
+def _bucket(expr: str, seconds: int) -> str:
+    """Start of the epoch-aligned bucket of ``seconds`` holding a time, in any session zone."""
+    return f"to_timestamp((epoch_us({expr}) // {seconds * 1_000_000}) * {seconds})"
+
+
 MINUTE_TOTALS = _with_parsed("""
-SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
-       time_bucket(INTERVAL '1 minute', event_time) + INTERVAL '1 minute' AS window_end,
+SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,
+       to_timestamp((epoch_us(event_time) // 60000000) * 60) + INTERVAL '1 minute' AS window_end,
        customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
 FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
 """)
 
 DAILY_TOTALS = _with_parsed("""
-SELECT time_bucket(INTERVAL '1 day', event_time) AS window_start,
-       time_bucket(INTERVAL '1 day', event_time) + INTERVAL '1 day' AS window_end,
+SELECT to_timestamp((epoch_us(event_time) // 86400000000) * 86400) AS window_start,
+       to_timestamp((epoch_us(event_time) // 86400000000) * 86400) + INTERVAL '86400 seconds' AS window_end,
        customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
 FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
 """)
@@ -67,7 +72,7 @@ FROM parsed GROUP BY ALL
 
 SLIDING_TOTALS = _with_parsed("""
 , half AS (
-  SELECT time_bucket(INTERVAL '30 seconds', event_time) AS b, customer_id, order_id, amount
+  SELECT to_timestamp((epoch_us(event_time) // 30000000) * 30) AS b, customer_id, order_id, amount
   FROM parsed WHERE event_time IS NOT NULL
 ), spread AS (
   SELECT b - INTERVAL '30 seconds' AS window_start, customer_id, order_id, amount FROM half
@@ -80,20 +85,21 @@ FROM spread GROUP BY ALL
 """)
 
 
-def _append_totals(size: str) -> str:
+def _append_totals(size: str, seconds: int) -> str:
+    start = _bucket("event_time", seconds)
     return _with_parsed(f"""
 , w AS (SELECT max(event_time) - INTERVAL '1 minute' AS mark FROM parsed WHERE event_time IS NOT NULL)
-SELECT time_bucket(INTERVAL '{size}', event_time) AS window_start,
-       time_bucket(INTERVAL '{size}', event_time) + INTERVAL '{size}' AS window_end,
+SELECT {start} AS window_start,
+       {start} + INTERVAL '{size}' AS window_end,
        customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
 FROM parsed, w WHERE event_time IS NOT NULL
-  AND time_bucket(INTERVAL '{size}', event_time) + INTERVAL '{size}' <= w.mark
+  AND {start} + INTERVAL '{size}' <= w.mark
 GROUP BY ALL
 """)
 
 
-MINUTE_TOTALS_APPEND = _append_totals("1 minute")
-DAILY_TOTALS_APPEND = _append_totals("1 day")
+MINUTE_TOTALS_APPEND = _append_totals("60 seconds", 60)
+DAILY_TOTALS_APPEND = _append_totals("86400 seconds", 86400)
 
 # Valid order drafts with their typed values, under the same rules as validation.
 VALID_DRAFTS = r"""
@@ -131,8 +137,8 @@ FROM v GROUP BY ALL
 
 PUBLISHED_MINUTE_TOTALS = f"""
 WITH v AS ({VALID_DRAFTS})
-SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
-       time_bucket(INTERVAL '1 minute', event_time) + INTERVAL '1 minute' AS window_end,
+SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,
+       to_timestamp((epoch_us(event_time) // 60000000) * 60) + INTERVAL '1 minute' AS window_end,
        customer_id, count(order_id_int) AS client_orders, sum(amount_value) AS client_amount
 FROM v WHERE reject_reason IS NULL GROUP BY ALL
 """
@@ -390,8 +396,8 @@ SELECT key, value, topic, partition, "offset", "timestamp", "timestampType" FROM
 """
 
 CUSTOMERS_PER_MINUTE = _with_parsed("""
-SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start,
-       time_bucket(INTERVAL '1 minute', event_time) + INTERVAL '1 minute' AS window_end,
+SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,
+       to_timestamp((epoch_us(event_time) // 60000000) * 60) + INTERVAL '1 minute' AS window_end,
        count(*) AS n_messages, count(DISTINCT customer_id)::DOUBLE AS est_customers
 FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL
 """)

@@ -131,3 +131,15 @@ def test_published_drafts_parse_back_exactly(spark, sf001):
     restart = publishing.publish_order_drafts_restart(spark, sf001)
     assert_same(restart.select(F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v"), "partition"),
                 pub.select(F.col("key").cast("string").alias("k"), F.col("value").cast("string").alias("v"), "partition").toPandas())
+
+
+def test_send_order_replay_only_drops_orders(spark, sf0001):
+    one = stream_totals.late_order_drop_append(spark, sf0001, rounds=1, batches_per_round=1)
+    assert_same(one, duckdb_result(sql.MINUTE_TOTALS_APPEND, sf0001))
+    many = stream_totals.late_order_drop_append(spark, sf0001, rounds=12, batches_per_round=2).toPandas()
+    full = totals.minute_totals_backfill(spark, sf0001).toPandas()
+    key = ["window_start", "customer_id"]
+    m = many.merge(full, on=key, how="left", suffixes=("", "_all"))
+    assert len(m) == len(many) and m.client_orders_all.notna().all()
+    assert (m.client_orders <= m.client_orders_all).all()
+    assert len(many) <= len(full)

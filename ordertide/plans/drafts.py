@@ -88,3 +88,39 @@ def publish_to_broker_topic(spark: SparkSession, tables_dir: str, brokers: str |
                    f"{run}/messages", f"{run}/rejected", n, brokers=brokers, topic=topic)
     return spark.read.parquet(f"{run}/rejected")
 
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+# Valid order drafts with their typed values, under the same rules as validation.
+VALID_DRAFTS_SQL = r"""
+WITH d AS (
+  SELECT *, regexp_replace(order_id, '^\s+|\s+$', '', 'g') AS oid_t,
+         regexp_replace(amount, '^\s+|\s+$', '', 'g') AS amt_t
+  FROM order_drafts
+), typed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(oid_t, '^[+-]?[0-9]+$') THEN try_cast(oid_t AS INTEGER) END AS oid,
+    CASE WHEN regexp_matches(amt_t, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+         THEN try_cast(amt_t AS DOUBLE) END AS amt,
+    CASE WHEN regexp_matches("timestamp", '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$')
+              AND substr("timestamp", 1, 4) <> '0000'
+         THEN try_cast("timestamp" || CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN '' ELSE '+00:00' END AS TIMESTAMPTZ) END AS ts
+  FROM d
+), checked AS (
+  SELECT *, CASE WHEN oid IS NULL THEN 'order_id' WHEN customer_id IS NULL THEN 'customer_id'
+       WHEN amt IS NULL OR isnan(amt) OR isinf(amt) THEN 'amount' WHEN ts IS NULL THEN 'timestamp' END AS reject_reason
+  FROM typed
+)
+SELECT order_id, customer_id, amount, "timestamp", submitted_at,
+  CASE WHEN reject_reason IS NULL THEN oid END AS order_id_int,
+  CASE WHEN reject_reason IS NULL THEN amt END AS amount_value,
+  CASE WHEN reject_reason IS NULL THEN ts END AS event_time, reject_reason
+FROM checked
+"""
+
+DRAFT_REJECTION_SUMMARY_SQL = f"""
+WITH v AS ({VALID_DRAFTS_SQL})
+SELECT coalesce(reject_reason, 'valid') AS outcome, count(*) AS n_rows,
+       count(DISTINCT (order_id, customer_id, amount, "timestamp", submitted_at)) AS n_distinct
+FROM v GROUP BY ALL
+"""

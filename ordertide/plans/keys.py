@@ -10,6 +10,7 @@ from ordertide.operators import skew
 from ordertide.operators.joins import broadcast_if_small
 from ordertide.operators.routing import trimmed
 from ordertide.plans import tables
+from ordertide.plans.sql_common import KEY_COUNTS, murmur2_sql, with_parsed
 
 SWEEP_COUNTS = [6, 8, 10, 12, 16, 20, 24, 32]
 
@@ -166,3 +167,94 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = parse_orders(m, keep=["key"]).select("key", "customer_id")
     return (pairs.where(F.col("customer_id").isNull() | (F.col("customer_id") != F.col("key")))
             .groupBy("key", "customer_id").agg(F.count(F.lit(1)).alias("n_messages")))
+
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+MESSAGE_KEY_PLACEMENT_SQL = KEY_COUNTS + """
+SELECT key, key_hash, (key_hash % 10)::INTEGER AS partition, n_messages FROM placed
+"""
+
+PARTITION_SKEW_REPORT_SQL = KEY_COUNTS + """
+, p AS (SELECT range::INTEGER AS partition FROM range(10))
+, c AS (SELECT (key_hash % 10)::INTEGER AS partition, count(*) AS n_keys, sum(n_messages) AS n_messages FROM placed GROUP BY 1)
+, full_ AS (SELECT p.partition, coalesce(n_keys, 0) AS n_keys, coalesce(n_messages, 0)::BIGINT AS n_messages FROM p LEFT JOIN c USING (partition))
+SELECT partition, n_keys, n_messages, n_keys > 1 AS has_collision,
+       n_messages > 2 * (SELECT sum(n_messages) FROM full_) / 10.0 AS is_hot, n_keys = 0 AS is_idle
+FROM full_
+"""
+
+HASH_RULE_COMPARISON_SQL = KEY_COUNTS + f"""
+, two AS (SELECT key, (key_hash % 10)::INTEGER AS custom_partition,
+          (({murmur2_sql('key_bytes', 0x9747B28C)}) & 2147483647) % 10 AS dp, n_messages FROM placed)
+SELECT key, custom_partition, dp::INTEGER AS default_partition, custom_partition <> dp AS moved, n_messages FROM two
+"""
+
+PARTITION_COUNT_SWEEP_SQL = KEY_COUNTS + """
+, ns AS (SELECT unnest([6, 8, 10, 12, 16, 20, 24, 32]) AS n)
+, loads AS (SELECT n, key_hash % n AS partition, sum(n_messages) AS messages, count(*) AS keys FROM placed, ns GROUP BY ALL)
+, tot AS (SELECT sum(n_messages) AS t FROM placed)
+SELECT ns.n::INTEGER AS n, max(messages)::BIGINT AS max_messages, any_value(t) / ns.n AS mean_messages,
+       max(messages) / (any_value(t) / ns.n) AS skew, (ns.n - count(loads.partition))::INTEGER AS n_idle,
+       count(*) FILTER (WHERE messages > 2 * t / ns.n)::INTEGER AS n_hot, max(keys)::BIGINT AS max_keys
+FROM ns LEFT JOIN loads USING (n), tot GROUP BY ns.n
+"""
+
+TOP_KEYS_PER_PARTITION_SQL = """
+WITH pk AS (SELECT partition, key, count(*) AS n_messages FROM order_messages GROUP BY ALL),
+tot AS (SELECT partition, sum(n_messages) AS t FROM pk GROUP BY ALL),
+r AS (SELECT partition, key, n_messages, row_number() OVER (PARTITION BY partition ORDER BY n_messages DESC, key) AS rank
+      FROM pk WHERE key IS NOT NULL)
+SELECT r.partition, rank::INTEGER AS rank, decode(key) AS key, n_messages, n_messages / t AS share
+FROM r JOIN tot USING (partition) WHERE rank <= 5
+"""
+
+HEAVY_HITTER_KEYS_SQL = KEY_COUNTS + """
+SELECT key, n_messages / (SELECT sum(n_messages) FROM placed) AS est_share FROM placed
+WHERE n_messages / (SELECT sum(n_messages) FROM placed) >= 0.01
+"""
+
+KEY_HASH_CHECK_SQL = f"""
+WITH k AS (SELECT DISTINCT candidate AS key FROM key_candidates WHERE candidate IS NOT NULL)
+SELECT key, {murmur2_sql('encode(key)')} AS key_hash, ({murmur2_sql('encode(key)')} % 10)::INTEGER AS partition FROM k
+"""
+
+CANDIDATE_PARTITION_SKEW_SQL = f"""
+WITH pairs AS (SELECT DISTINCT source, candidate FROM key_candidates WHERE candidate IS NOT NULL),
+placed AS (SELECT source, ({murmur2_sql('encode(candidate)')} % 10)::INTEGER AS partition FROM pairs),
+grid AS (SELECT s.source, p.range::INTEGER AS partition FROM (SELECT DISTINCT source FROM pairs) s, range(10) p),
+c AS (SELECT source, partition, count(*) AS n_keys FROM placed GROUP BY ALL),
+f AS (SELECT g.source, g.partition, coalesce(c.n_keys, 0)::BIGINT AS n_keys FROM grid g LEFT JOIN c USING (source, partition))
+SELECT source, partition, n_keys, n_keys > 1 AS has_collision, n_keys = 0 AS is_idle,
+       n_keys > 2 * (sum(n_keys) OVER (PARTITION BY source)) / 10.0 AS is_hot
+FROM f
+"""
+
+PICK_KEY_PER_PARTITION_SQL = f"""
+WITH e AS (SELECT candidate, proposed_at, {murmur2_sql('encode(candidate)')} AS key_hash
+           FROM key_candidates WHERE regexp_full_match(candidate, 'CUS_[A-Z0-9]{{8}}')),
+r AS (SELECT *, (key_hash % 10)::INTEGER AS partition,
+             row_number() OVER (PARTITION BY key_hash % 10 ORDER BY proposed_at, candidate) AS rn FROM e)
+SELECT p.range::INTEGER AS partition, r.candidate, r.key_hash, r.proposed_at
+FROM range(10) p LEFT JOIN r ON r.partition = p.range AND r.rn = 1
+"""
+
+CANDIDATE_IN_USE_SQL = with_parsed("""
+, c AS (SELECT candidate, min(proposed_at) AS first_proposed_at FROM key_candidates WHERE candidate IS NOT NULL GROUP BY 1)
+, k AS (SELECT key, count(*) AS n FROM parsed WHERE key IS NOT NULL GROUP BY 1)
+, cu AS (SELECT customer_id, count(*) AS n FROM parsed WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT c.candidate, c.first_proposed_at, coalesce(k.n, 0)::BIGINT AS n_as_key, coalesce(cu.n, 0)::BIGINT AS n_as_customer,
+       coalesce(k.n, 0) > 0 OR coalesce(cu.n, 0) > 0 AS in_use
+FROM c LEFT JOIN k ON k.key = c.candidate LEFT JOIN cu ON cu.customer_id = c.candidate
+""")
+
+CUSTOMER_ID_VARIANTS_SQL = with_parsed("""
+, raw AS (SELECT customer_id, count(*) AS n FROM parsed WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT upper(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS normal_id, count(*) AS n_variants, sum(n)::BIGINT AS n_messages
+FROM raw GROUP BY 1 HAVING count(*) >= 2
+""")
+
+KEY_PAYLOAD_MISMATCH_SQL = with_parsed("""
+SELECT key, customer_id, count(*) AS n_messages FROM parsed
+WHERE key IS NOT NULL AND (customer_id IS NULL OR customer_id <> key) GROUP BY ALL
+""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordertide.functions.orders import as_text
 from ordertide.operators import quality
 from ordertide.plans import tables
+from ordertide.plans.sql_common import FAULT, LAG, MINUTE, with_parsed
 
 LAG_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 # Candidate watermark delays, in seconds, from 30 seconds to six hours.
@@ -129,3 +130,66 @@ def watermark_drop_estimate(spark: SparkSession, tables_dir: str,
     return quality.watermark_drops(m.where(F.col("event_time").isNotNull()),
                                    delays or WATERMARK_DELAYS)
 
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+PAYLOAD_FAULT_REPORT_SQL = with_parsed(f"""
+SELECT partition, {FAULT} AS fault, count(*) AS n_messages FROM parsed GROUP BY ALL
+""")
+
+EVENT_TIME_QUALITY_SQL = with_parsed("""
+SELECT partition, min(event_time) AS min_event_time, max(event_time) AS max_event_time,
+       count(*) FILTER (WHERE event_time IS NULL) AS n_no_event_time,
+       count(*) FILTER (WHERE event_time > send_time) AS n_ahead
+FROM parsed GROUP BY partition
+""")
+
+LATE_ARRIVAL_PROFILE_SQL = with_parsed(f"""
+SELECT to_timestamp((epoch_us(send_time) // 3600000000) * 3600) AS hour_start, count(*) AS n_messages,
+       count(event_time) AS n_timed, count(*) FILTER (WHERE {LAG} > 60) AS n_late, max({LAG}) AS max_lag_seconds
+FROM parsed GROUP BY 1
+""")
+
+KEY_ORDER_CHECK_SQL = with_parsed("""
+, t AS (SELECT partition, key_bytes, "offset", event_time FROM parsed WHERE key_bytes IS NOT NULL AND event_time IS NOT NULL)
+, w AS (SELECT *, max(event_time) OVER (PARTITION BY partition, key_bytes ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM t)
+SELECT partition, decode(key_bytes) AS key, count(*) AS n_messages, count(*) FILTER (WHERE event_time < prev) AS n_out_of_order
+FROM w GROUP BY partition, key_bytes HAVING count(*) FILTER (WHERE event_time < prev) > 0
+""")
+
+REDELIVERED_MESSAGES_SQL = with_parsed("""
+SELECT partition, min("offset") AS first_offset, max("offset") AS last_offset, any_value(key) AS key, count(*) AS n_copies
+FROM parsed WHERE is_object GROUP BY partition, key_bytes, value_bytes HAVING count(*) >= 2
+""")
+
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM order_messages),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev FROM o)
+SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS n_missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+PARTITION_BYTE_LOAD_SQL = """
+SELECT partition, count(*) AS n_messages, count(*) FILTER (WHERE value IS NULL) AS n_null_values,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes, coalesce(max(octet_length(value)), 0)::BIGINT AS max_value_bytes,
+       coalesce(sum(octet_length(key)), 0)::BIGINT AS key_bytes
+FROM order_messages GROUP BY partition
+"""
+
+PARTITION_LOAD_PER_MINUTE_SQL = f"""
+SELECT partition, {MINUTE} AS minute_start, count(*) AS n_messages, count(DISTINCT key) AS n_keys,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes
+FROM order_messages GROUP BY ALL
+"""
+
+WATERMARK_DROP_ESTIMATE_SQL = with_parsed("""
+, t AS (
+  SELECT epoch_us(send_time) AS s, epoch_us(event_time) AS e FROM parsed WHERE event_time IS NOT NULL
+), w AS (
+  SELECT e, max(e) OVER (ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM t
+), d AS (SELECT unnest([30, 60, 120, 300, 900, 3600, 21600]) AS delay_seconds)
+SELECT d.delay_seconds::INTEGER AS delay_seconds, count(*) AS n_timed,
+       count(*) FILTER (WHERE e <= mark - d.delay_seconds::BIGINT * 1000000) AS n_dropped,
+       count(*) FILTER (WHERE e <= mark - d.delay_seconds::BIGINT * 1000000) / count(*) AS drop_share
+FROM w, d GROUP BY d.delay_seconds
+""")

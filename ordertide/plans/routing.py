@@ -9,6 +9,7 @@ from ordertide.functions.murmur2 import hash_partition
 from ordertide.functions.orders import as_text
 from ordertide.operators import routing
 from ordertide.plans import tables
+from ordertide.plans.sql_common import PINS, murmur2_sql, with_parsed
 
 
 def routing_table_check(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -73,3 +74,56 @@ def route_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.col("n_messages").cast("bigint").alias("n_messages"),
                       F.col("n_on_pin").cast("bigint").alias("n_on_pin"),
                       (F.col("n_messages") - F.col("n_on_pin")).cast("bigint").alias("n_elsewhere"))
+
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+ROUTING_TABLE_CHECK_SQL = """
+WITH r AS (SELECT key, partition FROM partition_routes),
+pairs AS (SELECT key, partition, count(*) AS c FROM r WHERE key IS NOT NULL GROUP BY ALL),
+per AS (SELECT key, sum(c) FILTER (WHERE c > 1) AS dup_rows, count(DISTINCT partition) AS np,
+               sum(c) FILTER (WHERE partition IS NOT NULL) AS pinned_rows,
+               sum(c) FILTER (WHERE partition IS NULL OR partition < 0 OR partition >= 10) AS bad_rows
+        FROM pairs GROUP BY key)
+SELECT key, 'duplicate_row' AS problem, dup_rows::BIGINT AS n_rows FROM per WHERE dup_rows > 0
+UNION ALL SELECT key, 'conflicting_partitions', pinned_rows::BIGINT FROM per WHERE np > 1
+UNION ALL SELECT key, 'out_of_range', bad_rows::BIGINT FROM per WHERE bad_rows > 0
+UNION ALL SELECT NULL, 'null_key', count(*)::BIGINT FROM r WHERE key IS NULL HAVING count(*) > 0
+"""
+
+ROUTE_KEYED_MESSAGES_SQL = f"""
+WITH {PINS}
+, m AS (SELECT partition, "offset", key AS kb, decode(key) AS key_text FROM order_messages WHERE key IS NOT NULL)
+SELECT m.partition, m."offset", m.key_text AS key,
+       coalesce(pins.pinned, ({murmur2_sql('kb')} % 10)::INTEGER) AS routed_partition,
+       CASE WHEN pins.pinned IS NOT NULL THEN 'pinned' ELSE 'hashed' END AS rule
+FROM m LEFT JOIN pins USING (key_text)
+"""
+
+ROUTING_CONFORMANCE_SQL = f"""
+WITH {PINS}
+, pp AS (SELECT partition, key AS kb, count(*) AS c FROM order_messages GROUP BY ALL)
+, e AS (SELECT pp.*, CASE WHEN kb IS NULL THEN NULL ELSE coalesce(pins.pinned, ({murmur2_sql('kb')} % 10)::INTEGER) END AS expected
+        FROM pp LEFT JOIN pins ON pins.key_text = decode(pp.kb))
+SELECT partition, sum(c)::BIGINT AS n_messages, coalesce(sum(c) FILTER (WHERE kb IS NULL), 0)::BIGINT AS n_keyless,
+       coalesce(sum(c) FILTER (WHERE kb IS NOT NULL AND expected <> partition), 0)::BIGINT AS n_misplaced
+FROM e GROUP BY partition
+"""
+
+ROUTE_USAGE_REPORT_SQL = """
+WITH pins AS (SELECT DISTINCT key, partition FROM partition_routes WHERE key IS NOT NULL),
+m AS (SELECT decode(key) AS key, partition AS stored FROM order_messages WHERE key IS NOT NULL)
+SELECT pins.key, pins.partition, count(m.stored)::BIGINT AS n_messages,
+       count(m.stored) FILTER (WHERE m.stored = pins.partition)::BIGINT AS n_on_pin,
+       (count(m.stored) - count(m.stored) FILTER (WHERE m.stored = pins.partition))::BIGINT AS n_elsewhere
+FROM pins LEFT JOIN m USING (key) GROUP BY ALL
+"""
+
+ROUTE_EXPLICIT_PARTITION_SQL = with_parsed("""
+, t AS (SELECT partition, "offset", regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g') AS txt FROM parsed)
+SELECT partition, "offset",
+  CASE WHEN regexp_full_match(txt, '\\+?[0-9]+') AND try_cast(ltrim(txt, '+') AS HUGEINT) BETWEEN 0 AND 9
+       THEN try_cast(ltrim(txt, '+') AS INTEGER) END AS target_partition,
+  coalesce(regexp_full_match(txt, '\\+?[0-9]+') AND try_cast(ltrim(txt, '+') AS HUGEINT) BETWEEN 0 AND 9, false) AS accepted
+FROM t
+""")

@@ -18,6 +18,7 @@ from ordertide.session import run_folder, table_path
 from ordertide.sources import replay, sinks
 from ordertide.sources.topic import TopicSource, stream_table
 from ordertide.streaming.totals import run_window_totals
+from ordertide.plans.drafts import VALID_DRAFTS_SQL
 
 
 def publish_stream(spark: SparkSession, drafts_source: TopicSource, drafts_schema,
@@ -75,3 +76,14 @@ def publish_then_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
                    f"{run}/messages", f"{run}/rejected", f"{run}/checkpoint/publish")
     return run_window_totals(spark, TopicSource.files(f"{run}/messages"), f"{run}/totals",
                              f"{run}/checkpoint/totals")
+
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+PUBLISHED_MINUTE_TOTALS_SQL = f"""
+WITH v AS ({VALID_DRAFTS_SQL})
+SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,
+       to_timestamp((epoch_us(event_time) // 60000000) * 60) + INTERVAL '1 minute' AS window_end,
+       customer_id, count(order_id_int) AS client_orders, sum(amount_value) AS client_amount
+FROM v WHERE reject_reason IS NULL GROUP BY ALL
+"""

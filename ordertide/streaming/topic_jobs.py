@@ -16,6 +16,7 @@ from ordertide.session import run_folder
 from ordertide.sources import sinks
 from ordertide.sources.topic import TopicSource, stream_messages
 from ordertide.streaming.totals import result_of, start, topic_of
+from ordertide.plans.sql_common import FAULT, MINUTE, with_parsed
 
 PARSED_COLUMNS = ["partition", "offset", "key", "order_id", "customer_id", "amount",
                   "timestamp", "event_time"]
@@ -101,3 +102,24 @@ def partition_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-partition, per-minute message counts, complete after every batch."""
     run = run_folder(spark, "partition_load_stream")
     return partition_load(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+ORDER_STREAM_PARSED_SQL = with_parsed("""
+SELECT partition, "offset", key, order_id, customer_id, amount, event_time AS "timestamp", event_time FROM parsed
+""")
+
+LANDED_MESSAGES_SQL = """
+SELECT key, value, topic, partition, "offset", "timestamp", "timestampType" FROM order_messages
+"""
+
+MALFORMED_QUARANTINE_SQL = with_parsed(f"""
+SELECT partition, "offset", key_bytes AS key, value_bytes AS value, {FAULT} AS fault FROM parsed
+WHERE {FAULT} <> 'ok'
+""")
+
+PARTITION_LOAD_STREAM_SQL = f"""
+SELECT partition, {MINUTE} AS minute_start, count(*) AS n_messages, count(*) FILTER (WHERE key IS NULL) AS n_keyless
+FROM order_messages GROUP BY ALL
+"""

@@ -33,6 +33,7 @@ from ordertide.plans import tables
 from ordertide.session import run_folder, table_path
 from ordertide.sources import replay, sinks
 from ordertide.sources.topic import TopicSource, stream_messages
+from ordertide.plans.sql_common import bucket, with_parsed
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -210,3 +211,36 @@ def customer_running_totals_stream(spark: SparkSession, tables_dir: str) -> Data
     """Running per-customer order counts and amounts, no time windows."""
     run = run_folder(spark, "customer_running_totals_stream")
     return running_totals_stream(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+# Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
+
+SLIDING_TOTALS_SQL = with_parsed("""
+, half AS (
+  SELECT to_timestamp((epoch_us(event_time) // 30000000) * 30) AS b, customer_id, order_id, amount
+  FROM parsed WHERE event_time IS NOT NULL
+), spread AS (
+  SELECT b - INTERVAL '30 seconds' AS window_start, customer_id, order_id, amount FROM half
+  UNION ALL
+  SELECT b AS window_start, customer_id, order_id, amount FROM half
+)
+SELECT window_start, window_start + INTERVAL '1 minute' AS window_end, customer_id,
+       count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM spread GROUP BY ALL
+""")
+
+def append_totals_sql(size: str, seconds: int) -> str:
+    start = bucket("event_time", seconds)
+    return with_parsed(f"""
+, w AS (SELECT max(event_time) - INTERVAL '1 minute' AS mark FROM parsed WHERE event_time IS NOT NULL)
+SELECT {start} AS window_start,
+       {start} + INTERVAL '{size}' AS window_end,
+       customer_id, count(order_id) AS client_orders, sum(amount) AS client_amount
+FROM parsed, w WHERE event_time IS NOT NULL
+  AND {start} + INTERVAL '{size}' <= w.mark
+GROUP BY ALL
+""")
+
+MINUTE_TOTALS_APPEND_SQL = append_totals_sql("60 seconds", 60)
+
+DAILY_TOTALS_APPEND_SQL = append_totals_sql("86400 seconds", 86400)

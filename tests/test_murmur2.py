@@ -23,7 +23,7 @@ VECTORS = [
 ]
 
 
-def reference_murmur2(data: bytes, seed: int) -> int:
+def plain_murmur2(data: bytes, seed: int) -> int:
     """Plain-Python MurmurHash2, written from the published algorithm."""
     m, mask = 0x5BD1E995, 0xFFFFFFFF
     h = (seed ^ len(data)) & mask
@@ -62,9 +62,9 @@ def test_null_key_has_no_hash(hashed):
     assert hashed[None].h is None and hashed[None].p is None
 
 
-def test_python_reference_agrees_with_vectors():
+def test_plain_python_version_agrees_with_vectors():
     for key, h, *_ in VECTORS:
-        assert reference_murmur2(key.encode("utf-8"), 123) == h
+        assert plain_murmur2(key.encode("utf-8"), 123) == h
 
 
 def test_long_and_odd_keys_match_python(spark):
@@ -73,15 +73,15 @@ def test_long_and_odd_keys_match_python(spark):
     got = {r.k: r.h for r in spark.createDataFrame([(k,) for k in keys], "k string")
            .select("k", murmur2("k").alias("h")).collect()}
     for k in keys:
-        assert got[k] == reference_murmur2(k.encode("utf-8"), 123), k
+        assert got[k] == plain_murmur2(k.encode("utf-8"), 123), k
 
 
 def test_binary_input_hashes_bytes(spark):
     df = spark.createDataFrame([(bytearray(b"\xff\x00\x80abc"),)], "b binary")
-    assert df.select(murmur2(F.col("b")).alias("h")).first().h == reference_murmur2(b"\xff\x00\x80abc", 123)
+    assert df.select(murmur2(F.col("b")).alias("h")).first().h == plain_murmur2(b"\xff\x00\x80abc", 123)
 
 
 def test_seed_is_a_parameter(spark):
     df = spark.createDataFrame([("CUS_50",)], "k string")
     got = df.select(murmur2("k", 0x9747B28C).alias("h")).first().h
-    assert got == reference_murmur2(b"CUS_50", 0x9747B28C)
+    assert got == plain_murmur2(b"CUS_50", 0x9747B28C)

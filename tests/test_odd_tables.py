@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ordertide.operators.routing import RoutingTableError
-from ordertide.plans import drafts, keys, quality, reference_sql as sql, routing, totals
+from ordertide.plans import drafts, keys, quality, routing, totals
 from ordertide.streaming import topic_jobs
 from ordertide.streaming import totals as stream_totals
 
@@ -25,22 +25,22 @@ def odd(data_root):
 
 
 CHECKED = [
-    (totals.minute_totals_backfill, sql.MINUTE_TOTALS),
-    (totals.customer_order_totals, sql.CUSTOMER_TOTALS),
-    (stream_totals.order_minute_totals_append, sql.MINUTE_TOTALS_APPEND),
-    (topic_jobs.malformed_quarantine_stream, sql.MALFORMED_QUARANTINE),
-    (keys.partition_skew_report, sql.PARTITION_SKEW_REPORT),
-    (keys.candidate_in_use, sql.CANDIDATE_IN_USE),
-    (keys.pick_key_per_partition, sql.PICK_KEY_PER_PARTITION),
-    (keys.customer_id_variants, sql.CUSTOMER_ID_VARIANTS),
-    (routing.routing_table_check, sql.ROUTING_TABLE_CHECK),
-    (routing.route_usage_report, sql.ROUTE_USAGE_REPORT),
-    (quality.payload_fault_report, sql.PAYLOAD_FAULT_REPORT),
-    (quality.key_order_check, sql.KEY_ORDER_CHECK),
-    (quality.redelivered_messages, sql.REDELIVERED_MESSAGES),
-    (quality.offset_gap_report, sql.OFFSET_GAP_REPORT),
-    (drafts.validate_order_drafts, sql.VALID_DRAFTS),
-    (drafts.draft_rejection_summary, sql.DRAFT_REJECTION_SUMMARY),
+    (totals.minute_totals_backfill, totals.MINUTE_TOTALS_SQL),
+    (totals.customer_order_totals, totals.CUSTOMER_TOTALS_SQL),
+    (stream_totals.order_minute_totals_append, stream_totals.MINUTE_TOTALS_APPEND_SQL),
+    (topic_jobs.malformed_quarantine_stream, topic_jobs.MALFORMED_QUARANTINE_SQL),
+    (keys.partition_skew_report, keys.PARTITION_SKEW_REPORT_SQL),
+    (keys.candidate_in_use, keys.CANDIDATE_IN_USE_SQL),
+    (keys.pick_key_per_partition, keys.PICK_KEY_PER_PARTITION_SQL),
+    (keys.customer_id_variants, keys.CUSTOMER_ID_VARIANTS_SQL),
+    (routing.routing_table_check, routing.ROUTING_TABLE_CHECK_SQL),
+    (routing.route_usage_report, routing.ROUTE_USAGE_REPORT_SQL),
+    (quality.payload_fault_report, quality.PAYLOAD_FAULT_REPORT_SQL),
+    (quality.key_order_check, quality.KEY_ORDER_CHECK_SQL),
+    (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
+    (quality.offset_gap_report, quality.OFFSET_GAP_REPORT_SQL),
+    (drafts.validate_order_drafts, drafts.VALID_DRAFTS_SQL),
+    (drafts.draft_rejection_summary, drafts.DRAFT_REJECTION_SUMMARY_SQL),
 ]
 
 

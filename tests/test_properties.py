@@ -18,7 +18,7 @@ from ordertide.sources.topic import TopicSource
 from ordertide.streaming.totals import run_window_totals
 
 from helpers import messages_df, order_json
-from test_murmur2 import reference_murmur2
+from test_murmur2 import plain_murmur2
 
 SETTINGS = settings(max_examples=5, deadline=None)
 
@@ -28,7 +28,7 @@ SETTINGS = settings(max_examples=5, deadline=None)
 def test_hash_equals_plain_murmur2(spark, keys, seed):
     df = spark.createDataFrame([(i, bytearray(k)) for i, k in enumerate(keys)], "i int, k binary")
     got = {r.i: r.h for r in df.select("i", murmur2(F.col("k"), seed).alias("h")).collect()}
-    assert all(got[i] == reference_murmur2(k, seed) for i, k in enumerate(keys))
+    assert all(got[i] == plain_murmur2(k, seed) for i, k in enumerate(keys))
 
 
 orders = st.tuples(

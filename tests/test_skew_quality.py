@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ordertide.operators import quality, skew
 
 from helpers import messages_df
-from test_murmur2 import reference_murmur2
+from test_murmur2 import plain_murmur2
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -50,10 +50,10 @@ def test_top_keys_matches_brute_force(spark):
 def greedy(counts, n, k):
     loads = [0] * n
     for key, c in counts.items():
-        loads[reference_murmur2(key.encode(), 123) % n] += c
+        loads[plain_murmur2(key.encode(), 123) % n] += c
     out = []
     for key, c in sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]:
-        loads[reference_murmur2(key.encode(), 123) % n] -= c
+        loads[plain_murmur2(key.encode(), 123) % n] -= c
         t = min(range(n), key=lambda p: (loads[p], p))
         loads[t] += c
         out.append((key, t, c, loads[t]))

@@ -6,57 +6,58 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.plans import drafts, keys, quality, reference_sql as sql, routing, totals
+from ordertide.plans import drafts, keys, quality, routing, totals
 from ordertide.streaming import publishing, topic_jobs
+from ordertide.plans.sql_common import with_parsed
 from ordertide.streaming import totals as stream_totals
 
 from helpers import assert_same, duckdb_result
 
 CHECKED = [
-    (totals.customer_order_totals, sql.CUSTOMER_TOTALS),
-    (totals.minute_totals_backfill, sql.MINUTE_TOTALS),
-    (totals.daily_customer_totals, sql.DAILY_TOTALS),
-    (totals.approx_customers_per_minute, sql.CUSTOMERS_PER_MINUTE),
-    (stream_totals.order_minute_totals_stream, sql.MINUTE_TOTALS),
-    (stream_totals.sliding_minute_totals_stream, sql.SLIDING_TOTALS),
-    (stream_totals.order_minute_totals_append, sql.MINUTE_TOTALS_APPEND),
-    (stream_totals.daily_totals_append_stream, sql.DAILY_TOTALS_APPEND),
-    (stream_totals.upsert_window_totals, sql.MINUTE_TOTALS),
-    (stream_totals.order_minute_totals_restart, sql.MINUTE_TOTALS),
-    (stream_totals.customer_running_totals_stream, sql.CUSTOMER_TOTALS),
-    (topic_jobs.order_stream_parsed, sql.ORDER_STREAM_PARSED),
-    (topic_jobs.land_order_messages, sql.LANDED_MESSAGES),
-    (topic_jobs.malformed_quarantine_stream, sql.MALFORMED_QUARANTINE),
-    (topic_jobs.partition_load_stream, sql.PARTITION_LOAD_STREAM),
-    (publishing.publish_then_aggregate, sql.PUBLISHED_MINUTE_TOTALS),
-    (keys.message_key_placement, sql.MESSAGE_KEY_PLACEMENT),
-    (keys.partition_skew_report, sql.PARTITION_SKEW_REPORT),
-    (keys.hash_rule_comparison, sql.HASH_RULE_COMPARISON),
-    (keys.partition_count_sweep, sql.PARTITION_COUNT_SWEEP),
-    (keys.top_keys_per_partition, sql.TOP_KEYS_PER_PARTITION),
-    (keys.heavy_hitter_keys, sql.HEAVY_HITTER_KEYS),
-    (keys.key_hash_check, sql.KEY_HASH_CHECK),
-    (keys.candidate_partition_skew, sql.CANDIDATE_PARTITION_SKEW),
-    (keys.pick_key_per_partition, sql.PICK_KEY_PER_PARTITION),
-    (keys.candidate_in_use, sql.CANDIDATE_IN_USE),
-    (keys.customer_id_variants, sql.CUSTOMER_ID_VARIANTS),
-    (keys.key_payload_mismatch, sql.KEY_PAYLOAD_MISMATCH),
-    (routing.routing_table_check, sql.ROUTING_TABLE_CHECK),
-    (routing.route_keyed_messages, sql.ROUTE_KEYED_MESSAGES),
-    (routing.route_explicit_partition, sql.ROUTE_EXPLICIT_PARTITION),
-    (routing.routing_conformance, sql.ROUTING_CONFORMANCE),
-    (routing.route_usage_report, sql.ROUTE_USAGE_REPORT),
-    (quality.payload_fault_report, sql.PAYLOAD_FAULT_REPORT),
-    (quality.event_time_quality, sql.EVENT_TIME_QUALITY),
-    (quality.late_arrival_profile, sql.LATE_ARRIVAL_PROFILE),
-    (quality.key_order_check, sql.KEY_ORDER_CHECK),
-    (quality.redelivered_messages, sql.REDELIVERED_MESSAGES),
-    (quality.offset_gap_report, sql.OFFSET_GAP_REPORT),
-    (quality.partition_byte_load, sql.PARTITION_BYTE_LOAD),
-    (quality.partition_load_per_minute, sql.PARTITION_LOAD_PER_MINUTE),
-    (quality.watermark_drop_estimate, sql.WATERMARK_DROP_ESTIMATE),
-    (drafts.validate_order_drafts, sql.VALID_DRAFTS),
-    (drafts.draft_rejection_summary, sql.DRAFT_REJECTION_SUMMARY),
+    (totals.customer_order_totals, totals.CUSTOMER_TOTALS_SQL),
+    (totals.minute_totals_backfill, totals.MINUTE_TOTALS_SQL),
+    (totals.daily_customer_totals, totals.DAILY_TOTALS_SQL),
+    (totals.approx_customers_per_minute, totals.CUSTOMERS_PER_MINUTE_SQL),
+    (stream_totals.order_minute_totals_stream, totals.MINUTE_TOTALS_SQL),
+    (stream_totals.sliding_minute_totals_stream, stream_totals.SLIDING_TOTALS_SQL),
+    (stream_totals.order_minute_totals_append, stream_totals.MINUTE_TOTALS_APPEND_SQL),
+    (stream_totals.daily_totals_append_stream, stream_totals.DAILY_TOTALS_APPEND_SQL),
+    (stream_totals.upsert_window_totals, totals.MINUTE_TOTALS_SQL),
+    (stream_totals.order_minute_totals_restart, totals.MINUTE_TOTALS_SQL),
+    (stream_totals.customer_running_totals_stream, totals.CUSTOMER_TOTALS_SQL),
+    (topic_jobs.order_stream_parsed, topic_jobs.ORDER_STREAM_PARSED_SQL),
+    (topic_jobs.land_order_messages, topic_jobs.LANDED_MESSAGES_SQL),
+    (topic_jobs.malformed_quarantine_stream, topic_jobs.MALFORMED_QUARANTINE_SQL),
+    (topic_jobs.partition_load_stream, topic_jobs.PARTITION_LOAD_STREAM_SQL),
+    (publishing.publish_then_aggregate, publishing.PUBLISHED_MINUTE_TOTALS_SQL),
+    (keys.message_key_placement, keys.MESSAGE_KEY_PLACEMENT_SQL),
+    (keys.partition_skew_report, keys.PARTITION_SKEW_REPORT_SQL),
+    (keys.hash_rule_comparison, keys.HASH_RULE_COMPARISON_SQL),
+    (keys.partition_count_sweep, keys.PARTITION_COUNT_SWEEP_SQL),
+    (keys.top_keys_per_partition, keys.TOP_KEYS_PER_PARTITION_SQL),
+    (keys.heavy_hitter_keys, keys.HEAVY_HITTER_KEYS_SQL),
+    (keys.key_hash_check, keys.KEY_HASH_CHECK_SQL),
+    (keys.candidate_partition_skew, keys.CANDIDATE_PARTITION_SKEW_SQL),
+    (keys.pick_key_per_partition, keys.PICK_KEY_PER_PARTITION_SQL),
+    (keys.candidate_in_use, keys.CANDIDATE_IN_USE_SQL),
+    (keys.customer_id_variants, keys.CUSTOMER_ID_VARIANTS_SQL),
+    (keys.key_payload_mismatch, keys.KEY_PAYLOAD_MISMATCH_SQL),
+    (routing.routing_table_check, routing.ROUTING_TABLE_CHECK_SQL),
+    (routing.route_keyed_messages, routing.ROUTE_KEYED_MESSAGES_SQL),
+    (routing.route_explicit_partition, routing.ROUTE_EXPLICIT_PARTITION_SQL),
+    (routing.routing_conformance, routing.ROUTING_CONFORMANCE_SQL),
+    (routing.route_usage_report, routing.ROUTE_USAGE_REPORT_SQL),
+    (quality.payload_fault_report, quality.PAYLOAD_FAULT_REPORT_SQL),
+    (quality.event_time_quality, quality.EVENT_TIME_QUALITY_SQL),
+    (quality.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
+    (quality.key_order_check, quality.KEY_ORDER_CHECK_SQL),
+    (quality.redelivered_messages, quality.REDELIVERED_MESSAGES_SQL),
+    (quality.offset_gap_report, quality.OFFSET_GAP_REPORT_SQL),
+    (quality.partition_byte_load, quality.PARTITION_BYTE_LOAD_SQL),
+    (quality.partition_load_per_minute, quality.PARTITION_LOAD_PER_MINUTE_SQL),
+    (quality.watermark_drop_estimate, quality.WATERMARK_DROP_ESTIMATE_SQL),
+    (drafts.validate_order_drafts, drafts.VALID_DRAFTS_SQL),
+    (drafts.draft_rejection_summary, drafts.DRAFT_REJECTION_SUMMARY_SQL),
 ]
 
 
@@ -73,12 +74,12 @@ def test_sliding_counts_are_twice_tumbling(spark, sf001):
 
 def test_rate_cap_keeps_the_result(spark, sf0001):
     assert_same(stream_totals.rate_capped_minute_totals(spark, sf0001, cap=100),
-                duckdb_result(sql.MINUTE_TOTALS, sf0001))
+                duckdb_result(totals.MINUTE_TOTALS_SQL, sf0001))
 
 
 def test_approx_customers_within_five_percent(spark, sf001):
     est = totals.approx_customers_per_minute(spark, sf001).toPandas()
-    exact = duckdb_result(sql._with_parsed("""
+    exact = duckdb_result(with_parsed("""
         SELECT time_bucket(INTERVAL '1 minute', event_time) AS window_start, count(*) AS n_messages,
                count(DISTINCT customer_id) AS exact FROM parsed WHERE event_time IS NOT NULL GROUP BY 1"""), sf001)
     m = est.merge(exact.assign(window_start=pd.to_datetime(exact.window_start, utc=True).dt.tz_localize(None)
@@ -98,7 +99,7 @@ def test_approx_keys_within_five_percent(spark, sf001):
 
 def test_lag_quantiles_are_present_values_of_the_right_rank(spark, sf001):
     got = quality.lag_quantiles_per_partition(spark, sf001).toPandas()
-    lags = duckdb_result(sql._with_parsed(
+    lags = duckdb_result(with_parsed(
         "SELECT partition, (epoch_us(send_time) - epoch_us(event_time)) / 1e6 AS lag FROM parsed WHERE event_time IS NOT NULL"), sf001)
     for (p, q), row in got.set_index(["partition", "q"]).iterrows():
         vals = lags[lags.partition == p].lag.sort_values().to_numpy()
@@ -135,7 +136,7 @@ def test_published_drafts_parse_back_exactly(spark, sf001):
 
 def test_send_order_replay_only_drops_orders(spark, sf0001):
     one = stream_totals.late_order_drop_append(spark, sf0001, rounds=1, batches_per_round=1)
-    assert_same(one, duckdb_result(sql.MINUTE_TOTALS_APPEND, sf0001))
+    assert_same(one, duckdb_result(stream_totals.MINUTE_TOTALS_APPEND_SQL, sf0001))
     many = stream_totals.late_order_drop_append(spark, sf0001, rounds=12, batches_per_round=2).toPandas()
     full = totals.minute_totals_backfill(spark, sf0001).toPandas()
     key = ["window_start", "customer_id"]

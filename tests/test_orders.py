@@ -15,7 +15,7 @@ from helpers import messages_df
 
 T0 = dt.datetime(2025, 9, 22, 19, 30, 0)
 
-# Nine sample orders of one minute, with customer ids quoted so they are JSON.
+# Nine made-up sample orders of one minute (customer ids quoted, so they are JSON).
 SAMPLE = [
     '{"order_id":4444,"customer_id":"CUS_98LKLSKX","amount":608.21,"timestamp":"2025-09-22T19:27:05.425770"}',
     '{"order_id":3560,"customer_id":"CUS_98LKLSKX","amount":204.67,"timestamp":"2025-09-22T19:27:11.433860"}',
@@ -70,7 +70,8 @@ def payload(**changes):
     return "{" + ",".join(f'"{k}":{v}' for k, v in fields.items() if v is not None) + "}"
 
 
-# (payload, expected order_id, customer_id, amount, timestamp) for malformed inputs.
+# Deliberately broken payloads, made up for the test:
+# (payload, expected order_id, customer_id, amount, timestamp).
 CASES = [
     (payload(), 1, "A", 1.5, T),
     (payload(extra='"x"'), 1, "A", 1.5, T),

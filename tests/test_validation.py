@@ -8,6 +8,7 @@ import pytest
 
 from ordertide.operators.validation import validate_drafts
 
+# A made-up valid draft; each test breaks one field of it.
 OK = {"order_id": "7", "customer_id": "CUS_A", "amount": "1.50", "timestamp": "2026-03-02T01:02:03.123456"}
 
 

@@ -1,0 +1 @@
+"""Column expressions: the order and message model, JSON parsing and encoding, MurmurHash2."""

@@ -1,0 +1 @@
+"""Named streaming jobs: windowed totals, landing, quarantine and publishing."""

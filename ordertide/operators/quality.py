@@ -152,7 +152,35 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
                  F.count(F.when(late, 1)).alias("n_out_of_order")))
 
 
-def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds: int = 1) -> DataFrame:
+def earlier_max(summary: DataFrame, order_col: str, value_col: str,
+                fanouts: tuple[int, ...] = (60, 60)) -> DataFrame:
+    """For each row of a summary, the maximum ``value_col`` over rows with a smaller ``order_col``.
+
+    ``order_col`` is a non-negative integer (a bucket number).  Rows are
+    grouped into parents of ``fanouts[0]`` consecutive buckets, parents into
+    grandparents of ``fanouts[1]``, and so on; the running maximum is taken
+    among siblings (a window per parent) and the parents' own running maximum
+    is carried down.  Only the top level is ordered in one window, so its
+    frame is the number of buckets divided by the product of the fanouts.
+    Returns ``order_col`` and ``earlier`` (null for the first bucket).
+    """
+    siblings = Window.partitionBy("_parent").orderBy(order_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    if not fanouts:
+        top = Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+        return summary.select(order_col, F.max(value_col).over(top).alias("earlier"))
+    fan = int(fanouts[0])
+    with_parent = summary.withColumn("_parent", F.floor(F.col(order_col) / F.lit(fan)))
+    within = with_parent.select(order_col, "_parent",
+                                F.max(value_col).over(siblings).alias("_within"))
+    parents = with_parent.groupBy("_parent").agg(F.max(value_col).alias("_pmax"))
+    above = earlier_max(parents.withColumnRenamed("_parent", "_p"), "_p", "_pmax", fanouts[1:])
+    joined = within.join(above.withColumnRenamed("_p", "_parent"), "_parent", "left")
+    return joined.select(order_col, F.greatest("_within", "earlier").alias("earlier"))
+
+
+def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds: int = 1,
+                    fanouts: tuple[int, ...] = (60, 60)) -> DataFrame:
     """Orders a live append-mode stream would drop, for each watermark delay.
 
     Messages arrive in send order.  When a message arrives, the watermark is
@@ -160,7 +188,7 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds:
     delay; the message is dropped when its event time is at or behind it.
     The running maximum in send order is computed per send-time bucket
     (``bucket_seconds``) and carried across buckets from a one-row-per-bucket
-    summary, so no task scans the whole timeline.
+    summary (see ``earlier_max``), so no task scans the whole timeline.
     Input: ``send_time``, ``event_time`` (non-null).  Output: one row per delay.
     """
     if not delays_seconds:
@@ -170,9 +198,7 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds:
     earlier = Window.partitionBy("b").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
     local = t.withColumn("prev", F.max("e").over(earlier))
     summary = t.groupBy("b").agg(F.max("e").alias("bmax"))
-    # One row per bucket of send time: a small frame even over a long topic.
-    before = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.withColumn("carry", F.max("bmax").over(before)).drop("bmax")
+    carry = earlier_max(summary, "b", "bmax", fanouts).withColumnRenamed("earlier", "carry")
     mark = F.greatest(F.col("prev"), F.col("carry"))
     joined = local.join(carry, "b", "left")
     counts = joined.agg(

@@ -115,3 +115,15 @@ def test_watermark_drops_match_a_sequential_replay(spark):
                     want += 1
             assert got[d] == want, (bucket, d)
 
+
+
+def test_earlier_max_over_levels_matches_brute_force(spark):
+    rnd = random.Random(2)
+    buckets = sorted(rnd.sample(range(0, 400), 120))
+    vals = {b: rnd.randrange(1000) for b in buckets}
+    df = spark.createDataFrame([(b, v) for b, v in vals.items()], "b long, v long")
+    for fanouts in [(), (2,), (3, 2), (7, 5, 2)]:
+        got = {r.b: r.earlier for r in quality.earlier_max(df, "b", "v", fanouts).collect()}
+        for b in buckets:
+            prior = [vals[x] for x in buckets if x < b]
+            assert got[b] == (max(prior) if prior else None), (fanouts, b)

@@ -180,7 +180,7 @@ def earlier_max(summary: DataFrame, order_col: str, value_col: str,
 
 
 def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds: int = 1,
-                    fanouts: tuple[int, ...] = (60, 60)) -> DataFrame:
+                    fanouts: tuple[int, ...] = (3600,)) -> DataFrame:
     """Orders a live append-mode stream would drop, for each watermark delay.
 
     Messages arrive in send order.  When a message arrives, the watermark is

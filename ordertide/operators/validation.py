@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from ordertide.functions.orders import encode_order
 from ordertide.operators.routing import trimmed
 
-FIELDS_IN_ORDER = ["order_id", "customer_id", "amount", "timestamp"]
-
 _INT = r"^[+-]?[0-9]+\z"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIMESTAMP = (r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordertide.functions.orders import MESSAGE_COLUMNS
 from ordertide.session import table_path
+from ordertide.sources.topic import read_messages
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def messages(spark: SparkSession, tables_dir: str, spread_out: bool = False) ->
 
     ``spread_out`` is for jobs that parse every payload: see ``spread``.
     """
-    m = spark.read.parquet(table_path(tables_dir, "order_messages")).select(*MESSAGE_COLUMNS)
+    m = read_messages(spark, table_path(tables_dir, "order_messages"))
     return spread(m) if spread_out else m
 
 

@@ -150,17 +150,27 @@ def console_minute_totals(spark: SparkSession, tables_dir: str, num_rows: int =
     return _run(spark, tables_dir, "console_minute_totals", console_rows=num_rows)
 
 
-def rate_capped_minute_totals(spark: SparkSession, tables_dir: str, cap: int = 500) -> DataFrame:
-    """Complete-mode minute totals with no micro-batch reading more than ``cap`` messages.
-
+def rate_capped_minute_totals(spark: SparkSession, tables_dir: str, cap: int = 500,
+                              mode: str = "update") -> DataFrame:
+    """Minute totals with no micro-batch reading more than ``cap`` messages.
+
+    The result is the complete-mode table: every order with an event time
+    counts, however late.  By default each capped batch merges only the
+    windows it changed (update mode without a watermark, read back through
+    ``sinks.merged_view``), so draining a backlog in many small steps writes
+    output in proportion to the changes rather than rewriting every window
+    after every step; ``mode="complete"`` re-emits the whole table instead.
     The stored topic is staged into files of at most ``cap`` messages and
     streamed one file per trigger (a broker source would use
     ``TopicSource.kafka(..., max_per_trigger=cap)``).
     """
+    if mode not in ("update", "complete"):
+        raise ValueError("mode must be 'update' or 'complete'")
     run = run_folder(spark, "rate_capped_minute_totals")
     replay.stage_capped(tables.messages(spark, tables_dir), f"{run}/feed", cap)
     return run_window_totals(spark, TopicSource.files(f"{run}/feed", max_per_trigger=1),
-                             f"{run}/out", f"{run}/checkpoint")
+                             f"{run}/out", f"{run}/checkpoint", mode=mode,
+                             delay=None if mode == "update" else "1 minute")
 
 
 def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: int = 4,

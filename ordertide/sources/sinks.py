@@ -121,9 +121,24 @@ def kafka_write(messages: DataFrame, brokers: str, topic: str = "orders") -> Non
 
 
 def kafka_stream_sink(messages: DataFrame, brokers: str, checkpoint: str, topic: str = "orders",
-                      trigger: dict | None = None) -> StreamingQuery:
-    """Streams ``key``, ``value`` and ``partition`` to a topic with ``acks=all``."""
-    return (messages.select("key", "value", "partition").writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", brokers).option("topic", topic)
-            .option("kafka.acks", "all").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "10 seconds"})).start())
+                      trigger: dict | None = None,
+                      layout: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Streams ``key``, ``value`` and ``partition`` to a topic with ``acks=all``.
+
+    With ``layout``, each micro-batch is first rearranged by it (for
+    example one writer task per key, in submission order) and published
+    through ``foreachBatch``; sorting is not allowed on the stream itself.
+    Delivery is at least once either way.
+    """
+    trig = trigger or {"processingTime": "10 seconds"}
+    if layout is None:
+        return (messages.select("key", "value", "partition").writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", brokers).option("topic", topic)
+                .option("kafka.acks", "all").option("checkpointLocation", checkpoint)
+                .trigger(**trig).start())
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        kafka_write(layout(batch), brokers, topic)
+
+    return (messages.writeStream.foreachBatch(publish)
+            .option("checkpointLocation", checkpoint).trigger(**trig).start())

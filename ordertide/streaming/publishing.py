@@ -32,7 +32,7 @@ def publish_stream(spark: SparkSession, drafts_source: TopicSource, drafts_schem
     msgs = publish.routed(validation.encoded_messages(valid), pins, n_pins, n)
     if brokers:
         q1 = sinks.kafka_stream_sink(msgs, brokers, f"{checkpoint}/messages", topic,
-                                     trigger or {"availableNow": True})
+                                     trigger or {"availableNow": True}, layout=publish.for_broker)
     else:
         q1 = sinks.folder_sink(msgs.select(*publish.MESSAGE_OUT), out, f"{checkpoint}/messages",
                                ["partition"], trigger)

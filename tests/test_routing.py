@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ordertide.operators import routing
 
 from helpers import messages_df, order_json
@@ -93,3 +95,25 @@ def test_kafka_source_options_are_declared(spark):
     from ordertide.sources.topic import TopicSource
     src = TopicSource.kafka("b1:9092", "orders", max_per_trigger=500, min_tasks=64)
     assert (src.kind, src.topic, src.max_per_trigger, src.min_tasks) == ("kafka", "orders", 500, 64)
+
+
+def test_publish_layouts_keep_each_customers_order(spark):
+    from ordertide.operators import publish
+    rnd = __import__("random").Random(4)
+    rows = [(f"C{rnd.randrange(5)}".encode(), b"{}", rnd.randrange(3),
+             T0 + dt.timedelta(seconds=rnd.randrange(10_000))) for _ in range(500)]
+    msgs = spark.createDataFrame(rows, "key binary, value binary, partition int, submitted_at timestamp")
+    for laid in (publish.for_broker(msgs, 4), publish.in_submission_order(msgs, 4)):
+        seen = (laid.withColumn("task", F.spark_partition_id())
+                .withColumn("pos", F.monotonically_increasing_id()).collect())
+        by_key = {}
+        for r in sorted(seen, key=lambda r: r.pos):
+            by_key.setdefault((r.partition, bytes(r.key)), []).append((r.task, r.submitted_at))
+        for runs in by_key.values():
+            assert [t for _, t in runs] == sorted(t for _, t in runs)
+            tasks = [task for task, _ in runs]
+            assert tasks == sorted(tasks)
+    one_writer = {}
+    for r in publish.for_broker(msgs, 4).withColumn("task", F.spark_partition_id()).collect():
+        one_writer.setdefault(bytes(r.key), set()).add(r.task)
+    assert all(len(t) == 1 for t in one_writer.values())

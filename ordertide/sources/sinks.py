@@ -88,6 +88,21 @@ def console_writer(num_rows: int = 20, inner: Callable[[DataFrame, int], None] |
     return write
 
 
+def console_sink(df: DataFrame, mode: str = "complete", num_rows: int = 20,
+                 checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Spark's console sink, untruncated: prints each batch's result in the driver.
+
+    ``num_rows`` still limits the rows shown, as in the console sink.  The
+    printed rows are the only output, so use it for watching a query, and
+    the batch log or a folder sink for results.
+    """
+    w = (df.writeStream.format("console").outputMode(mode)
+         .option("truncate", "false").option("numRows", str(int(num_rows))))
+    if checkpoint:
+        w = w.option("checkpointLocation", checkpoint)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def await_caught_up(query: StreamingQuery) -> StreamingQuery:
     """Waits for an ``availableNow`` query to drain its input; re-raises its failure."""
     query.awaitTermination()

@@ -40,3 +40,20 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert root == spark.conf.get(CHECKPOINT_CONF).rstrip("/")
     a, b = run_folder(spark, "job"), run_folder(spark, "job")
     assert a != b and a.startswith(root + "/job/")
+
+
+def test_console_sink_runs_as_spark_console_sink(spark, scratch):
+    import datetime as dt
+
+    from ordertide.sources.topic import TopicSource
+    from ordertide.streaming.totals import windowed_stream
+
+    from helpers import messages_df, order_json
+    messages_df(spark, [("k", order_json(1, "CUS_" + "Y" * 50, 2.5, "2026-03-02T00:00:01.000001"), 0, 0,
+                         dt.datetime(2026, 3, 2))]).write.parquet(f"{scratch}/feed")
+    df = windowed_stream(spark, TopicSource.files(f"{scratch}/feed"))
+    q = sinks.await_caught_up(sinks.console_sink(df, checkpoint=f"{scratch}/ckpt"))
+    # The JVM prints the table itself; its progress report names the sink and the rows read.
+    progress = [p for p in q.recentProgress if p["numInputRows"]]
+    assert progress and progress[0]["numInputRows"] == 1
+    assert "console" in progress[0]["sink"]["description"].lower()

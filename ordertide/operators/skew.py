@@ -87,14 +87,17 @@ def partition_count_sweep(per_key: DataFrame, counts: list[int]) -> DataFrame:
               .withColumn("partition", F.col("h") % F.col("n")))
     loads = placed.groupBy("n", "partition").agg(
         F.sum("n_messages").alias("messages"), F.count(F.lit(1)).alias("keys"))
-    total = per_key.agg(F.sum("n_messages")).scalar()
-    mean = F.coalesce(total, F.lit(0)).cast("double") / F.col("n")
-    per_n = (loads.withColumn("mean", mean).groupBy("n").agg(
+    # The keyed total is the same under every n; the loads (at most the sum of
+    # the candidate counts, a few hundred rows) carry it, so nothing is re-read.
+    loads = loads.withColumn("mean", F.sum("messages").over(Window.partitionBy("n")) / F.col("n"))
+    per_n = (loads.groupBy("n").agg(
         F.max("messages").alias("max_messages"),
         F.count(F.lit(1)).alias("used"),
         F.max("keys").alias("max_keys"),
-        F.count(F.when(F.col("messages") > F.lit(2.0) * F.col("mean"), 1)).alias("hot")))
+        F.count(F.when(F.col("messages") > F.lit(2.0) * F.col("mean"), 1)).alias("hot"),
+        F.first("mean").alias("mean_messages")))
     grid = per_key.sparkSession.createDataFrame([(int(c),) for c in counts], "n int")
+    mean = F.coalesce(F.col("mean_messages"), F.lit(0.0))
     return (grid.join(per_n, "n", "left").select(
         F.col("n").cast("int").alias("n"),
         F.coalesce("max_messages", F.lit(0)).cast("bigint").alias("max_messages"),

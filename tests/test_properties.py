@@ -85,3 +85,61 @@ def test_complete_mode_equals_batch_for_any_split(spark, tmp_path_factory, seed)
                               None if r.client_amount is None else round(r.client_amount, 6))
                              for r in df.select(*key, "client_orders", "client_amount").collect())
     assert norm(result) == norm(want)
+
+
+def plain_validation(order_id, customer_id, amount, timestamp):
+    """The draft rules in plain Python: the first failing field, or None."""
+    import math
+    import re as regex
+
+    def whole(s):
+        t = s.strip() if s is not None else None
+        return t is not None and regex.fullmatch(r"[+-]?[0-9]+", t) is not None \
+            and -2**31 <= int(t) < 2**31
+
+    def decimal(s):
+        t = s.strip() if s is not None else None
+        if t is None or not regex.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+            return False
+        return math.isfinite(float(t))
+
+    def instant(s):
+        pattern = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+        if s is None or not regex.fullmatch(pattern, s):
+            return False
+        try:
+            dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
+        except ValueError:
+            return False
+        return True
+
+    for field, ok in (("order_id", whole(order_id)), ("customer_id", customer_id is not None),
+                      ("amount", decimal(amount)), ("timestamp", instant(timestamp))):
+        if not ok:
+            return field
+    return None
+
+
+ids = st.one_of(st.none(), st.integers(-2**32, 2**32).map(str),
+                st.sampled_from(["", " 7 ", "+5", "-0", "0042", "12e3", "1.5", "abc", "4 2", " 9", "99999999999999999999"]))
+amounts = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True).map(repr),
+                    st.sampled_from(["", " 1.5 ", "1e2", "-0.0", "5.", ".5", "12,50", "NaN", "Infinity", "1e400", "x", "+.5e-3"]))
+stamps = st.one_of(
+    st.none(),
+    st.tuples(st.integers(0, 2100), st.integers(0, 13), st.integers(0, 32), st.integers(0, 24),
+              st.integers(0, 60), st.integers(0, 60), st.sampled_from(["", ".5", ".123456", ".1234567"]),
+              st.sampled_from(["T", " ", "  ", "t"]), st.sampled_from(["", "Z", "+02:00", "-05:30", "+14:00", "+2:00"]))
+    .map(lambda p: f"{p[0]:04d}-{p[1]:02d}-{p[2]:02d}{p[7]}{p[3]:02d}:{p[4]:02d}:{p[5]:02d}{p[6]}{p[8]}"),
+    st.sampled_from(["", "2026-03-02", "1772497117", "nope", "2026-03-02T01:02:03\n"]))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(ids, st.one_of(st.none(), st.text(max_size=5)), amounts, stamps), min_size=1, max_size=150))
+def test_validation_matches_plain_rules(spark, drafts):
+    from ordertide.operators.validation import validate_drafts
+    rows = [(i, *d, dt.datetime(2026, 3, 2)) for i, d in enumerate(drafts)]
+    df = spark.createDataFrame(rows, "i int, order_id string, customer_id string, amount string, "
+                                     "timestamp string, submitted_at timestamp")
+    got = {r.i: r.reject_reason for r in validate_drafts(df).select("i", "reject_reason").collect()}
+    for i, d in enumerate(drafts):
+        assert got[i] == plain_validation(*d), d

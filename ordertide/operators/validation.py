@@ -55,15 +55,14 @@ def validate_drafts(drafts: DataFrame) -> DataFrame:
     and ``event_time`` hold the parsed values of valid rows and null for
     rejected ones.
     """
-    oid = order_id_value(F.col("order_id"))
-    amt = amount_value(F.col("amount"))
-    ts = event_time_value(F.col("timestamp"))
-    reason = (F.when(oid.isNull(), F.lit("order_id"))
+    typed = drafts.select("*", order_id_value(F.col("order_id")).alias("_oid"),
+                          amount_value(F.col("amount")).alias("_amt"),
+                          event_time_value(F.col("timestamp")).alias("_ts"))
+    reason = (F.when(F.col("_oid").isNull(), F.lit("order_id"))
               .when(F.col("customer_id").isNull(), F.lit("customer_id"))
-              .when(amt.isNull(), F.lit("amount"))
-              .when(ts.isNull(), F.lit("timestamp")))
-    checked = (drafts.withColumn("_oid", oid).withColumn("_amt", amt).withColumn("_ts", ts)
-               .withColumn("reject_reason", reason))
+              .when(F.col("_amt").isNull(), F.lit("amount"))
+              .when(F.col("_ts").isNull(), F.lit("timestamp")))
+    checked = typed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
     return (checked
             .withColumn("order_id_int", F.when(ok, F.col("_oid")))

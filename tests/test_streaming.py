@@ -110,3 +110,24 @@ def test_quarantine_restart_adds_no_duplicates(spark, scratch):
     q = {r.offset: r.fault for r in spark.read.parquet(f"{scratch}/q").collect()}
     assert q == {0: "unreadable", 2: "no_event_time", 3: "unreadable"}
     assert [r.offset for r in spark.read.parquet(f"{scratch}/ok").collect()] == [1]
+
+
+def test_restart_keeps_the_shuffle_layout_of_the_first_run(spark, scratch):
+    import glob
+    import os
+
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    src = TopicSource.files(feed, max_per_trigger=1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        offset = 0
+        for i, b in enumerate(BATCHES):
+            spark.conf.set("spark.sql.shuffle.partitions", "8" if i == 0 else str(3 + i))
+            write_batch(spark, feed, b, offset)
+            offset += len(b)
+            result = run_window_totals(spark, src, out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    state_parts = {os.path.basename(p) for p in glob.glob(f"{ckpt}/state/0/*") if os.path.basename(p).isdigit()}
+    assert state_parts == {str(i) for i in range(8)}
+    assert totals_by_minute(result) == {"00:00": (4, 27), "00:01": (1, 32), "00:02": (1, 4), "00:03": (1, 64)}

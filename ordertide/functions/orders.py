@@ -89,10 +89,33 @@ def parse_orders(messages: DataFrame, keep: list[str] | None = None,
     if clash:
         raise ValueError(f"kept columns clash with order fields: {clash}")
     return (messages
-            .select(*carried, F.inline(F.array(parse_value("value"))))
+            .select(*carried, F.inline(F.array(parse_value("value"))),
+                    *([] if "value" in keep else [F.col("value").alias("_value")]))
+            .withColumn("customer_id", text_field("customer_id", "value" if "value" in keep else "_value"))
+            .withColumn("amount", F.when(finite(F.col("amount")), F.col("amount")))
+            .drop("_value")
             .withColumn("event_time", F.col("timestamp")))
 
 
+def finite(c: Column) -> Column:
+    """True for a number that is neither NaN nor infinite (quoted "NaN" or 1e400 are not amounts)."""
+    return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
+
+
+def text_field(name: str, value_col: str) -> Column:
+    """A parsed text field, null when the JSON value was an object, array or boolean.
+
+    ``from_json`` reads such values into a text field as their JSON text.
+    Only text that could be one (starting with ``{`` or ``[``, or ``true``
+    or ``false``) is checked against the value's own JSON type, so the
+    second look at the payload is rare.
+    """
+    c = F.col(name)
+    suspicious = c.rlike(r"^[\[{]") | c.isin("true", "false")
+    kind = F.expr(f"schema_of_variant(variant_get(try_parse_json(cast(`{value_col}` as string)), '$.{name}'))")
+    return F.when(suspicious, F.when(kind == F.lit("STRING"), c)).otherwise(c)
+
+
 def readable_object(value: Column | str) -> Column:
     """True when the value is a JSON object, for rows already parsed by ``parse_orders``.
 

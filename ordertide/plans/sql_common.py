@@ -37,7 +37,8 @@ SELECT partition, "offset", topic, send_time, key_bytes, value_bytes, key, v, is
   CASE WHEN t_oid IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(ov, '$.order_id') AS INTEGER) END AS order_id,
   CASE WHEN t_cid = 'VARCHAR' THEN json_extract_string(ov, '$.customer_id')
        WHEN t_cid IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN json_extract(ov, '$.customer_id')::VARCHAR END AS customer_id,
-  CASE WHEN t_amt IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(json_extract_string(ov, '$.amount') AS DOUBLE) END AS amount,
+  CASE WHEN t_amt IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(try_cast(json_extract_string(ov, '$.amount') AS DOUBLE))
+       THEN try_cast(json_extract_string(ov, '$.amount') AS DOUBLE) END AS amount,
   CASE WHEN t_ts = 'VARCHAR' THEN try_cast(json_extract_string(ov, '$.timestamp') || CASE WHEN regexp_matches(json_extract_string(ov, '$.timestamp'), '(Z|[+-]\\d\\d:\\d\\d)$') THEN '' ELSE '+00:00' END AS TIMESTAMPTZ)
        WHEN t_ts IN ('BIGINT', 'UBIGINT') THEN to_timestamp(try_cast(json_extract_string(ov, '$.timestamp') AS BIGINT)) END AS event_time
 FROM typed

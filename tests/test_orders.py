@@ -147,3 +147,18 @@ def test_console_prints_batches_untruncated(spark, capfd, tmp_path):
     console_writer(20)(df, 7)
     out = capfd.readouterr().out
     assert "Batch: 7" in out and long_id in out
+
+
+@pytest.mark.parametrize("value,cid,amount", [
+    # Made-up payloads with field types the order schema does not allow.
+    ('{"customer_id":true,"amount":"NaN"}', None, None),
+    ('{"customer_id":{"a":1},"amount":"Infinity"}', None, None),
+    ('{"customer_id":[1,2],"amount":1e400}', None, None),
+    ('{"customer_id":"{x}","amount":2.5}', "{x}", 2.5),
+    ('{"customer_id":"true","amount":-0.5}', "true", -0.5),
+    ('{"customer_id":"[1]","amount":0}', "[1]", 0.0),
+    ('{"customer_id":12,"amount":3}', "12", 3.0),
+])
+def test_only_text_and_numbers_are_customer_ids(spark, value, cid, amount):
+    r = parse_orders(messages_df(spark, [("k", value, 0, 0, T0)])).first()
+    assert (r.customer_id, r.amount) == (cid, amount)

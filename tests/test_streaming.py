@@ -131,3 +131,25 @@ def test_restart_keeps_the_shuffle_layout_of_the_first_run(spark, scratch):
     state_parts = {os.path.basename(p) for p in glob.glob(f"{ckpt}/state/0/*") if os.path.basename(p).isdigit()}
     assert state_parts == {str(i) for i in range(8)}
     assert totals_by_minute(result) == {"00:00": (4, 27), "00:01": (1, 32), "00:02": (1, 4), "00:03": (1, 64)}
+
+
+def test_stopping_mid_stream_loses_and_repeats_nothing(spark, scratch):
+    from ordertide.sources import sinks
+    from ordertide.streaming.totals import result_of, start, windowed_stream
+
+    feed, out, ckpt = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ckpt"
+    offset = 0
+    for b in BATCHES:
+        write_batch(spark, feed, b, offset)
+        offset += len(b)
+    src = TopicSource.files(feed, max_per_trigger=1)
+    for _ in range(3):
+        q = start(windowed_stream(spark, src), "complete", out, ckpt,
+                  trigger={"processingTime": "0 seconds"})
+        deadline = time.time() + 60
+        while time.time() < deadline and not any(p["numInputRows"] for p in q.recentProgress):
+            time.sleep(0.05)
+        q.stop()  # may interrupt the next micro-batch; it is replayed on restart
+    sinks.await_caught_up(start(windowed_stream(spark, src), "complete", out, ckpt))
+    got = totals_by_minute(result_of(spark, "complete", out))
+    assert got == {"00:00": (4, 27), "00:01": (1, 32), "00:02": (1, 4), "00:03": (1, 64)}

@@ -11,19 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.functions.murmur2 import PROJECT_SEED, hash_partition
-from ordertide.operators.routing import join_pins
+from ordertide.functions.murmur2 import PROJECT_SEED
+from ordertide.operators.routing import with_routes
 
 MESSAGE_OUT = ["key", "value", "partition"]
 
 
 def routed(encoded: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,
            seed: int = PROJECT_SEED) -> DataFrame:
-    """Adds ``partition``: the pinned partition on an exact key match, else the hash rule."""
-    j = join_pins(encoded, pins, n_pins, "key_text")
-    return (j.withColumn("partition", F.coalesce(F.col("pinned_partition"),
-                                                 hash_partition(F.col("key"), n, seed)))
-            .drop("pinned_partition"))
+    """Adds ``partition``: the pinned partition on an exact key match, else the hash rule.
+
+    Each distinct customer is routed once when that is possible (see
+    ``routing.with_routes``).
+    """
+    return (with_routes(encoded.drop("key_text"), pins, n_pins, n, seed)
+            .withColumnRenamed("routed_partition", "partition").drop("rule"))
 
 
 def in_submission_order(messages: DataFrame, n_tasks: int | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.murmur2 import PROJECT_SEED, hash_partition
 from ordertide.functions.orders import ORDER_FIELDS, as_text, parse_orders
-from ordertide.operators.joins import BROADCAST_ROWS_LIMIT
+from ordertide.operators.joins import BROADCAST_ROWS_LIMIT, broadcast_if_small
 
 # Largest routing table (distinct pins) joined by broadcast.
 BROADCAST_ROUTES_LIMIT = BROADCAST_ROWS_LIMIT
@@ -100,12 +100,9 @@ def join_pins(df: DataFrame, pins: DataFrame, n_pins: int, key_col: str = "key_t
     return df.join(right, key_col, "left")
 
 
-def route_keyed(messages: DataFrame, routes: DataFrame, n: int = 10,
-                seed: int = PROJECT_SEED) -> DataFrame:
-    """Adds ``routed_partition`` and ``rule`` ('pinned' or 'hashed') to keyed messages."""
-    pins, n_pins = checked_routes(routes, n)
-    keyed = messages.where(F.col("key").isNotNull()).withColumn("key_text", as_text("key"))
-    joined = join_pins(keyed, pins, n_pins)
+def _route_rows(df: DataFrame, pins: DataFrame, n_pins: int, n: int, seed: int) -> DataFrame:
+    """Adds ``key_text``, ``routed_partition`` and ``rule`` to rows with a key, row by row."""
+    joined = join_pins(df.withColumn("key_text", as_text("key")), pins, n_pins)
     return (joined
             .withColumn("rule", F.when(F.col("pinned_partition").isNotNull(), F.lit("pinned"))
                         .otherwise(F.lit("hashed")))
@@ -114,6 +111,33 @@ def route_keyed(messages: DataFrame, routes: DataFrame, n: int = 10,
             .drop("pinned_partition"))
 
 
+def with_routes(keyed: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,
+                seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+    """Adds ``key_text``, ``routed_partition`` and ``rule`` to rows with a non-null ``key``.
+
+    Keys repeat heavily, and the hash is the costly part of routing.  For a
+    table (not a stream) whose distinct keys fit a broadcast (counted, at
+    most ``lookup_limit``), each distinct key is routed once and the rows
+    look their route up in a broadcast hash join; otherwise every row is
+    routed where it is.  Neither way shuffles the rows.
+    """
+    if not keyed.isStreaming:
+        table = _route_rows(keyed.select("key").distinct(), pins, n_pins, n, seed)
+        lookup, small = broadcast_if_small(table.select("key", "routed_partition", "rule"),
+                                           lookup_limit)
+        if small:
+            return keyed.join(lookup, "key", "inner").withColumn("key_text", as_text("key"))
+    return _route_rows(keyed, pins, n_pins, n, seed)
+
+
+def route_keyed(messages: DataFrame, routes: DataFrame, n: int = 10,
+                seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+    """Adds ``routed_partition`` and ``rule`` ('pinned' or 'hashed') to keyed messages."""
+    pins, n_pins = checked_routes(routes, n)
+    keyed = messages.where(F.col("key").isNotNull())
+    return with_routes(keyed, pins, n_pins, n, seed, lookup_limit)
+
+
 def available_partitions(topic_partitions: DataFrame) -> list[int]:
     """Sorted ids of the partitions producers may send to now.
 

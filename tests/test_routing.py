@@ -117,3 +117,15 @@ def test_publish_layouts_keep_each_customers_order(spark):
     for r in publish.for_broker(msgs, 4).withColumn("task", F.spark_partition_id()).collect():
         one_writer.setdefault(bytes(r.key), set()).add(r.task)
     assert all(len(t) == 1 for t in one_writer.values())
+
+
+def test_lookup_and_row_by_row_routing_agree(spark):
+    routes = routes_df(spark, [("CUS_50", 0, "pin"), ("CUS_7", 4, "pin")])
+    rnd = __import__("random").Random(9)
+    keys = [f"CUS_{rnd.randrange(60)}" for _ in range(300)] + ["", "é€"]
+    msgs = messages_df(spark, [(k, "{}", rnd.randrange(3), i, T0) for i, k in enumerate(keys)] +
+                       [(None, "{}", 0, 999, T0)])
+    rows = lambda df: sorted((r.offset, r.key_text, r.routed_partition, r.rule) for r in df.collect())
+    by_lookup = rows(routing.route_keyed(msgs, routes))
+    by_row = rows(routing.route_keyed(msgs, routes, lookup_limit=0))
+    assert by_lookup == by_row and len(by_lookup) == len(keys)

@@ -133,15 +133,23 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     grp = ["partition", "key", "bucket"]
     w_in = (Window.partitionBy(*grp).orderBy("offset")
             .rowsBetween(Window.unboundedPreceding, -1))
-    local = b.withColumn("prev_max", F.max("event_time").over(w_in))
-    # The per-bucket maximum is a partial aggregation (a few rows per task
-    # cross the shuffle); it re-reads the input columns rather than the
-    # windowed rows, which would need a second sort.
-    summary = b.groupBy(*grp).agg(F.max("event_time").alias("bucket_max"))
+    w_all = (Window.partitionBy(*grp).orderBy("offset")
+             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # Both maxima share one partitioning and ordering, so the summary branch
+    # needs the same shuffled columns as the main one: Spark reuses that
+    # shuffle, and the input is read and parsed once.
+    local = (b.withColumn("prev_max", F.max("event_time").over(w_in))
+             .withColumn("bucket_max", F.max("event_time").over(w_all)))
+    summary = local.groupBy(*grp).agg(F.max("bucket_max").alias("bucket_max"))
     w_b = (Window.partitionBy("partition", "key").orderBy("bucket")
            .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.withColumn("carry", F.max("bucket_max").over(w_b)).drop("bucket_max")
-    joined = local.join(carry, grp, "left")
+    # A null-safe condition (the columns are never null) adds no inferred
+    # not-null filters to one side only, which would keep the shuffles apart.
+    left = local.drop("bucket_max")
+    right = carry.select(*[F.col(c).alias("_c_" + c) for c in grp], "carry")
+    joined = (left.join(right, [left[c].eqNullSafe(right["_c_" + c]) for c in grp], "left")
+              .drop(*["_c_" + c for c in grp]))
     before = F.greatest(F.col("prev_max"), F.col("carry"))
     late = F.coalesce(F.col("event_time") < before, F.lit(False))
     return (joined.groupBy("partition", "key")

@@ -5,7 +5,9 @@ per-key ordering.  Checks that follow one partition's offsets in order
 (holes, ordering) cut each partition into fixed-width offset buckets: a
 topic partition is far larger than a task, so the sequential step runs per
 bucket in parallel, and only one summary row per bucket crosses bucket
-boundaries.
+boundaries.  Where a summary is derived from the same rows, it is computed
+under the same window partitioning and ordering and joined back null-safely,
+so Spark reuses one shuffle and the input is read once.
 """
 
 from __future__ import annotations
@@ -201,11 +203,17 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds:
     t = timed.select(F.unix_micros("send_time").alias("s"), F.unix_micros("event_time").alias("e"))
     t = t.withColumn("b", F.floor(F.col("s") / F.lit(bucket_seconds * 1_000_000)))
     earlier = Window.partitionBy("b").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
-    local = t.withColumn("prev", F.max("e").over(earlier))
-    summary = t.groupBy("b").agg(F.max("e").alias("bmax"))
-    carry = earlier_max(summary, "b", "bmax", fanouts).withColumnRenamed("earlier", "carry")
+    whole = Window.partitionBy("b").orderBy("s").rangeBetween(Window.unboundedPreceding,
+                                                              Window.unboundedFollowing)
+    # Same partitioning and ordering for both maxima, and a null-safe join:
+    # the summary reuses the main shuffle, so the input is read once.
+    local = (t.withColumn("prev", F.max("e").over(earlier))
+             .withColumn("bmax", F.max("e").over(whole)))
+    summary = local.groupBy("b").agg(F.max("bmax").alias("bmax"))
+    carry = (earlier_max(summary, "b", "bmax", fanouts)
+             .select(F.col("b").alias("_b"), F.col("earlier").alias("carry")))
     mark = F.greatest(F.col("prev"), F.col("carry"))
-    joined = local.join(carry, "b", "left")
+    joined = local.drop("bmax").join(carry, F.col("b").eqNullSafe(F.col("_b")), "left")
     counts = joined.agg(
         F.count(F.lit(1)).alias("n_timed"),
         *[F.count(F.when(F.col("e") <= mark - F.lit(int(d) * 1_000_000), 1)).alias(f"d{i}")

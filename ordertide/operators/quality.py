@@ -106,13 +106,18 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     # pass is needed before the ordered scan.
     offs = (messages.select("topic", "partition", "offset")
             .withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket))))
-    w_in = Window.partitionBy("topic", "partition", "bucket").orderBy("offset")
-    inner = (offs.withColumn("prev", F.lag("offset").over(w_in))
-             .where(F.col("offset") - F.col("prev") > 1)
+    grp = ["topic", "partition", "bucket"]
+    w_in = Window.partitionBy(*grp).orderBy("offset")
+    w_all = w_in.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The bucket edges use the same partitioning and ordering as the step
+    # search, so both read one shuffle of the offsets.
+    scanned = (offs.withColumn("prev", F.lag("offset").over(w_in))
+               .withColumn("lo", F.min("offset").over(w_all))
+               .withColumn("hi", F.max("offset").over(w_all)))
+    inner = (scanned.where(F.col("offset") - F.col("prev") > 1)
              .select("topic", "partition", (F.col("prev") + 1).alias("gap_start"),
                      (F.col("offset") - 1).alias("gap_end")))
-    edges = offs.groupBy("topic", "partition", "bucket").agg(
-        F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    edges = scanned.groupBy(*grp).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     w_b = Window.partitionBy("topic", "partition").orderBy("bucket")
     across = (edges.withColumn("prev_hi", F.lag("hi").over(w_b))
               .where(F.col("lo") - F.col("prev_hi") > 1)

@@ -116,9 +116,12 @@ def top_keys(per_partition_key: DataFrame, k: int = 5, salt_buckets: int = 64) -
     ``salt_buckets`` hash buckets per partition and cut to k there; the
     global top k is always among the bucket winners, so the second ranking
     only sees ``salt_buckets * k`` rows per partition.
-    Input: ``partition``, ``key``, ``key_bytes``, ``n_messages``.
+    Input: ``partition``, ``key``, ``key_bytes`` (null rows allowed and
+    left out), ``n_messages``.
     """
-    order = [F.col("n_messages").desc(), F.col("key_bytes").asc()]
+    # Rows without a key may be present: they rank after every key and are
+    # dropped at the end, so the input need not be filtered first.
+    order = [F.col("key_bytes").isNull().asc(), F.col("n_messages").desc(), F.col("key_bytes").asc()]
     bucketed = per_partition_key.withColumn(
         "bucket", F.pmod(F.xxhash64("key_bytes"), F.lit(salt_buckets)))
     local = (bucketed
@@ -127,7 +130,7 @@ def top_keys(per_partition_key: DataFrame, k: int = 5, salt_buckets: int = 64) -
              .where(F.col("r") <= k).drop("r", "bucket"))
     return (local.withColumn("rank", F.row_number().over(
         Window.partitionBy("partition").orderBy(*order)).cast("int"))
-        .where(F.col("rank") <= k))
+        .where((F.col("rank") <= k) & F.col("key_bytes").isNotNull()))
 
 
 PINNED_ROUTE_SCHEMA = T.StructType([

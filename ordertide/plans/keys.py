@@ -51,8 +51,9 @@ def top_keys_per_partition(spark: SparkSession, tables_dir: str, k: int = 5) ->
     per_pk = (m.groupBy("partition", F.col("key").alias("key_bytes"))
               .agg(F.count(F.lit(1)).alias("n_messages")))
     totals = per_pk.groupBy("partition").agg(F.sum("n_messages").alias("partition_messages"))
-    keyed = per_pk.where(F.col("key_bytes").isNotNull()).withColumn("key", as_text("key_bytes"))
-    top = skew.top_keys(keyed, k)
+    # Keyless rows stay in (ranked last, then dropped), so the totals and the
+    # ranking share one shuffle of the per-key counts.
+    top = skew.top_keys(per_pk.withColumn("key", as_text("key_bytes")), k)
     return (top.join(totals, "partition")
             .select("partition", "rank", "key", "n_messages",
                     skew.share_column(F.col("n_messages"), F.col("partition_messages")).alias("share")))

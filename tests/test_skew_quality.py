@@ -31,11 +31,12 @@ def test_top_keys_matches_brute_force(spark):
     rows = []
     for i in range(3000):
         p = rnd.randrange(3)
-        k = None if rnd.random() < 0.05 else f"K{int(rnd.paretovariate(1.2)) % 40}"
+        k = None if rnd.random() < 0.3 else f"K{int(rnd.paretovariate(1.2)) % 40}"
         rows.append((k, "{}", p, i, T0))
     df = messages_df(spark, rows)
+    # Keyless rows are passed on too: they must never take a rank.
     per_pk = (df.groupBy("partition", F.col("key").alias("key_bytes")).agg(F.count(F.lit(1)).alias("n_messages"))
-              .where("key_bytes is not null").withColumn("key", F.col("key_bytes").cast("string")))
+              .withColumn("key", F.col("key_bytes").cast("string")))
     got = {(r.partition, r.rank): (r.key, r.n_messages) for r in skew.top_keys(per_pk, 5, salt_buckets=4).collect()}
     counts = {}
     for k, _, p, _, _ in rows:

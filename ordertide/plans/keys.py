@@ -129,21 +129,24 @@ def pick_key_per_partition(spark: SparkSession, tables_dir: str, n: int = 10) ->
 def candidate_in_use(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proposed ids already live as message keys or payload customer ids.
 
-    Messages are first narrowed to the proposed ids by a semi-join (the
-    candidate list is broadcast when its size allows), so only matching
-    keys and customers are aggregated and shuffled.
+    One pass over the topic: each message offers its key and its payload
+    customer id as two tagged values, a semi-join against the proposed ids
+    (broadcast when the list is small enough, counted first) keeps only
+    matches, and one aggregation counts both roles.
     """
     c = tables.candidates(spark, tables_dir).where(F.col("candidate").isNotNull())
     cands = c.groupBy("candidate").agg(F.min("proposed_at").alias("first_proposed_at"))
     lookup, _ = broadcast_if_small(cands.select("candidate"))
-    m = tables.messages(spark, tables_dir, spread_out=True)
-    as_key = (m.where(F.col("key").isNotNull()).select(as_text("key").alias("candidate"))
-              .join(lookup, "candidate", "left_semi")
-              .groupBy("candidate").agg(F.count(F.lit(1)).alias("n_as_key")))
-    as_customer = (parse_orders(m, keep=[]).select(F.col("customer_id").alias("candidate"))
-                   .join(lookup, "candidate", "left_semi")
-                   .groupBy("candidate").agg(F.count(F.lit(1)).alias("n_as_customer")))
-    out = (cands.join(as_key, "candidate", "left").join(as_customer, "candidate", "left")
+    parsed = parse_orders(tables.messages(spark, tables_dir, spread_out=True), keep=["key"])
+    roles = parsed.select(F.explode(F.array(
+        F.struct(F.lit("key").alias("role"), F.col("key").alias("candidate")),
+        F.struct(F.lit("customer").alias("role"), F.col("customer_id").alias("candidate")))).alias("r"))
+    matches = (roles.select("r.role", "r.candidate").where(F.col("candidate").isNotNull())
+               .join(lookup, "candidate", "left_semi"))
+    counts = matches.groupBy("candidate").agg(
+        F.count(F.when(F.col("role") == "key", 1)).alias("n_as_key"),
+        F.count(F.when(F.col("role") == "customer", 1)).alias("n_as_customer"))
+    out = (cands.join(counts, "candidate", "left")
            .select("candidate", "first_proposed_at",
                    F.coalesce("n_as_key", F.lit(0)).cast("bigint").alias("n_as_key"),
                    F.coalesce("n_as_customer", F.lit(0)).cast("bigint").alias("n_as_customer")))

@@ -194,7 +194,7 @@ def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: in
 
 
 def late_order_drop_append(spark: SparkSession, tables_dir: str, rounds: int = 24,
-                           batches_per_round: int = 2) -> DataFrame:
+                           batches_per_round: int = 1) -> DataFrame:
     """Append-mode minute totals over the topic replayed in send order, many micro-batches.
 
     The watermark advances batch by batch, so orders sent after their

@@ -191,34 +191,32 @@ def earlier_max(summary: DataFrame, order_col: str, value_col: str,
     return joined.select(order_col, F.greatest("_within", "earlier").alias("earlier"))
 
 
-def watermark_drops(timed: DataFrame, delays_seconds: list[int], bucket_seconds: int = 1,
-                    fanouts: tuple[int, ...] = (3600,)) -> DataFrame:
+def watermark_drops(timed: DataFrame, delays_seconds: list[int],
+                    fanouts: tuple[int, ...] = (1000, 1000, 3600)) -> DataFrame:
     """Orders a live append-mode stream would drop, for each watermark delay.
 
     Messages arrive in send order.  When a message arrives, the watermark is
     the latest event time among messages sent strictly earlier, minus the
     delay; the message is dropped when its event time is at or behind it.
-    The running maximum in send order is computed per send-time bucket
-    (``bucket_seconds``) and carried across buckets from a one-row-per-bucket
-    summary (see ``earlier_max``), so no task scans the whole timeline.
-    Input: ``send_time``, ``event_time`` (non-null).  Output: one row per delay.
+
+    The latest event time is first taken per distinct send time (a partial
+    aggregation, so a burst of messages sharing one send time is combined in
+    every task).  The maximum over earlier send times is carried down
+    through microsecond, millisecond, second and hour levels
+    (``earlier_max``), so every ordered window holds at most one level's
+    fanout of rows and only the top one orders hours.  Rows then meet their
+    send time's mark in an equi-join, which adaptive execution splits when
+    one send time is hot.  Input: ``send_time``, ``event_time`` (non-null).
+    Output: one row per delay.
     """
     if not delays_seconds:
         raise ValueError("no delays given")
     t = timed.select(F.unix_micros("send_time").alias("s"), F.unix_micros("event_time").alias("e"))
-    t = t.withColumn("b", F.floor(F.col("s") / F.lit(bucket_seconds * 1_000_000)))
-    earlier = Window.partitionBy("b").orderBy("s").rangeBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("b").orderBy("s").rangeBetween(Window.unboundedPreceding,
-                                                              Window.unboundedFollowing)
-    # Same partitioning and ordering for both maxima, and a null-safe join:
-    # the summary reuses the main shuffle, so the input is read once.
-    local = (t.withColumn("prev", F.max("e").over(earlier))
-             .withColumn("bmax", F.max("e").over(whole)))
-    summary = local.groupBy("b").agg(F.max("bmax").alias("bmax"))
-    carry = (earlier_max(summary, "b", "bmax", fanouts)
-             .select(F.col("b").alias("_b"), F.col("earlier").alias("carry")))
-    mark = F.greatest(F.col("prev"), F.col("carry"))
-    joined = local.drop("bmax").join(carry, F.col("b").eqNullSafe(F.col("_b")), "left")
+    per_send_time = t.groupBy("s").agg(F.max("e").alias("emax"))
+    marks = (earlier_max(per_send_time, "s", "emax", fanouts)
+             .select(F.col("s").alias("_s"), F.col("earlier").alias("mark")))
+    mark = F.col("mark")
+    joined = t.join(marks, F.col("s") == F.col("_s"), "left")
     counts = joined.agg(
         F.count(F.lit(1)).alias("n_timed"),
         *[F.count(F.when(F.col("e") <= mark - F.lit(int(d) * 1_000_000), 1)).alias(f"d{i}")

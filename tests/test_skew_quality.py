@@ -106,15 +106,15 @@ def test_watermark_drops_match_a_sequential_replay(spark):
         rows.append((send, event))
     df = spark.createDataFrame(rows, "send_time timestamp, event_time timestamp")
     delays = [0, 30, 60, 300]
-    for bucket in (1, 7, 1000):
-        got = {r.delay_seconds: r.n_dropped for r in quality.watermark_drops(df, delays, bucket).collect()}
+    for fanouts in ((1000, 1000, 3600), (7,), (2, 3), ()):
+        got = {r.delay_seconds: r.n_dropped for r in quality.watermark_drops(df, delays, fanouts).collect()}
         for d in delays:
             want = 0
             for s, e in rows:
                 earlier = [ee for ss, ee in rows if ss < s]
                 if earlier and e <= max(earlier) - dt.timedelta(seconds=d):
                     want += 1
-            assert got[d] == want, (bucket, d)
+            assert got[d] == want, (fanouts, d)
 
 
 
@@ -128,3 +128,18 @@ def test_earlier_max_over_levels_matches_brute_force(spark):
         for b in buckets:
             prior = [vals[x] for x in buckets if x < b]
             assert got[b] == (max(prior) if prior else None), (fanouts, b)
+
+
+def test_watermark_drops_with_one_hot_send_time(spark):
+    # Made-up burst: many messages share one send time, as a hot source might.
+    burst = T0 + dt.timedelta(seconds=100)
+    rows = [(T0 + dt.timedelta(seconds=i), T0 + dt.timedelta(seconds=i)) for i in range(100)]
+    rows += [(burst, T0 + dt.timedelta(seconds=s)) for s in range(0, 2000, 3)]
+    df = spark.createDataFrame(rows, "send_time timestamp, event_time timestamp")
+    got = {r.delay_seconds: (r.n_timed, r.n_dropped) for r in quality.watermark_drops(df, [0, 30]).collect()}
+    for d in (0, 30):
+        want = sum(1 for s, e in rows
+                   if any(ss < s for ss, _ in rows)
+                   and e <= max(ee for ss, ee in rows if ss < s) - dt.timedelta(seconds=d))
+        assert got[d] == (len(rows), want)
+

@@ -26,3 +26,10 @@ def test_only_jobs_can_be_run(sf0001, scratch):
         with pytest.raises(SystemExit):
             cli.find_job(helper)
     assert cli.find_job("minute_totals_backfill").__name__ == "minute_totals_backfill"
+
+
+def test_broker_publishing_needs_a_broker_list(spark, sf0001):
+    from ordertide.plans import drafts
+    assert spark.conf.get(drafts.BROKERS_CONF, None) is None
+    with pytest.raises(ValueError, match="broker"):
+        drafts.publish_to_broker_topic(spark, sf0001)

@@ -153,3 +153,13 @@ def test_stopping_mid_stream_loses_and_repeats_nothing(spark, scratch):
     sinks.await_caught_up(start(windowed_stream(spark, src), "complete", out, ckpt))
     got = totals_by_minute(result_of(spark, "complete", out))
     assert got == {"00:00": (4, 27), "00:01": (1, 32), "00:02": (1, 4), "00:03": (1, 64)}
+
+
+def test_empty_topic_gives_empty_results(spark, scratch):
+    from ordertide.functions.orders import MESSAGE_SCHEMA
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/feed")
+    src = TopicSource.files(f"{scratch}/feed")
+    for mode in ("complete", "update", "append"):
+        out = run_window_totals(spark, src, f"{scratch}/{mode}/out", f"{scratch}/{mode}/ckpt", mode=mode)
+        assert out.count() == 0
+        assert out.columns == ["window_start", "window_end", "customer_id", "client_orders", "client_amount"]

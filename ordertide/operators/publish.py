@@ -10,11 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertide.functions.murmur2 import PROJECT_SEED
 from ordertide.operators.routing import with_routes
 
 MESSAGE_OUT = ["key", "value", "partition"]
+MESSAGE_OUT_SCHEMA = T.StructType([
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("partition", T.IntegerType()),
+])
 
 
 def routed(encoded: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,

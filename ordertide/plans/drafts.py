@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordertide.operators import publish, routing, validation
 from ordertide.plans import tables
@@ -27,7 +28,8 @@ def validate_order_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = validation.validate_drafts(d)
     out = run_folder(spark, "validate_order_drafts")
     write_validated(validated, out)
-    return spark.read.parquet(out).select(*validated.columns)
+    written = T.StructType(validated.schema.fields + [T.StructField("status", T.StringType())])
+    return sinks.read_folder(spark, out, written).select(*validated.columns)
 
 
 def draft_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +67,7 @@ def publish_order_drafts(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     run = run_folder(spark, "publish_order_drafts")
     publish_drafts(tables.drafts(spark, tables_dir), tables.routes(spark, tables_dir),
                    f"{run}/messages", f"{run}/rejected", n)
-    return spark.read.parquet(f"{run}/messages").select(*publish.MESSAGE_OUT)
+    return sinks.read_folder(spark, f"{run}/messages", publish.MESSAGE_OUT_SCHEMA)
 
 
 BROKERS_CONF = "ordertide.kafka.bootstrap.servers"
@@ -86,7 +88,8 @@ def publish_to_broker_topic(spark: SparkSession, tables_dir: str, brokers: str |
     run = run_folder(spark, "publish_to_broker_topic")
     publish_drafts(tables.drafts(spark, tables_dir), tables.routes(spark, tables_dir),
                    f"{run}/messages", f"{run}/rejected", n, brokers=brokers, topic=topic)
-    return spark.read.parquet(f"{run}/rejected")
+    return sinks.read_folder(spark, f"{run}/rejected",
+                             validation.validate_drafts(tables.drafts(spark, tables_dir)).schema)
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.

@@ -43,6 +43,18 @@ def empty_like(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def read_folder(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The rows a job wrote to a Parquet folder, read with their known schema.
+
+    A run over empty input may write no files, or no folder at all; it then
+    reads as an empty table rather than failing on schema inference.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return empty_like(spark, schema)
+
+
 def latest_snapshot(spark: SparkSession, path: str, key_cols: list[str], schema) -> DataFrame:
     """The full result written by the highest batch of a complete-mode log."""
     log = _read_log(spark, path, schema)

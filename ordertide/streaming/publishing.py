@@ -62,10 +62,10 @@ def publish_order_drafts_restart(spark: SparkSession, tables_dir: str, rounds: i
     routes = tables.routes(spark, tables_dir)
     n = replay.split_rounds(drafts, f"{run}/rounds", bounds, "submitted_at")
     for i in range(n):
-        replay.release_round(spark, f"{run}/rounds", feed, i, drafts.columns, max_rows)
+        replay.release_round(spark, f"{run}/rounds", feed, i, drafts.schema, max_rows)
         publish_stream(spark, TopicSource.files(feed, max_per_trigger=1), drafts.schema, routes,
                        f"{run}/messages", f"{run}/rejected", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/messages").select(*publish.MESSAGE_OUT)
+    return sinks.read_folder(spark, f"{run}/messages", publish.MESSAGE_OUT_SCHEMA)
 
 
 def publish_then_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.functions.orders import MESSAGE_COLUMNS, as_text, parse_orders
+from ordertide.functions.orders import MESSAGE_COLUMNS, MESSAGE_SCHEMA, as_text, parse_orders
 from ordertide.operators.quality import classified
 from ordertide.session import run_folder
 from ordertide.sources import sinks
@@ -21,6 +21,14 @@ from ordertide.plans.sql_common import FAULT, MINUTE, with_parsed
 PARSED_COLUMNS = ["partition", "offset", "key", "order_id", "customer_id", "amount",
                   "timestamp", "event_time"]
 
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("key", T.BinaryType()),
+    T.StructField("value", T.BinaryType()),
+    T.StructField("fault", T.StringType()),
+])
+
 PARTITION_LOAD_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("minute_start", T.TimestampType()),
@@ -44,7 +52,7 @@ def land_order_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing table after streaming the whole topic into it."""
     run = run_folder(spark, "land_order_messages")
     land(spark, topic_of(spark, tables_dir), f"{run}/landing", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/landing").select(*MESSAGE_COLUMNS)
+    return sinks.read_folder(spark, f"{run}/landing", MESSAGE_SCHEMA)
 
 
 def parsed_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -58,7 +66,7 @@ def order_stream_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "order_stream_parsed")
     df = parsed_stream(spark, topic_of(spark, tables_dir))
     sinks.await_caught_up(sinks.folder_sink(df, f"{run}/orders", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/orders").select(*PARSED_COLUMNS)
+    return sinks.read_folder(spark, f"{run}/orders", df.schema)
 
 
 def quarantine(spark: SparkSession, source: TopicSource, quarantine_dir: str, orders_dir: str,
@@ -83,8 +91,7 @@ def malformed_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFra
     run = run_folder(spark, "malformed_quarantine_stream")
     quarantine(spark, topic_of(spark, tables_dir), f"{run}/quarantine", f"{run}/orders",
                f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/quarantine").select(
-        "partition", "offset", "key", "value", "fault")
+    return sinks.read_folder(spark, f"{run}/quarantine", QUARANTINE_SCHEMA)
 
 
 def partition_load(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,

@@ -93,10 +93,7 @@ def result_of(spark: SparkSession, mode: str, out: str, key=RESULT_KEY,
         return sinks.latest_snapshot(spark, out, key, schema)
     if mode == "update":
         return sinks.merged_view(spark, out, key, schema)
-    try:
-        return spark.read.parquet(out).select(*schema.fieldNames())
-    except Exception:
-        return sinks.empty_like(spark, schema)
+    return sinks.read_folder(spark, out, schema)
 
 
 def run_window_totals(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,
@@ -188,7 +185,7 @@ def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: in
     max_rows = replay.rows_per_file(msgs, rounds, batches_per_round)
     n = replay.split_rounds(msgs, f"{run}/rounds", bounds)
     for i in range(n):
-        replay.release_round(spark, f"{run}/rounds", feed, i, msgs.columns, max_rows)
+        replay.release_round(spark, f"{run}/rounds", feed, i, msgs.schema, max_rows)
         run_window_totals(spark, TopicSource.files(feed, max_per_trigger=1), out, ckpt)
     return result_of(spark, "complete", out)
 

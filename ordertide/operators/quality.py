@@ -20,6 +20,7 @@ from ordertide.functions.orders import parse_orders, readable_object
 # Offsets per bucket for the ordered checks.
 OFFSET_BUCKET = 1 << 20
 
+
 def fault() -> Column:
     """The first problem that makes the aggregation lose or half-count a message.
 

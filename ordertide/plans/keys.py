@@ -174,7 +174,6 @@ def key_payload_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
-
 MESSAGE_KEY_PLACEMENT_SQL = KEY_COUNTS + """
 SELECT key, key_hash, (key_hash % 10)::INTEGER AS partition, n_messages FROM placed
 """

@@ -132,7 +132,6 @@ def watermark_drop_estimate(spark: SparkSession, tables_dir: str,
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
-
 PAYLOAD_FAULT_REPORT_SQL = with_parsed(f"""
 SELECT partition, {FAULT} AS fault, count(*) AS n_messages FROM parsed GROUP BY ALL
 """)

@@ -77,7 +77,6 @@ def route_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
-
 ROUTING_TABLE_CHECK_SQL = """
 WITH r AS (SELECT key, partition FROM partition_routes),
 pairs AS (SELECT key, partition, count(*) AS c FROM r WHERE key IS NOT NULL GROUP BY ALL),

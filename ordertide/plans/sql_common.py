@@ -44,13 +44,16 @@ SELECT partition, "offset", topic, send_time, key_bytes, value_bytes, key, v, is
 FROM typed
 """
 
+
 def with_parsed(body: str) -> str:
     return f"WITH parsed AS ({PARSED_MESSAGES})\n{body}"
 
+
 def bucket(expr: str, seconds: int) -> str:
     """Start of the epoch-aligned bucket of ``seconds`` holding a time, in any session zone."""
     return f"to_timestamp((epoch_us({expr}) // {seconds * 1_000_000}) * {seconds})"
 
+
 def murmur2_sql(blob: str, seed: int = 123) -> str:
     """Unsigned 32-bit MurmurHash2 of a BLOB expression, as a DuckDB expression.
 
@@ -75,6 +78,7 @@ def murmur2_sql(blob: str, seed: int = 123) -> str:
     fin = f"list_transform([{ht}], lambda a: list_transform([{mul('xor(a, a >> 13)')}], lambda b: xor(b, b >> 15))[1])[1]"
     return f"(SELECT {fin} FROM (SELECT hex({blob}) AS hx, octet_length({blob})::BIGINT AS n))"
 
+
 KEY_COUNTS = f"""
 WITH kc AS (
   SELECT key AS key_bytes, decode(key) AS key, count(*) AS n_messages

@@ -79,7 +79,6 @@ def publish_then_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
-
 PUBLISHED_MINUTE_TOTALS_SQL = f"""
 WITH v AS ({VALID_DRAFTS_SQL})
 SELECT to_timestamp((epoch_us(event_time) // 60000000) * 60) AS window_start,

@@ -112,7 +112,6 @@ def partition_load_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
-
 ORDER_STREAM_PARSED_SQL = with_parsed("""
 SELECT partition, "offset", key, order_id, customer_id, amount, event_time AS "timestamp", event_time FROM parsed
 """)

@@ -221,7 +221,6 @@ def customer_running_totals_stream(spark: SparkSession, tables_dir: str) -> Data
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
-
 SLIDING_TOTALS_SQL = with_parsed("""
 , half AS (
   SELECT to_timestamp((epoch_us(event_time) // 30000000) * 30) AS b, customer_id, order_id, amount
@@ -236,6 +235,7 @@ SELECT window_start, window_start + INTERVAL '1 minute' AS window_end, customer_
 FROM spread GROUP BY ALL
 """)
 
+
 def append_totals_sql(size: str, seconds: int) -> str:
     start = bucket("event_time", seconds)
     return with_parsed(f"""
@@ -248,6 +248,7 @@ FROM parsed, w WHERE event_time IS NOT NULL
 GROUP BY ALL
 """)
 
+
 MINUTE_TOTALS_APPEND_SQL = append_totals_sql("60 seconds", 60)
 
 DAILY_TOTALS_APPEND_SQL = append_totals_sql("86400 seconds", 86400)

@@ -193,7 +193,7 @@ def earlier_max(summary: DataFrame, order_col: str, value_col: str,
 
 
 def watermark_drops(timed: DataFrame, delays_seconds: list[int],
-                    fanouts: tuple[int, ...] = (1000, 1000, 3600)) -> DataFrame:
+                    fanouts: tuple[int, ...] = (1_000_000, 3600)) -> DataFrame:
     """Orders a live append-mode stream would drop, for each watermark delay.
 
     Messages arrive in send order.  When a message arrives, the watermark is
@@ -203,7 +203,7 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int],
     The latest event time is first taken per distinct send time (a partial
     aggregation, so a burst of messages sharing one send time is combined in
     every task).  The maximum over earlier send times is carried down
-    through microsecond, millisecond, second and hour levels
+    through microsecond, second and hour levels
     (``earlier_max``), so every ordered window holds at most one level's
     fanout of rows and only the top one orders hours.  Rows then meet their
     send time's mark in an equi-join, which adaptive execution splits when

@@ -144,3 +144,12 @@ def test_send_order_replay_only_drops_orders(spark, sf0001):
     assert len(m) == len(many) and m.client_orders_all.notna().all()
     assert (m.client_orders <= m.client_orders_all).all()
     assert len(many) <= len(full)
+
+
+def test_landed_topic_streams_back_unchanged(spark, sf0001, scratch):
+    from ordertide.sources.topic import TopicSource
+    topic_jobs.land(spark, TopicSource.table(f"{sf0001}/order_messages.parquet"),
+                    f"{scratch}/landing", f"{scratch}/ckpt-land")
+    replayed = stream_totals.run_window_totals(spark, TopicSource.table(f"{scratch}/landing"),
+                                               f"{scratch}/out", f"{scratch}/ckpt-totals")
+    assert_same(replayed, duckdb_result(totals.MINUTE_TOTALS_SQL, sf0001))

@@ -113,7 +113,14 @@ def text_field(name: str, value_col: str) -> Column:
     c = F.col(name)
     suspicious = c.rlike(r"^[\[{]") | c.isin("true", "false")
     kind = F.expr(f"schema_of_variant(variant_get(try_parse_json(cast(`{value_col}` as string)), '$.{name}'))")
-    return F.when(suspicious, F.when(kind == F.lit("STRING"), c)).otherwise(c)
+    # A fractional or exponent number is re-rendered by the parser (2.50 becomes
+    # 2.5); its digits are taken as written from the payload instead.
+    number = c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & c.rlike(r"[.eE]")
+    written = F.regexp_extract(F.col(value_col).cast("string"),
+                               f'"{name}"\\s*:\\s*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1)
+    return (F.when(suspicious, F.when(kind == F.lit("STRING"), c))
+            .when(number & (written != ""), written)
+            .otherwise(c))
 
 
 def readable_object(value: Column | str) -> Column:

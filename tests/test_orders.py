@@ -158,6 +158,9 @@ def test_console_prints_batches_untruncated(spark, capfd, tmp_path):
     ('{"customer_id":"true","amount":-0.5}', "true", -0.5),
     ('{"customer_id":"[1]","amount":0}', "[1]", 0.0),
     ('{"customer_id":12,"amount":3}', "12", 3.0),
+    ('{"customer_id":2.50,"amount":3}', "2.50", 3.0),
+    ('{"customer_id": -1.0e3,"amount":3}', "-1.0e3", 3.0),
+    ('{"customer_id":"2.5","amount":3}', "2.5", 3.0),
 ])
 def test_only_text_and_numbers_are_customer_ids(spark, value, cid, amount):
     r = parse_orders(messages_df(spark, [("k", value, 0, 0, T0)])).first()

@@ -34,9 +34,6 @@ MESSAGE_SCHEMA = T.StructType([
 
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
-# Zone-less payload times are wall clocks in UTC; parsing and encoding pin
-# the zone so the result does not depend on the session's time zone.
-JSON_OPTIONS = {"timeZone": "UTC"}
 # Encoded times keep microseconds and carry no zone.
 ENCODE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -47,21 +44,61 @@ def as_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+# What a value is read as: itself, then a mark of our own.  A field whose JSON type matters is
+# kept as it stands.  The mark is missing if the value closes the list or adds elements to it.
+_READ_AS = "array<struct<order_id int, customer_id variant, amount double, timestamp variant, _end boolean>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FULL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _read(value: Column | str) -> Column:
+    return F.from_json(F.concat(F.lit("["), as_text(value), F.lit(',{"_end":true}]')), _READ_AS, _STRICT)
+
+
+def _is_one_object(read: Column) -> Column:
+    return F.coalesce((F.size(read) == 2) & F.get(read, 1)["_end"] & F.get(read, 0).isNotNull(), F.lit(False))
+
+
+def _text_of(field: Column, name: str, value: Column) -> Column:
+    """A text field; a number keeps its digits as written, anything else but text is null."""
+    kind, text = F.schema_of_variant(field), F.try_variant_get(field, "$", "string")
+    written = F.filter(F.regexp_extract_all(value, F.lit(f'"{name}"\\s*:\\s*({_NUMBER})'), F.lit(1)),
+                       lambda w: w.try_cast("double") == text.try_cast("double"))
+    return (F.when(kind.isin("STRING", "BIGINT"), text)
+            .when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), F.coalesce(F.get(written, 0), text)))
+
+
+def _time_of(field: Column) -> Column:
+    """A full date and time, in UTC unless it has an offset, or a number of epoch seconds."""
+    kind, text = F.schema_of_variant(field), F.trim(F.try_variant_get(field, "$", "string"))
+    zoned = F.when(text.rlike(_FULL_TIME + "$"), F.concat(text, F.lit("Z"))).when(text.rlike(_FULL_TIME), text)
+    seconds = F.try_variant_get(field, "$", "decimal(20,6)")
+    return (F.when(kind == "STRING", zoned.try_cast("timestamp"))
+            .when(kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), F.timestamp_micros((seconds * 1_000_000).try_cast("bigint"))))
+
+
 def parse_value(value: Column | str) -> Column:
-    """The value parsed as an order struct.
+    """The value parsed as an order struct; null unless the value is one JSON object.
 
-    Lenient, like the streaming aggregation it feeds: an ill-typed,
-    out-of-range, missing or null field becomes null on its own; a value
-    that is not a JSON object (broken syntax, an array, a scalar, empty or
-    null) gives null in every field.  Numbers as ``customer_id`` keep their
-    digits; a numeric ``timestamp`` is epoch seconds; offsets are applied.
+    An ill-typed, out-of-range, missing or null field becomes null on its own.  Broken syntax,
+    text after the object, an array, a scalar, an empty or a null value give null.  Numbers as
+    ``customer_id`` keep their digits.  A ``timestamp`` is a full date and time, in UTC unless
+    it has an offset, or a number of epoch seconds.
     """
-    return F.from_json(as_text(value), ORDER_SCHEMA, JSON_OPTIONS)
+    def order(read: Column) -> Column:
+        one = F.get(read, 0)
+        return F.when(_is_one_object(read), F.struct(
+            one["order_id"].alias("order_id"), _text_of(one["customer_id"], "customer_id", as_text(value)).alias("customer_id"),
+            F.when(finite(one["amount"]), one["amount"]).alias("amount"), _time_of(one["timestamp"]).alias("timestamp")))
+
+    # The parsed value is bound to a name, so it is parsed once however often it is used.
+    return F.get(F.transform(F.array(_read(value)), order), 0)
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the value is readable as a JSON object (``{}`` included)."""
-    return F.json_object_keys(as_text(value)).isNotNull()
+    """True when the value is one JSON object (``{}`` included) and nothing else."""
+    return F.get(F.transform(F.array(_read(value)), _is_one_object), 0)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -89,11 +126,7 @@ def parse_orders(messages: DataFrame, keep: list[str] | None = None,
     if clash:
         raise ValueError(f"kept columns clash with order fields: {clash}")
     return (messages
-            .select(*carried, F.inline(F.array(parse_value("value"))),
-                    *([] if "value" in keep else [F.col("value").alias("_value")]))
-            .withColumn("customer_id", text_field("customer_id", "value" if "value" in keep else "_value"))
-            .withColumn("amount", F.when(finite(F.col("amount")), F.col("amount")))
-            .drop("_value")
+            .select(*carried, F.inline(F.array(parse_value("value"))))
             .withColumn("event_time", F.col("timestamp")))
 
 
@@ -102,32 +135,11 @@ def finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def text_field(name: str, value_col: str) -> Column:
-    """A parsed text field, null when the JSON value was an object, array or boolean.
-
-    ``from_json`` reads such values into a text field as their JSON text.
-    Only text that could be one (starting with ``{`` or ``[``, or ``true``
-    or ``false``) is checked against the value's own JSON type, so the
-    second look at the payload is rare.
-    """
-    c = F.col(name)
-    suspicious = c.rlike(r"^[\[{]") | c.isin("true", "false")
-    kind = F.expr(f"schema_of_variant(variant_get(try_parse_json(cast(`{value_col}` as string)), '$.{name}'))")
-    # A fractional or exponent number is re-rendered by the parser (2.50 becomes
-    # 2.5); its digits are taken as written from the payload instead.
-    number = c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$") & c.rlike(r"[.eE]")
-    written = F.regexp_extract(F.col(value_col).cast("string"),
-                               f'"{name}"\\s*:\\s*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)', 1)
-    return (F.when(suspicious, F.when(kind == F.lit("STRING"), c))
-            .when(number & (written != ""), written)
-            .otherwise(c))
-
-
 def readable_object(value: Column | str) -> Column:
     """True when the value is a JSON object, for rows already parsed by ``parse_orders``.
 
     A row with any non-null order field came from an object; only rows whose
-    fields are all null need the second look (``json_object_keys``), which
+    fields are all null need the second look (``is_json_object``), which
     tells ``{}`` or an object of bad fields apart from broken text.
     """
     any_field = (F.col("order_id").isNotNull() | F.col("customer_id").isNotNull()

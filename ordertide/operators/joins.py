@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows broadcast to every task for a lookup.
-BROADCAST_ROWS_LIMIT = 1_000_000
+# Largest size in bytes of a lookup that is sent to every task.
+BROADCAST_BYTES_LIMIT = 64 << 20
 
 
-def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_ROWS_LIMIT) -> tuple[DataFrame, bool]:
-    """The side marked for broadcast when it has at most ``limit`` rows.
+def size_in_bytes(df: DataFrame) -> int:
+    """Roughly what the rows take in memory: the bytes of their texts, and 16 for every value."""
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    return df.agg(F.sum(sum(text, F.lit(16 * len(df.columns))).cast("long"))).first()[0] or 0
 
-    Counting stops after ``limit + 1`` rows, so the check costs little even
-    when the side turns out large; a large side is returned unmarked and
-    joined by shuffle.
-    """
-    n = small.limit(limit + 1).count()
-    if n <= limit:
+
+def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> tuple[DataFrame, bool]:
+    """The side marked for broadcast when it has at most ``limit`` bytes; a larger one is joined by shuffle."""
+    if size_in_bytes(small) <= limit:
         return F.broadcast(small), True
     return small, False

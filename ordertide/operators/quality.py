@@ -198,7 +198,8 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int],
 
     Messages arrive in send order.  When a message arrives, the watermark is
     the latest event time among messages sent strictly earlier, minus the
-    delay; the message is dropped when its event time is at or behind it.
+    delay; the message is dropped when its one-minute window ends at or
+    before it.
 
     The latest event time is first taken per distinct send time (a partial
     aggregation, so a burst of messages sharing one send time is combined in
@@ -217,10 +218,11 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int],
     marks = (earlier_max(per_send_time, "s", "emax", fanouts)
              .select(F.col("s").alias("_s"), F.col("earlier").alias("mark")))
     mark = F.col("mark")
+    window_end = (F.floor(F.col("e") / 60_000_000) + 1) * 60_000_000
     joined = t.join(marks, F.col("s") == F.col("_s"), "left")
     counts = joined.agg(
         F.count(F.lit(1)).alias("n_timed"),
-        *[F.count(F.when(F.col("e") <= mark - F.lit(int(d) * 1_000_000), 1)).alias(f"d{i}")
+        *[F.count(F.when(window_end <= mark - F.lit(int(d) * 1_000_000), 1)).alias(f"d{i}")
           for i, d in enumerate(delays_seconds)])
     rows = F.array(*[F.struct(F.lit(int(d)).alias("delay_seconds"), F.col(f"d{i}").alias("n_dropped"))
                      for i, d in enumerate(delays_seconds)])

@@ -8,7 +8,7 @@ in a column; it is unrelated to Spark's task partitions.
 
 The routing table is checked before use (conflicting or out-of-range pins
 fail the job before anything is written).  It is joined by broadcast only
-after its size has been counted against ``BROADCAST_ROUTES_LIMIT``; a larger
+after its size has been counted against ``BROADCAST_BYTES_LIMIT``; a larger
 table falls back to a shuffle join.
 """
 
@@ -19,12 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.murmur2 import PROJECT_SEED, hash_partition
 from ordertide.functions.orders import ORDER_FIELDS, as_text, parse_orders
-from ordertide.operators.joins import BROADCAST_ROWS_LIMIT, broadcast_if_small
-
-# Largest routing table (distinct pins) joined by broadcast.
-BROADCAST_ROUTES_LIMIT = BROADCAST_ROWS_LIMIT
-# Largest number of available partitions inlined into the plan as a literal array.
-MAX_INLINE_PARTITIONS = 100_000
+from ordertide.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_if_small
 
 # Leading and trailing white space, Unicode-aware (no-break spaces included).
 _TRIM = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
@@ -94,9 +89,7 @@ def checked_routes(routes: DataFrame, n: int = 10) -> tuple[DataFrame, int]:
 
 def join_pins(df: DataFrame, pins: DataFrame, n_pins: int, key_col: str = "key_text") -> DataFrame:
     """Left-joins pins on exact key text; broadcast only when the table is small."""
-    right = pins.withColumnRenamed("key", key_col)
-    if n_pins <= BROADCAST_ROUTES_LIMIT:
-        right = F.broadcast(right)
+    right, _ = broadcast_if_small(pins.withColumnRenamed("key", key_col))
     return df.join(right, key_col, "left")
 
 
@@ -112,7 +105,7 @@ def _route_rows(df: DataFrame, pins: DataFrame, n_pins: int, n: int, seed: int)
 
 
 def with_routes(keyed: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,
-                seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+                seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
     """Adds ``key_text``, ``routed_partition`` and ``rule`` to rows with a non-null ``key``.
 
     Keys repeat heavily, and the hash is the costly part of routing.  For a
@@ -131,7 +124,7 @@ def with_routes(keyed: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,
 
 
 def route_keyed(messages: DataFrame, routes: DataFrame, n: int = 10,
-                seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_ROWS_LIMIT) -> DataFrame:
+                seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
     """Adds ``routed_partition`` and ``rule`` ('pinned' or 'hashed') to keyed messages."""
     pins, n_pins = checked_routes(routes, n)
     keyed = messages.where(F.col("key").isNotNull())
@@ -142,12 +135,10 @@ def available_partitions(topic_partitions: DataFrame) -> list[int]:
     """Sorted ids of the partitions producers may send to now.
 
     The status table has one row per topic partition, so the list is
-    bounded by the partition count; it is checked before being inlined.
+    bounded by the partition count.
     """
     ids = (topic_partitions.where(F.col("available")).select("partition").distinct()
-           .orderBy("partition").limit(MAX_INLINE_PARTITIONS + 1).collect())
-    if len(ids) > MAX_INLINE_PARTITIONS:
-        raise ValueError("too many available partitions to inline")
+           .orderBy("partition").collect())
     if not ids:
         raise ValueError("no partition is available for keyless messages")
     return [int(r.partition) for r in ids]

@@ -96,12 +96,12 @@ def key_hash_check(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
 def candidate_partition_skew(spark: SparkSession, tables_dir: str, n: int = 10,
                              hot_factor: float = 2.0) -> DataFrame:
     """How each source's proposed ids would spread over the partitions under the hash rule."""
-    c = tables.candidates(spark, tables_dir).where(F.col("candidate").isNotNull())
-    pairs = c.select("source", F.col("candidate").alias("key")).distinct()
+    every = tables.candidates(spark, tables_dir)
+    pairs = every.where(F.col("candidate").isNotNull()).select("source", F.col("candidate").alias("key")).distinct()
     placed = skew.with_placement(pairs, "key", n)
     counts = placed.groupBy("source", "partition").agg(F.count(F.lit(1)).alias("n_keys"))
     # Every (source, partition), idle partitions included: n rows per source.
-    grid = (pairs.select("source").distinct()
+    grid = (every.select("source").distinct()
             .select("source", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("partition")))
     full = (grid.join(counts, ["source", "partition"], "left")
             .withColumn("n_keys", F.coalesce("n_keys", F.lit(0)).cast("bigint")))
@@ -225,7 +225,7 @@ SELECT key, {murmur2_sql('encode(key)')} AS key_hash, ({murmur2_sql('encode(key)
 CANDIDATE_PARTITION_SKEW_SQL = f"""
 WITH pairs AS (SELECT DISTINCT source, candidate FROM key_candidates WHERE candidate IS NOT NULL),
 placed AS (SELECT source, ({murmur2_sql('encode(candidate)')} % 10)::INTEGER AS partition FROM pairs),
-grid AS (SELECT s.source, p.range::INTEGER AS partition FROM (SELECT DISTINCT source FROM pairs) s, range(10) p),
+grid AS (SELECT s.source, p.range::INTEGER AS partition FROM (SELECT DISTINCT source FROM key_candidates) s, range(10) p),
 c AS (SELECT source, partition, count(*) AS n_keys FROM placed GROUP BY ALL),
 f AS (SELECT g.source, g.partition, coalesce(c.n_keys, 0)::BIGINT AS n_keys FROM grid g LEFT JOIN c USING (source, partition))
 SELECT source, partition, n_keys, n_keys > 1 AS has_collision, n_keys = 0 AS is_idle,

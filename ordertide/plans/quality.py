@@ -188,7 +188,7 @@ WATERMARK_DROP_ESTIMATE_SQL = with_parsed("""
   SELECT e, max(e) OVER (ORDER BY s RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM t
 ), d AS (SELECT unnest([30, 60, 120, 300, 900, 3600, 21600]) AS delay_seconds)
 SELECT d.delay_seconds::INTEGER AS delay_seconds, count(*) AS n_timed,
-       count(*) FILTER (WHERE e <= mark - d.delay_seconds::BIGINT * 1000000) AS n_dropped,
-       count(*) FILTER (WHERE e <= mark - d.delay_seconds::BIGINT * 1000000) / count(*) AS drop_share
+       count(*) FILTER (WHERE (e // 60000000 + 1) * 60000000 <= mark - d.delay_seconds::BIGINT * 1000000) AS n_dropped,
+       count(*) FILTER (WHERE (e // 60000000 + 1) * 60000000 <= mark - d.delay_seconds::BIGINT * 1000000) / count(*) AS drop_share
 FROM w, d GROUP BY d.delay_seconds
 """)

@@ -142,11 +142,6 @@ def upsert_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, "upsert_window_totals", mode="update", delay=None)
 
 
-def console_minute_totals(spark: SparkSession, tables_dir: str, num_rows: int = 20) -> DataFrame:
-    """Prints each micro-batch's complete minute totals, untruncated, like the aggregator."""
-    return _run(spark, tables_dir, "console_minute_totals", console_rows=num_rows)
-
-
 def rate_capped_minute_totals(spark: SparkSession, tables_dir: str, cap: int = 500,
                               mode: str = "update") -> DataFrame:
     """Minute totals with no micro-batch reading more than ``cap`` messages.
@@ -190,19 +185,21 @@ def order_minute_totals_restart(spark: SparkSession, tables_dir: str, rounds: in
     return result_of(spark, "complete", out)
 
 
-def late_order_drop_append(spark: SparkSession, tables_dir: str, rounds: int = 24,
-                           batches_per_round: int = 1) -> DataFrame:
+def late_order_drop_append(spark: SparkSession, tables_dir: str, rounds: int = 24) -> DataFrame:
     """Append-mode minute totals over the topic replayed in send order, many micro-batches.
 
-    The watermark advances batch by batch, so orders sent after their
-    window closed are dropped, as they would be on a live stream.
+    The watermark advances batch by batch, so orders sent after their window closed are dropped,
+    as they would be on a live stream.  Each micro-batch holds one whole step of send time,
+    however many files store it: a step is released, the query takes all of it and stops, and
+    the next start goes on from the same checkpoint.
     """
     run = run_folder(spark, "late_order_drop_append")
-    feed = f"{run}/feed"
+    feed, out, checkpoint = f"{run}/feed", f"{run}/out", f"{run}/checkpoint"
     msgs = tables.messages(spark, tables_dir)
-    replay.stage_in_send_order(msgs, feed, rounds, replay.rows_per_file(msgs, rounds, batches_per_round))
-    return run_window_totals(spark, TopicSource.files(feed, max_per_trigger=1),
-                             f"{run}/out", f"{run}/checkpoint", mode="append")
+    for i in range(replay.split_rounds(msgs, f"{run}/rounds", replay.send_time_bounds(msgs, rounds))):
+        replay.release_round(spark, f"{run}/rounds", feed, i, msgs.schema)
+        run_window_totals(spark, TopicSource.files(feed), out, checkpoint, mode="append")
+    return result_of(spark, "append", out)
 
 
 def running_totals_stream(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,

@@ -165,3 +165,29 @@ def test_console_prints_batches_untruncated(spark, capfd, tmp_path):
 def test_only_text_and_numbers_are_customer_ids(spark, value, cid, amount):
     r = parse_orders(messages_df(spark, [("k", value, 0, 0, T0)])).first()
     assert (r.customer_id, r.amount) == (cid, amount)
+
+
+ORDER = '{"order_id":1,"customer_id":%s,"amount":%s,"timestamp":%s}'
+SENT = '"2025-01-01T00:00:05.123456"'
+
+
+@pytest.mark.parametrize("payload, want", [
+    # Made-up payloads, several of them broken on purpose.
+    (ORDER % ('"A"', "1.5", '"12:30:00"'), (1, "A", 1.5, None)),
+    (ORDER % ('"A"', "1.5", '"T12:30"'), (1, "A", 1.5, None)),
+    (ORDER % ('"A"', "1.5", "1735689605.5"), (1, "A", 1.5, "2025-01-01 00:00:05.500000")),
+    (ORDER % ('"A"', "NaN", SENT), None),
+    (ORDER % ('"A"', "1.5", SENT) + " xyz", None),
+    (ORDER % ('"A"', "1.5", SENT) + '{"a":1}', None),
+    (ORDER % ('"A"', "1.5", SENT) + "],[" + ORDER % ('"A"', "1.5", SENT), None),
+    ("{'order_id':1}", None),
+    ('{"meta":{"customer_id":9.5},"customer_id":"1.5"}', (None, "1.5", None, None)),
+    ('{"meta":{"customer_id":9.5},"customer_id":2.50}', (None, "2.50", None, None)),
+])
+def test_payloads_are_read_strictly(spark, payload, want):
+    from ordertide.functions.orders import is_json_object, parse_value
+    row = (spark.createDataFrame([(payload.encode(),)], "value binary")
+           .select(parse_value("value").alias("p"), is_json_object("value").alias("ok"), F.col("value"))
+           .select("p", "ok", F.col("p.timestamp").cast("string").alias("t")).first())
+    assert row.ok == (want is not None)
+    assert (row.p and (row.p.order_id, row.p.customer_id, row.p.amount, row.t and str(row.p.timestamp))) == want

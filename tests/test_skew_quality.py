@@ -97,6 +97,10 @@ def test_lag_is_send_minus_event_seconds(spark):
     assert df.select(quality.lag_seconds(F.col("s"), F.col("e")).alias("l")).first().l == 60.5
 
 
+def window_end(event):
+    return event.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+
+
 def test_watermark_drops_match_a_sequential_replay(spark):
     rnd = random.Random(11)
     rows = []
@@ -112,7 +116,7 @@ def test_watermark_drops_match_a_sequential_replay(spark):
             want = 0
             for s, e in rows:
                 earlier = [ee for ss, ee in rows if ss < s]
-                if earlier and e <= max(earlier) - dt.timedelta(seconds=d):
+                if earlier and window_end(e) <= max(earlier) - dt.timedelta(seconds=d):
                     want += 1
             assert got[d] == want, (fanouts, d)
 
@@ -140,6 +144,6 @@ def test_watermark_drops_with_one_hot_send_time(spark):
     for d in (0, 30):
         want = sum(1 for s, e in rows
                    if any(ss < s for ss, _ in rows)
-                   and e <= max(ee for ss, ee in rows if ss < s) - dt.timedelta(seconds=d))
+                   and window_end(e) <= max(ee for ss, ee in rows if ss < s) - dt.timedelta(seconds=d))
         assert got[d] == (len(rows), want)
 

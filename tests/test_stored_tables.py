@@ -135,9 +135,9 @@ def test_published_drafts_parse_back_exactly(spark, sf001):
 
 
 def test_send_order_replay_only_drops_orders(spark, sf0001):
-    one = stream_totals.late_order_drop_append(spark, sf0001, rounds=1, batches_per_round=1)
+    one = stream_totals.late_order_drop_append(spark, sf0001, rounds=1)
     assert_same(one, duckdb_result(stream_totals.MINUTE_TOTALS_APPEND_SQL, sf0001))
-    many = stream_totals.late_order_drop_append(spark, sf0001, rounds=12, batches_per_round=2).toPandas()
+    many = stream_totals.late_order_drop_append(spark, sf0001, rounds=12).toPandas()
     full = totals.minute_totals_backfill(spark, sf0001).toPandas()
     key = ["window_start", "customer_id"]
     m = many.merge(full, on=key, how="left", suffixes=("", "_all"))
@@ -146,6 +146,13 @@ def test_send_order_replay_only_drops_orders(spark, sf0001):
     assert len(many) <= len(full)
 
 
+def test_late_orders_do_not_depend_on_how_the_topic_is_stored(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/order_messages.parquet").repartition(16).write.parquet(f"{scratch}/order_messages.parquet")
+    many = stream_totals.late_order_drop_append(spark, scratch, rounds=6)
+    assert_same(many, stream_totals.late_order_drop_append(spark, sf0001, rounds=6).toPandas())
+    assert many.count() > 0
+
+
 def test_landed_topic_streams_back_unchanged(spark, sf0001, scratch):
     from ordertide.sources.topic import TopicSource
     topic_jobs.land(spark, TopicSource.table(f"{sf0001}/order_messages.parquet"),

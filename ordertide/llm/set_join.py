@@ -42,7 +42,7 @@ from ordertide.session import run_folder
 SHINGLE_WORDS = 5
 PERCENT = 80
 _SPARE = 4
-_COUNTS = 32
+_COUNTS = 64
 _SIGNATURE = ["<u4", "<i8"]
 
 
@@ -165,8 +165,8 @@ def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return deal(sent, n).mapInArrow(group, "group long, set long").distinct()
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
-    """The pairs (a, b) of set keys whose Jaccard similarity is at least ``percent``, counted exactly."""
+def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, folder: str) -> DataFrame:
+    """``pairs`` (a, b) of set keys with the sizes of their intersection and their union."""
     holders = sets.groupBy("set").agg(F.min("doc_id").alias("_doc"))
     needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(holders, "set")
 
@@ -183,8 +183,8 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int
     one = contents.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     two = contents.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(one, "a").join(two, "b")
-            .where(100 * both >= percent * (F.size("x") + F.size("y") - both)).select("a", "b"))
+    return (pairs.join(one, "a").join(two, "b").select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
+            .select("a", "b", "both", (F.col("sizes") - F.col("both")).alias("either")))
 
 
 def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -202,24 +202,29 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, pe
     weight = groups.groupBy("set").agg(F.count("*").alias("weight"))
     weighed = groups.join(weight, "set")
     hubs = weighed.groupBy("group").agg(F.max(F.struct("weight", "set"))["set"].alias("hub"))
-    tried = stored(groups.join(hubs, "group").where("hub != set")
-                   .select(F.least("hub", "set").alias("a"), F.greatest("hub", "set").alias("b")).distinct(), f"{folder}/tried")
-    links = stored(similar_pairs(tried, docs, sets, width, percent, f"{folder}/first"), f"{folder}/links")
+    groups = groups.join(hubs, "group").withColumns({"a": F.least("hub", "set"), "b": F.greatest("hub", "set")})
+    tried = stored(compared(groups.where("hub != set").select("a", "b").distinct(), docs, sets, width, f"{folder}/first"), f"{folder}/tried")
+    alike = F.col("both") * 100 >= F.col("either") * percent
+    links = tried.where(alike).select("a", "b")
     joined = components(links, f"{folder}/first_components")
-    # What still lies apart within a group is compared, unless sizes or counts already rule it out.
-    apart = groups.join(joined, F.col("set") == F.col("vertex"), "left").select("group", "set", F.coalesce("component", "set").alias("component"))
+    # What still lies apart within a group is compared, unless it is ruled out: by sizes, by the
+    # distances to the group's best connected member (the Jaccard distance is a metric), or by counts.
+    apart = (groups.join(joined, F.col("set") == F.col("vertex"), "left")
+             .select("group", "set", "hub", "a", "b", F.coalesce("component", "set").alias("component")))
     open_ = apart.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
     about = sets.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
-    apart = apart.join(open_, "group").join(about, "set")
+    far = tried.select("a", "b", (1 - F.col("both") / F.col("either")).alias("far"))
+    apart = apart.where("hub != set").join(open_, "group").join(far, ["a", "b"]).join(about, "set").select("group", "set", "component", "far", "n", "counts")
     one, two = apart.alias("one"), apart.alias("two")
     shared = F.aggregate(F.zip_with("one.counts", "two.counts", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
     rest = (one.join(two, (F.col("one.group") == F.col("two.group")) & (F.col("one.set") < F.col("two.set"))
                      & (F.col("one.component") != F.col("two.component")) & (100 * F.least("one.n", "two.n") >= percent * F.greatest("one.n", "two.n"))
+                     & (F.abs(F.col("one.far") - F.col("two.far")) <= 1 - percent / 100 + 1e-9)
                      & (100 * shared >= percent * (F.col("one.n") + F.col("two.n") - shared)))
             .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     rest = stored(rest, f"{folder}/rest")
     if not rest.isEmpty():
-        links = links.union(similar_pairs(rest, docs, sets, width, percent, f"{folder}/second"))
+        links = links.union(compared(rest, docs, sets, width, f"{folder}/second").where(alike).select("a", "b"))
         joined = components(links, f"{folder}/components")
     named = (sets.where("n_shingles > 0").join(joined, F.col("set") == F.col("vertex"), "left")
              .select("doc_id", "set", F.coalesce("component", "set").alias("component")))

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import (
@@ -187,6 +187,12 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, fol
             .select("a", "b", "both", (F.col("sizes") - F.col("both")).alias("either")))
 
 
+def may_link(n: tuple[str, str], counts: tuple[str, str], percent: int) -> Column:
+    """Whether two sets' sizes, and their shingles per part, leave room for enough in common."""
+    shared = F.aggregate(F.zip_with(*counts, lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
+    return (100 * F.least(*n) >= percent * F.greatest(*n)) & (100 * shared >= percent * (F.col(n[0]) + F.col(n[1]) - shared))
+
+
 def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Every document with the size of its shingle set and its group of near duplicates.
 
@@ -203,7 +209,11 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, pe
     weighed = groups.join(weight, "set")
     hubs = weighed.groupBy("group").agg(F.max(F.struct("weight", "set"))["set"].alias("hub"))
     groups = groups.join(hubs, "group").withColumns({"a": F.least("hub", "set"), "b": F.greatest("hub", "set")})
-    tried = stored(compared(groups.where("hub != set").select("a", "b").distinct(), docs, sets, width, f"{folder}/first"), f"{folder}/tried")
+    about = sets.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
+    hub_pairs = (groups.where("hub != set").select("a", "b").distinct()
+                 .join(about.toDF("a", "n_a", "counts_a"), "a").join(about.toDF("b", "n_b", "counts_b"), "b")
+                 .where(may_link(("n_a", "n_b"), ("counts_a", "counts_b"), percent)).select("a", "b"))
+    tried = stored(compared(stored(hub_pairs, f"{folder}/hub_pairs"), docs, sets, width, f"{folder}/first"), f"{folder}/tried")
     alike = F.col("both") * 100 >= F.col("either") * percent
     links = tried.where(alike).select("a", "b")
     joined = components(links, f"{folder}/first_components")
@@ -212,15 +222,13 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, pe
     apart = (groups.join(joined, F.col("set") == F.col("vertex"), "left")
              .select("group", "set", "hub", "a", "b", F.coalesce("component", "set").alias("component")))
     open_ = apart.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
-    about = sets.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
     far = tried.select("a", "b", (1 - F.col("both") / F.col("either")).alias("far"))
-    apart = apart.where("hub != set").join(open_, "group").join(far, ["a", "b"]).join(about, "set").select("group", "set", "component", "far", "n", "counts")
+    apart = apart.where("hub != set").join(open_, "group").join(far, ["a", "b"], "left").join(about, "set").select("group", "set", "component", "far", "n", "counts")
     one, two = apart.alias("one"), apart.alias("two")
-    shared = F.aggregate(F.zip_with("one.counts", "two.counts", lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
     rest = (one.join(two, (F.col("one.group") == F.col("two.group")) & (F.col("one.set") < F.col("two.set"))
-                     & (F.col("one.component") != F.col("two.component")) & (100 * F.least("one.n", "two.n") >= percent * F.greatest("one.n", "two.n"))
-                     & (F.abs(F.col("one.far") - F.col("two.far")) <= 1 - percent / 100 + 1e-9)
-                     & (100 * shared >= percent * (F.col("one.n") + F.col("two.n") - shared)))
+                     & (F.col("one.component") != F.col("two.component"))
+                     & F.coalesce(F.abs(F.col("one.far") - F.col("two.far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+                     & may_link(("one.n", "two.n"), ("one.counts", "two.counts"), percent))
             .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     rest = stored(rest, f"{folder}/rest")
     if not rest.isEmpty():

@@ -2,8 +2,8 @@
 
 A line is the set of its words.  Words are ordered by rarity over the corpus; two sets that are
 similar enough then share one of their few rarest words (prefix filter).  The places of the
-shared word and both sizes rule out most other pairs before any sets are compared.  Built-in
-functions only.
+shared word, both sizes and a few bits of each set rule out most other pairs before any sets are
+compared.  Built-in functions only.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import documents
+from ordertide.llm.arrays import documents, stored
+from ordertide.session import run_folder
 
 PERCENT = 80
-_BUCKETS = 1 << 16
+_BUCKETS = 1 << 18
 
 
 def line_words(docs: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def line_words(docs: DataFrame) -> DataFrame:
 
 
 def word_rarity(lines: DataFrame) -> Column:
-    """A constant array: for each of 65,536 hash buckets of words, how many lines' words fall into it, in powers of two.
+    """A constant array: for each of 262,144 hash buckets of words, how many lines' words fall into it, in powers of two.
 
     Any fixed order keeps the join exact; this one puts rare words first.
     """
@@ -34,11 +35,6 @@ def word_rarity(lines: DataFrame) -> Column:
     return F.split(F.lit(levels), ",").cast("array<int>")
 
 
-def _prefix(size: Column, percent: int) -> Column:
-    """How many of a set's rarest words must be looked at."""
-    return size - F.ceil(size * percent / 100).cast("int") + 1
-
-
 def ranked_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with words in order of rarity, and ``set``, a key of their content."""
     rarity = word_rarity(lines)
@@ -46,29 +42,72 @@ def ranked_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("words", F.sort_array(F.transform("words", rank))).withColumn("set", F.xxhash64("words"))
 
 
-def repeated_sets(lines: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """(set, at, again): where each set of words first occurs, and whether an earlier line resembles it."""
-    sets = lines.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.first("words").alias("words"))
+def _parity(half: int) -> Column:
+    """64 bits of a set: whether an odd number of its words fall on each.
+
+    Two sets differ in at least as many words as bits.
+    """
+    return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ if((w & 64) = {64 * half}, shiftleft(1L, cast(w & 63 as int)), 0L))")
+
+
+def rare_words(lines: DataFrame, percent: int) -> DataFrame:
+    """(set, doc, line, n, odd0, odd1, place, word): the rarest words of every different set, one row each.
+
+    Sets too small to miss a word and still be similar have none: they only resemble equal sets.
+    """
     size = F.size("words")
-    # Sets of similar size lie in the same size band or in neighbours.
-    band = F.floor(F.log(size) / F.log(F.lit(100 / percent) + 1e-9)).cast("int")
-    # Equal sets are one row, so a set too small to miss a word and still be similar needs no partner.
-    rare = (sets.where((size - 1) * 100 >= size * percent)
-            .select("set", "at", size.alias("n"), band.alias("band"), F.posexplode(F.slice("words", F.lit(1), _prefix(size, percent))).alias("place", "word")))
-    a = rare.alias("a")
-    b = rare.withColumn("band", F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1))).alias("b")
-    # Words before the shared one, and the shorter remainder from there, are all that can agree.
-    most = F.least("a.place", "b.place") + F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.at") < F.col("b.at"))
-                    & (F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent)
-                    & (most * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent))
-             .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later")).distinct())
-    one = sets.select(F.col("set").alias("earlier"), F.col("words").alias("x"))
-    two = sets.select(F.col("set").alias("later"), F.col("words").alias("y"))
+    prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    sets = (lines.where((size - 1) * 100 >= size * percent)
+            .select("set", F.struct("doc_id", "line_no").alias("at"), size.alias("n"), _parity(0).alias("odd0"), _parity(1).alias("odd1"),
+                    prefix.alias("prefix"))
+            .groupBy("set").agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("n", "odd0", "odd1", "prefix")]))
+    return sets.select("set", F.coalesce("at.doc_id", F.lit(-1 << 63)).alias("doc"), F.col("at.line_no").alias("line"),
+                       "n", "odd0", "odd1", F.posexplode("prefix").alias("place", "word"))
+
+
+def likely_pairs(rare: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """(earlier, later, unlike): sets that share a rare word and that no filter rules out.
+
+    Nothing before the first shared word agrees, so the shorter remainder from there must hold
+    enough words; so must what the parities leave.
+    """
+    a, b = rare.alias("a"), later.alias("b")
+    total = F.col("a.n") + F.col("b.n")
+    rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    unlike = F.expr("bit_count(a.odd0 ^ b.odd0) + bit_count(a.odd1 ^ b.odd1)")
+    before = (F.col("a.doc") < F.col("b.doc")) | ((F.col("a.doc") == F.col("b.doc")) & (F.col("a.line") < F.col("b.line")))
+    return (a.join(b, (F.col("a.word") == F.col("b.word")) & (rest * (100 + percent) >= total * percent)
+                   & ((total - unlike) * (100 + percent) >= 2 * total * percent) & before)
+            .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"), unlike.alias("unlike")))
+
+
+def similar_sets(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """(set): the later sets of those ``pairs`` whose Jaccard similarity is high enough."""
+    needed = pairs.select(F.col("earlier").alias("set")).union(pairs.select("later")).distinct()
+    words = lines.join(needed, "set", "left_semi").groupBy("set").agg(F.first("words").alias("words"))
     both = F.size(F.array_intersect("x", "y"))
-    again = (pairs.join(one, "earlier").join(two, "later").where(both * 100 >= (F.size("x") + F.size("y") - both) * percent)
-             .select(F.col("later").alias("set"), F.lit(True).alias("again")).distinct())
-    return sets.select("set", "at").join(again, "set", "left").select("set", "at", F.coalesce("again", F.lit(False)).alias("again"))
+    return (pairs.join(words.toDF("earlier", "x"), "earlier").join(words.toDF("later", "y"), "later")
+            .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent)
+            .select(F.col("later").alias("set")).distinct())
+
+
+def repeated_sets(lines: DataFrame, folder: str, percent: int = PERCENT) -> DataFrame:
+    """(set): the sets of words that resemble a different set of an earlier line.
+
+    Each set is first compared with the likeliest earlier one, so a large group of near copies
+    costs one comparison of words a member.  Only sets for which that fails are compared with
+    all others that the filters leave.
+    """
+    rare = rare_words(lines, percent)
+    nearest = stored(likely_pairs(rare, rare, percent).groupBy("later")
+                     .agg(F.min_by("earlier", "unlike").alias("earlier"), (F.min("earlier") != F.max("earlier")).alias("others")), f"{folder}/nearest")
+    found = stored(similar_sets(nearest.select("earlier", "later"), lines, percent), f"{folder}/found")
+    unsure = stored(nearest.where("others").select(F.col("later").alias("set")).join(found, "set", "left_anti"), f"{folder}/unsure")
+    if unsure.isEmpty():
+        return found
+    later = rare_words(lines.join(unsure, "set", "left_semi"), percent)
+    pairs = stored(likely_pairs(rare, later, percent).select("earlier", "later").distinct(), f"{folder}/pairs")
+    return found.union(similar_sets(pairs, lines, percent))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -81,8 +120,11 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     compared by 32-bit hashes.  Rows that repeat an id count as one document.
     """
     lines = ranked_lines(line_words(docs))
-    gone = (lines.select("doc_id", "line_no", "set").join(repeated_sets(lines, percent), "set")
-            .where(F.col("again") | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("at")))
+    again = repeated_sets(lines, run_folder(docs.sparkSession, "line_dedup"), percent).withColumn("again", F.lit(True))
+    places = lines.select("doc_id", "line_no", "set")
+    first = places.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count("*").alias("times"))
+    gone = (places.join(first.join(again, "set", "left").where("again or times > 1"), "set")
+            .where(F.col("again").isNotNull() | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("at")))
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line, i: ~F.array_contains(F.coalesce("_gone", F.array().cast("array<int>")), i))

@@ -18,11 +18,16 @@ PERCENT = 80
 _BUCKETS = 1 << 18
 
 
+def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with a column that is worked out once a row, however often later steps and filters use it."""
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def line_words(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, words): hashes of the distinct words of every line that isn't blank."""
     line = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = F.array_distinct(F.transform(F.split(F.trim(F.lower("line")), r"\s+"), lambda w: F.hash(w)))
-    return line.where("line rlike '\\\\S'").select("doc_id", "line_no", words.alias("words"))
+    return _computed(line.where("line rlike '\\\\S'"), "words", words).drop("line")
 
 
 def word_rarity(lines: DataFrame) -> Column:
@@ -39,7 +44,8 @@ def ranked_lines(lines: DataFrame) -> DataFrame:
     """``lines`` with words in order of rarity, and ``set``, a key of their content."""
     rarity = word_rarity(lines)
     rank = lambda w: F.element_at(rarity, F.pmod(w, F.lit(_BUCKETS)) + 1).cast("long") * (1 << 32) + w
-    return lines.withColumn("words", F.sort_array(F.transform("words", rank))).withColumn("set", F.xxhash64("words"))
+    ranked = _computed(lines, "words", F.sort_array(F.transform("words", rank)))
+    return _computed(ranked, "set", F.xxhash64("words"))
 
 
 def _parity(half: int) -> Column:

@@ -24,10 +24,12 @@ def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def line_words(docs: DataFrame) -> DataFrame:
-    """(doc_id, line_no, words): hashes of the distinct words of every line that isn't blank."""
-    line = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.array_distinct(F.transform(F.split(F.trim(F.lower("line")), r"\s+"), lambda w: F.hash(w)))
-    return _computed(line.where("line rlike '\\\\S'"), "words", words).drop("line")
+    """(doc_id, line_no, words, set) of every line that isn't blank: hashes of its distinct words, and a key of their content."""
+    plain = F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ")
+    line = docs.select("doc_id", F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
+    words = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.hash(w))
+    sets = _computed(line, "words", F.sort_array(F.array_distinct(words))).drop("line").where(F.size("words") > 0)
+    return sets.withColumn("set", F.xxhash64("words"))
 
 
 def word_rarity(lines: DataFrame) -> Column:
@@ -40,14 +42,6 @@ def word_rarity(lines: DataFrame) -> Column:
     return F.split(F.lit(levels), ",").cast("array<int>")
 
 
-def ranked_lines(lines: DataFrame) -> DataFrame:
-    """``lines`` with words in order of rarity, and ``set``, a key of their content."""
-    rarity = word_rarity(lines)
-    rank = lambda w: F.element_at(rarity, F.pmod(w, F.lit(_BUCKETS)) + 1).cast("long") * (1 << 32) + w
-    ranked = _computed(lines, "words", F.sort_array(F.transform("words", rank)))
-    return _computed(ranked, "set", F.xxhash64("words"))
-
-
 def _parity(half: int) -> Column:
     """64 bits of a set: whether an odd number of its words fall on each.
 
@@ -57,27 +51,28 @@ def _parity(half: int) -> Column:
 
 
 def rare_words(lines: DataFrame, percent: int) -> DataFrame:
-    """(set, doc, line, n, odd0, odd1, place, word): the rarest words of every different set, one row each.
+    """(set, at, n, odd0, odd1, prefix): the first line of every different set, and its rarest words in order of rarity.
 
     Sets too small to miss a word and still be similar have none: they only resemble equal sets.
     """
+    rarity = word_rarity(lines)
     size = F.size("words")
-    prefix = F.slice("words", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    sets = (lines.where((size - 1) * 100 >= size * percent)
+    rank = lambda w: F.element_at(rarity, F.pmod(w, F.lit(_BUCKETS)) + 1).cast("long") * (1 << 32) + w
+    prefix = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    return (lines.where((size - 1) * 100 >= size * percent)
             .select("set", F.struct("doc_id", "line_no").alias("at"), size.alias("n"), _parity(0).alias("odd0"), _parity(1).alias("odd1"),
                     prefix.alias("prefix"))
             .groupBy("set").agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("n", "odd0", "odd1", "prefix")]))
-    return sets.select("set", F.coalesce("at.doc_id", F.lit(-1 << 63)).alias("doc"), F.col("at.line_no").alias("line"),
-                       "n", "odd0", "odd1", F.posexplode("prefix").alias("place", "word"))
 
 
-def likely_pairs(rare: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+def likely_pairs(sets: DataFrame, later: DataFrame, percent: int) -> DataFrame:
     """(earlier, later, unlike): sets that share a rare word and that no filter rules out.
 
     Nothing before the first shared word agrees, so the shorter remainder from there must hold
     enough words; so must what the parities leave.
     """
-    a, b = rare.alias("a"), later.alias("b")
+    a, b = (x.select("set", F.coalesce("at.doc_id", F.lit(-1 << 63)).alias("doc"), F.col("at.line_no").alias("line"),
+                     "n", "odd0", "odd1", F.posexplode("prefix").alias("place", "word")).alias(name) for x, name in ((sets, "a"), (later, "b")))
     total = F.col("a.n") + F.col("b.n")
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     unlike = F.expr("bit_count(a.odd0 ^ b.odd0) + bit_count(a.odd1 ^ b.odd1)")
@@ -104,15 +99,14 @@ def repeated_sets(lines: DataFrame, folder: str, percent: int = PERCENT) -> Data
     costs one comparison of words a member.  Only sets for which that fails are compared with
     all others that the filters leave.
     """
-    rare = rare_words(lines, percent)
+    rare = stored(rare_words(lines, percent), f"{folder}/rare")
     nearest = stored(likely_pairs(rare, rare, percent).groupBy("later")
                      .agg(F.min_by("earlier", "unlike").alias("earlier"), (F.min("earlier") != F.max("earlier")).alias("others")), f"{folder}/nearest")
     found = stored(similar_sets(nearest.select("earlier", "later"), lines, percent), f"{folder}/found")
     unsure = stored(nearest.where("others").select(F.col("later").alias("set")).join(found, "set", "left_anti"), f"{folder}/unsure")
     if unsure.isEmpty():
         return found
-    later = rare_words(lines.join(unsure, "set", "left_semi"), percent)
-    pairs = stored(likely_pairs(rare, later, percent).select("earlier", "later").distinct(), f"{folder}/pairs")
+    pairs = stored(likely_pairs(rare, rare.join(unsure, "set", "left_semi"), percent).select("earlier", "later").distinct(), f"{folder}/pairs")
     return found.union(similar_sets(pairs, lines, percent))
 
 
@@ -125,8 +119,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     removed itself.  Blank lines stay.  A null text has no lines and stays null.  Words are
     compared by 32-bit hashes.  Rows that repeat an id count as one document.
     """
-    lines = ranked_lines(line_words(docs))
-    again = repeated_sets(lines, run_folder(docs.sparkSession, "line_dedup"), percent).withColumn("again", F.lit(True))
+    folder = run_folder(docs.sparkSession, "line_dedup")
+    lines = stored(line_words(docs), f"{folder}/lines")
+    again = repeated_sets(lines, folder, percent).withColumn("again", F.lit(True))
     places = lines.select("doc_id", "line_no", "set")
     first = places.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count("*").alias("times"))
     gone = (places.join(first.join(again, "set", "left").where("again or times > 1"), "set")
@@ -135,8 +130,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line, i: ~F.array_contains(F.coalesce("_gone", F.array().cast("array<int>")), i))
     n = F.coalesce(F.size(split), F.lit(0))
-    return (docs.select("doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(n).cast("long").alias("n_lines"), kept.alias("_kept"))
+    counted = (docs.select("doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+               .select("doc_id", "text", "_gone", F.when(F.col("text").isNull(), 0).otherwise(n).cast("long").alias("n_lines")))
+    return (_computed(counted, "_kept", kept)
             .select("doc_id", "n_lines", F.when(F.col("_kept").isNull(), 0).otherwise(F.col("n_lines") - F.size("_kept")).cast("long").alias("n_removed"),
                     F.array_join("_kept", "\n").alias("text")))
 

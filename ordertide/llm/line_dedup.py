@@ -16,6 +16,8 @@ from ordertide.session import run_folder
 
 PERCENT = 80
 _BUCKETS = 1 << 18
+#: Words whose bucket holds at least 2 ** 8 lines' words are frequent.
+_FREQUENT = 9
 
 
 def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -65,14 +67,19 @@ def rare_words(lines: DataFrame, percent: int) -> DataFrame:
             .groupBy("set").agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("n", "odd0", "odd1", "prefix")]))
 
 
-def likely_pairs(sets: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+def by_word(sets: DataFrame) -> DataFrame:
+    """(word, doc, line, set, n, odd0, odd1, place): one row for each rare word of a set."""
+    return sets.select(F.posexplode("prefix").alias("place", "word"), F.coalesce("at.doc_id", F.lit(-1 << 63)).alias("doc"),
+                       F.col("at.line_no").alias("line"), "set", "n", "odd0", "odd1")
+
+
+def likely_pairs(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
     """(earlier, later, unlike): sets that share a rare word and that no filter rules out.
 
     Nothing before the first shared word agrees, so the shorter remainder from there must hold
     enough words; so must what the parities leave.
     """
-    a, b = (x.select("set", F.coalesce("at.doc_id", F.lit(-1 << 63)).alias("doc"), F.col("at.line_no").alias("line"),
-                     "n", "odd0", "odd1", F.posexplode("prefix").alias("place", "word")).alias(name) for x, name in ((sets, "a"), (later, "b")))
+    a, b = earlier.alias("a"), later.alias("b")
     total = F.col("a.n") + F.col("b.n")
     rest = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     unlike = F.expr("bit_count(a.odd0 ^ b.odd0) + bit_count(a.odd1 ^ b.odd1)")
@@ -82,6 +89,11 @@ def likely_pairs(sets: DataFrame, later: DataFrame, percent: int) -> DataFrame:
             .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"), unlike.alias("unlike")))
 
 
+def likeliest(pairs: DataFrame) -> DataFrame:
+    """(later, earlier, others): the likeliest earlier set of each later one, and whether there are others."""
+    return pairs.groupBy("later").agg(F.min_by("earlier", "unlike").alias("earlier"), (F.min("earlier") != F.max("earlier")).alias("others"))
+
+
 def similar_sets(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """(set): the later sets of those ``pairs`` whose Jaccard similarity is high enough."""
     needed = pairs.select(F.col("earlier").alias("set")).union(pairs.select("later")).distinct()
@@ -95,18 +107,21 @@ def similar_sets(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 def repeated_sets(lines: DataFrame, folder: str, percent: int = PERCENT) -> DataFrame:
     """(set): the sets of words that resemble a different set of an earlier line.
 
-    Each set is first compared with the likeliest earlier one, so a large group of near copies
-    costs one comparison of words a member.  Only sets for which that fails are compared with
-    all others that the filters leave.
+    In a large group of near copies nearly all lines resemble the first one, so sets with
+    frequent words are compared with the first set of each such word before anything else.  What
+    then remains is compared with every earlier set that the filters leave, the likeliest first.
     """
     rare = stored(rare_words(lines, percent), f"{folder}/rare")
-    nearest = stored(likely_pairs(rare, rare, percent).groupBy("later")
-                     .agg(F.min_by("earlier", "unlike").alias("earlier"), (F.min("earlier") != F.max("earlier")).alias("others")), f"{folder}/nearest")
-    found = stored(similar_sets(nearest.select("earlier", "later"), lines, percent), f"{folder}/found")
+    frequent = by_word(rare).where(F.col("word") >= _FREQUENT << 32)
+    first = frequent.groupBy("word").agg(F.min(F.struct("doc", "line", "set", "n", "odd0", "odd1", "place")).alias("first")).select("word", "first.*")
+    found = stored(similar_sets(likeliest(likely_pairs(first, frequent, percent)).select("earlier", "later"), lines, percent), f"{folder}/like_first")
+    every = by_word(rare)
+    nearest = stored(likeliest(likely_pairs(every, by_word(rare.join(found, "set", "left_anti")), percent)), f"{folder}/nearest")
+    found = found.union(stored(similar_sets(nearest.select("earlier", "later"), lines, percent), f"{folder}/found"))
     unsure = stored(nearest.where("others").select(F.col("later").alias("set")).join(found, "set", "left_anti"), f"{folder}/unsure")
     if unsure.isEmpty():
         return found
-    pairs = stored(likely_pairs(rare, rare.join(unsure, "set", "left_semi"), percent).select("earlier", "later").distinct(), f"{folder}/pairs")
+    pairs = stored(likely_pairs(every, by_word(rare.join(unsure, "set", "left_semi")), percent).select("earlier", "later").distinct(), f"{folder}/pairs")
     return found.union(similar_sets(pairs, lines, percent))
 
 

@@ -37,12 +37,15 @@ from ordertide.llm.arrays import (
     unpack,
 )
 from ordertide.llm.components import components
+from ordertide.operators.joins import size_in_bytes
 from ordertide.session import run_folder
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 _SPARE = 4
 _COUNTS = 64
+_CHUNK = 500
+_LIST_BYTES = 16 << 20
 _SIGNATURE = ["<u4", "<i8"]
 
 
@@ -165,26 +168,47 @@ def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return deal(sent, n).mapInArrow(group, "group long, set long").distinct()
 
 
-def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, folder: str) -> DataFrame:
-    """``pairs`` (a, b) of set keys with the sizes of their intersection and their union."""
+def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """(a, b, both, either): ``pairs`` (hub, set) of set keys, the lesser first, with the sizes of their intersection and union.
+
+    A hub's sets are sent to it, in chunks of about ``_CHUNK`` so that no task gets all of a large
+    group; the hub's own shingles lead each chunk.  If the list of needed sets is short enough to
+    broadcast, the texts stay where they are; otherwise they are joined by shuffle.
+    """
+    sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
+    dealt = pairs.join(sizes, "hub").select("hub", "set", F.expr("pmod(xxhash64(set), chunks)").alias("chunk"))
+    hubs = sizes.select("hub", F.col("hub").alias("set"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
     holders = sets.groupBy("set").agg(F.min("doc_id").alias("_doc"))
-    needed = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct().join(holders, "set")
+    uses = dealt.select("hub", "set", "chunk").union(hubs)
+    needed = uses.groupBy("set").agg(F.collect_list(F.struct("hub", "chunk")).alias("uses")).join(holders, "set")
+    if size_in_bytes(uses) <= _LIST_BYTES:
+        needed = F.broadcast(needed)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, data in text_pieces(batches):
             shingles, edges = shingle_sets(data, bounds, width)
-            key = set_keys(shingles, edges)
-            yield pa.record_batch({"set": pa.array(key), "wanted": rows.column("set"),
-                                   "shingles": pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(shingles.view(np.int64)))})
-
-    contents = stored(docs.join(needed, docs["doc_id"] == needed["_doc"]).select("set", "text")
-                      .mapInArrow(read, "set long, wanted long, shingles array<long>").where("set = wanted").drop("wanted")
-                      .dropDuplicates(["set"]), f"{folder}/contents")
-    one = contents.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    two = contents.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    both = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(one, "a").join(two, "b").select("a", "b", both.alias("both"), (F.size("x") + F.size("y")).alias("sizes"))
-            .select("a", "b", "both", (F.col("sizes") - F.col("both")).alias("either")))
+            yield pa.record_batch({"set": pa.array(set_keys(shingles, edges)), "wanted": rows.column("set"), "uses": rows.column("uses"),
+                                   "shingles": pa.array([shingles[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:])], pa.binary())})
+
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub, own = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            found = []
+            for of, key, payload in zip(batch.column("hub").to_pylist(), batch.column("set").to_pylist(), payloads_of([batch], "shingles")):
+                shingles = np.frombuffer(payload, np.uint64)
+                if of == key:
+                    hub, own = of, shingles
+                elif of == hub:
+                    both = len(np.intersect1d(own, shingles, assume_unique=True))
+                    found.append((min(of, key), max(of, key), both, len(own) + len(shingles) - both))
+            columns = np.array(found, np.int64).reshape(-1, 4).T
+            yield pa.record_batch(dict(zip(("a", "b", "both", "either"), map(pa.array, columns))))
+
+    contents = (docs.join(needed, docs["doc_id"] == needed["_doc"]).select("set", "uses", "text")
+                .mapInArrow(read, "set long, wanted long, uses array<struct<hub: long, chunk: long>>, shingles binary").where("set = wanted")
+                .select("set", F.explode("uses").alias("use"), "shingles").select("use.*", "set", "shingles"))
+    return (contents.repartition(bucket_count(docs.sparkSession), "hub", "chunk").sortWithinPartitions("hub", "chunk", F.col("set") != F.col("hub"))
+            .mapInArrow(match, "a long, b long, both long, either long").distinct())
 
 
 def may_link(n: tuple[str, str], counts: tuple[str, str], percent: int) -> Column:
@@ -210,10 +234,11 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, pe
     hubs = weighed.groupBy("group").agg(F.max(F.struct("weight", "set"))["set"].alias("hub"))
     groups = groups.join(hubs, "group").withColumns({"a": F.least("hub", "set"), "b": F.greatest("hub", "set")})
     about = sets.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
-    hub_pairs = (groups.where("hub != set").select("a", "b").distinct()
+    hub_pairs = (groups.where("hub != set").groupBy("a", "b").agg(F.max("hub").alias("hub"))
                  .join(about.toDF("a", "n_a", "counts_a"), "a").join(about.toDF("b", "n_b", "counts_b"), "b")
-                 .where(may_link(("n_a", "n_b"), ("counts_a", "counts_b"), percent)).select("a", "b"))
-    tried = stored(compared(stored(hub_pairs, f"{folder}/hub_pairs"), docs, sets, width, f"{folder}/first"), f"{folder}/tried")
+                 .where(may_link(("n_a", "n_b"), ("counts_a", "counts_b"), percent))
+                 .select("hub", F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("set")))
+    tried = stored(compared(stored(hub_pairs, f"{folder}/hub_pairs"), docs, sets, width), f"{folder}/tried")
     alike = F.col("both") * 100 >= F.col("either") * percent
     links = tried.where(alike).select("a", "b")
     joined = components(links, f"{folder}/first_components")
@@ -232,7 +257,7 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, pe
             .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     rest = stored(rest, f"{folder}/rest")
     if not rest.isEmpty():
-        links = links.union(compared(rest, docs, sets, width, f"{folder}/second").where(alike).select("a", "b"))
+        links = links.union(stored(compared(rest.toDF("hub", "set"), docs, sets, width), f"{folder}/tried_rest").where(alike).select("a", "b"))
         joined = components(links, f"{folder}/components")
     named = (sets.where("n_shingles > 0").join(joined, F.col("set") == F.col("vertex"), "left")
              .select("doc_id", "set", F.coalesce("component", "set").alias("component")))

@@ -15,6 +15,7 @@ from ordertide.llm.mixing import mixed_documents
 from ordertide.llm.quality_model import fit_quality, score_quality
 from ordertide.llm.set_join import near_duplicates
 from ordertide.llm.token_files import read_token_index, tokenizer_path, write_token_file
+from ordertide.operators.joins import broadcast_if_small
 from ordertide.session import run_folder
 
 
@@ -22,6 +23,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those in ``ids``; texts only move if the list is too long to broadcast."""
+    ids = stored(ids, run_folder(docs.sparkSession, "left_out"))
+    return docs.join(broadcast_if_small(ids, 16 << 20)[0], "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on ``labels``, accepts."""
     scored = score_quality(docs, fit_quality(docs, _table(spark, tables_dir, "labels")))
@@ -32,13 +39,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     """One document, the one with the smallest id, of each group of near duplicates."""
     groups = near_duplicates(docs, run_folder(spark, "near_duplicates"))
     others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, others)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't hold benchmark passages to speak of."""
     found = contaminated(docs, _table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

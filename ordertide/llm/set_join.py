@@ -43,7 +43,7 @@ from ordertide.session import run_folder
 SHINGLE_WORDS = 5
 PERCENT = 80
 _SPARE = 4
-_COUNTS = 64
+_PARITIES = 2048
 _CHUNK = 500
 _LIST_BYTES = 16 << 20
 _SIGNATURE = ["<u4", "<i8"]
@@ -113,19 +113,19 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set, counts): the key of each document's set and its shingles per part."""
+    """(doc_id, n_shingles, set, odd): the key of each document's set, and bits that tell whether an odd number of its shingles fall on each."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, data in text_pieces(batches):
             shingles, edges = shingle_sets(data, bounds, width)
             size = np.diff(edges)
-            part = np.repeat(np.arange(len(size)), size) * _COUNTS + (shingles % np.uint64(_COUNTS)).astype(np.int64)
-            counts = np.bincount(part, minlength=len(size) * _COUNTS).astype(np.int32)
+            bit = np.repeat(np.arange(len(size)), size) * _PARITIES + (shingles % np.uint64(_PARITIES)).astype(np.int64)
+            odd = np.packbits((np.bincount(bit, minlength=len(size) * _PARITIES) & 1).astype(bool)).view(np.int64)
             yield pa.record_batch({"doc_id": rows.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(size.astype(np.int64)),
                                    "set": pa.array(set_keys(shingles, edges)),
-                                   "counts": pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * _COUNTS), pa.array(counts))})
+                                   "odd": pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * (_PARITIES // 64)), pa.array(odd))})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, counts array<int>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, odd array<long>")
 
 
 def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -211,10 +211,11 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) ->
             .mapInArrow(match, "a long, b long, both long, either long").distinct())
 
 
-def may_link(n: tuple[str, str], counts: tuple[str, str], percent: int) -> Column:
-    """Whether two sets' sizes, and their shingles per part, leave room for enough in common."""
-    shared = F.aggregate(F.zip_with(*counts, lambda x, y: F.least(x, y)), F.lit(0), lambda t, x: t + x)
-    return (100 * F.least(*n) >= percent * F.greatest(*n)) & (100 * shared >= percent * (F.col(n[0]) + F.col(n[1]) - shared))
+def may_link(n: tuple[str, str], odd: tuple[str, str], percent: int) -> Column:
+    """Whether two sets' sizes and parities leave room for enough in common: they differ in at least as many shingles as bits."""
+    unlike = F.aggregate(F.zip_with(*odd, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    total = F.col(n[0]) + F.col(n[1])
+    return (100 * F.least(*n) >= percent * F.greatest(*n)) & (100 * (total - unlike) >= percent * (total + unlike))
 
 
 def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -233,27 +234,27 @@ def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, pe
     weighed = groups.join(weight, "set")
     hubs = weighed.groupBy("group").agg(F.max(F.struct("weight", "set"))["set"].alias("hub"))
     groups = groups.join(hubs, "group").withColumns({"a": F.least("hub", "set"), "b": F.greatest("hub", "set")})
-    about = sets.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
+    about = sets.groupBy("set").agg(F.first("n_shingles").alias("n"), F.first("odd").alias("odd"))
     hub_pairs = (groups.where("hub != set").groupBy("a", "b").agg(F.max("hub").alias("hub"))
-                 .join(about.toDF("a", "n_a", "counts_a"), "a").join(about.toDF("b", "n_b", "counts_b"), "b")
-                 .where(may_link(("n_a", "n_b"), ("counts_a", "counts_b"), percent))
+                 .join(about.toDF("a", "n_a", "odd_a"), "a").join(about.toDF("b", "n_b", "odd_b"), "b")
+                 .where(may_link(("n_a", "n_b"), ("odd_a", "odd_b"), percent))
                  .select("hub", F.when(F.col("hub") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("set")))
     tried = stored(compared(stored(hub_pairs, f"{folder}/hub_pairs"), docs, sets, width), f"{folder}/tried")
     alike = F.col("both") * 100 >= F.col("either") * percent
     links = tried.where(alike).select("a", "b")
     joined = components(links, f"{folder}/first_components")
     # What still lies apart within a group is compared, unless it is ruled out: by sizes, by the
-    # distances to the group's best connected member (the Jaccard distance is a metric), or by counts.
+    # distances to the group's best connected member (the Jaccard distance is a metric), or by parities.
     apart = (groups.join(joined, F.col("set") == F.col("vertex"), "left")
              .select("group", "set", "hub", "a", "b", F.coalesce("component", "set").alias("component")))
     open_ = apart.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("group")
     far = tried.select("a", "b", (1 - F.col("both") / F.col("either")).alias("far"))
-    apart = apart.where("hub != set").join(open_, "group").join(far, ["a", "b"], "left").join(about, "set").select("group", "set", "component", "far", "n", "counts")
+    apart = apart.where("hub != set").join(open_, "group").join(far, ["a", "b"], "left").join(about, "set").select("group", "set", "component", "far", "n", "odd")
     one, two = apart.alias("one"), apart.alias("two")
     rest = (one.join(two, (F.col("one.group") == F.col("two.group")) & (F.col("one.set") < F.col("two.set"))
                      & (F.col("one.component") != F.col("two.component"))
                      & F.coalesce(F.abs(F.col("one.far") - F.col("two.far")) <= 1 - percent / 100 + 1e-9, F.lit(True))
-                     & may_link(("one.n", "two.n"), ("one.counts", "two.counts"), percent))
+                     & may_link(("one.n", "two.n"), ("one.odd", "two.odd"), percent))
             .select(F.col("one.set").alias("a"), F.col("two.set").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
     rest = stored(rest, f"{folder}/rest")
     if not rest.isEmpty():

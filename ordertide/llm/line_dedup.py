@@ -55,13 +55,13 @@ def _parity(half: int) -> Column:
 def rare_words(lines: DataFrame, percent: int) -> DataFrame:
     """(set, at, n, odd0, odd1, prefix): the first line of every different set, and its rarest words in order of rarity.
 
-    Sets too small to miss a word and still be similar have none: they only resemble equal sets.
+    Sets too small to gain a word and still be similar have none: they only resemble equal sets.
     """
     rarity = word_rarity(lines)
     size = F.size("words")
     rank = lambda w: F.element_at(rarity, F.pmod(w, F.lit(_BUCKETS)) + 1).cast("long") * (1 << 32) + w
     prefix = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    return (lines.where((size - 1) * 100 >= size * percent)
+    return (lines.where(size * 100 >= (size + 1) * percent)
             .select("set", F.struct("doc_id", "line_no").alias("at"), size.alias("n"), _parity(0).alias("odd0"), _parity(1).alias("odd1"),
                     prefix.alias("prefix"))
             .groupBy("set").agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("n", "odd0", "odd1", "prefix")]))

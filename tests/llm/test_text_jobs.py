@@ -258,9 +258,10 @@ def test_quality_on_held_out_documents(spark, docs, empty):
     assert quality_model.score_quality(empty, accepting).count() == 0
 
 
-def test_lines(docs, empty):
+def test_lines(spark, docs, empty):
+    few = {1000: "four words stand here\nall five words stand there", 1001: "now four words stand here", 1002: "words all there stand"}
     seen, want = [], {}
-    for i, text in sorted(TEXTS.items()):
+    for i, text in sorted((TEXTS | few).items()):
         kept = []
         for line in [] if text is None else text.split("\n"):
             words = frozenset(re.split(r"\s+", line.lower().strip(" "), flags=re.A))
@@ -271,6 +272,8 @@ def test_lines(docs, empty):
                     continue
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
-    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert (want[1001], want[1002]) == ("", "")
+    more = docs.select("doc_id", "text").union(spark.createDataFrame(list(few.items()), "doc_id long, text string"))
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(more).collect()}
     assert got == want
     assert line_dedup.remove_repeated_lines(empty).count() == 0

@@ -18,6 +18,8 @@ PERCENT = 80
 _BUCKETS = 1 << 18
 #: Words whose bucket holds at least 2 ** 8 lines' words are frequent.
 _FREQUENT = 9
+#: A rare word is stored as its rarity and this many bits of its hash.
+_WORD_BITS = 56
 
 
 def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -29,7 +31,7 @@ def line_words(docs: DataFrame) -> DataFrame:
     """(doc_id, line_no, words, set) of every line that isn't blank: hashes of its distinct words, and a key of their content."""
     plain = F.regexp_replace(F.lower("text"), r"[\t\x0B\f\r]", " ")
     line = docs.select("doc_id", F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
-    words = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.hash(w))
+    words = F.transform(F.array_remove(F.split("line", " "), ""), lambda w: F.xxhash64(w))
     sets = _computed(line, "words", F.sort_array(F.array_distinct(words))).drop("line").where(F.size("words") > 0)
     return sets.withColumn("set", F.xxhash64("words"))
 
@@ -59,7 +61,7 @@ def rare_words(lines: DataFrame, percent: int) -> DataFrame:
     """
     rarity = word_rarity(lines)
     size = F.size("words")
-    rank = lambda w: F.element_at(rarity, F.pmod(w, F.lit(_BUCKETS)) + 1).cast("long") * (1 << 32) + w
+    rank = lambda w: F.element_at(rarity, F.pmod(w, F.lit(_BUCKETS)).cast("int") + 1).cast("long") * (1 << _WORD_BITS) + F.shiftrightunsigned(w, 64 - _WORD_BITS)
     prefix = F.slice(F.sort_array(F.transform("words", rank)), F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
     return (lines.where(size * 100 >= (size + 1) * percent)
             .select("set", F.struct("doc_id", "line_no").alias("at"), size.alias("n"), _parity(0).alias("odd0"), _parity(1).alias("odd1"),
@@ -112,7 +114,7 @@ def repeated_sets(lines: DataFrame, folder: str, percent: int = PERCENT) -> Data
     then remains is compared with every earlier set that the filters leave, the likeliest first.
     """
     rare = stored(rare_words(lines, percent), f"{folder}/rare")
-    frequent = by_word(rare).where(F.col("word") >= _FREQUENT << 32)
+    frequent = by_word(rare).where(F.col("word") >= _FREQUENT << _WORD_BITS)
     first = frequent.groupBy("word").agg(F.min(F.struct("doc", "line", "set", "n", "odd0", "odd1", "place")).alias("first")).select("word", "first.*")
     found = stored(similar_sets(likeliest(likely_pairs(first, frequent, percent)).select("earlier", "later"), lines, percent), f"{folder}/like_first")
     every = by_word(rare)
@@ -132,7 +134,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     white space and in lower case, is at least ``percent`` in a hundred.  Earlier means in a
     smaller ``doc_id`` (null first) or before it in the same text; a line counts even if it is
     removed itself.  Blank lines stay.  A null text has no lines and stays null.  Words are
-    compared by 32-bit hashes.  Rows that repeat an id count as one document.
+    compared by 64-bit hashes.  Rows that repeat an id count as one document.
     """
     folder = run_folder(docs.sparkSession, "line_dedup")
     lines = stored(line_words(docs), f"{folder}/lines")

@@ -259,7 +259,8 @@ def test_quality_on_held_out_documents(spark, docs, empty):
 
 
 def test_lines(spark, docs, empty):
-    few = {1000: "four words stand here\nall five words stand there", 1001: "now four words stand here", 1002: "words all there stand"}
+    few = {1000: "four words stand here\nall five words stand there", 1001: "now four words stand here", 1002: "words all there stand",
+           1003: "id62423\nid164237"}  # two words with the same 32-bit Murmur3 hash
     seen, want = [], {}
     for i, text in sorted((TEXTS | few).items()):
         kept = []
@@ -272,7 +273,7 @@ def test_lines(spark, docs, empty):
                     continue
             kept.append(line)
         want[i] = None if text is None else "\n".join(kept)
-    assert (want[1001], want[1002]) == ("", "")
+    assert (want[1001], want[1002], want[1003]) == ("", "", few[1003])
     more = docs.select("doc_id", "text").union(spark.createDataFrame(list(few.items()), "doc_id long, text string"))
     got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(more).collect()}
     assert got == want

@@ -42,7 +42,8 @@ class WordEncoder:
     """Encodes texts by encoding each distinct word, with the white space before it, once.
 
     The tokenizer never joins a word with white space or signs after it, so the ids of a text
-    are those of its words in a row.
+    are those of its words in a row.  It cuts texts at its added tokens before anything else,
+    so each of these is a word of its own.
     """
 
     def __init__(self, path: str):
@@ -50,7 +51,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a document, their text is ordinary text
+        added = sorted((t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(map(re.escape, added)) or b"(?!)")
         self.values = byte_values()
         self.clear()
 
@@ -69,6 +71,10 @@ class WordEncoder:
         first[[i for i in after if i < len(data)]] = False
         first[1:] |= _SIGN[data[1:]] & _WORD[data[:-1]]
         first[bounds[:-1][bounds[:-1] < len(data)]] = True
+        for i, j in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            for m in self.added.finditer(raw, i, j):
+                first[m.start() + 1:m.end()] = False
+                first[m.start()] = first[m.end():m.end() + 1] = True
         start = np.flatnonzero(first)
         end = np.append(start[1:], len(data))[:len(start)]
         of, word = pd.factorize(PrefixHash(self.values[data]).stretch(start, end), sort=True)

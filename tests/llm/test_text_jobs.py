@@ -194,12 +194,14 @@ def test_token_file_round_trip(spark, docs, empty, scratch):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
     from tokenizers import Tokenizer
+    marked = dict(enumerate(["one <|endoftext|> two", "<|endoftext|><|endoftext|>'s  \n x\u3000<|endoftext|>\u3000 y  <|endoftext|>", "cut <|endof", "text|> 1"], 1000))
     plain, at, want = Tokenizer.from_file(token_files.tokenizer_path()), 0, {}
-    for i, text in sorted(TEXTS.items()):
+    for i, text in sorted((TEXTS | marked).items()):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         want[i] = (at, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         at += len(ids)
-    token_files.write_token_file(docs, f"{scratch}/a", token_files.tokenizer_path())
+    more = docs.select("doc_id", "text").union(spark.createDataFrame(list(marked.items()), "doc_id long, text string"))
+    token_files.write_token_file(more, f"{scratch}/a", token_files.tokenizer_path())
     assert {r[0]: tuple(r[1:]) for r in token_files.read_token_index(spark, f"{scratch}/a").collect()} == want
     token_files.write_token_file(empty, f"{scratch}/b", token_files.tokenizer_path())
     assert token_files.read_token_index(spark, f"{scratch}/b").count() == 0

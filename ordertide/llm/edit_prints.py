@@ -9,6 +9,7 @@ texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import expand, mix, text_pieces
+from ordertide.llm.arrays import expand, mix, stored, text_pieces
+from ordertide.session import run_folder
 
 SAMPLED_CHARS = 128
 BAND = 12
@@ -103,25 +105,57 @@ def with_fingerprints(rows: DataFrame, columns: dict[str, str], compared: dict[s
     return rows.mapInArrow(read, schema)
 
 
-def near_copies(docs: DataFrame, alike: float = ALIKE, band: int = BAND) -> DataFrame:
-    """(doc_id, near_id, likeness): documents that are close to an earlier one.
-
-    Fingerprints are cut into bands of ``band`` samples.  In every band a document is checked
-    against the smallest id with the same digits, and the pair stays if their likeness is
-    ``alike`` or more.  Texts without a character, and rows without an id, are left out.
-    """
-    prints = with_fingerprints(docs.select("doc_id", "text").where("doc_id is not null and text != ''"), {"fingerprint": "text"}, {})
+def _banded(prints: DataFrame, alike: float, band: int) -> DataFrame:
+    """(doc_id, band, own, full): a hash of every band of samples, at a text's own level and at the coarser ones of longer copies."""
+    level = F.conv(F.substring_index("fingerprint", ":", 1), 16, 10).cast("int")
     digits = F.substring_index("fingerprint", ":", -1)
-    bands = F.transform(F.sequence(F.lit(0), F.greatest(F.ceil(F.length(digits) / band).cast("int") - 1, F.lit(0))),
-                        lambda i: F.concat_ws(":", F.substring_index("fingerprint", ":", 1), i.cast("string"), digits.substr(i * band + 1, F.lit(band))))
-    banded = prints.select("doc_id", "fingerprint", F.explode(bands).alias("band"))
-    first = banded.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-    pairs = (banded.join(first, "band").where(F.col("first.doc_id") < F.col("doc_id"))
-             .select("doc_id", F.col("first.doc_id").alias("near_id"), F.col("fingerprint").alias("x"), F.col("first.fingerprint").alias("y")).distinct())
+    coarser = range(math.ceil(-math.log2(alike)) + 1)
+    thinned = F.array(*[F.struct((level + k).alias("level"), F.regexp_replace(digits, f"(.).{{0,{(1 << k) - 1}}}", "$1").alias("digits"), F.lit(k == 0).alias("own")) for k in coarser])
+    rows = prints.select("doc_id", F.inline(thinned))
+    places = F.sequence(F.lit(0), F.floor((F.length("digits") - 1) / band).cast("int"))
+    rows = rows.select("doc_id", "level", "digits", "own", F.explode(places).alias("place"))
+    piece = F.col("digits").substr(F.col("place") * band + 1, F.lit(band))
+    return rows.select("doc_id", F.xxhash64("level", "place", piece).alias("band"), "own", (F.length(piece) == band).alias("full"))
+
 
+def _verified(pairs: DataFrame, prints: DataFrame, alike: float) -> DataFrame:
+    """(doc_id, near_id, likeness): those ``pairs`` whose fingerprints are alike."""
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             near = pa.array([likeness(x, y) for x, y in zip(b.column("x").to_pylist(), b.column("y").to_pylist(), strict=True)], pa.float64())
             yield pa.record_batch([b.column("doc_id"), b.column("near_id"), near], names=["doc_id", "near_id", "likeness"])
 
-    return pairs.mapInArrow(verify, "doc_id long, near_id long, likeness double").where(F.col("likeness") >= alike)
+    both = pairs.join(prints.toDF("doc_id", "x"), "doc_id").join(prints.toDF("near_id", "y"), "near_id").select("doc_id", "near_id", "x", "y")
+    return both.mapInArrow(verify, "doc_id long, near_id long, likeness double").where(F.col("likeness") >= alike)
+
+
+def near_prints(prints: DataFrame, alike: float = ALIKE, band: int = BAND) -> DataFrame:
+    """(doc_id, near_id, likeness): fingerprints (doc_id, fingerprint) that are close to one with a smaller id.
+
+    Fingerprints are cut into bands of ``band`` samples.  Two of them are compared at the coarser
+    of their levels, and are alike if their likeness is ``alike`` or more.  In every band each is
+    first checked against the smallest id with the same digits.  Those that aren't like it are
+    then checked against all others with the same digits.  So alike fingerprints that share a
+    full band are listed as a pair, or each with the same smallest id.
+    """
+    folder = run_folder(prints.sparkSession, "near_prints")
+    prints = prints.select("doc_id", "fingerprint").where("doc_id is not null and fingerprint not like '%:'")
+    banded = _banded(prints, alike, band)
+    first = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    members = stored(banded.join(first.drop("last"), "band"), f"{folder}/members")
+    later = members.where("first < doc_id")
+    found = stored(_verified(later.select("doc_id", F.col("first").alias("near_id")).distinct(), prints, alike), f"{folder}/like_first")
+    unlike = later.where("full").join(found.select("doc_id", F.col("near_id").alias("first")), ["doc_id", "first"], "left_anti")
+    a, b = unlike.alias("a"), later.alias("b")
+    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.doc_id") != F.col("b.doc_id")) & (F.col("a.own") | F.col("b.own")))
+             .select(F.greatest("a.doc_id", "b.doc_id").alias("doc_id"), F.least("a.doc_id", "b.doc_id").alias("near_id")).distinct())
+    return found.union(_verified(pairs, prints, alike)).distinct()
+
+
+def near_copies(docs: DataFrame, alike: float = ALIKE, band: int = BAND) -> DataFrame:
+    """(doc_id, near_id, likeness): documents that are close to an earlier one, by :func:`near_prints`.
+
+    Texts without a character, and rows without an id, are left out.
+    """
+    prints = with_fingerprints(docs.select("doc_id", "text"), {"fingerprint": "text"}, {})
+    return near_prints(stored(prints, f"{run_folder(docs.sparkSession, 'fingerprints')}/all"), alike, band)

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,6 +241,33 @@ def test_fingerprints_follow_edits(docs):
     assert {(same[1], same[0]), (same[2], same[0])} <= pairs
 
 
+def test_near_copies_match_a_comparison_of_all_pairs(spark):
+    rnd = random.Random(5)
+    some = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    start, texts = some(80), []
+    for size in (256, 512, 300, 150):
+        for _ in range(8):
+            text = start + some(size - 80)
+            texts += [text, text[:size // 2] + "x" + text[size // 2:]]  # one character more, which may change the level
+            texts.append(text[:80] + "".join(c if rnd.random() < 0.93 else "y" for c in text[80:]))
+    rnd.shuffle(texts)
+    prints = edit_prints.fingerprints(pa.array(texts))
+
+    def full_bands(i, level):
+        own, digits = prints[i].split(":")
+        digits = digits[::1 << (level - int(own, 16))]
+        return {(k, digits[k:k + 12]) for k in range(0, len(digits) - 11, 12)}
+
+    got, across = {(r.doc_id, r.near_id): r.likeness for r in edit_prints.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}, 0
+    for i, x in enumerate(prints):
+        for j, y in enumerate(prints[:i]):
+            levels = [int(p.split(":")[0], 16) for p in (x, y)]
+            if edit_prints.likeness(x, y) >= 0.6 and full_bands(i, max(levels)) & full_bands(j, max(levels)):
+                across += levels[0] != levels[1]
+                assert (i, j) in got or any((i, k) in got and (j, k) in got for k in range(j))
+    assert across >= 8 and all(v == edit_prints.likeness(prints[i], prints[j]) >= 0.6 and j < i for (i, j), v in got.items())
+
+
 def test_quality_on_held_out_documents(spark, docs, empty):
     rnd = random.Random(8)
     words = [f"w{i}" for i in range(300)]

@@ -92,8 +92,8 @@ def matches_in(index: BenchmarkIndex, words: Words, width: int) -> tuple[np.ndar
 def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without ``text``, with word count, matched stretches of words and matching items.
 
-    The benchmark is read in blocks of about 4 MB, each sent to all tasks; with several blocks
-    a document has one row for each.
+    The benchmark is read in blocks of about 4 MB, each sent to all tasks.  Equal rows of
+    ``docs`` each come back, however many blocks there are.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text")
     blocks = -(-int(items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // BLOCK_BYTES)
@@ -129,7 +129,10 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
         out = out.unionByName(of_block(b))
     if blocks == 1:
         return out.withColumns({"matches": F.array("matches"), "items": F.array("items")})
-    return out.groupBy(*[f"`{f.name}`" for f in kept], "n_words").agg(F.collect_list("matches").alias("matches"), F.collect_list("items").alias("items"))
+    times = F.sequence(F.lit(1), (F.count("*") / blocks).cast("long"))  # equal rows of ``docs`` have one row each for every block
+    return (out.groupBy(*[f"`{f.name}`" for f in kept], "n_words")
+            .agg(F.collect_set("matches").alias("matches"), F.collect_set("items").alias("items"), times.alias("_times"))
+            .withColumn("_times", F.explode("_times")).drop("_times"))
 
 
 def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +160,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
     document word is hit if it lies in ``width`` words in a row that an item holds too; an item
     of fewer words must occur whole.  ``longest`` and ``longest_at`` give the longest run of hit
     words and where it starts.  A null text has no words, and items without an id aren't listed.
-    With several blocks of benchmark text, rows equal in id and text come back once.
     """
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     return (find_matches(keyed, benchmark, width).select("doc_id", "n_words", "matches", "items").mapInArrow(_summed, _HELD)

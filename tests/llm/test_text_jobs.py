@@ -168,9 +168,10 @@ def test_contamination(spark, docs, empty):
 
 def test_contamination_in_blocks(docs, spark, monkeypatch):
     bench = spark.createDataFrame([(i, t) for i, t in TEXTS.items() if t], "item_id long, text string")
-    whole = sorted(contamination.contaminated(docs, bench).collect())
+    repeated = docs.union(docs.where("doc_id % 2 = 0"))
+    whole = sorted(contamination.contaminated(repeated, bench).collect())
     monkeypatch.setattr(contamination, "BLOCK_BYTES", 20_000)
-    assert sorted(contamination.contaminated(docs, bench).collect()) == whole
+    assert sorted(contamination.contaminated(repeated, bench).collect()) == whole and len(whole) == repeated.count()
 
 
 def test_mix(docs, empty, scratch):

@@ -1,9 +1,8 @@
-"""Removal of long passages that repeat across documents, by compacting a word graph.
+"""Removal of long passages that repeat across documents.
 
-Runs of k words are the edges of a De Bruijn graph over the corpus.  An edge that several
-documents share is a repeat; paths of edges without a branch are handled as one (see
-``repeats``).  Where paths that share a seed differ, their edges are compared one by one, and
-the source coordinates of every repeated edge give the words to remove.
+Every run of k words is a window.  Neighbouring windows that share a seed form a path, and equal
+paths are handled as one (see ``repeats``).  Where paths that share a seed differ, their windows
+are compared one by one, and the places of every repeated window give the words to remove.
 """
 
 from __future__ import annotations

@@ -80,11 +80,26 @@ def size_bands(most: int, percent: int) -> np.ndarray:
     return np.array(limits)
 
 
+def part_count(low: np.ndarray, differ: np.ndarray) -> np.ndarray:
+    """How many parts sets of at least ``low`` shingles need, so that few of them fill only ``differ`` parts or less.
+
+    The share of empty parts is bounded by basic arithmetic, which gives the same count on every machine.
+    """
+    parts = differ + 1 + _SPARE + differ // 32
+    for _ in range(24):
+        filled = 1 + low / parts / 16
+        for _ in range(4):
+            filled = filled * filled
+        empty = parts / filled
+        parts = np.where((low > differ) & (parts - empty - 3 * np.sqrt(empty) <= differ), parts + parts // 16 + 1, parts)
+    return parts
+
+
 def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(set, signature) for the sets of a piece.
 
     A set takes part in its own band and the next, so it meets the sets of both neighbours.  A
-    part that is empty in both sets says nothing, hence a few parts more than the number of
+    part that is empty in both sets says nothing, hence more parts than the number of
     differences.  Sets with too many empty parts for that share one further signature.
     """
     size = np.diff(bounds)
@@ -95,7 +110,7 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
     for band in (own, own + 1):
         top = np.append(limits, limits[-1] * 100 // percent + 1)[np.minimum(band + 1, len(limits))] - 1
         differ = 2 * top * (100 - percent) // (100 + percent)
-        parts = np.where((size > 0) & (differ > 0), differ + 1 + _SPARE + differ // 32, 0)
+        parts = np.where((size > 0) & (differ > 0), part_count(limits[np.maximum(band - 1, 0)], differ), 0)
         base = np.cumsum(parts) - parts
         of = np.repeat(np.arange(len(size)), size)
         live = parts[of] > 0

@@ -136,6 +136,13 @@ def test_near_duplicates(docs, empty, scratch, width, percent):
         assert set_join.near_duplicates(empty, f"{scratch}/b").count() == 0
 
 
+def test_unlike_sets_share_no_signature():
+    sizes = np.repeat([300, 1000, 1500, 3000], 10)
+    shingles = np.random.default_rng(2).integers(1, 1 << 63, int(sizes.sum())).astype(np.uint64)
+    _, found = set_join.signatures(shingles, np.concatenate([[0], np.cumsum(sizes)]), 80)
+    assert len(np.unique(found)) >= len(found) - 2
+
+
 def test_components_of_a_long_chain(spark, scratch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = dict(components(edges, f"{scratch}/c").collect())

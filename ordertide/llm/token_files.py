@@ -28,6 +28,8 @@ from ordertide.session import run_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 SEGMENT_BYTES = 1 << 22
+#: Text encoded at once; a process needs far more memory for it than its size.
+ENCODED_BYTES = 1 << 19
 CACHED_WORDS = 2_000_000
 _MARKS = 512
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -61,7 +63,7 @@ class WordEncoder:
         self.at = self.size = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents of a piece, each closed by the end id, and their bounds."""
         space = _SPACE[data]
         first = space.copy()
@@ -86,7 +88,7 @@ class WordEncoder:
         ids = self.ids[expand(self.at[where], size)]
         doc = np.searchsorted(bounds, start, "right") - 1
         count = np.bincount(doc, size, len(bounds) - 1).astype(np.int64)
-        out = np.full(len(ids) + len(count), END_ID, np.uint32)
+        out = np.full(len(ids) + len(count), end_id, np.uint32)
         out[np.arange(len(ids)) + np.repeat(np.arange(len(count)), count)] = ids
         return out, np.concatenate([[0], np.cumsum(count + 1)])
 
@@ -117,6 +119,26 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def encoded_runs(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int = END_ID,
+                 size: int = SEGMENT_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(doc ids, bounds, ids) of runs of documents with about ``size`` bytes of text."""
+    held, n = [], 0
+    for rows, bounds, data in text_pieces(batches, ENCODED_BYTES):
+        ids, ends = encoder(tokenizer).encode(data, bounds, end_id)
+        held.append((ids_of(rows), np.diff(ends), ids))
+        n += len(data)
+        if n >= size:
+            yield _run(held)
+            held, n = [], 0
+    if held:
+        yield _run(held)
+
+
+def _run(held: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    doc_ids, sizes, ids = (np.concatenate(c) for c in zip(*held, strict=True))
+    return doc_ids, np.concatenate([[0], np.cumsum(sizes)]), ids
+
+
 def to_segment(doc_ids: np.ndarray, bounds: np.ndarray, ids: np.ndarray) -> bytes:
     """Documents and their ids as one segment."""
     parts = [np.array([len(doc_ids)], "<u4"), doc_ids.astype("<i8"), np.diff(bounds).astype("<u4")]
@@ -177,10 +199,9 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, order: list[str
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
-        for rows, bounds, data in text_pieces(batches, SEGMENT_BYTES):
-            ids, bounds = encoder(tokenizer).encode(data, bounds)
+        for doc_ids, bounds, ids in encoded_runs(batches, tokenizer):
             yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "before": pa.array([before]), "n_tokens": pa.array([len(ids)]),
-                                   "segment": pa.array([to_segment(ids_of(rows), bounds, ids)], pa.binary())})
+                                   "segment": pa.array([to_segment(doc_ids, bounds, ids)], pa.binary())})
             before += len(ids)
 
     placed = docs.select(*[F.col(c).alias(f"_{i}") for i, c in enumerate(order)], "doc_id", "text")

@@ -2,22 +2,25 @@
 
 Append-only outputs use Spark's file sink, which commits each micro-batch
 exactly once through its own log.  Outputs of complete and update mode are
-written by ``foreachBatch`` into a *batch log*: every micro-batch appends its
-rows tagged with ``batch_id``.  Nothing is ever overwritten or deleted, and
-a batch replayed after a failure appends the same rows again, which readers
-collapse:
-
-- ``latest_snapshot`` (complete mode): the rows of the highest batch.
-- ``merged_view`` (update mode): per key, the row of its highest batch,
-  which is a merge of every batch's changed groups into one table.
+written by ``foreachBatch``, which tags each micro-batch's rows with
+``batch_id``.  Nothing is ever overwritten or deleted, and a batch replayed
+after a failure appends the same rows again, which readers collapse:
+
+- Complete mode appends every result to a *batch log*; ``latest_snapshot``
+  is the rows of its highest batch.
+- Update mode keeps a *results table*: a base with one row per key, and the
+  rows that changed since.  Now and then they are merged into a new base
+  (``ResultsTable``).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
@@ -67,20 +70,54 @@ def latest_snapshot(spark: SparkSession, path: str, key_cols: list[str], schema)
             .dropDuplicates(key_cols).select(*schema.fieldNames()))
 
 
-def merged_view(spark: SparkSession, path: str, key_cols: list[str], schema) -> DataFrame:
-    """Per key, the row of its latest batch: the update log merged into one table.
+class ResultsTable:
+    """One row per key, kept current from micro-batches of changed rows.
 
-    Null keys match each other, as in grouping.  The merge is an ordinary
-    aggregation by key, combined inside each task before the shuffle.
+    ``path`` holds the changes of each batch, bases merged from them, and a list of finished
+    merges.  A merge happens after every ``merge_every`` batches and is only used once it is
+    listed, so a run may stop at any point of it.  Changes are stored in a folder per base:
+    readers look at the newest base and the batches after it.  Older folders are not read any
+    more and may be removed.  Null keys match each other, as in grouping.
     """
-    log = _read_log(spark, path, schema)
-    if log is None:
-        return empty_like(spark, schema)
-    values = [c for c in schema.fieldNames() if c not in key_cols]
-    merged = log.groupBy(*key_cols).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v"))
-    return merged.select(*key_cols, *[F.col("v." + c).alias(c) for c in values]) \
-                 .select(*schema.fieldNames())
+
+    def __init__(self, path: str, key_cols: list[str], schema, merge_every: int = 100):
+        self.path, self.key_cols, self.schema, self.merge_every = path, key_cols, schema, merge_every
+
+    def _newest_merge(self, spark: SparkSession) -> tuple[int, str | None]:
+        """The last batch in the newest base, and the base's folder."""
+        try:
+            row = spark.read.schema("upto long, base string").parquet(f"{self.path}/merges").orderBy(F.desc("upto")).first()
+        except AnalysisException:
+            row = None
+        return (row.upto, row.base) if row else (-1, None)
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """A ``foreachBatch`` function: stores the batch's rows, and merges if it is time to."""
+        spark = changed.sparkSession
+        upto, _ = self._newest_merge(spark)
+        (changed.select(*self.schema.fieldNames(), F.lit(int(batch_id)).cast("bigint").alias(BATCH_ID))
+         .write.mode("append").partitionBy(BATCH_ID).parquet(f"{self.path}/changes_after={upto}"))
+        if batch_id - upto >= self.merge_every:
+            self.merge(spark, batch_id)
+
+    def merge(self, spark: SparkSession, batch_id: int) -> None:
+        """Makes a new base of everything up to ``batch_id``."""
+        base = f"base-{uuid.uuid4().hex}"
+        self.read(spark).write.parquet(f"{self.path}/{base}")
+        (spark.createDataFrame([(int(batch_id), base)], "upto long, base string").coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/merges"))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as it stands: per key, the row of its latest batch."""
+        upto, base = self._newest_merge(spark)
+        columns = self.schema.fieldNames()
+        with_batch = T.StructType([*self.schema.fields, T.StructField(BATCH_ID, T.LongType())])
+        rows = read_folder(spark, f"{self.path}/changes_after={upto}", with_batch).where(F.col(BATCH_ID) > upto)
+        if base:
+            rows = rows.unionByName(read_folder(spark, f"{self.path}/{base}", self.schema).withColumn(BATCH_ID, F.lit(upto)))
+        values = [c for c in columns if c not in self.key_cols]
+        latest = rows.groupBy(*self.key_cols).agg(F.max_by(F.struct(*values), F.col(BATCH_ID)).alias("v"))
+        return latest.select(*[c if c in self.key_cols else F.col(f"v.{c}") for c in columns])
 
 
 def console_writer(num_rows: int = 20, inner: Callable[[DataFrame, int], None] | None = None

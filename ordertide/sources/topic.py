@@ -88,8 +88,8 @@ def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
     """The topic as a streaming DataFrame of messages, from its earliest offset.
 
     Lost offsets (deleted segments, holes) do not stop the query: the Kafka
-    reader runs with ``failOnDataLoss=false`` and the file reader never
-    expects contiguous offsets.
+    reader runs with ``failOnDataLoss=false``, and the file reader skips
+    files that are gone and never expects contiguous offsets.
     """
     if source.kind == "kafka":
         r = (spark.readStream.format("kafka")
@@ -105,7 +105,7 @@ def stream_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
             r = r.option(k, v)
         return r.load().select(*MESSAGE_COLUMNS)
     if source.kind == "files":
-        r = spark.readStream.schema(MESSAGE_SCHEMA)
+        r = spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", "true")
         if source.glob:
             r = r.option("pathGlobFilter", source.glob)
         if source.max_per_trigger:

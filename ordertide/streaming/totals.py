@@ -9,7 +9,7 @@ by window and customer, and emit.  The output mode decides what is emitted:
   batch aggregate (``plans.totals.minute_totals_backfill``) for any split of
   the input.  State grows with the number of (window, customer) groups.
 - ``update``: only the groups a micro-batch changed, merged into a results
-  table (``sinks.merged_view``).  Spark applies the watermark in this mode
+  table (``sinks.ResultsTable``).  Spark applies the watermark in this mode
   (late orders dropped, old windows evicted), so to keep every order the
   upsert job runs without one; the final table then equals complete mode
   with far less output per batch.
@@ -74,12 +74,13 @@ def windowed_stream(spark: SparkSession, source: TopicSource, size: str = "1 min
 
 
 def start(df: DataFrame, mode: str, out: str, checkpoint: str,
-          trigger: dict | None = None, console_rows: int | None = None):
+          trigger: dict | None = None, console_rows: int | None = None,
+          key=RESULT_KEY, schema=RESULT_SCHEMA):
     """Starts the query with the sink that suits its output mode."""
     trig = trigger or {"availableNow": True}
     if mode == "append":
         return sinks.folder_sink(df, out, checkpoint, trigger=trig)
-    writer = sinks.batch_log_writer(out)
+    writer = sinks.ResultsTable(out, key, schema).write if mode == "update" else sinks.batch_log_writer(out)
     if console_rows is not None:
         writer = sinks.console_writer(console_rows, writer)
     return (df.writeStream.outputMode(mode).foreachBatch(writer)
@@ -92,7 +93,7 @@ def result_of(spark: SparkSession, mode: str, out: str, key=RESULT_KEY,
     if mode == "complete":
         return sinks.latest_snapshot(spark, out, key, schema)
     if mode == "update":
-        return sinks.merged_view(spark, out, key, schema)
+        return sinks.ResultsTable(out, key, schema).read(spark)
     return sinks.read_folder(spark, out, schema)
 
 
@@ -107,39 +108,45 @@ def run_window_totals(spark: SparkSession, source: TopicSource, out: str, checkp
     return result_of(spark, mode, out)
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str, **kw) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, job: str, out: str | None, checkpoint: str | None, **kw) -> DataFrame:
+    """Runs a job over the stored topic; paths that the caller doesn't name lie in a new run folder."""
     run = run_folder(spark, job)
-    return run_window_totals(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint", **kw)
+    return run_window_totals(spark, topic_of(spark, tables_dir), out or f"{run}/out", checkpoint or f"{run}/checkpoint", **kw)
 
 
-def order_minute_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_minute_totals_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
     """Per-customer one-minute totals, re-emitting the complete result every micro-batch."""
-    return _run(spark, tables_dir, "order_minute_totals_stream")
+    return _run(spark, tables_dir, "order_minute_totals_stream", out, checkpoint)
 
 
-def sliding_minute_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_minute_totals_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
+                                 checkpoint: str | None = None) -> DataFrame:
     """One-minute windows starting every 30 seconds; each order counts in two windows."""
-    return _run(spark, tables_dir, "sliding_minute_totals_stream", slide="30 seconds")
+    return _run(spark, tables_dir, "sliding_minute_totals_stream", out, checkpoint, slide="30 seconds")
 
 
-def order_minute_totals_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def order_minute_totals_append(spark: SparkSession, tables_dir: str, out: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
     """Each one-minute window emitted once, after the one-minute watermark closes it."""
-    return _run(spark, tables_dir, "order_minute_totals_append", mode="append")
+    return _run(spark, tables_dir, "order_minute_totals_append", out, checkpoint, mode="append")
 
 
-def daily_totals_append_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_totals_append_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
     """Per-customer UTC-day totals, each day emitted once the watermark passes its end."""
-    return _run(spark, tables_dir, "daily_totals_append_stream", size="1 day", mode="append")
+    return _run(spark, tables_dir, "daily_totals_append_stream", out, checkpoint, size="1 day", mode="append")
 
 
-def upsert_window_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_window_totals(spark: SparkSession, tables_dir: str, out: str | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
     """Per-customer minute totals kept current by merging each batch's changed windows.
 
     Update mode applies a watermark to its state (late orders would be
     dropped and old windows evicted), so this job sets none: every order
     counts however late, and the merged table equals the complete result.
     """
-    return _run(spark, tables_dir, "upsert_window_totals", mode="update", delay=None)
+    return _run(spark, tables_dir, "upsert_window_totals", out, checkpoint, mode="update", delay=None)
 
 
 def rate_capped_minute_totals(spark: SparkSession, tables_dir: str, cap: int = 500,
@@ -148,8 +155,8 @@ def rate_capped_minute_totals(spark: SparkSession, tables_dir: str, cap: int = 5
 
     The result is the complete-mode table: every order with an event time
     counts, however late.  By default each capped batch merges only the
-    windows it changed (update mode without a watermark, read back through
-    ``sinks.merged_view``), so draining a backlog in many small steps writes
+    windows it changed (update mode without a watermark, into a
+    ``sinks.ResultsTable``), so draining a backlog in many small steps writes
     output in proportion to the changes rather than rewriting every window
     after every step; ``mode="complete"`` re-emits the whole table instead.
     The stored topic is staged into files of at most ``cap`` messages and
@@ -211,10 +218,11 @@ def running_totals_stream(spark: SparkSession, source: TopicSource, out: str, ch
     return result_of(spark, "complete", out, ["customer_id"], RUNNING_SCHEMA)
 
 
-def customer_running_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_running_totals_stream(spark: SparkSession, tables_dir: str, out: str | None = None,
+                                   checkpoint: str | None = None) -> DataFrame:
     """Running per-customer order counts and amounts, no time windows."""
     run = run_folder(spark, "customer_running_totals_stream")
-    return running_totals_stream(spark, topic_of(spark, tables_dir), f"{run}/out", f"{run}/checkpoint")
+    return running_totals_stream(spark, topic_of(spark, tables_dir), out or f"{run}/out", checkpoint or f"{run}/checkpoint")
 
 
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.

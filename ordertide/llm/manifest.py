@@ -100,16 +100,17 @@ def _with_siblings(groups: DataFrame, columns: list[str]) -> DataFrame:
     return groups.select("tree", "top", F.inline(F.get(F.transform(F.array(_parents(digests)), of_all), 0)))
 
 
-def _proofs(levels: list[DataFrame], above: DataFrame, columns: list[str]) -> DataFrame:
+def _proofs(levels: list[DataFrame], above: DataFrame | None, columns: list[str]) -> DataFrame:
     """(tree, top, at, digest, proof) and ``columns`` for every leaf, from the highest stored level down.
 
-    ``above`` has the proof (tree, proof) that each tree's root has further up.
+    ``above`` has the proof (tree, proof) that each tree's root has further up, if any.
     """
     found = None
     for k in reversed(range(len(levels))):
         nodes, own = levels[k], ["at", "digest", *(columns if k == 0 else [])]
         roots = nodes.where("size = 1")
-        here = roots.join(above, _same_tree(roots, above)).select(roots["tree"], F.col("digest").alias("top"), *own, "proof")
+        joined = roots.join(above, _same_tree(roots, above)) if above else roots.withColumn("proof", F.array().cast(_PROOF))
+        here = joined.select(roots["tree"], F.col("digest").alias("top"), *own, "proof")
         if found is not None:
             groups = _subtrees(nodes, *own[2:])
             up = found.select(F.col("tree").alias("_tree"), F.col("at").alias("_at"), "top", "proof")
@@ -161,8 +162,7 @@ def check_rows(received: DataFrame, folder: str, columns: tuple[str, ...] = COLU
     own = sources[0].withColumn("copy", copy).alias("own")
     same = [F.col(f"own.{c}").eqNullSafe(F.col(f"got.{c}")) for c in ("tree", "doc_id", "copy")]
     sources[0] = own.join(got, same, "left").select("own.tree", "own.doc_id", "own.at", "own.size", "own.digest", F.col("got.digest").alias("received"))
-    start = spark.range(1).select(F.lit("").alias("tree"), F.array().cast(_PROOF).alias("proof"))
-    above = _proofs(roots, start, ["source"]).select(F.col("source").alias("tree"), "proof")
+    above = _proofs(roots, None, ["source"]).select(F.col("source").alias("tree"), "proof")
     rows = _proofs(sources, above, ["doc_id", "received"])
     folded = F.aggregate("proof", F.col("received"), lambda own, level: F.sha2(F.concat(level["left"], own, level["right"]).cast("binary"), 256))
     return (rows.select("doc_id", F.col("tree").alias("source"), F.col("digest").alias("leaf"), F.col("top").alias("subroot"),

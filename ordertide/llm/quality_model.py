@@ -27,6 +27,7 @@ LEAST_ROWS = 4
 _SPACE = 1 << 18
 _STATS = 64  # features of character shares, after the words
 _VIEWS = ("content", "metadata")
+SCORES = ("content_score", "metadata_score", "score", "keep")
 _KINDS = {
     "upper": range(65, 91), "digit": range(48, 58), "space": [32], "line": [10],
     "sign": [*range(33, 44), 47, *range(58, 65), *range(91, 97), *range(123, 127)], "stop": [44, 46],
@@ -197,8 +198,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     0.5.  Nulls are values like others, and a null text is empty.  The new columns replace any
     of the same names.
     """
-    new = ["content_score", "metadata_score", "score", "keep"]
-    kept = [f for f in docs.schema.fields if f.name not in new]
+    kept = [f for f in docs.schema.fields if f.name not in SCORES]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +211,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
                                    m.views[1].raw(np.repeat(np.arange(n), meta.shape[1]), meta.ravel(), n)]) * m.scale[:, 0] + m.scale[:, 1]
             both = _probability(raw @ m.blend[:2] + m.blend[2])
             yield pa.record_batch([*[rows.column(f.name) for f in kept], *[pa.array(_probability(x)) for x in raw.T], pa.array(both), pa.array(both >= 0.5)],
-                                  names=[*[f.name for f in kept], *new])
+                                  names=[*[f.name for f in kept], *SCORES])
 
     schema = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], "content_score double, metadata_score double, score double, keep boolean"])
     return docs.select(*[f"`{f.name}`" for f in kept]).mapInArrow(score, schema)

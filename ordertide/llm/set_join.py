@@ -128,7 +128,10 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set, odd): the key of each document's set, and bits that tell whether an odd number of its shingles fall on each."""
+    """(doc_id, text_key, n_shingles, set, odd): the key of each document's set, and bits that tell whether an odd number of its shingles fall on each.
+
+    ``text_key`` stands for a missing id.
+    """
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, data in text_pieces(batches):
@@ -136,11 +139,15 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
             size = np.diff(edges)
             bit = np.repeat(np.arange(len(size)), size) * _PARITIES + (shingles % np.uint64(_PARITIES)).astype(np.int64)
             odd = np.packbits((np.bincount(bit, minlength=len(size) * _PARITIES) & 1).astype(bool)).view(np.int64)
-            yield pa.record_batch({"doc_id": rows.column("doc_id").cast(pa.int64()), "n_shingles": pa.array(size.astype(np.int64)),
+            yield pa.record_batch({"doc_id": rows.column("doc_id").cast(pa.int64()), "text_key": rows.column("text_key"), "n_shingles": pa.array(size.astype(np.int64)),
                                    "set": pa.array(set_keys(shingles, edges)),
                                    "odd": pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * (_PARITIES // 64)), pa.array(odd))})
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set long, odd array<long>")
+    return docs.select("doc_id", _text_key(), "text").mapInArrow(describe, "doc_id long, text_key long, n_shingles long, set long, odd array<long>")
+
+
+def _text_key() -> Column:
+    return F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text_key")
 
 
 def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -193,7 +200,7 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) ->
     sizes = pairs.groupBy("hub").agg(F.ceil(F.count("*") / _CHUNK).alias("chunks"))
     dealt = pairs.join(sizes, "hub").select("hub", "set", F.expr("pmod(xxhash64(set), chunks)").alias("chunk"))
     hubs = sizes.select("hub", F.col("hub").alias("set"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)).alias("chunk"))
-    holders = sets.groupBy("set").agg(F.min("doc_id").alias("_doc"))
+    holders = sets.groupBy("set").agg(F.max(F.struct("doc_id", "text_key")).alias("_doc"))
     uses = dealt.select("hub", "set", "chunk").union(hubs)
     needed = uses.groupBy("set").agg(F.collect_list(F.struct("hub", "chunk")).alias("uses")).join(holders, "set")
     if size_in_bytes(uses) <= _LIST_BYTES:
@@ -219,7 +226,9 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) ->
             columns = np.array(found, np.int64).reshape(-1, 4).T
             yield pa.record_batch(dict(zip(("a", "b", "both", "either"), map(pa.array, columns))))
 
-    contents = (docs.join(needed, docs["doc_id"] == needed["_doc"]).select("set", "uses", "text")
+    texts = docs.select("doc_id", _text_key(), "text")
+    held = texts["doc_id"].eqNullSafe(needed["_doc.doc_id"]) & texts["text_key"].eqNullSafe(needed["_doc.text_key"])
+    contents = (texts.join(needed, held).select("set", "uses", "text")
                 .mapInArrow(read, "set long, wanted long, uses array<struct<hub: long, chunk: long>>, shingles binary").where("set = wanted")
                 .select("set", F.explode("uses").alias("use"), "shingles").select("use.*", "set", "shingles"))
     return (contents.repartition(bucket_count(docs.sparkSession), "hub", "chunk").sortWithinPartitions("hub", "chunk", F.col("set") != F.col("hub"))

@@ -136,6 +136,13 @@ def test_near_duplicates(docs, empty, scratch, width, percent):
         assert set_join.near_duplicates(empty, f"{scratch}/b").count() == 0
 
 
+def test_documents_without_an_id_still_link_others(spark, scratch):
+    text = lambda first: " ".join(f"w{i}" for i in range(first, first + 100))
+    rows = [(1, text(0), "x"), (None, text(20), "y"), (2, text(40), "z"), (None, text(900), None), (3, text(920), None)]
+    got = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, set string"), f"{scratch}/a", 1, 50).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 1), (0, 3), (1, 1), (2, 1), (3, 3)]
+
+
 def test_unlike_sets_share_no_signature():
     sizes = np.repeat([300, 1000, 1500, 3000], 10)
     shingles = np.random.default_rng(2).integers(1, 1 << 63, int(sizes.sum())).astype(np.uint64)
@@ -235,6 +242,47 @@ def test_language(spark, empty):
     assert language.predict_languages(new, language.learn_languages(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_languages_in_many_scripts(spark):
+    rnd = random.Random(5)
+    # First letter and number of letters of each script; a language uses them unevenly.
+    scripts = {"latin": (0x61, 26), "greek": (0x3B1, 24), "cyrillic": (0x430, 32), "hebrew": (0x5D0, 27), "arabic": (0x627, 36), "devanagari": (0x904, 50), "thai": (0xE01, 46),
+               "georgian": (0x10D0, 33), "hangul": (0xAC00, 2500), "han": (0x4E00, 4000), "kana": (0x3041, 80)}
+    frequency = {g: [1 / (1 + i) for i in range(n)] for g, (_, n) in scripts.items()}
+
+    def text(lang, n):
+        first, size = scripts[lang]
+        return " ".join("".join(map(chr, rnd.choices(range(first, first + size), frequency[lang], k=rnd.randrange(1, 6)))) for _ in range(n))
+
+    model = language.learn_languages(spark.createDataFrame([(i, text(g, 40), g) for g in scripts for i in range(40)], "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(i, text(g, 12), g) for i in range(40) for g in scripts], "doc_id long, text string, want string")
+    right = Counter(r.want for r in language.predict_languages(new, model).collect() if r.lang_pred == r.want)
+    assert min(right[g] for g in scripts) >= 38
+
+
+def test_phrases_match_a_plain_longest_match():
+    rnd = random.Random(6)
+    some = lambda n, letters: "".join(rnd.choice(letters) for _ in range(n))
+    for letters in ("abcde ", "".join(map(chr, range(0x4E00, 0x4E00 + 300)))):
+        sample = some(3000, letters)
+        learned = language.learn_language("x", [sample])
+        texts = [some(rnd.randrange(1, 1500), letters + "Z!") for _ in range(20)]
+        known = "".join(chr(c) for c in learned.symbol[[ord(c) for c in sample]])
+        want = []
+        for t in texts:
+            count = 0
+            for k in range(0, len(t), 512):
+                count, phrase = count + 1, ""
+                for c in t[k:k + 512]:
+                    c = chr(learned.symbol[ord(c)])
+                    if phrase + c in known:
+                        phrase += c
+                    else:
+                        count, phrase = count + 1, c if c in known else ""
+            want.append(count)
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        assert language.phrase_counts([learned], points, np.array([len(t) for t in texts]))[:, 0].tolist() == want
+
+
 def test_fingerprints_follow_edits(docs):
     got = edit_prints.with_fingerprints(docs.select("doc_id", "text", F.concat(F.lit("An edit. "), "text").alias("edited"), F.reverse("text").alias("other")),
                                         {"a": "text", "b": "edited", "c": "other"}, {"near": ("a", "b"), "far": ("a", "c")}).collect()

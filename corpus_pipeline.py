@@ -1,7 +1,8 @@
 """From raw documents to a training mix in token files, in five stages.
 
 Each stage takes (spark, docs, tables_dir) and returns a table, which is stored before the next
-stage reads it.  All stages but the last return the columns of ``documents``.
+stage reads it.  All stages but the last return the columns of ``documents``, further ones
+included, whatever their names.  Nulls in any column, repeated rows and empty tables are allowed.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ordertide.llm.arrays import documents, stored
 from ordertide.llm.contamination import contaminated
 from ordertide.llm.mixing import mixed_documents
-from ordertide.llm.quality_model import fit_quality, score_quality
+from ordertide.llm.quality_model import SCORES, fit_quality, score_quality
 from ordertide.llm.set_join import near_duplicates
 from ordertide.llm.token_files import read_token_index, tokenizer_path, write_token_file
 from ordertide.operators.joins import broadcast_if_small
@@ -30,26 +31,39 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier, fitted on ``labels``, accepts."""
-    scored = score_quality(docs, fit_quality(docs, _table(spark, tables_dir, "labels")))
-    return scored.where("keep").select(*docs.columns)
+    """Documents that the quality classifier, fitted on ``labels``, accepts: those with a score of 0.5 or more.
+
+    Equal rows get equal scores, and a null is a value like others.
+    """
+    own = {c: f"own_{i}" for i, c in enumerate(docs.columns) if c in SCORES}
+    scored = score_quality(docs.withColumnsRenamed(own), fit_quality(docs, _table(spark, tables_dir, "labels")))
+    return scored.where("keep").select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near duplicates."""
+    """One document, the one with the smallest id, of each group of near duplicates.
+
+    Rows that repeat that id all stay, and so do rows without an id or without words.
+    """
     groups = near_duplicates(docs, run_folder(spark, "near_duplicates"))
     others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     return _without(docs, others)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that don't hold benchmark passages to speak of."""
+    """Documents that don't hold benchmark passages to speak of: hit words are less than 5% of theirs.
+
+    A null text holds none.  Rows that share an id go if one of them has to; rows without one stay.
+    """
     found = contaminated(docs, _table(spark, tables_dir, "benchmark")).where("contaminated").select("doc_id")
     return _without(docs, found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The training mix: documents in training order, some more than once, some not at all."""
+    """The training mix: documents in training order, some more than once, some not at all.
+
+    Documents without words aren't taken.
+    """
     return mixed_documents(docs, run_folder(spark, "mix"))
 
 

@@ -1,10 +1,12 @@
-"""Joins with a small side whose size is checked before it is broadcast."""
+"""Joins with a small side whose size is checked before it is broadcast, and intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertide.session import run_folder
+
 # Largest size in bytes of a lookup that is sent to every task.
 BROADCAST_BYTES_LIMIT = 64 << 20
 
@@ -20,3 +22,10 @@ def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) ->
     if size_in_bytes(small) <= limit:
         return F.broadcast(small), True
     return small, False
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back, for results that several steps need."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import parse_orders, readable_object
+from ordertide.operators.joins import stored
 
 # Offsets per bucket for the ordered checks.
 OFFSET_BUCKET = 1 << 20
@@ -128,17 +129,18 @@ def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
             .withColumn("n_missing", F.col("gap_end") - F.col("gap_start") + 1))
 
 
-def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
-    """Per (partition, key): timed messages and those earlier than a predecessor.
+def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET,
+                     by: tuple[str, ...] = ("partition", "key"), value: str = "event_time") -> DataFrame:
+    """Per group (``by``): messages, and those whose ``value`` is less than a predecessor's.
 
-    A message is out of order when its event time is strictly earlier than
-    the latest event time among earlier offsets of its (partition, key).
+    A message is out of order when its event time (or another ``value``) is
+    strictly smaller than the largest among earlier offsets of its group.
     The running maximum is computed per offset bucket and carried across
     buckets from a per-bucket summary, so a hot key is spread over many
-    tasks.  Input: ``partition``, ``key``, ``offset``, ``event_time``.
+    tasks.  Input: the columns ``by``, ``offset`` and ``value``.
     """
     b = timed_msgs.withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
-    grp = ["partition", "key", "bucket"]
+    grp = [*by, "bucket"]
     w_in = (Window.partitionBy(*grp).orderBy("offset")
             .rowsBetween(Window.unboundedPreceding, -1))
     w_all = (Window.partitionBy(*grp).orderBy("offset")
@@ -146,10 +148,10 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     # Both maxima share one partitioning and ordering, so the summary branch
     # needs the same shuffled columns as the main one: Spark reuses that
     # shuffle, and the input is read and parsed once.
-    local = (b.withColumn("prev_max", F.max("event_time").over(w_in))
-             .withColumn("bucket_max", F.max("event_time").over(w_all)))
+    local = (b.withColumn("prev_max", F.max(value).over(w_in))
+             .withColumn("bucket_max", F.max(value).over(w_all)))
     summary = local.groupBy(*grp).agg(F.max("bucket_max").alias("bucket_max"))
-    w_b = (Window.partitionBy("partition", "key").orderBy("bucket")
+    w_b = (Window.partitionBy(*by).orderBy("bucket")
            .rowsBetween(Window.unboundedPreceding, -1))
     carry = summary.withColumn("carry", F.max("bucket_max").over(w_b)).drop("bucket_max")
     # A null-safe condition (the columns are never null) adds no inferred
@@ -159,8 +161,8 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET) -> Data
     joined = (left.join(right, [left[c].eqNullSafe(right["_c_" + c]) for c in grp], "left")
               .drop(*["_c_" + c for c in grp]))
     before = F.greatest(F.col("prev_max"), F.col("carry"))
-    late = F.coalesce(F.col("event_time") < before, F.lit(False))
-    return (joined.groupBy("partition", "key")
+    late = F.coalesce(F.col(value) < before, F.lit(False))
+    return (joined.groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(late, 1)).alias("n_out_of_order")))
 
@@ -201,28 +203,28 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int],
     delay; the message is dropped when its one-minute window ends at or
     before it.
 
-    The latest event time is first taken per distinct send time (a partial
-    aggregation, so a burst of messages sharing one send time is combined in
-    every task).  The maximum over earlier send times is carried down
+    Messages are first counted per send time and window, a table that is
+    stored, so each message is parsed once and a burst of messages sharing
+    one send time is combined in every task.  The maximum over earlier send times is carried down
     through microsecond, second and hour levels
     (``earlier_max``), so every ordered window holds at most one level's
-    fanout of rows and only the top one orders hours.  Rows then meet their
-    send time's mark in an equi-join, which adaptive execution splits when
-    one send time is hot.  Input: ``send_time``, ``event_time`` (non-null).
+    fanout of rows and only the top one orders hours.  Counts then meet their
+    send time's mark in an equi-join.  Input: ``send_time``, ``event_time`` (non-null).
     Output: one row per delay.
     """
     if not delays_seconds:
         raise ValueError("no delays given")
-    t = timed.select(F.unix_micros("send_time").alias("s"), F.unix_micros("event_time").alias("e"))
-    per_send_time = t.groupBy("s").agg(F.max("e").alias("emax"))
+    e = F.unix_micros("event_time")
+    t = stored(timed.groupBy(F.unix_micros("send_time").alias("s"), ((F.floor(e / 60_000_000) + 1) * 60_000_000).alias("window_end"))
+               .agg(F.max(e).alias("emax"), F.count(F.lit(1)).alias("n")), "timed_by_send_time")
+    per_send_time = t.groupBy("s").agg(F.max("emax").alias("emax"))
     marks = (earlier_max(per_send_time, "s", "emax", fanouts)
              .select(F.col("s").alias("_s"), F.col("earlier").alias("mark")))
     mark = F.col("mark")
-    window_end = (F.floor(F.col("e") / 60_000_000) + 1) * 60_000_000
     joined = t.join(marks, F.col("s") == F.col("_s"), "left")
     counts = joined.agg(
-        F.count(F.lit(1)).alias("n_timed"),
-        *[F.count(F.when(window_end <= mark - F.lit(int(d) * 1_000_000), 1)).alias(f"d{i}")
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_timed"),
+        *[F.coalesce(F.sum(F.when(F.col("window_end") <= mark - F.lit(int(d) * 1_000_000), F.col("n"))), F.lit(0)).alias(f"d{i}")
           for i, d in enumerate(delays_seconds)])
     rows = F.array(*[F.struct(F.lit(int(d)).alias("delay_seconds"), F.col(f"d{i}").alias("n_dropped"))
                      for i, d in enumerate(delays_seconds)])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ordertide.functions.murmur2 import PROJECT_SEED, hash_partition
 from ordertide.functions.orders import ORDER_FIELDS, as_text, parse_orders
-from ordertide.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_if_small
+from ordertide.operators.joins import BROADCAST_BYTES_LIMIT, broadcast_if_small, stored
 
 # Leading and trailing white space, Unicode-aware (no-break spaces included).
 _TRIM = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
@@ -106,7 +106,7 @@ def _route_rows(df: DataFrame, pins: DataFrame, n_pins: int, n: int, seed: int)
 
 def with_routes(keyed: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,
                 seed: int = PROJECT_SEED, lookup_limit: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
-    """Adds ``key_text``, ``routed_partition`` and ``rule`` to rows with a non-null ``key``.
+    """Adds ``key_text``, ``routed_partition`` and ``rule``; rows without a ``key`` get a null partition.
 
     Keys repeat heavily, and the hash is the costly part of routing.  For a
     table (not a stream) whose distinct keys fit a broadcast (counted, at
@@ -116,10 +116,10 @@ def with_routes(keyed: DataFrame, pins: DataFrame, n_pins: int, n: int = 10,
     """
     if not keyed.isStreaming:
         table = _route_rows(keyed.select("key").distinct(), pins, n_pins, n, seed)
-        lookup, small = broadcast_if_small(table.select("key", "routed_partition", "rule"),
+        lookup, small = broadcast_if_small(stored(table.select("key", "routed_partition", "rule"), "routes_of_keys"),
                                            lookup_limit)
         if small:
-            return keyed.join(lookup, "key", "inner").withColumn("key_text", as_text("key"))
+            return keyed.join(lookup, "key", "left").withColumn("key_text", as_text("key"))
     return _route_rows(keyed, pins, n_pins, n, seed)
 
 

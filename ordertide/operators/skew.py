@@ -39,6 +39,16 @@ def partition_range(spark: SparkSession, n: int) -> DataFrame:
     return spark.range(n).select(F.col("id").cast("int").alias("partition"))
 
 
+def join_to_range(partitions: DataFrame, per_partition: DataFrame, keys: tuple[str, ...] = ("partition",)) -> DataFrame:
+    """Left join on ``keys``, null-safe.
+
+    A plain join would add a not-null filter on the partition.  Spark pushes that below the
+    aggregations, and every message would be hashed instead of every key.
+    """
+    right = per_partition.select(*[F.col(c).alias(f"_{c}") if c in keys else c for c in per_partition.columns])
+    return partitions.join(right, [partitions[c].eqNullSafe(right[f"_{c}"]) for c in keys], "left").drop(*[f"_{c}" for c in keys])
+
+
 def partition_skew(per_key: DataFrame, n: int = 10, hot_factor: float = 2.0,
                    hot_on: str = "n_messages") -> DataFrame:
     """One row per partition 0..n-1 with key and message counts and skew flags.
@@ -50,7 +60,7 @@ def partition_skew(per_key: DataFrame, n: int = 10, hot_factor: float = 2.0,
     spark = per_key.sparkSession
     counts = per_key.groupBy("partition").agg(
         F.count(F.lit(1)).alias("n_keys"), F.sum("n_messages").alias("n_messages"))
-    full = (partition_range(spark, n).join(counts, "partition", "left")
+    full = (join_to_range(partition_range(spark, n), counts)
             .select("partition",
                     F.coalesce("n_keys", F.lit(0)).cast("bigint").alias("n_keys"),
                     F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages")))

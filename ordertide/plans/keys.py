@@ -103,7 +103,7 @@ def candidate_partition_skew(spark: SparkSession, tables_dir: str, n: int = 10,
     # Every (source, partition), idle partitions included: n rows per source.
     grid = (every.select("source").distinct()
             .select("source", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("partition")))
-    full = (grid.join(counts, ["source", "partition"], "left")
+    full = (skew.join_to_range(grid, counts, ("source", "partition"))
             .withColumn("n_keys", F.coalesce("n_keys", F.lit(0)).cast("bigint")))
     mean = F.sum("n_keys").over(Window.partitionBy("source")) / F.lit(n)
     return full.select(
@@ -121,7 +121,7 @@ def pick_key_per_partition(spark: SparkSession, tables_dir: str, n: int = 10) ->
                                  "key", n)
     best = placed.groupBy("partition").agg(
         F.min(F.struct("proposed_at", "key", "key_hash")).alias("b"))
-    return (skew.partition_range(spark, n).join(best, "partition", "left")
+    return (skew.join_to_range(skew.partition_range(spark, n), best)
             .select("partition", F.col("b.key").alias("candidate"),
                     F.col("b.key_hash").alias("key_hash"), F.col("b.proposed_at").alias("proposed_at")))
 

@@ -122,8 +122,8 @@ def watermark_drop_estimate(spark: SparkSession, tables_dir: str,
                             delays: list[int] | None = None) -> DataFrame:
     """For each candidate watermark delay, the orders a live append stream would drop.
 
-    Replays the topic in send order: an order is dropped when its event time
-    is at or behind the latest event time sent before it, minus the delay.
+    Replays the topic in send order: an order is dropped when its one-minute
+    window ends at or before the latest event time sent before it, minus the delay.
     Complements the lag quantiles when choosing a delay.
     """
     m = quality.timed_messages(tables.messages(spark, tables_dir, spread_out=True), ["timestamp"])

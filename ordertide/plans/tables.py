@@ -48,3 +48,13 @@ def routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status of the topic's partitions."""
     return spark.read.parquet(table_path(tables_dir, "topic_partitions"))
+
+
+def producer_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What producers logged when the topic acknowledged their messages."""
+    return spark.read.parquet(table_path(tables_dir, "producer_receipts"))
+
+
+def consumer_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of positions that consumer groups committed."""
+    return spark.read.parquet(table_path(tables_dir, "consumer_offsets"))

@@ -10,7 +10,8 @@ import pandas as pd
 
 from ordertide.functions.orders import MESSAGE_SCHEMA
 
-TABLES = ["order_messages", "order_drafts", "key_candidates", "partition_routes", "topic_partitions"]
+TABLES = ["order_messages", "order_drafts", "key_candidates", "partition_routes", "topic_partitions",
+          "producer_receipts", "consumer_offsets"]
 
 
 def messages_df(spark, rows):

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ordertide.operators.routing import RoutingTableError
-from ordertide.plans import drafts, keys, quality, routing, totals
+from ordertide.plans import delivery, drafts, keys, quality, routing, totals
 from ordertide.streaming import topic_jobs
 from ordertide.streaming import totals as stream_totals
 
@@ -26,6 +26,9 @@ def odd(data_root):
 
 CHECKED = [
     (totals.minute_totals_backfill, totals.MINUTE_TOTALS_SQL),
+    (totals.late_order_corrections, totals.LATE_ORDER_CORRECTIONS_SQL),
+    (delivery.consumer_group_lag, delivery.CONSUMER_GROUP_LAG_SQL),
+    (delivery.producer_delivery_audit, delivery.PRODUCER_DELIVERY_AUDIT_SQL),
     (totals.customer_order_totals, totals.CUSTOMER_TOTALS_SQL),
     (stream_totals.order_minute_totals_append, stream_totals.MINUTE_TOTALS_APPEND_SQL),
     (topic_jobs.malformed_quarantine_stream, topic_jobs.MALFORMED_QUARANTINE_SQL),
@@ -52,6 +55,6 @@ def test_job_matches_statement_on_odd_rows(spark, odd, job, statement):
 def test_conflicting_pins_stop_routing_jobs(spark, odd):
     problems = {(r.key, r.problem) for r in routing.routing_table_check(spark, odd).collect()}
     assert any(p == "conflicting_partitions" for _, p in problems)
-    for job in (routing.route_keyed_messages, routing.routing_conformance, drafts.publish_order_drafts):
+    for job in (routing.route_keyed_messages, routing.routing_conformance, drafts.publish_order_drafts, delivery.repartition_topic):
         with pytest.raises(RoutingTableError):
             job(spark, odd).count()

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ordertide.plans import drafts, keys, quality, routing, totals
+from ordertide.plans import delivery, drafts, keys, quality, routing, totals
 from ordertide.streaming import publishing, topic_jobs
 from ordertide.plans.sql_common import with_parsed
 from ordertide.streaming import totals as stream_totals
@@ -16,6 +16,10 @@ from helpers import assert_same, duckdb_result
 CHECKED = [
     (totals.customer_order_totals, totals.CUSTOMER_TOTALS_SQL),
     (totals.minute_totals_backfill, totals.MINUTE_TOTALS_SQL),
+    (totals.late_order_corrections, totals.LATE_ORDER_CORRECTIONS_SQL),
+    (delivery.consumer_group_lag, delivery.CONSUMER_GROUP_LAG_SQL),
+    (delivery.producer_delivery_audit, delivery.PRODUCER_DELIVERY_AUDIT_SQL),
+    (delivery.repartition_topic, delivery.REPARTITIONED_TOPIC_SQL),
     (totals.daily_customer_totals, totals.DAILY_TOTALS_SQL),
     (totals.approx_customers_per_minute, totals.CUSTOMERS_PER_MINUTE_SQL),
     (stream_totals.order_minute_totals_stream, totals.MINUTE_TOTALS_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import documents, stored
+from ordertide.operators.joins import broadcast_if_small
 from ordertide.session import run_folder
 
 PERCENT = 80
@@ -96,9 +97,10 @@ def likeliest(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("later").agg(F.min_by("earlier", "unlike").alias("earlier"), (F.min("earlier") != F.max("earlier")).alias("others"))
 
 
-def similar_sets(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def similar_sets(pairs: DataFrame, lines: DataFrame, folder: str, percent: int) -> DataFrame:
     """(set): the later sets of those ``pairs`` whose Jaccard similarity is high enough."""
-    needed = pairs.select(F.col("earlier").alias("set")).union(pairs.select("later")).distinct()
+    pairs = stored(pairs, f"{folder}_pairs")
+    needed, _ = broadcast_if_small(stored(pairs.select(F.col("earlier").alias("set")).union(pairs.select("later")).distinct(), f"{folder}_sets"))
     words = lines.join(needed, "set", "left_semi").groupBy("set").agg(F.first("words").alias("words"))
     both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(words.toDF("earlier", "x"), "earlier").join(words.toDF("later", "y"), "later")
@@ -116,15 +118,15 @@ def repeated_sets(lines: DataFrame, folder: str, percent: int = PERCENT) -> Data
     rare = stored(rare_words(lines, percent), f"{folder}/rare")
     frequent = by_word(rare).where(F.col("word") >= _FREQUENT << _WORD_BITS)
     first = frequent.groupBy("word").agg(F.min(F.struct("doc", "line", "set", "n", "odd0", "odd1", "place")).alias("first")).select("word", "first.*")
-    found = stored(similar_sets(likeliest(likely_pairs(first, frequent, percent)).select("earlier", "later"), lines, percent), f"{folder}/like_first")
+    found = stored(similar_sets(likeliest(likely_pairs(first, frequent, percent)).select("earlier", "later"), lines, f"{folder}/first", percent), f"{folder}/like_first")
     every = by_word(rare)
     nearest = stored(likeliest(likely_pairs(every, by_word(rare.join(found, "set", "left_anti")), percent)), f"{folder}/nearest")
-    found = found.union(stored(similar_sets(nearest.select("earlier", "later"), lines, percent), f"{folder}/found"))
+    found = found.union(stored(similar_sets(nearest.select("earlier", "later"), lines, f"{folder}/nearest", percent), f"{folder}/found"))
     unsure = stored(nearest.where("others").select(F.col("later").alias("set")).join(found, "set", "left_anti"), f"{folder}/unsure")
     if unsure.isEmpty():
         return found
-    pairs = stored(likely_pairs(every, by_word(rare.join(unsure, "set", "left_semi")), percent).select("earlier", "later").distinct(), f"{folder}/pairs")
-    return found.union(similar_sets(pairs, lines, percent))
+    pairs = likely_pairs(every, by_word(rare.join(unsure, "set", "left_semi")), percent).select("earlier", "later").distinct()
+    return found.union(similar_sets(pairs, lines, f"{folder}/unsure", percent))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -144,6 +146,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     gone = (places.join(first.join(again, "set", "left").where("again or times > 1"), "set")
             .where(F.col("again").isNotNull() | ~F.struct("doc_id", "line_no").eqNullSafe(F.col("at")))
             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone")))
+    gone, _ = broadcast_if_small(stored(gone, f"{folder}/gone"))  # if short, texts stay where they are
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line, i: ~F.array_contains(F.coalesce("_gone", F.array().cast("array<int>")), i))
     n = F.coalesce(F.size(split), F.lit(0))

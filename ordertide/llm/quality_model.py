@@ -2,7 +2,7 @@
 
 One view sees a document's text, the other its metadata (source, language, length).  Each is a
 logistic regression.  In every round each view labels the unlabelled documents that it is most
-certain of, and the other view learns from them.  At the end both are calibrated and combined
+certain of, out of all there are, and the other view learns from them.  At the end both are calibrated and combined
 on labelled documents that neither has seen.
 """
 
@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import ALNUM_WORDS, Words, documents, text_pieces
+from ordertide.llm.arrays import ALNUM_WORDS, Words, documents, stored, text_pieces
+from ordertide.session import run_folder
 
+#: Most labelled documents to learn from.
 SAMPLE_ROWS = 12_000
 ROUNDS = 3
-CONFIDENT_SHARE = 0.05
+#: Most documents that a view labels for the other in a round, chosen from all that have no label.
+TAUGHT_ROWS = 600
 VOCABULARY = 4096
 LEAST_ROWS = 4
 _SPACE = 1 << 18
@@ -130,67 +133,104 @@ def _calibrate(x: np.ndarray, y: np.ndarray, steps: int = 50) -> np.ndarray:
     return w
 
 
-def sample_features(docs: DataFrame, labels: DataFrame, rows: int) -> list:
-    """Features of up to ``rows`` random labelled and as many other documents."""
+def known_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, good): 1 if quality is 1 and the document isn't toxic, 0 if one of them says otherwise."""
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     good = F.when((F.col("quality") == 0) | (F.col("toxic") == 1), 0).when((F.col("quality") == 1) & (F.col("toxic") == 0), 1)
-    known = known.select("doc_id", good.alias("good")).where("good is not null and doc_id is not null")
-    pool = docs.where("doc_id is not null").select("doc_id").distinct().join(known, "doc_id", "left_anti")
-    few = lambda t: t.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    chosen = few(known).unionByName(few(pool).withColumn("good", F.lit(-1)))
+    return known.select(F.col("doc_id").cast("long").alias("doc_id"), good.alias("good")).where("good is not null and doc_id is not null")
 
+
+def _columns(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang", "n_chars")
+
+
+def features_of(docs: DataFrame, chosen: DataFrame) -> list:
+    """(doc_id, content, metadata): the features of the ``chosen`` documents, of which there are few."""
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, bounds, data in text_pieces(batches):
             doc, feature = content_features(data, bounds)
             edge = np.searchsorted(doc, np.arange(len(bounds)))
-            yield pa.record_batch([part.column("doc_id"), part.column("good"),
+            yield pa.record_batch([part.column("doc_id"),
                                    pa.array([feature[i:j].astype("<i4").tobytes() for i, j in zip(edge[:-1], edge[1:], strict=True)], pa.binary()),
-                                   pa.array([r.astype("<i4").tobytes() for r in metadata_features(part)], pa.binary())], names=["doc_id", "good", *_VIEWS])
+                                   pa.array([r.astype("<i4").tobytes() for r in metadata_features(part)], pa.binary())], names=["doc_id", *_VIEWS])
+
+    return sorted(_columns(docs).join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi").mapInArrow(read, "doc_id long, content binary, metadata binary").collect())
+
+
+def view_scores(docs: DataFrame, views: tuple[View, ...]) -> DataFrame:
+    """(doc_id, content, metadata): how likely each view thinks every document is good."""
+    shared = docs.sparkSession.sparkContext.broadcast(views)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content, metadata = shared.value
+        for rows, bounds, data in text_pieces(batches):
+            n, meta = rows.num_rows, metadata_features(rows)
+            raw = (content.raw(*content_features(data, bounds, content.weights[:_SPACE] != 0), n),
+                   metadata.raw(np.repeat(np.arange(n), meta.shape[1]), meta.ravel(), n))
+            yield pa.record_batch([rows.column("doc_id"), *[pa.array(_probability(x)) for x in raw]], names=["doc_id", *_VIEWS])
+
+    return _columns(docs).mapInArrow(score, "doc_id long, content double, metadata double")
 
-    columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang", "n_chars")
-    return (columns.join(F.broadcast(chosen), "doc_id").select("doc_id", "good", "text", "source", "lang", "n_chars")
-            .mapInArrow(read, "doc_id long, good int, content binary, metadata binary").collect())
+
+def most_certain(scores: DataFrame, view: str, n_bad: int, n_good: int, taught: dict[int, int]) -> dict[int, int]:
+    """The documents that a view is most certain of and hasn't taught yet, with their labels; ties are broken by a hash."""
+    out = {}
+    for label, n, sure, order in ((0, n_bad, F.col(view) < 0.1, F.asc(view)), (1, n_good, F.col(view) > 0.9, F.desc(view))):
+        found = scores.where(sure).orderBy(order, F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(n + len(taught)).collect()
+        out |= {i: label for i in [r.doc_id for r in found if r.doc_id not in taught][:n]}
+    return out
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, rounds: int = ROUNDS) -> QualityModel:
-    """Co-train on at most ``rows`` labelled and ``rows`` unlabelled documents, chosen by a hash of their ids.
+    """Co-train on at most ``rows`` labelled documents, chosen by a hash of their ids, and on all others.
 
     A document is good if its quality is 1 and it isn't toxic; rows of ``labels`` that leave
-    this open are not used.  Without any good or bad document the model accepts everything.
+    this open are not used.  Without any good or bad document the model accepts everything.  In
+    every round both views score all documents without a label.
     """
-    found = sorted(sample_features(docs, labels, rows), key=lambda r: r.doc_id)
-    label = np.array([r.good for r in found], np.int64)
-    held = (np.array([zlib.crc32(str(r.doc_id).encode()) % 4 for r in found], np.int64) == 0) & (label >= 0)
+    known = known_labels(labels)
+    label_of = dict(known.join(_columns(docs).select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).collect())
+    found = features_of(docs, docs.sparkSession.createDataFrame(list(label_of.items()), "doc_id long, good int"))
+    label = np.array([label_of[r.doc_id] for r in found], np.int64)
+    held = np.array([zlib.crc32(str(r.doc_id).encode()) % 4 for r in found], np.int64) == 0
     if not {0, 1} <= set(label[held]) or not {0, 1} <= set(label[~held]):
-        held[:] = label >= 0  # too few to set any apart
+        held[:] = True  # too few to set any apart
     if not {0, 1} <= set(label):
         return QualityModel((View(), View()), np.array([[0.0, 4.0]] * 2), np.array([0.0, 0.0, 4.0]))
-    sets = []
-    for view in _VIEWS:
-        features = [np.frombuffer(r[view], "<i4") for r in found]
-        sets.append((np.repeat(np.arange(len(found)), [len(x) for x in features]), np.concatenate(features).astype(np.int64)))
-    own = (label >= 0) & ~held if (~held & (label >= 0)).any() else label >= 0
-    taught = [(label.copy(), own.copy()) for _ in _VIEWS]
-    free = label < 0
-    views = tuple(fit_view(*s, *t) for s, t in zip(sets, taught, strict=True))
+    own = ~held if (~held).any() else held
+    taught: list[dict[int, int]] = [{}, {}]  # by each view, for the other
+
+    def fit() -> tuple[View, ...]:
+        return tuple(fit_view(*_entries(found, view), np.array([*label, *[taught[1 - k].get(r.doc_id, -1) for r in found[len(label):]]]),
+                              np.array([*own, *[r.doc_id in taught[1 - k] for r in found[len(label):]]])) for k, view in enumerate(_VIEWS))
+
+    views = fit()
     share_good = label[own].mean()
     for _ in range(rounds):
-        for k, view in enumerate(views):
-            p = _probability(view.raw(*sets[k], len(found)))
-            labels_of, used = taught[1 - k]
-            open_ = np.flatnonzero(free & ~used)
-            ranked = open_[np.argsort(p[open_], kind="stable")]
-            n = CONFIDENT_SHARE * free.sum()
-            low, high = ranked[:int(n * (1 - share_good))], ranked[len(ranked) - int(n * share_good):]
-            for rows_, value in ((low[p[low] < 0.1], 0), (high[p[high] > 0.9], 1)):
-                labels_of[rows_], used[rows_] = value, True
-        views = tuple(fit_view(*s, *t) for s, t in zip(sets, taught, strict=True))
-    raw = [v.raw(*s, len(found))[held] for v, s in zip(views, sets, strict=True)]
+        open_ = view_scores(docs, views).join(known, "doc_id", "left_anti").groupBy("doc_id").agg(*[F.min(v).alias(v) for v in _VIEWS])
+        scores = stored(open_, run_folder(docs.sparkSession, "view_scores"))
+        new = [most_certain(scores, v, int(TAUGHT_ROWS * (1 - share_good)), int(TAUGHT_ROWS * share_good), t) for v, t in zip(_VIEWS, taught, strict=True)]
+        seen = taught[0].keys() | taught[1].keys()
+        for t, more in zip(taught, new, strict=True):
+            t |= more
+        ids = [(i,) for i in (new[0].keys() | new[1].keys()) - seen]
+        if not new[0] and not new[1]:
+            break
+        found += features_of(docs, docs.sparkSession.createDataFrame(ids, "doc_id long"))
+        views = fit()
+    found = found[:len(label)]
+    raw = [v.raw(*_entries(found, name), len(found))[held] for v, name in zip(views, _VIEWS, strict=True)]
     y = label[held].astype(float)
     scale = np.array([_calibrate(x[:, None], y) for x in raw])
     return QualityModel(views, scale, _calibrate(np.column_stack([s[0] * x + s[1] for s, x in zip(scale, raw, strict=True)]), y))
 
 
+def _entries(found: list, view: str) -> tuple[np.ndarray, np.ndarray]:
+    """(row, feature) of one view of some documents."""
+    features = [np.frombuffer(r[view], "<i4") for r in found]
+    return np.repeat(np.arange(len(found)), [len(x) for x in features]), np.concatenate([np.zeros(0, "<i4"), *features]).astype(np.int64)
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with the calibrated score of each view, the combined ``score`` and ``keep``.
 

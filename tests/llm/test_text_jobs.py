@@ -344,6 +344,15 @@ def test_quality_on_held_out_documents(spark, docs, empty):
     assert quality_model.score_quality(empty, accepting).count() == 0
 
 
+def test_views_teach_their_surest_documents_of_all(spark):
+    rows = [(i, (i * 37 % 5000) / 5000, 0.5) for i in range(5000)]
+    scores = spark.createDataFrame(rows, "doc_id long, content double, metadata double").repartition(4)
+    order = [i for i, _, _ in sorted(rows, key=lambda r: r[1])]
+    taught = {order[0]: 0, order[-2]: 1}
+    assert quality_model.most_certain(scores, "content", 3, 2, taught) == {order[1]: 0, order[2]: 0, order[3]: 0, order[-1]: 1, order[-3]: 1}
+    assert quality_model.most_certain(scores, "metadata", 3, 2, {}) == {}
+
+
 def test_lines(spark, docs, empty):
     few = {1000: "four words stand here\nall five words stand there", 1001: "now four words stand here", 1002: "words all there stand",
            1003: "id62423\nid164237"}  # two words with the same 32-bit Murmur3 hash

@@ -12,9 +12,10 @@ BROADCAST_BYTES_LIMIT = 64 << 20
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """Roughly what the rows take in memory: the bytes of their texts, and 16 for every value."""
+    """Roughly what the rows take in memory: the bytes of their texts, and 16 for every value or array element."""
     text = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
-    return df.agg(F.sum(sum(text, F.lit(16 * len(df.columns))).cast("long"))).first()[0] or 0
+    elements = [16 * F.greatest(F.size(c), F.lit(0)) for c, kind in df.dtypes if kind.startswith("array")]
+    return df.agg(F.sum(sum(text + elements, F.lit(16 * len(df.columns))).cast("long"))).first()[0] or 0
 
 
 def broadcast_if_small(small: DataFrame, limit: int = BROADCAST_BYTES_LIMIT) -> tuple[DataFrame, bool]:

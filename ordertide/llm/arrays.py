@@ -22,6 +22,7 @@ PACKED = "bucket int, payload binary"
 NULL_ID = np.iinfo(np.int64).min
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ASCII_SPACE = [9, 10, 11, 12, 13, 32]
 
 
@@ -197,9 +198,18 @@ def deal(rows: DataFrame, n: int) -> DataFrame:
     return rows.repartitionById(n, F.col("bucket"))
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to a new shared folder and read back, so that nothing is computed twice."""
-    df.write.parquet(path)
+def stored(df: DataFrame, path: str, **options: object) -> DataFrame:
+    """``df`` written to a new shared folder and read back, so that nothing is computed twice.
+
+    Its shuffle files aren't needed afterwards, so Spark frees them at once.  ``options`` go to the writer.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

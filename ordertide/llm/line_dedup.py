@@ -139,7 +139,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     compared by 64-bit hashes.  Rows that repeat an id count as one document.
     """
     folder = run_folder(docs.sparkSession, "line_dedup")
-    lines = stored(line_words(docs), f"{folder}/lines")
+    # A file's words repeat, so a dictionary large enough for all of them takes far less room.
+    lines = stored(line_words(docs), f"{folder}/lines", **{"parquet.dictionary.page.size": 1 << 25})
     again = repeated_sets(lines, folder, percent).withColumn("again", F.lit(True))
     places = lines.select("doc_id", "line_no", "set")
     first = places.groupBy("set").agg(F.min(F.struct("doc_id", "line_no")).alias("at"), F.count("*").alias("times"))

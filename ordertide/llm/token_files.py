@@ -30,7 +30,8 @@ END_ID = 0
 SEGMENT_BYTES = 1 << 22
 #: Text encoded at once; a process needs far more memory for it than its size.
 ENCODED_BYTES = 1 << 19
-CACHED_WORDS = 2_000_000
+#: Words that a process remembers, about 100 bytes each.
+CACHED_WORDS = 400_000
 _MARKS = 512
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _WORD = np.isin(np.arange(256), np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", np.uint8))
@@ -60,7 +61,7 @@ class WordEncoder:
 
     def clear(self) -> None:
         self.words = np.zeros(0, np.uint64)
-        self.at = self.size = np.zeros(0, np.int64)
+        self.at = self.size = self.uses = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,9 @@ class WordEncoder:
         one = np.zeros(len(word), np.int64)
         one[of] = np.arange(len(of))
         self.learn(word, raw, start[one], end[one])
-        where = np.searchsorted(self.words, word)[of]
+        known = np.searchsorted(self.words, word)
+        self.uses[known] += 1
+        where = known[of]
         size = self.size[where]
         ids = self.ids[expand(self.at[where], size)]
         doc = np.searchsorted(bounds, start, "right") - 1
@@ -93,24 +96,28 @@ class WordEncoder:
         return out, np.concatenate([[0], np.cumsum(count + 1)])
 
     def learn(self, word: np.ndarray, raw: bytes, start: np.ndarray, end: np.ndarray) -> None:
-        """Encode the words that aren't known yet."""
+        """Encode the words (sorted hashes) that aren't known yet."""
         if len(self.words) + len(word) > CACHED_WORDS:
-            self.clear()
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, word), len(self.words) - 1)
-            new = np.flatnonzero(self.words[at] != word)
-        else:
-            new = np.arange(len(word))
+            self.forget()
+        at = np.searchsorted(self.words, word)
+        new = np.flatnonzero(np.append(self.words, np.uint64(0))[at] != word) if len(self.words) else np.arange(len(word))
         if not len(new):
             return
         texts = [raw[i:j].decode() for i, j in zip(start[new], end[new], strict=True)]
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         size = np.array([len(x) for x in ids], np.int64)
-        at = len(self.ids) + np.cumsum(size) - size
+        self.at = np.insert(self.at, at[new], len(self.ids) + np.cumsum(size) - size)
+        self.size, self.uses = np.insert(self.size, at[new], size), np.insert(self.uses, at[new], 0)
+        self.words = np.insert(self.words, at[new], word[new])
         self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))])
-        words = np.concatenate([self.words, word[new]])
-        order = np.argsort(words, kind="stable")
-        self.words, self.at, self.size = words[order], np.concatenate([self.at, at])[order], np.concatenate([self.size, size])[order]
+
+    def forget(self) -> None:
+        """Keep the words used most often, at most half of what fits."""
+        n = min(len(self.words), CACHED_WORDS // 2)
+        kept = self.uses > max(1, np.partition(self.uses, -n)[-n]) if n else self.uses > 0
+        self.ids = self.ids[expand(self.at[kept], self.size[kept])]
+        self.words, self.size, self.uses = self.words[kept], self.size[kept], self.uses[kept] // 2
+        self.at = np.cumsum(self.size) - self.size
 
 
 @cache

@@ -223,6 +223,18 @@ def test_token_file_round_trip(spark, docs, empty, scratch):
     assert token_files.read_token_index(spark, f"{scratch}/b").count() == 0
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 60)
+    rnd, own = random.Random(2), token_files.WordEncoder(token_files.tokenizer_path())
+    words = ["".join(rnd.choice("abcdé") for _ in range(rnd.randrange(1, 7))) for _ in range(500)]
+    for _ in range(60):
+        text = " ".join(words[int(rnd.random() ** 3 * 500)] for _ in range(rnd.randrange(1, 90)))
+        ids, _ = own.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())]))
+        assert ids.tolist() == [*own.tokenizer.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_single_tokens_are_found_without_decoding():
     ids = (np.arange(3000, dtype=np.uint64) ** 3 % 20_000_000).astype(np.uint32)
     segment = token_files.Segment(token_files.to_segment(np.array([5, 6]), np.array([0, 10, 3000]), ids))

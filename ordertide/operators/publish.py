@@ -56,3 +56,25 @@ def for_broker(messages: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """
     df = messages.repartition(n_tasks, "key") if n_tasks else messages.repartition("key")
     return df.sortWithinPartitions("key", "submitted_at")
+
+
+def slices_for_broker(messages: DataFrame, most: int = 1_000_000, n_tasks: int | None = None) -> list[DataFrame]:
+    """``messages`` in slices of submission time, to be sent one after another, each laid out by ``for_broker``.
+
+    One task must send a key's messages of a slice.  So that a hot key doesn't fill it, slices
+    end wherever a key has about ``most`` messages since the last end.  ``messages`` is read for
+    every slice and should be a stored table.  Messages of one key with equal times stay together.
+    """
+    hot = messages.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+    largest = hot.agg(F.max("n")).first()[0]
+    ends = []
+    if largest:
+        # Every hot key is cut into as many parts as the hottest needs; their ends are merged.
+        parts = -(-largest // most)
+        times = (messages.join(F.broadcast(hot.select("key")), "key", "left_semi").groupBy("key")
+                 .agg(F.percentile_approx(F.unix_micros("submitted_at"), [i / parts for i in range(1, parts)], 100 * parts).alias("ends")))
+        ends = sorted(r.end for r in times.select(F.explode("ends").alias("end")).distinct().collect())
+    at = F.coalesce(F.unix_micros("submitted_at"), F.lit(-1 << 63))
+    bounds = zip([None, *ends], [*ends, None], strict=True)
+    return [for_broker(messages.where((F.lit(True) if low is None else at > low) & (F.lit(True) if high is None else at <= high)), n_tasks)
+            for low, high in bounds]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertide.operators import publish, routing, validation
+from ordertide.operators.joins import stored
 from ordertide.plans import tables
 from ordertide.session import run_folder
 from ordertide.sources import sinks
@@ -35,11 +36,9 @@ def validate_order_drafts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def draft_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draft rows and distinct draft rows per validation outcome ('valid' or a field name)."""
     d = tables.drafts(spark, tables_dir)
-    v = validation.validate_drafts(d).withColumn("outcome", validation.outcome())
-    rows = v.groupBy("outcome").agg(F.count(F.lit(1)).alias("n_rows"))
-    distinct = (v.select("outcome", *d.columns).distinct()
-                .groupBy("outcome").agg(F.count(F.lit(1)).alias("n_distinct")))
-    return rows.join(distinct, "outcome")
+    different = d.groupBy(*d.columns).agg(F.count(F.lit(1)).alias("n"))  # equal rows have one outcome
+    return (validation.validate_drafts(different).groupBy(validation.outcome().alias("outcome"))
+            .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")))
 
 
 def publish_drafts(drafts: DataFrame, routes: DataFrame, out: str, rejected: str,
@@ -56,7 +55,8 @@ def publish_drafts(drafts: DataFrame, routes: DataFrame, out: str, rejected: str
     msgs = publish.routed(validation.encoded_messages(valid), pins, n_pins, n)
     validated.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(rejected)
     if brokers:
-        sinks.kafka_write(publish.for_broker(msgs), brokers, topic)
+        for part in publish.slices_for_broker(stored(msgs, "messages_to_send")):
+            sinks.kafka_write(part, brokers, topic)
     else:
         (publish.in_submission_order(msgs).select(*publish.MESSAGE_OUT)
          .write.mode("append").partitionBy("partition").parquet(out))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertide.functions.orders import MESSAGE_COLUMNS, MESSAGE_SCHEMA, as_text, parse_orders
+from ordertide.functions.orders import MESSAGE_COLUMNS, MESSAGE_SCHEMA, ORDER_FIELDS, ORDER_SCHEMA, as_text, parse_orders
 from ordertide.operators.quality import classified
 from ordertide.session import run_folder
 from ordertide.sources import sinks
@@ -29,6 +29,11 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("fault", T.StringType()),
 ])
 
+ORDER_COLUMNS = [*ORDER_FIELDS, "event_time"]
+
+SPLIT_SCHEMA = T.StructType([*QUARANTINE_SCHEMA.fields, *ORDER_SCHEMA.fields, T.StructField("event_time", T.TimestampType()),
+                             T.StructField("outcome", T.StringType())])
+
 PARTITION_LOAD_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("minute_start", T.TimestampType()),
@@ -69,29 +74,38 @@ def order_stream_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_folder(spark, f"{run}/orders", df.schema)
 
 
-def quarantine(spark: SparkSession, source: TopicSource, quarantine_dir: str, orders_dir: str,
-               checkpoint: str, trigger: dict | None = None) -> None:
-    """Splits the topic: faulty messages (with their fault) and fault-free parsed orders.
+def quarantine(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,
+               trigger: dict | None = None) -> None:
+    """Splits the topic in one pass: each message is read and parsed once.
 
-    Two queries read the same source, each with its own exactly-once file
-    sink and checkpoint, so a restart of either adds no duplicates.
+    ``out`` is one table in two folders: ``outcome=faulty`` has messages as they were, with their
+    fault, and ``outcome=usable`` the parsed orders of all others.  One sink writes both, so a
+    batch that is replayed after a restart adds nothing to either.
     """
     msgs = classified(stream_messages(spark, source), ["partition", "offset", "key"])
-    bad = msgs.where(F.col("fault") != "ok").select("partition", "offset", "key", "value", "fault")
-    good = (msgs.where(F.col("fault") == "ok").withColumn("key", as_text("key"))
-            .select(*PARSED_COLUMNS))
-    q1 = sinks.folder_sink(bad, quarantine_dir, f"{checkpoint}/quarantine", trigger=trigger)
-    q2 = sinks.folder_sink(good, orders_dir, f"{checkpoint}/orders", trigger=trigger)
-    sinks.await_caught_up(q1)
-    sinks.await_caught_up(q2)
+    usable = F.col("fault") == "ok"
+    rows = msgs.select("partition", "offset", "key", F.when(~usable, F.col("value")).alias("value"), "fault",
+                       *[F.when(usable, F.col(c)).alias(c) for c in ORDER_COLUMNS],
+                       F.when(usable, "usable").otherwise("faulty").alias("outcome"))
+    sinks.await_caught_up(sinks.folder_sink(rows, out, checkpoint, ["outcome"], trigger))
+
+
+def faulty_messages(spark: SparkSession, out: str) -> DataFrame:
+    """The messages that ``quarantine`` set aside, with their fault."""
+    return sinks.read_folder(spark, out, SPLIT_SCHEMA).where("outcome = 'faulty'").select(*QUARANTINE_SCHEMA.fieldNames())
+
+
+def usable_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The orders that ``quarantine`` passed on."""
+    rows = sinks.read_folder(spark, out, SPLIT_SCHEMA).where("outcome = 'usable'")
+    return rows.withColumn("key", as_text("key")).select(*PARSED_COLUMNS)
 
 
 def malformed_quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine folder: every message the aggregation would lose or half-count."""
+    """Every message the aggregation would lose or half-count, set aside with its fault; usable orders are stored apart."""
     run = run_folder(spark, "malformed_quarantine_stream")
-    quarantine(spark, topic_of(spark, tables_dir), f"{run}/quarantine", f"{run}/orders",
-               f"{run}/checkpoint")
-    return sinks.read_folder(spark, f"{run}/quarantine", QUARANTINE_SCHEMA)
+    quarantine(spark, topic_of(spark, tables_dir), f"{run}/split", f"{run}/checkpoint")
+    return faulty_messages(spark, f"{run}/split")
 
 
 def partition_load(spark: SparkSession, source: TopicSource, out: str, checkpoint: str,

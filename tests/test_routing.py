@@ -119,6 +119,26 @@ def test_publish_layouts_keep_each_customers_order(spark):
     assert all(len(t) == 1 for t in one_writer.values())
 
 
+def test_a_hot_key_is_sent_in_slices(spark):
+    from ordertide.operators import publish
+    rows = [(b"hot" if i % 3 else f"k{i % 50}".encode(), str(i).encode(), 0, T0 + dt.timedelta(seconds=i * 7919 % 6000)) for i in range(6000)]
+    msgs = spark.createDataFrame([*rows, (b"hot", b"no time", 0, None)], "key binary, value binary, partition int, submitted_at timestamp")
+    slices = publish.slices_for_broker(msgs, most=500, n_tasks=4)
+    assert len(slices) == 9
+    sent, last = [], {}
+    for part in slices:
+        own = part.withColumn("task", F.spark_partition_id()).withColumn("pos", F.monotonically_increasing_id()).collect()
+        hot = [r for r in own if bytes(r.key) == b"hot"]
+        assert len(hot) <= 550 and len({r.task for r in hot}) == 1
+        for r in sorted(own, key=lambda r: r.pos):
+            time = r.submitted_at or dt.datetime.min
+            assert last.get(bytes(r.key), dt.datetime.min) <= time
+            last[bytes(r.key)] = time
+        sent += [bytes(r.value) for r in own]
+    assert sorted(sent) == sorted([*(r[1] for r in rows), b"no time"])
+    assert len(publish.slices_for_broker(msgs, most=10_000)) == 1
+
+
 def test_lookup_and_row_by_row_routing_agree(spark):
     routes = routes_df(spark, [("CUS_50", 0, "pin"), ("CUS_7", 4, "pin")])
     rnd = __import__("random").Random(9)

@@ -106,10 +106,24 @@ def test_quarantine_restart_adds_no_duplicates(spark, scratch):
         messages_df(spark, [r]).coalesce(1).write.mode("append").parquet(feed)
         time.sleep(0.05)
         topic_jobs.quarantine(spark, TopicSource.files(feed, max_per_trigger=1),
-                              f"{scratch}/q", f"{scratch}/ok", f"{scratch}/ckpt")
-    q = {r.offset: r.fault for r in spark.read.parquet(f"{scratch}/q").collect()}
-    assert q == {0: "unreadable", 2: "no_event_time", 3: "unreadable"}
-    assert [r.offset for r in spark.read.parquet(f"{scratch}/ok").collect()] == [1]
+                              f"{scratch}/split", f"{scratch}/ckpt")
+    faulty = topic_jobs.faulty_messages(spark, f"{scratch}/split").collect()
+    assert sorted((r.offset, r.fault) for r in faulty) == [(0, "unreadable"), (2, "no_event_time"), (3, "unreadable")]
+    assert {r.offset: r.value and bytes(r.value).decode() for r in faulty} == {i: rows[i][1] for i in (0, 2, 3)}
+    usable = topic_jobs.usable_orders(spark, f"{scratch}/split").collect()
+    assert [(r.offset, r.key, r.order_id, r.amount) for r in usable] == [(1, "C", 1, 1.0)]
+
+
+def test_one_query_splits_the_topic(spark, scratch):
+    write_batch(spark, f"{scratch}/feed", BATCHES[0], 0)
+    seen = []
+    original = topic_jobs.sinks.await_caught_up
+    try:
+        topic_jobs.sinks.await_caught_up = lambda q: seen.append(original(q)) or q
+        topic_jobs.quarantine(spark, TopicSource.files(f"{scratch}/feed"), f"{scratch}/split", f"{scratch}/ckpt")
+    finally:
+        topic_jobs.sinks.await_caught_up = original
+    assert len(seen) == 1 and sum(p["numInputRows"] for p in seen[0].recentProgress) == len(BATCHES[0])
 
 
 def test_restart_keeps_the_shuffle_layout_of_the_first_run(spark, scratch):

@@ -156,7 +156,7 @@ def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for _, bounds, data in text_pieces(batches, 1 << 21):
+        for _, bounds, data in text_pieces(batches, 1 << 19):
             shingles, edges = shingle_sets(data, bounds, width)
             key = set_keys(shingles, edges)
             new = np.zeros(len(key), bool)  # copies within a task send their set once

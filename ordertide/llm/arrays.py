@@ -22,7 +22,9 @@ PACKED = "bucket int, payload binary"
 NULL_ID = np.iinfo(np.int64).min
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings while a result is stored: its shuffle files aren't needed afterwards, so Spark frees
+#: them at once, and texts go to Python a few megabytes at a time.
+_WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _ASCII_SPACE = [9, 10, 11, 12, 13, 32]
 
 
@@ -201,15 +203,17 @@ def deal(rows: DataFrame, n: int) -> DataFrame:
 def stored(df: DataFrame, path: str, **options: object) -> DataFrame:
     """``df`` written to a new shared folder and read back, so that nothing is computed twice.
 
-    Its shuffle files aren't needed afterwards, so Spark frees them at once.  ``options`` go to the writer.
+    ``options`` go to the writer.
     """
     conf = df.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
+    before = {k: conf.get(k) for k in _WHILE_STORING}
     try:
+        for k, v in _WHILE_STORING.items():
+            conf.set(k, v)
         df.write.options(**options).parquet(path)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        for k, v in before.items():
+            conf.set(k, v)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

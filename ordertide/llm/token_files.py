@@ -104,12 +104,14 @@ class WordEncoder:
         if not len(new):
             return
         texts = [raw[i:j].decode() for i, j in zip(start[new], end[new], strict=True)]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # An encoding takes far more memory than its ids, so few are held at a time.
+        ids = [np.array(e.ids, np.uint32) for i in range(0, len(texts), 2048)
+               for e in self.tokenizer.encode_batch_fast(texts[i:i + 2048], add_special_tokens=False)]
         size = np.array([len(x) for x in ids], np.int64)
         self.at = np.insert(self.at, at[new], len(self.ids) + np.cumsum(size) - size)
         self.size, self.uses = np.insert(self.size, at[new], size), np.insert(self.uses, at[new], 0)
         self.words = np.insert(self.words, at[new], word[new])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(size.sum()))])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def forget(self) -> None:
         """Keep the words used most often, at most half of what fits."""

@@ -15,7 +15,7 @@ from helpers import messages_df
 
 T0 = dt.datetime(2025, 9, 22, 19, 30, 0)
 
-# Nine made-up sample orders of one minute (customer ids quoted, so they are JSON).
+# Nine published sample orders of one minute (customer ids quoted, so they are JSON).
 SAMPLE = [
     '{"order_id":4444,"customer_id":"CUS_98LKLSKX","amount":608.21,"timestamp":"2025-09-22T19:27:05.425770"}',
     '{"order_id":3560,"customer_id":"CUS_98LKLSKX","amount":204.67,"timestamp":"2025-09-22T19:27:11.433860"}',

@@ -8,6 +8,9 @@ compared.  Built-in functions only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,8 @@ _BUCKETS = 1 << 18
 _FREQUENT = 9
 #: A rare word is stored as its rarity and this many bits of its hash.
 _WORD_BITS = 56
+#: Rare words are joined in so many steps, as the shuffle files of each only last until it ends.
+_STEPS = 4
 
 
 def _computed(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -77,7 +82,7 @@ def by_word(sets: DataFrame) -> DataFrame:
 
 
 def likely_pairs(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
-    """(earlier, later, unlike): sets that share a rare word and that no filter rules out.
+    """(earlier, later, unlike, others): sets that share a rare word and that no filter rules out.
 
     Nothing before the first shared word agrees, so the shorter remainder from there must hold
     enough words; so must what the parities leave.
@@ -89,12 +94,20 @@ def likely_pairs(earlier: DataFrame, later: DataFrame, percent: int) -> DataFram
     before = (F.col("a.doc") < F.col("b.doc")) | ((F.col("a.doc") == F.col("b.doc")) & (F.col("a.line") < F.col("b.line")))
     return (a.join(b, (F.col("a.word") == F.col("b.word")) & (rest * (100 + percent) >= total * percent)
                    & ((total - unlike) * (100 + percent) >= 2 * total * percent) & before)
-            .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"), unlike.alias("unlike")))
+            .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"), unlike.alias("unlike"), F.lit(False).alias("others")))
 
 
 def likeliest(pairs: DataFrame) -> DataFrame:
-    """(later, earlier, others): the likeliest earlier set of each later one, and whether there are others."""
-    return pairs.groupBy("later").agg(F.min_by("earlier", "unlike").alias("earlier"), (F.min("earlier") != F.max("earlier")).alias("others"))
+    """``pairs`` with only the likeliest earlier set of each later one, and whether there are ``others``."""
+    others = F.bool_or("others") | (F.min("earlier") != F.max("earlier"))
+    return pairs.groupBy("later").agg(F.min_by("earlier", "unlike").alias("earlier"), F.min("unlike").alias("unlike"), others.alias("others"))
+
+
+def stepwise(earlier: DataFrame, later: DataFrame, percent: int, path: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``combine`` over all likely pairs, which are found and combined for one share of the words after another."""
+    share = F.pmod("word", F.lit(_STEPS))
+    found = [stored(combine(likely_pairs(earlier.where(share == k), later.where(share == k), percent)), f"{path}_{k}") for k in range(_STEPS)]
+    return combine(reduce(DataFrame.unionByName, found))
 
 
 def similar_sets(pairs: DataFrame, lines: DataFrame, folder: str, percent: int) -> DataFrame:
@@ -119,13 +132,14 @@ def repeated_sets(lines: DataFrame, folder: str, percent: int = PERCENT) -> Data
     frequent = by_word(rare).where(F.col("word") >= _FREQUENT << _WORD_BITS)
     first = frequent.groupBy("word").agg(F.min(F.struct("doc", "line", "set", "n", "odd0", "odd1", "place")).alias("first")).select("word", "first.*")
     found = stored(similar_sets(likeliest(likely_pairs(first, frequent, percent)).select("earlier", "later"), lines, f"{folder}/first", percent), f"{folder}/like_first")
-    every = by_word(rare)
-    nearest = stored(likeliest(likely_pairs(every, by_word(rare.join(found, "set", "left_anti")), percent)), f"{folder}/nearest")
+    every, open_ = by_word(rare), rare.join(broadcast_if_small(found)[0], "set", "left_anti")
+    nearest = stored(stepwise(every, by_word(open_), percent, f"{folder}/near", likeliest), f"{folder}/nearest")
     found = found.union(stored(similar_sets(nearest.select("earlier", "later"), lines, f"{folder}/nearest", percent), f"{folder}/found"))
     unsure = stored(nearest.where("others").select(F.col("later").alias("set")).join(found, "set", "left_anti"), f"{folder}/unsure")
     if unsure.isEmpty():
         return found
-    pairs = likely_pairs(every, by_word(rare.join(unsure, "set", "left_semi")), percent).select("earlier", "later").distinct()
+    open_ = rare.join(broadcast_if_small(unsure)[0], "set", "left_semi")
+    pairs = stepwise(every, by_word(open_), percent, f"{folder}/all", lambda found: found.select("earlier", "later").distinct())
     return found.union(similar_sets(pairs, lines, f"{folder}/unsure", percent))
 
 

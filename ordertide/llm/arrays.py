@@ -8,8 +8,9 @@ sending task and receiving partition, instead of one row per number.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -183,6 +184,23 @@ def packed_batches(rows: Iterable[tuple[int, bytes]], size: int = 1 << 23) -> It
         yield pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "payload": pa.array(payloads, pa.binary())})
 
 
+def tidy(step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``step``, a function for ``mapInArrow``, which hands freed memory back to the system when it is done.
+
+    Python processes outlive tasks, and what one holds without use is missing in the next.
+    """
+
+    @wraps(step)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+        if trim:
+            trim(0)
+
+    return run
+
+
 def payloads_of(batches: Iterable[pa.RecordBatch], name: str = "payload") -> Iterator[bytes]:
     for b in batches:
         for x in b.column(name):

@@ -27,6 +27,7 @@ from ordertide.llm.arrays import (
     payloads_of,
     starts_of,
     text_pieces,
+    tidy,
     unpack,
 )
 from ordertide.llm.repeats import (
@@ -52,6 +53,7 @@ def repeated_suffixes(docs: DataFrame, found: DataFrame, width: int) -> DataFram
     """Windows inside open paths that also start earlier, by sorting the suffixes that start there."""
     n = bucket_count(docs.sparkSession)
 
+    @tidy
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows_of() -> Iterator[tuple[int, bytes]]:
             for rows, bounds, data in text_pieces(batches, 1 << 22):
@@ -69,6 +71,7 @@ def repeated_suffixes(docs: DataFrame, found: DataFrame, width: int) -> DataFram
 
         yield from packed_batches(rows_of())
 
+    @tidy
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heads, texts = [], [np.zeros(0, np.uint8)]
         for p in payloads_of(batches):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import ALNUM_WORDS, PrefixHash, Words, documents, expand, pack, text_pieces, unpack
+from ordertide.llm.arrays import ALNUM_WORDS, PrefixHash, Words, documents, expand, pack, text_pieces, tidy, unpack
 from ordertide.llm.repeats import stretches
 
 WINDOW_WORDS = 13
@@ -104,6 +104,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
         shared = docs.sparkSession.sparkContext.broadcast(index_benchmark([tuple(r) for r in part.collect()], width))
 
+        @tidy
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
             for rows, bounds, data in text_pieces(batches, 1 << 20):
@@ -135,6 +136,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORD
             .withColumn("_times", F.explode("_times")).drop("_times"))
 
 
+@tidy
 def _summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         hit, longest, at, n_items, digest = [], [], [], [], []

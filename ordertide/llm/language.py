@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import documents, expand, text_pieces
+from ordertide.llm.arrays import documents, expand, text_pieces, tidy
 
 UNKNOWN = "und"
 SAMPLE_TEXTS = 48
@@ -158,6 +158,7 @@ def predict_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(languages)
     kept = [f for f in docs.schema.fields if f.name not in ("text", "lang_pred", "score")]
 
+    @tidy
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*[g.name for g in known], UNKNOWN], object)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import NULL_ID, documents
+from ordertide.llm.arrays import NULL_ID, documents, tidy
 from ordertide.llm.token_files import encoded_runs, tokenizer_path
 
 CAPACITY = 2048
@@ -119,6 +119,7 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     sequence.  A null text is empty and has the end id only; repeated rows are packed each.
     Sequence ids are unique, with gaps.
     """
+    @tidy
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = TaskContext.get().partitionId() << 33
         for doc_ids, bounds, ids in encoded_runs(batches, tokenizer, end_id, PACKED_BYTES):

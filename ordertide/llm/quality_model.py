@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import ALNUM_WORDS, Words, documents, stored, text_pieces
+from ordertide.llm.arrays import ALNUM_WORDS, Words, documents, stored, text_pieces, tidy
 from ordertide.session import run_folder
 
 #: Most labelled documents to learn from.
@@ -146,6 +146,7 @@ def _columns(docs: DataFrame) -> DataFrame:
 
 def features_of(docs: DataFrame, chosen: DataFrame) -> list:
     """(doc_id, content, metadata): the features of the ``chosen`` documents, of which there are few."""
+    @tidy
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, bounds, data in text_pieces(batches):
             doc, feature = content_features(data, bounds)
@@ -161,6 +162,7 @@ def view_scores(docs: DataFrame, views: tuple[View, ...]) -> DataFrame:
     """(doc_id, content, metadata): how likely each view thinks every document is good."""
     shared = docs.sparkSession.sparkContext.broadcast(views)
 
+    @tidy
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, metadata = shared.value
         for rows, bounds, data in text_pieces(batches):
@@ -241,6 +243,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     kept = [f for f in docs.schema.fields if f.name not in SCORES]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    @tidy
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         known = m.views[0].weights[:_SPACE] != 0

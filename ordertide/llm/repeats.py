@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import (
-    PACKED,
     NULL_ID,
+    PACKED,
     PrefixHash,
     Words,
     bucket_count,
@@ -40,6 +40,7 @@ from ordertide.llm.arrays import (
     starts_of,
     stored,
     text_pieces,
+    tidy,
     unpack,
 )
 
@@ -139,6 +140,7 @@ def span_rows(doc: np.ndarray, start: np.ndarray, size: np.ndarray, seed: np.nda
 def per_document(spans: DataFrame, n: int) -> DataFrame:
     """One row per document: its repeated stretches and its open paths, packed."""
 
+    @tidy
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc, start, size, seed = unpack(payloads_of(batches), _SPAN)
         order = np.lexsort((start, doc))
@@ -168,6 +170,7 @@ def compare_paths(docs: DataFrame, kind: Passages, folder: str) -> DataFrame:
     """Per document (one row per partition that knows of it): repeated stretches and open paths."""
     n = bucket_count(docs.sparkSession)
 
+    @tidy
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in _PATH]
         for rows, bounds, data in text_pieces(batches):
@@ -186,6 +189,7 @@ def compare_paths(docs: DataFrame, kind: Passages, folder: str) -> DataFrame:
         d, s, e = stretches(doc[gone], start[gone].astype(np.int64), start[gone].astype(np.int64) + count[gone] + kind.width - 1)
         yield from packed_batches(by_bucket(d % n, [np.zeros(len(d), "<u8"), np.zeros(len(d), "<u8"), d, s.astype("<i4"), -(e - s).astype("<i4")], n))
 
+    @tidy
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seed, content, doc, start, count = unpack(payloads_of(batches), _PATH)
         known = count < 0

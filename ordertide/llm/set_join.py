@@ -34,6 +34,7 @@ from ordertide.llm.arrays import (
     starts_of,
     stored,
     text_pieces,
+    tidy,
     unpack,
 )
 from ordertide.llm.components import components
@@ -133,6 +134,7 @@ def document_sets(docs: DataFrame, width: int) -> DataFrame:
     ``text_key`` stands for a missing id.
     """
 
+    @tidy
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, data in text_pieces(batches):
             shingles, edges = shingle_sets(data, bounds, width)
@@ -154,6 +156,7 @@ def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """(group, set): sets that share a signature.  Signatures with the same sets make one group."""
     n = bucket_count(docs.sparkSession)
 
+    @tidy
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
         for _, bounds, data in text_pieces(batches, 1 << 19):
@@ -170,6 +173,7 @@ def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
             owner, found = owner[order], found[order]
             yield from packed_batches(by_bucket((found >> np.uint64(32)).astype(np.int64) % n, [found.astype("<u4"), key[owner]], n))
 
+    @tidy
     def group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, key = unpack(payloads_of(batches), _SIGNATURE)
         order = np.lexsort((key, found))
@@ -206,12 +210,14 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) ->
     if size_in_bytes(uses) <= _LIST_BYTES:
         needed = F.broadcast(needed)
 
+    @tidy
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, bounds, data in text_pieces(batches):
             shingles, edges = shingle_sets(data, bounds, width)
             yield pa.record_batch({"set": pa.array(set_keys(shingles, edges)), "wanted": rows.column("set"), "uses": rows.column("uses"),
                                    "shingles": pa.array([shingles[i:j].tobytes() for i, j in zip(edges[:-1], edges[1:])], pa.binary())})
 
+    @tidy
     def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub, own = None, np.zeros(0, np.uint64)
         for batch in batches:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordertide.llm.arrays import PrefixHash, bucket_count, byte_values, documents, expand, ids_of, text_pieces
+from ordertide.llm.arrays import PrefixHash, bucket_count, byte_values, documents, expand, ids_of, text_pieces, tidy
 from ordertide.session import run_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -206,6 +206,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, order: list[str
     """
     order = order or ["doc_id"]
 
+    @tidy
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, before = TaskContext.get().partitionId(), 0
         for doc_ids, bounds, ids in encoded_runs(batches, tokenizer):
@@ -222,6 +223,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, order: list[str
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """Read a token file back: where each document starts, how many ids it has and their checksum."""
 
+    @tidy
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, before, segment in zip(*(batch.column(c) for c in ("shard", "before", "segment")), strict=True):

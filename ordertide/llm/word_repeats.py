@@ -29,6 +29,7 @@ from ordertide.llm.arrays import (
     payloads_of,
     starts_of,
     text_pieces,
+    tidy,
     unpack,
 )
 from ordertide.llm.repeats import (
@@ -60,6 +61,7 @@ def repeated_edges(docs: DataFrame, found: DataFrame, width: int) -> DataFrame:
     """Windows inside open paths that a document with a smaller id holds as well."""
     n = bucket_count(docs.sparkSession)
 
+    @tidy
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in _EDGE]
         for rows, bounds, data in text_pieces(batches):
@@ -79,6 +81,7 @@ def repeated_edges(docs: DataFrame, found: DataFrame, width: int) -> DataFrame:
         bucket = np.concatenate([edge[kept] % np.uint64(n), (doc[gone] % n).astype(np.uint64)]).astype(np.int64)
         yield from packed_batches(by_bucket(bucket, columns, n))
 
+    @tidy
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edge, doc, start = unpack(payloads_of(batches), _EDGE)
         known = edge == 0

@@ -101,6 +101,28 @@ def is_json_object(value: Column | str) -> Column:
     return F.get(F.transform(F.array(_read(value)), _is_one_object), 0)
 
 
+def field_types(value: Column | str) -> Column:
+    """(field, json_type) of each field of the value itself; null unless the value is one JSON object.
+
+    Types are 'string', 'number', 'boolean', 'null', 'object' and 'array', as written.  Spark can't
+    read an object that repeats a name inside one of its fields, so such a value gives null too,
+    unless the session sets ``spark.sql.variant.allowDuplicateKeys``.
+    """
+    def json_type(field: Column) -> Column:
+        kind = F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
+        named = F.when(kind == "VOID", "null")
+        for name in ("string", "boolean", "object", "array"):
+            named = named.when(kind.startswith(name.upper()), name)
+        return named.otherwise("number")
+
+    def types(read: Column) -> Column:
+        one = (F.size(read) == 2) & F.get(read, 1)["_end"].isNotNull()
+        return F.when(one, F.transform(F.map_entries(F.get(read, 0)), lambda e: F.struct(e["key"].alias("field"), json_type(e["value"]).alias("json_type"))))
+
+    marked = F.concat(F.lit("["), as_text(value), F.lit(',{"_end":true}]'))
+    return F.get(F.transform(F.array(F.from_json(marked, "array<map<string, variant>>", _STRICT)), types), 0)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Key and value bytes as text, message metadata dropped."""
     return messages.select(as_text("key").alias("key"), as_text("value").alias("value"))

@@ -13,7 +13,7 @@ per (window, customer) per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["window_start", "window_end", "customer_id", "client_orders", "client_amount"]
@@ -63,3 +63,30 @@ def flatten_window(df: DataFrame) -> DataFrame:
 def minute_totals(orders: DataFrame, size: str = "1 minute", slide: str | None = None) -> DataFrame:
     """Windowed totals in the flat result layout."""
     return flatten_window(window_totals(orders, size, slide)).select(*RESULT_COLUMNS)
+
+
+def recent_totals(orders: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Orders with what their customer ordered in the ``seconds`` up to and including them.
+
+    Adds ``recent_orders`` (non-null ids) and ``recent_amount`` (null if no order has one).
+    Orders without a customer or a time are left out.
+
+    Time is cut into spans of that length.  What counts for an order lies in its own span, up to
+    it, and in the span before.  Earlier orders are therefore moved one span on, where those that
+    still count lie ahead of it.  So a busy customer's orders spread over tasks by span, and each
+    is added up once, however many the time holds.
+    """
+    span = seconds * 1_000_000
+    at = F.unix_micros("timestamp")
+    moved = F.explode(F.array(*[F.struct((at + k * span).alias("at"), F.lit(k).alias("spans_on")) for k in (0, 1)]))
+    rows = (orders.where("customer_id is not null and timestamp is not null").select("*", moved.alias("_m"))
+            .withColumn("_span", F.col("_m.at") - F.pmod("_m.at", F.lit(span))))
+    customer = Window.partitionBy("customer_id", "_span")
+    until = customer.orderBy("_m.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = customer.orderBy(F.desc("_m.at")).rangeBetween(Window.unboundedPreceding, -1)
+    own = F.col("_m.spans_on") == 0
+    amounts = [F.sum(F.when(own, F.col("amount"))).over(until), F.sum(F.when(~own, F.col("amount"))).over(ahead)]
+    either = F.when(F.coalesce(*amounts).isNotNull(), sum((F.coalesce(a, F.lit(0.0)) for a in amounts), F.lit(0.0)))
+    return (rows.withColumns({
+        "recent_orders": F.count(F.when(own, F.col("order_id"))).over(until) + F.count(F.when(~own, F.col("order_id"))).over(ahead),
+        "recent_amount": either}).where(own).drop("_m", "_span"))

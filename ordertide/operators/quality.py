@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertide.functions.orders import parse_orders, readable_object
+from ordertide.functions.orders import field_types, parse_orders, readable_object
 from ordertide.operators.joins import stored
 
 # Offsets per bucket for the ordered checks.
@@ -233,3 +233,14 @@ def watermark_drops(timed: DataFrame, delays_seconds: list[int],
                     F.when(F.col("n_timed") > 0, F.col("n_dropped") / F.col("n_timed"))
                     .alias("drop_share")))
 
+
+
+def field_profile(messages: DataFrame) -> DataFrame:
+    """(field, json_type, n_messages, first_sent_at, last_sent_at) of the fields that payloads carry.
+
+    Only values that are one JSON object count, and only their own fields, not those inside
+    them.  A message counts once for each type that it gives a field, even if it repeats it.
+    """
+    counted = messages.select("timestamp", F.explode(F.array_distinct(field_types("value"))).alias("f"))
+    return counted.groupBy("f.field", "f.json_type").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.min("timestamp").alias("first_sent_at"), F.max("timestamp").alias("last_sent_at"))

@@ -131,6 +131,14 @@ def watermark_drop_estimate(spark: SparkSession, tables_dir: str,
                                    delays or WATERMARK_DELAYS)
 
 
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields and JSON types that payloads carry, how often and since when.
+
+    Shows producers that change the order format before their orders go uncounted.
+    """
+    return quality.field_profile(tables.messages(spark, tables_dir, spread_out=True))
+
+
 # Checking statements (DuckDB) of what the jobs above return; see ``sql_common``.
 PAYLOAD_FAULT_REPORT_SQL = with_parsed(f"""
 SELECT partition, {FAULT} AS fault, count(*) AS n_messages FROM parsed GROUP BY ALL
@@ -192,3 +200,14 @@ SELECT d.delay_seconds::INTEGER AS delay_seconds, count(*) AS n_timed,
        count(*) FILTER (WHERE (e // 60000000 + 1) * 60000000 <= mark - d.delay_seconds::BIGINT * 1000000) / count(*) AS drop_share
 FROM w, d GROUP BY d.delay_seconds
 """)
+
+PAYLOAD_FIELD_PROFILE_SQL = with_parsed("""
+, fields AS (
+  SELECT DISTINCT p.partition, p."offset", p.send_time, j.key AS field,
+         CASE j.type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                     WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM parsed p, json_each(CASE WHEN p.is_object THEN p.v END) j
+)
+SELECT field, json_type, count(*) AS n_messages, min(send_time) AS first_sent_at, max(send_time) AS last_sent_at
+FROM fields GROUP BY ALL
+""")

@@ -17,6 +17,7 @@ CHECKED = [
     (totals.customer_order_totals, totals.CUSTOMER_TOTALS_SQL),
     (totals.minute_totals_backfill, totals.MINUTE_TOTALS_SQL),
     (totals.late_order_corrections, totals.LATE_ORDER_CORRECTIONS_SQL),
+    (totals.order_velocity, totals.ORDER_VELOCITY_SQL),
     (delivery.consumer_group_lag, delivery.CONSUMER_GROUP_LAG_SQL),
     (delivery.producer_delivery_audit, delivery.PRODUCER_DELIVERY_AUDIT_SQL),
     (delivery.repartition_topic, delivery.REPARTITIONED_TOPIC_SQL),
@@ -52,6 +53,7 @@ CHECKED = [
     (routing.routing_conformance, routing.ROUTING_CONFORMANCE_SQL),
     (routing.route_usage_report, routing.ROUTE_USAGE_REPORT_SQL),
     (quality.payload_fault_report, quality.PAYLOAD_FAULT_REPORT_SQL),
+    (quality.payload_field_profile, quality.PAYLOAD_FIELD_PROFILE_SQL),
     (quality.event_time_quality, quality.EVENT_TIME_QUALITY_SQL),
     (quality.late_arrival_profile, quality.LATE_ARRIVAL_PROFILE_SQL),
     (quality.key_order_check, quality.KEY_ORDER_CHECK_SQL),

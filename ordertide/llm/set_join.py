@@ -5,6 +5,10 @@ differ in at most d shingles.  Shingles are dealt by hash to more than d parts;
 one part is the same in both sets, and its hash is a signature that they share.  Sets are
 compared only if they share a signature.
 
+Most sets fill more parts than that takes, so similar ones share several signatures.  Each set
+then does without its most common ones, as far as one that similar sets share is sure to be left.
+Otherwise all texts that hold some common phrase would be compared with each other.
+
 Groups of near copies are joined through their best connected member, not in all pairs.  Only
 sets that stay apart although they share a signature are compared one by one.
 """
@@ -15,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordertide.llm.arrays import (
@@ -47,7 +51,7 @@ _SPARE = 4
 _PARITIES = 2048
 _CHUNK = 500
 _LIST_BYTES = 16 << 20
-_SIGNATURE = ["<u4", "<i8"]
+_SIGNATURE = ["<u4", "<i8", "u1"]
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,17 +101,25 @@ def part_count(low: np.ndarray, differ: np.ndarray) -> np.ndarray:
 
 
 def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(set, signature) for the sets of a piece.
+    """(set, signature) for the sets of a piece."""
+    return signatures_to_spare(shingles, bounds, percent)[:2]
+
+
+def signatures_to_spare(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(set, signature) for the sets of a piece, and how many signatures each set can spare.
 
     A set takes part in its own band and the next, so it meets the sets of both neighbours.  A
     part that is empty in both sets says nothing, hence more parts than the number of
-    differences.  Sets with too many empty parts for that share one further signature.
+    differences.  Sets with too many empty parts for that share one further signature.  A set that
+    fills more parts than there are differences has the surplus in common with every similar set,
+    so it can spare all but one of these.
     """
     size = np.diff(bounds)
     limits = size_bands(int(size.max(initial=0)), percent)
     own = np.searchsorted(limits, size, "right") - 1
     mixed = mix(shingles)
     sets, found = [], []
+    spare = np.full(len(size), 255)
     for band in (own, own + 1):
         top = np.append(limits, limits[-1] * 100 // percent + 1)[np.minimum(band + 1, len(limits))] - 1
         differ = 2 * top * (100 - percent) // (100 + percent)
@@ -121,11 +133,13 @@ def signatures(shingles: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
         owner = np.repeat(np.arange(len(size)), parts)
         number = np.arange(len(total)) - base[owner]
         full = total != 0
-        sparse = np.flatnonzero((parts > 0) & (parts - np.bincount(owner[full], minlength=len(size)) >= parts - differ))
+        surplus = np.bincount(owner[full], minlength=len(size)) - differ
+        spare = np.where(parts > 0, np.minimum(spare, np.maximum(surplus - 1, 0)), spare)
+        sparse = np.flatnonzero((parts > 0) & (surplus <= 0))
         salt = mix((band[owner] * (1 << 40) + number + 1).astype(np.uint64))
         sets += [owner[full], sparse]
         found += [mix(total[full] ^ salt[full]), mix((band[sparse] + 1).astype(np.uint64))]
-    return np.concatenate(sets), np.concatenate(found)
+    return np.concatenate(sets), np.concatenate(found), spare.astype(np.uint8)
 
 
 def document_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -153,7 +167,11 @@ def _text_key() -> Column:
 
 
 def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(group, set): sets that share a signature.  Signatures with the same sets make one group."""
+    """(group, set): sets that share a signature.  Signatures with the same sets make one group.
+
+    A set leaves its largest groups, as far as it can spare their signatures.  All sets rank groups
+    alike, so two similar sets both stay in the last one that they share.
+    """
     n = bucket_count(docs.sparkSession)
 
     @tidy
@@ -168,30 +186,36 @@ def sharing_groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
             seen = np.concatenate([seen, key[new]])
             size = np.diff(edges) * new
             shingles = shingles[np.repeat(new, np.diff(edges))]
-            owner, found = signatures(shingles, np.concatenate([[0], np.cumsum(size)]), percent)
+            owner, found, spare = signatures_to_spare(shingles, np.concatenate([[0], np.cumsum(size)]), percent)
             order = np.argsort(owner, kind="stable")
             owner, found = owner[order], found[order]
-            yield from packed_batches(by_bucket((found >> np.uint64(32)).astype(np.int64) % n, [found.astype("<u4"), key[owner]], n))
+            yield from packed_batches(by_bucket((found >> np.uint64(32)).astype(np.int64) % n, [found.astype("<u4"), key[owner], spare[owner]], n))
 
     @tidy
     def group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, key = unpack(payloads_of(batches), _SIGNATURE)
+        found, key, spare = unpack(payloads_of(batches), _SIGNATURE)
         order = np.lexsort((key, found))
-        found, key = found[order], key[order]
+        found, key, spare = found[order], key[order], spare[order]
         one = starts_of(found, key)
-        found, key = found[one], key[one]
+        found, key, spare = found[one], key[one], spare[one]
         first = starts_of(found)
         size = np.diff(np.append(first, len(found)))
         first, size = first[size > 1], size[size > 1]
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(key.view(np.uint64)))])
-        name, one = np.unique(mix(total[first + size] - total[first] + size.astype(np.uint64)), return_index=True)
+        name, one, times = np.unique(mix(total[first + size] - total[first] + size.astype(np.uint64)), return_index=True, return_counts=True)
         first, size = first[one], size[one]
         for i in range(0, len(first), 100_000):
-            yield pa.record_batch({"group": pa.array(np.repeat(name[i:i + 100_000].view(np.int64), size[i:i + 100_000])),
-                                   "set": pa.array(key[expand(first[i:i + 100_000], size[i:i + 100_000])])})
+            part = slice(i, i + 100_000)
+            rows = expand(first[part], size[part])
+            yield pa.record_batch({"group": pa.array(np.repeat(name[part].view(np.int64), size[part])), "set": pa.array(key[rows]),
+                                   "members": pa.array(np.repeat(size[part], size[part])), "signatures": pa.array(np.repeat(times[part], size[part])),
+                                   "spare": pa.array(spare[rows].astype(np.int64))})
 
     sent = docs.select("text").mapInArrow(send, PACKED)
-    return deal(sent, n).mapInArrow(group, "group long, set long").distinct()
+    groups = (deal(sent, n).mapInArrow(group, "group long, set long, members long, signatures long, spare long")
+              .groupBy("group", "set").agg(F.max("members").alias("members"), F.sum("signatures").alias("signatures"), F.max("spare").alias("spare")))
+    largest_first = Window.partitionBy("set").orderBy(F.desc("members"), "group").rowsBetween(Window.unboundedPreceding, 0)
+    return groups.withColumn("left_out", F.sum("signatures").over(largest_first)).where("left_out > spare").select("group", "set")
 
 
 def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:

@@ -150,6 +150,18 @@ def test_unlike_sets_share_no_signature():
     assert len(np.unique(found)) >= len(found) - 2
 
 
+def test_a_common_passage_brings_no_unlike_documents_together(spark, scratch):
+    rnd = random.Random(11)
+    common = " ".join(f"common{i}" for i in range(10))
+    texts = [[f"w{rnd.randrange(1 << 40)}" for _ in range(500)] for _ in range(60)]
+    near = [t[:20] + ["changed"] + t[21:] for t in texts[:5]]
+    docs = spark.createDataFrame([(i, " ".join([*t, common])) for i, t in enumerate(texts + near)], "doc_id long, text string")
+    members = set_join.sharing_groups(docs, 5, 80).groupBy("group").count().agg(F.max("count")).first()[0]
+    assert members == 2
+    got = {r.doc_id: r.component_id for r in set_join.near_duplicates(docs, f"{scratch}/a").collect()}
+    assert got == {i: i if i < 60 else i - 60 for i in range(65)}
+
+
 def test_components_of_a_long_chain(spark, scratch):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)], "a long, b long")
     got = dict(components(edges, f"{scratch}/c").collect())

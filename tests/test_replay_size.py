@@ -7,8 +7,8 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
+from ordertide.sources import topic as source
 from ordertide.streaming import totals
 
 from helpers import messages_df, order_json
@@ -31,3 +31,13 @@ def test_small_steps_keep_their_state_in_one_partition(spark, topic):
     assert totals.late_order_drop_append(spark, topic, rounds=3).count() == 38
     assert [os.path.basename(p) for p in glob.glob(f"{topic}/run/checkpoint/state/0/*") if os.path.basename(p).isdigit()] == ["0"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_larger_file_is_read_by_more_tasks(spark, scratch, monkeypatch):
+    path = f"{scratch}/order_messages.parquet"
+    with open(path, "wb") as f:
+        f.truncate(1000)
+    monkeypatch.setattr(source, "TASK_BYTES", 30)
+    assert source.TopicSource.table(path, single_file_tasks=8).min_tasks == 34
+    monkeypatch.setattr(source, "TASK_BYTES", 1000)
+    assert source.TopicSource.table(path, single_file_tasks=8).min_tasks == 8

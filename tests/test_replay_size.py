@@ -7,6 +7,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordertide.sources import topic as source
 from ordertide.streaming import totals
@@ -33,6 +34,11 @@ def test_small_steps_keep_their_state_in_one_partition(spark, topic):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_restarts_write_each_window_once_if_it_changes_once(spark, topic):
+    assert totals.order_minute_totals_restart(spark, topic).count() == 40
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{topic}/run/out").agg(F.count("*")).first()[0] == 40
+
+
 def test_a_larger_file_is_read_by_more_tasks(spark, scratch, monkeypatch):
     path = f"{scratch}/order_messages.parquet"
     with open(path, "wb") as f:

@@ -39,6 +39,27 @@ def test_restarts_write_each_window_once_if_it_changes_once(spark, topic):
     assert spark.read.option("recursiveFileLookup", "true").parquet(f"{topic}/run/out").agg(F.count("*")).first()[0] == 40
 
 
+def test_capped_batches_keep_no_state_and_write_only_their_own_totals(spark, topic):
+    got = totals.rate_capped_minute_totals(spark, topic, cap=3)
+    assert sorted((r.window_start, r.client_orders, r.client_amount) for r in got.collect()) == [(T0 + dt.timedelta(minutes=i), 1, 1.0) for i in range(40)]
+    files = glob.glob(f"{topic}/run/feed/*.parquet")
+    assert max(spark.read.parquet(f).count() for f in files) <= 3
+    batches = glob.glob(f"{topic}/run/checkpoint/*/commits/[0-9]*")
+    assert len(batches) == len([f for f in files if spark.read.parquet(f).count()])
+    assert not glob.glob(f"{topic}/run/checkpoint/**/state/*", recursive=True)
+    assert spark.read.parquet(f"{topic}/run/out").count() == 40
+
+
+def test_a_capped_batch_written_again_counts_once(spark, scratch):
+    for i in range(2):
+        rows = [("C", order_json(i, "C", 2.0, T0.isoformat()), 0, i, T0)]  # made-up orders of one minute
+        messages_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+    streams = [source.TopicSource.files(f"{scratch}/feed", max_per_trigger=1)]
+    first = totals.add_up_streams(spark, streams, f"{scratch}/out", f"{scratch}/before").collect()
+    again = totals.add_up_streams(spark, streams, f"{scratch}/out", f"{scratch}/lost").collect()
+    assert [(r.client_orders, r.client_amount) for r in first] == [(r.client_orders, r.client_amount) for r in again] == [(2, 4.0)]
+
+
 def test_a_larger_file_is_read_by_more_tasks(spark, scratch, monkeypatch):
     path = f"{scratch}/order_messages.parquet"
     with open(path, "wb") as f:

producer_delivery_audit: check message order where receipts and messages meet

Symptom: the audit wrote 238 MB and read 308 MB of shuffle data for 0.11 GB of input.
Evidence: after the join of receipts and messages, all messages were shuffled again by producer and key, and a third time to get the largest earlier send number of each offset bucket; the window over them ran twice.
Fix: receipts and messages are dealt by blocks of offsets, so the order check needs no further shuffle of messages. Only one row per key and block crosses blocks, and only blocks that start behind an earlier one are compared again. key_order_check shares this and returns the same rows.
Effect: at 1 GB of input CPU 812 -> 458 s, shuffle 2.48 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.75 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 3510 -> 2102 s, shuffle 15.72 -> 9.15 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.60 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 738 -> 872 MB; with hot keys, at 1 GB of input CPU 856 -> 641 s, shuffle 2.48 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.75 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -17,6 +17,8 @@ from ordertide.operators.routing import checked_routes, with_routes
 
 # Offsets per block.
 OFFSET_BLOCK = 1 << 16
+# Offsets per block where a task sorts all messages and receipts of its blocks: smaller, so that tasks are even.
+AUDIT_BLOCK = 1 << 14
 
 
 def _block(offset: Column | str, width: int) -> Column:
@@ -75,29 +77,36 @@ def group_lag(commits: DataFrame, messages: DataFrame, width: int = OFFSET_BLOCK
 
 
 def delivery_audit(receipts: DataFrame, messages: DataFrame, routes: DataFrame, n: int = 10, seed: int = PROJECT_SEED,
-                   width: int = OFFSET_BLOCK) -> DataFrame:
+                   width: int = AUDIT_BLOCK) -> DataFrame:
     """Per producer: messages stored, acknowledged but missing, off the routing rule, and out of sending order.
 
-    Receipts and messages meet at their topic, partition and offset, in one join that carries no
-    payloads.  Messages are then counted per (producer, topic, partition, key), and the rule is
-    worked out for these counts.  A key with several pins may lie on any of them.  Messages
-    without a receipt have a null producer, whose sending order isn't known.
+    Receipts and messages of a block of offsets meet in one task, without payloads, and their
+    order is checked there too.  Messages are then counted per (producer, topic, partition, key),
+    and the rule is worked out for these counts.  A key with several pins may lie on any of them.
+    Messages without a receipt have a null producer, whose sending order isn't known.
     """
     place = ["topic", "partition", "offset"]
-    sent = receipts.groupBy(*place).agg(F.max(F.struct("producer_id", "send_seq")).alias("sent"))
-    met = stored(messages.select(*place, "key", F.lit(True).alias("stored")).join(sent, place, "full")
-                 .select(*place, "key", "stored", "sent.producer_id", "sent.send_seq"), "receipts_and_messages")
-    groups = order_inversions(met.where("stored").drop("stored"), width, ("producer_id", "topic", "partition", "key"), "send_seq")
+    # A task holds two sorts, one of messages with receipts, so there are more tasks than usual.
+    tasks = 3 * int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = (messages.select(*place, "key", F.lit(True).alias("stored"))
+            .unionByName(receipts.select(*place, F.struct("producer_id", "send_seq").alias("sent")), allowMissingColumns=True)
+            .withColumn("bucket", _block("offset", width)).repartition(tasks, "topic", "partition", "bucket"))
+    # A place with a null in it matches no other, so there messages and receipts are kept apart.
+    apart = F.when(F.col("topic").isNull() | F.col("partition").isNull() | F.col("offset").isNull(), F.col("stored"))
+    here = Window.partitionBy(*place, "bucket", apart).orderBy(F.desc_nulls_last("stored"))
+    met = (both.withColumns({"sent": F.max("sent").over(here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), "nth": F.row_number().over(here)})
+           .where("stored or nth = 1")  # every message, and one receipt where there is none
+           .select(*place, "bucket", "key", "stored", "sent.producer_id", "sent.send_seq"))
+    groups = order_inversions(met, width, ("stored", "producer_id", "topic", "partition", "key"), "send_seq")
     pins, _ = broadcast_if_small(routes.where("key is not null").groupBy(F.col("key").cast("binary").alias("key")).agg(F.collect_set("partition").alias("pins")))
     expected = F.coalesce(F.col("pins"), F.array(hash_partition("key", n, seed)))
     keyed = F.col("key").isNotNull()
-    counts = (groups.join(pins, "key", "left").select(
-        "producer_id", "n_messages", F.lit(0).alias("n_missing"),
-        F.when(keyed & ~F.array_contains(expected, F.col("partition")), F.col("n_messages")).otherwise(0).alias("n_misplaced"),
-        F.when(keyed, F.col("n_out_of_order")).otherwise(0).alias("n_out_of_order"))
-        .unionByName(met.where("stored is null").groupBy("producer_id").agg(F.count(F.lit(1)).alias("n_missing"))
-                     .select("producer_id", F.lit(0).alias("n_messages"), "n_missing", F.lit(0).alias("n_misplaced"), F.lit(0).alias("n_out_of_order"))))
-    return counts.groupBy("producer_id").agg(*[F.sum(c).alias(c) for c in ("n_messages", "n_missing", "n_misplaced", "n_out_of_order")])
+    sum_if = lambda condition, n: F.sum(F.when(condition, F.col(n)).otherwise(0))
+    return groups.join(pins, "key", "left").groupBy("producer_id").agg(
+        sum_if(F.col("stored"), "n_messages").alias("n_messages"),
+        sum_if(F.col("stored").isNull(), "n_messages").alias("n_missing"),
+        sum_if(keyed & ~F.array_contains(expected, F.col("partition")), "n_messages").alias("n_misplaced"),
+        sum_if(keyed, "n_out_of_order").alias("n_out_of_order"))
 
 
 def repartitioned(messages: DataFrame, routes: DataFrame, n: int = 20, seed: int = PROJECT_SEED, width: int = OFFSET_BLOCK) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertide.functions.orders import field_types, parse_orders, readable_object
-from ordertide.operators.joins import stored
+from ordertide.operators.joins import broadcast_if_small, stored
 
 # Offsets per bucket for the ordered checks.
 OFFSET_BUCKET = 1 << 20
@@ -135,34 +135,26 @@ def order_inversions(timed_msgs: DataFrame, bucket: int = OFFSET_BUCKET,
 
     A message is out of order when its event time (or another ``value``) is
     strictly smaller than the largest among earlier offsets of its group.
-    The running maximum is computed per offset bucket and carried across
-    buckets from a per-bucket summary, so a hot key is spread over many
-    tasks.  Input: the columns ``by``, ``offset`` and ``value``.
+    Each offset bucket is checked by itself first, so a hot key is spread over
+    many tasks.  Messages are then compared with the largest value of earlier
+    buckets, but only in buckets where that can change the result.  Input: the
+    columns ``by``, ``offset`` and ``value``; a column ``bucket`` is used as it
+    is, so rows that lie together by bucket stay where they are.
     """
-    b = timed_msgs.withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
+    b = timed_msgs
+    if "bucket" not in b.columns:
+        b = b.withColumn("bucket", F.floor(F.col("offset") / F.lit(bucket)))
     grp = [*by, "bucket"]
-    w_in = (Window.partitionBy(*grp).orderBy("offset")
-            .rowsBetween(Window.unboundedPreceding, -1))
-    w_all = (Window.partitionBy(*grp).orderBy("offset")
-             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    # Both maxima share one partitioning and ordering, so the summary branch
-    # needs the same shuffled columns as the main one: Spark reuses that
-    # shuffle, and the input is read and parsed once.
-    local = (b.withColumn("prev_max", F.max(value).over(w_in))
-             .withColumn("bucket_max", F.max(value).over(w_all)))
-    summary = local.groupBy(*grp).agg(F.max("bucket_max").alias("bucket_max"))
-    w_b = (Window.partitionBy(*by).orderBy("bucket")
-           .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.withColumn("carry", F.max("bucket_max").over(w_b)).drop("bucket_max")
-    # A null-safe condition (the columns are never null) adds no inferred
-    # not-null filters to one side only, which would keep the shuffles apart.
-    left = local.drop("bucket_max")
-    right = carry.select(*[F.col(c).alias("_c_" + c) for c in grp], "carry")
-    joined = (left.join(right, [left[c].eqNullSafe(right["_c_" + c]) for c in grp], "left")
-              .drop(*["_c_" + c for c in grp]))
-    before = F.greatest(F.col("prev_max"), F.col("carry"))
-    late = F.coalesce(F.col(value) < before, F.lit(False))
-    return (joined.groupBy(*by)
+    before = Window.partitionBy(*grp).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    rows = stored(b.select(*grp, value, F.coalesce(F.col(value) < F.max(value).over(before), F.lit(False)).alias("late")),
+                  "order_within_buckets")
+    ends = rows.groupBy(*grp).agg(F.min(F.when(~F.col("late"), F.col(value))).alias("low"), F.max(value).alias("high"))
+    earlier = Window.partitionBy(*by).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    behind = ends.withColumn("carry", F.max("high").over(earlier)).where("low < carry")
+    carry, _ = broadcast_if_small(stored(behind.select(*[F.col(c).alias("_c_" + c) for c in grp], "carry"), "buckets_behind"))
+    late = F.col("late") | F.coalesce(F.col(value) < F.col("carry"), F.lit(False))
+    return (rows.join(carry, [rows[c].eqNullSafe(carry["_c_" + c]) for c in grp], "left")
+            .groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.count(F.when(late, 1)).alias("n_out_of_order")))
 

@@ -6,7 +6,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from ordertide.operators import delivery
+from ordertide.operators import delivery, quality
 
 from helpers import messages_df
 
@@ -89,3 +89,25 @@ def test_audit_counts_each_kind_of_fault(spark):
     routes = spark.createDataFrame([("x", 1), ("y", 4), ("y", 5)], "key string, partition int")
     got = {r[0]: tuple(r[1:]) for r in delivery.delivery_audit(table, messages, routes, width=1).collect()}
     assert got == {"b": (3, 0, 0, 1), "a": (2, 1, 1, 0), None: (1, 0, 0, 0)}
+
+
+def test_audit_moves_messages_once(spark, monkeypatch):
+    plans, store = [], quality.stored
+    monkeypatch.setattr(quality, "stored", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or store(df, name))
+    _, messages = made_up_topic(spark)
+    receipts = messages.selectExpr("'a' producer_id", "offset send_seq", "topic", "partition", "offset")
+    routes = spark.createDataFrame([], "key string, partition int")
+    counts = delivery.delivery_audit(receipts, messages, routes)
+    assert plans[0].count("Exchange hashpartitioning(") == 1  # where receipts meet messages, their order is checked too
+    assert "SortMergeJoin" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r)[:3] for r in counts.collect()] == [("a", 600, 0)]
+
+
+def test_audit_matches_nothing_to_a_null_place(spark):
+    m = [("x", "1", 1, 10), ("x", "1", 1, 10), ("x", "2", 1, None), ("y", "3", None, 5)]
+    messages = spark.createDataFrame([(k.encode(), "orders", p, o) for k, _, p, o in m], "key binary, topic string, partition int, offset long")
+    receipts = [("a", 1, 1, 10), ("a", 1, 1, 10), ("a", 2, 1, None), ("a", 2, 1, None), ("b", 1, None, 5), (None, 7, 1, 99)]
+    table = spark.createDataFrame([(p, s, "orders", q, o) for p, s, q, o in receipts], "producer_id string, send_seq long, topic string, partition int, offset long")
+    routes = spark.createDataFrame([("x", 1), ("y", 4)], "key string, partition int")
+    got = {r[0]: tuple(r[1:3]) for r in delivery.delivery_audit(table, messages, routes).collect()}
+    assert got == {"a": (2, 1), "b": (0, 1), None: (2, 1)}

@@ -92,6 +92,20 @@ def test_order_inversions_carry_across_buckets(spark):
         assert (r.n_messages, r.n_out_of_order) == (len(times), want)
 
 
+def test_order_inversions_with_null_groups_and_values(spark):
+    rnd = random.Random(4)
+    rows = [(rnd.choice([0, 1, None]), rnd.choice([b"k", b"l", None]), i, rnd.choice([None, i, i, i - rnd.randrange(30)])) for i in range(300)]
+    want = {}
+    for i, (p, k, _, value) in enumerate(rows):
+        before = [v for q, l, _, v in rows[:i] if (q, l) == (p, k) and v is not None]
+        n, late = want.get((p, k), (0, 0))
+        want[p, k] = n + 1, late + (value is not None and value < max(before, default=value))
+    df = spark.createDataFrame(rows, "partition int, key binary, offset long, value long")
+    for b in (7, 1000):
+        got = quality.order_inversions(df, bucket=b, value="value").collect()
+        assert {(r.partition, r.key and bytes(r.key)): (r.n_messages, r.n_out_of_order) for r in got} == want
+
+
 def test_lag_is_send_minus_event_seconds(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 1, 1, 0, 1, 0, 500000), dt.datetime(2026, 1, 1))], "s timestamp, e timestamp")
     assert df.select(quality.lag_seconds(F.col("s"), F.col("e")).alias("l")).first().l == 60.5

op5_ngram_jaccard_join: rule out unlike pairs with a compiled test first

Symptom: CPU time grew faster than the documents; executors' JVM time rose 7.2-fold from 0.10 to 0.51 GB.
Evidence: one join, which compares the sets left apart within a group, took nearly two thirds of the JVM time on 0.51 GB. For each pair it counted differing parity bits twice, with a lambda that Spark interprets.
Fix: a compiled count over the first 8 of 32 parity words rules out most pairs; the full count runs once, for the others only. The same pairs pass as before. The pipeline's near-duplicate stage shares this.
Effect: at 0.6 GB of input CPU 529 -> 604 s, shuffle 1.00 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 288 -> 288 MB; at 6 GB of input CPU 6396 -> 4893 s, shuffle 10.86 -> 10.86 GB, spill 0.00 -> 0.00 GB, read 26.18 -> 26.18 GB, longest task 240 -> 133 s, peak JVM execution memory of a task 376 -> 376 MB; with hot keys, at 0.6 GB of input CPU 7876 -> 3251 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 846 -> 300 s, peak JVM execution memory of a task 347 -> 347 MB.

@@ -49,6 +49,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 _SPARE = 4
 _PARITIES = 2048
+_FIRST_WORDS = 8
 _CHUNK = 500
 _LIST_BYTES = 16 << 20
 _SIGNATURE = ["<u4", "<i8", "u1"]
@@ -266,10 +267,16 @@ def compared(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) ->
 
 
 def may_link(n: tuple[str, str], odd: tuple[str, str], percent: int) -> Column:
-    """Whether two sets' sizes and parities leave room for enough in common: they differ in at least as many shingles as bits."""
-    unlike = F.aggregate(F.zip_with(*odd, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    """Whether two sets' sizes and parities leave room for enough in common: they differ in at least as many shingles as bits.
+
+    Spark compiles the count over the first words of parities, but not the one over all of them,
+    which takes many times as long.  So that one is left to pairs that the first words don't rule out.
+    """
     total = F.col(n[0]) + F.col(n[1])
-    return (100 * F.least(*n) >= percent * F.greatest(*n)) & (100 * (total - unlike) >= percent * (total + unlike))
+    near = lambda unlike: (100 + percent) * unlike <= (100 - percent) * total
+    first = sum((F.bit_count(F.col(odd[0])[i].bitwiseXOR(F.col(odd[1])[i])) for i in range(_FIRST_WORDS)), F.lit(0))
+    unlike = F.aggregate(F.zip_with(*odd, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, x: t + x)
+    return (100 * F.least(*n) >= percent * F.greatest(*n)) & near(first) & near(unlike)
 
 
 def near_duplicates(docs: DataFrame, folder: str, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

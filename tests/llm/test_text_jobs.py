@@ -118,6 +118,25 @@ def test_repeated_words(docs, empty, scratch):
     assert word_repeats.remove_repeated_words(empty, f"{scratch}/b").count() == 0
 
 
+def test_parities_rule_out_what_differs_too_much(spark):
+    rnd, rows = random.Random(5), []
+    for i in range(300):
+        one = {rnd.randrange(10**6) for _ in range(rnd.choice([1, 9, 100, 400]))}
+        two = {x for x in one if rnd.random() > i % 30 / 60} | {rnd.randrange(10**6) for _ in range(rnd.choice([0, 1, 9, 60]))}
+        words = [[0] * 32, [0] * 32]
+        for own, shingles in zip(words, (one, two)):
+            for bit in (x % 2048 for x in shingles):
+                own[bit // 64] ^= 1 << bit % 64
+        unlike = sum((x ^ y).bit_count() for x, y in zip(*words))
+        total = len(one) + len(two)
+        want = 100 * min(len(one), len(two)) >= 85 * max(len(one), len(two)) and 100 * (total - unlike) >= 85 * (total + unlike)
+        rows.append((len(one), len(two), *([x - (x >> 63 << 64) for x in own] for own in words), want))
+    pairs = spark.createDataFrame(rows, "n long, m long, x array<long>, y array<long>, want boolean")
+    found = pairs.select("want", set_join.may_link(("n", "m"), ("x", "y"), 85).alias("got"))
+    assert {(r.want, r.got) for r in found.collect()} == {(True, True), (False, False)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("zip_with(") <= 1  # the slow part is worked out once a pair
+
+
 @pytest.mark.parametrize("width, percent", [(4, 85), (5, 80), (2, 50)])
 def test_near_duplicates(docs, empty, scratch, width, percent):
     sets = {}
